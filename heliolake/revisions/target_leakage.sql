@@ -9,7 +9,8 @@ FROM (
         max(time) + INTERVAL 30 MINUTE AS target_time
     FROM vintages WHERE generation_mw IS NOT NULL
     GROUP BY entity_type, region_id, captured_at_utc)
-JOIN settled USING (entity_type, region_id, time)
-JOIN (SELECT entity_type, region_id, time AS target_time, settled_mw AS target_mw FROM settled)
+LEFT JOIN settled USING (entity_type, region_id, time)
+LEFT JOIN (SELECT entity_type, region_id, time AS target_time, settled_mw AS target_mw FROM settled)
     USING (entity_type, region_id, target_time)
+WHERE settled_mw + target_mw IS NOT NULL
 GROUP BY entity_type, region_id

@@ -19,7 +19,7 @@ def sample_folder(name: str) -> str:
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
