@@ -3,8 +3,8 @@ WITH
 ,
 marked AS (
     SELECT *, row_number() OVER (PARTITION BY entity_type, region_id ORDER BY time)
-        - row_number() OVER (PARTITION BY entity_type, region_id, installedcapacity_mwp ORDER BY time)
-        AS island
+        - row_number() OVER (
+            PARTITION BY entity_type, region_id, installedcapacity_mwp ORDER BY time) AS island
     FROM periods WHERE installedcapacity_mwp IS NOT NULL
 )
 SELECT entity_type, region_id, min(time) AS valid_from, lead(min(time)) OVER region AS valid_to,

@@ -13,8 +13,9 @@ from heliolake import settled
 from heliolake.forecasting.features import LAST_COMPLETE_DAY
 from heliolake.functions import utc
 from heliolake.functions.errors import mae, rmse
+from heliolake.operators.joins import join_large, look_up
 from heliolake.operators.windows import between, over_nearby, value_at
-from heliolake.schemas import PREVIOUS_RUNS, REGION_KEY
+from heliolake.schemas import REGION_KEY
 from heliolake.settled import DAY_AHEAD, REGION_HOUR, TRUTH
 from heliolake.sources.scratch import materialize
 from heliolake.sources.tables import read_table, read_tables
@@ -23,7 +24,8 @@ from heliolake.sources.tables import read_table, read_tables
 HOLD_OUT_FROM = datetime(2025, 4, 1, tzinfo=UTC)
 TRAINING_DAYS = 14
 
-# For each setup, the radiation that it learns from and the radiation that it is tested with.
+SETUP_FEEDS = {"truth": TRUTH, "forecast": DAY_AHEAD}
+# For each setup, the weather that it learns from and the weather that it is tested with.
 SETUPS = {
     "hindsight": ("truth", "truth"),
     "deployed": ("truth", "forecast"),
@@ -34,7 +36,7 @@ SETUPS = {
 def score_persistence(periods: DataFrame) -> DataFrame:
     """The monthly error of forecasting each period by the same one of the last complete day."""
     forecasts = over_nearby(
-        settled.generation(periods),
+        settled.generation(periods, "generation_mw", "capacity_mwp"),
         REGION_KEY,
         lambda window: {"forecast_mw": value_at(window, "generation_mw", -LAST_COMPLETE_DAY)},
         back=LAST_COMPLETE_DAY,
@@ -56,14 +58,10 @@ def score_persistence(periods: DataFrame) -> DataFrame:
 
 def compare_setups(periods: DataFrame, hours: DataFrame, hold_out_from: datetime) -> DataFrame:
     """Each region's held-out error under the three ``SETUPS``, on the very same samples."""
-    both = settled.radiation(hours, TRUTH, "truth").join(
-        settled.radiation(hours, DAY_AHEAD, "forecast"), REGION_HOUR
-    )
-    samples = materialize(
-        settled.with_yield(settled.supply_point_output(periods))
-        .join(both, REGION_HOUR)
-        .select("region_id", "time", "yield", "truth", "forecast")
-    )
+    samples = settled.with_yield(settled.supply_point_output(periods))
+    for name, feed in SETUP_FEEDS.items():
+        samples = join_large(samples, settled.radiation(hours, feed, name), REGION_HOUR)
+    samples = materialize(samples.select("region_id", "time", "yield", *SETUP_FEEDS))
     setups = ", ".join(
         f"struct('{setup}' AS setup, {learned} AS radiation, {tested} AS test_radiation)"
         for setup, (learned, tested) in SETUPS.items()
@@ -71,9 +69,10 @@ def compare_setups(periods: DataFrame, hours: DataFrame, hold_out_from: datetime
     trials = samples.selectExpr("*", f"inline(array({setups}))")
     held_out = F.col("time") >= utc.instant(hold_out_from)
     fit = ["region_id", "setup"]
-    slopes = _with_slope(trials.filter(~held_out).groupBy(*fit).agg(*_training_sums()))
+    slopes = _slopes(trials.filter(~held_out).groupBy(*fit).agg(*_training_sums()), fit)
+    tests = look_up(trials.filter(held_out), materialize(slopes), fit)
     error = F.col("slope") * F.col("test_radiation") - F.col("yield")
-    return _score(trials.filter(held_out), slopes, fit, mae(error).alias("mae"))
+    return _score(tests, fit, mae(error).alias("mae"))
 
 
 def backtest_by_day(periods: DataFrame, hours: DataFrame, days: int = TRAINING_DAYS) -> DataFrame:
@@ -81,16 +80,11 @@ def backtest_by_day(periods: DataFrame, hours: DataFrame, days: int = TRAINING_D
 
     Training windows slide over daily sums, not over samples.
     """
-    forecasts = (
-        settled.weather(hours.filter(F.col("source") == PREVIOUS_RUNS))
-        .selectExpr("region_id", "lead_days", "time AS hour", "shortwave_radiation AS radiation")
-        .filter(F.isnotnull("radiation"))
-    )
+    output = settled.with_yield(settled.supply_point_output(periods))
     series = ["region_id", "lead_days"]
     fit = [*series, "day"]
     samples = materialize(
-        settled.with_yield(settled.supply_point_output(periods))
-        .join(forecasts, REGION_HOUR)
+        join_large(output, settled.radiation_by_lead(hours), REGION_HOUR)
         .withColumn("day", utc.floor_to("hour", utc.DAY))
         .select(*fit, "radiation", "yield", "capacity_mwp", "generation_mw")
     )
@@ -114,7 +108,7 @@ def backtest_by_day(periods: DataFrame, hours: DataFrame, days: int = TRAINING_D
 
     sums = over_nearby(timeline, series, window_sums, back=reach, time="day").filter(asks)
     error = F.col("slope") * F.col("radiation") * F.col("capacity_mwp") - F.col("generation_mw")
-    scores = _score(samples, _with_slope(sums), fit, mae(error).alias("mae_mw"))
+    scores = _score(join_large(samples, _slopes(sums, fit), fit), fit, mae(error).alias("mae_mw"))
     return scores.withColumn("day", utc.date("day")).withColumnRenamed("day", "date")
 
 
@@ -146,14 +140,11 @@ def _training_sums() -> list[Column]:
     ]
 
 
-def _with_slope(sums: DataFrame) -> DataFrame:
-    fitted = sums.withColumn("slope", F.try_divide("products", "squares"))
+def _slopes(sums: DataFrame, fit: list[str]) -> DataFrame:
+    fitted = sums.select(*fit, "train_rows", F.try_divide("products", "squares").alias("slope"))
     return fitted.filter(F.isnotnull("slope"))
 
 
-def _score(samples: DataFrame, slopes: DataFrame, fit: list[str], score: Column) -> DataFrame:
-    return (
-        samples.join(slopes.select(*fit, "train_rows", "slope"), fit)
-        .groupBy(*fit, "train_rows")
-        .agg(F.count("*").alias("test_rows"), F.first("slope").alias("slope"), score)
-    )
+def _score(tests: DataFrame, fit: list[str], score: Column) -> DataFrame:
+    by_fit = tests.groupBy(*fit, "train_rows")
+    return by_fit.agg(F.count("*").alias("test_rows"), F.first("slope").alias("slope"), score)

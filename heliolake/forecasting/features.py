@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from heliolake import schemas, settled
 from heliolake.functions import utc
 from heliolake.operators.guards import RejectedInput
+from heliolake.operators.joins import join_large
 from heliolake.operators.windows import between, over_nearby, value_at
 from heliolake.settled import DAY_AHEAD, REGION_HOUR, Feed
 from heliolake.sources.lake import Lake, Table
@@ -45,11 +46,9 @@ def build_features(periods: DataFrame, hours: DataFrame, feed: Feed = DAY_AHEAD)
     dated = output.withColumns(
         {"slot": utc.slot("time"), "day_of_year": F.dayofyear(utc.date("time"))}
     )
-    return (
-        over_nearby(dated, ["region_id", "slot"], _lagged_output, back=_OLDEST_LAG)
-        .join(settled.feed_weather(hours, feed), REGION_HOUR, "left")
-        .select(*DAY_AHEAD_FEATURES.columns)
-    )
+    lagged = over_nearby(dated, ["region_id", "slot"], _lagged_output, back=_OLDEST_LAG)
+    joined = join_large(lagged, settled.feed_weather(hours, feed), REGION_HOUR, "left")
+    return joined.select(*DAY_AHEAD_FEATURES.columns)
 
 
 def day_ahead_features(

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from heliolake import settled
 from heliolake.functions import utc
 from heliolake.functions.errors import mae
+from heliolake.operators.joins import join_large
 from heliolake.operators.latest import first_per_key
 from heliolake.operators.windows import between, over_nearby, with_neighbours
 from heliolake.schemas import LIVE_FORECAST, PREVIOUS_RUNS, REANALYSIS, WEATHER_VARIABLES
-from heliolake.settled import TRUTH
+from heliolake.settled import REGION_HOUR, TRUTH
 from heliolake.sources.tables import read_table
 
 # A day-ahead run must have its inputs by this time of the day before.
 DAY_AHEAD_DEADLINE = 9 * utc.HOUR
-# The days whose errors correct a forecast. Even at the longest lead they were over when it was made.
+# The days back whose errors correct a forecast. At any lead, they were past when it was made.
 BIAS_HISTORY_DAYS = (8, 21)
 
 _PLACE_AND_TIME = ["region_id", "time"]
@@ -26,23 +27,32 @@ def score_forecasts(hours: DataFrame) -> DataFrame:
         "region_id", "hour AS time", *[f"{name} AS true_{name}" for name in WEATHER_VARIABLES]
     )
     errors = [f"{name} - true_{name} AS {name}" for name in WEATHER_VARIABLES]
-    scores = [
+    totals = [
         f"""struct(
             '{name}' AS variable,
             count({name}) AS pairs,
-            round(try_divide(sum({name}), count({name})), 9) AS bias,
-            try_divide(sum(abs({name})), count({name})) AS mae,
-            sqrt(try_divide(sum({name} * {name}), count({name}))) AS rmse)"""
+            sum({name}) AS signed,
+            sum(abs({name})) AS absolute,
+            sum({name} * {name}) AS squared)"""
         for name in WEATHER_VARIABLES
     ]
+    forecasts = settled.weather(hours.filter(F.col("source") != REANALYSIS))
     return (
-        settled.weather(hours.filter(F.col("source") != REANALYSIS))
-        .join(truth, _PLACE_AND_TIME)
+        join_large(forecasts, truth, _PLACE_AND_TIME)
         .selectExpr("source", "lead_days", *errors)
         .groupBy("source", "lead_days")
-        .agg(F.expr(f"array({', '.join(scores)}) AS scores"))
-        .select("source", "lead_days", F.inline("scores"))
+        .agg(F.expr(f"array({', '.join(totals)}) AS totals"))
+        .select("source", "lead_days", F.inline("totals"))
         .filter(F.col("pairs") > 0)
+        .selectExpr(
+            "source",
+            "lead_days",
+            "variable",
+            "pairs",
+            "round(signed / pairs, 9) AS bias",
+            "absolute / pairs AS mae",
+            "sqrt(squared / pairs) AS rmse",
+        )
     )
 
 
@@ -84,9 +94,9 @@ def compare_live_runs(hours: DataFrame) -> DataFrame:
         {"fetched_at": "previous_fetched_at", "shortwave_radiation": "previous_radiation"}
     )
     change = F.col("shortwave_radiation") - F.col("previous_radiation")
+    hours_ahead = join_large(pairs, newer, run, "left")
     return (
-        pairs.join(newer, run, "left")
-        .join(older, ["region_id", "previous_fetched_at", "time"], "left")
+        join_large(hours_ahead, older, ["region_id", "previous_fetched_at", "time"], "left")
         .groupBy(*pairs.columns)
         .agg(
             F.count(change).alias("hours"),
@@ -108,12 +118,10 @@ def remove_recent_bias(hours: DataFrame) -> DataFrame:
             "bias": F.coalesce(F.avg("error").over(history), F.lit(0.0)),
         }
 
-    truth = settled.radiation(hours, TRUTH).withColumnRenamed("hour", "time")
+    truth = settled.radiation(hours, TRUTH)
     errors = (
-        settled.weather(hours.filter(F.col("source") == PREVIOUS_RUNS))
-        .selectExpr("region_id", "lead_days", "time", "shortwave_radiation AS forecast")
-        .filter(F.isnotnull("forecast"))
-        .join(truth, _PLACE_AND_TIME, "left")
+        join_large(settled.radiation_by_lead(hours, "forecast"), truth, REGION_HOUR, "left")
+        .withColumnRenamed("hour", "time")
         .withColumn("error", F.col("forecast") - F.col("radiation"))
         .withColumn("hour_of_day", utc.part_of_day("time", utc.HOUR))
     )

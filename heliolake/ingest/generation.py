@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from heliolake import schemas
 from heliolake.ingest.failures import report_failures
+from heliolake.operators.joins import look_up
 from heliolake.payloads.generation import decode_periods, inspect_generation, read_inspected
 from heliolake.plans.checks import check_generation_specs
 from heliolake.plans.endpoints import Endpoints, read_endpoints
@@ -38,7 +39,8 @@ def load_generation(
     """
     landed = land(plan_generation(specs, endpoints), service, RAW_GENERATION, lake)
     failures = report_failures(check_generation_specs(specs), landed, "generation", lake)
-    periods = decode_periods(inspect_generation(landed.join(failures, "spec_id", "left_anti")))
+    complete = look_up(landed, failures.select("spec_id").distinct(), ["spec_id"], "left_anti")
+    periods = decode_periods(inspect_generation(complete))
     if merge:
         upsert(lake, GENERATION, periods, PERIOD_KEY)
     else:

@@ -1,19 +1,21 @@
 """Training the output model on day-ahead weather, judging it, and serving it."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake import schemas, settled
-from heliolake.forecasting.backtests import HOLD_OUT_FROM, SETUPS
+from heliolake.forecasting.backtests import HOLD_OUT_FROM, SETUP_FEEDS, SETUPS
 from heliolake.functions import utc
 from heliolake.functions.errors import mae
 from heliolake.models.output_model import OutputModel
 from heliolake.models.scores import record_scores
 from heliolake.models.terms import with_calendar
+from heliolake.operators.joins import join_large, look_up
 from heliolake.schemas import LIVE_FORECAST, WEATHER_VARIABLES
-from heliolake.settled import DAY_AHEAD, REGION_HOUR, TRUTH, Feed
+from heliolake.settled import DAY_AHEAD, REGION_HOUR, Feed
 from heliolake.sources.lake import Lake, Table
 from heliolake.sources.scratch import materialize, new_run_id
 from heliolake.sources.tables import read_tables
@@ -38,7 +40,8 @@ OUTPUT_FORECASTS = Table(
 
 def day_ahead_samples(periods: DataFrame, hours: DataFrame) -> DataFrame:
     """The supply point periods with a capacity and a day-ahead radiation forecast, stored once."""
-    return materialize(_sized_output(periods).join(_with_radiation(hours, DAY_AHEAD), REGION_HOUR))
+    weather = _with_radiation(hours, DAY_AHEAD)
+    return materialize(join_large(_sized_output(periods), weather, REGION_HOUR).drop("hour"))
 
 
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,17 +63,22 @@ def train_and_evaluate(samples: DataFrame, hold_out_from: datetime, lake: Lake)
     training, held_out = split_at(samples, hold_out_from)
     model = OutputModel.train(training)
     model.save(lake, EVALUATED_MODEL)
-    predicted = model.predict(held_out.withColumnRenamed("generation_mw", "actual_mw"))
+    predicted = materialize(
+        model.predict(held_out)
+        .withColumnRenamed("generation_mw", "actual_mw")
+        .select("region_id", "time", "slot", "capacity_mwp", "actual_mw", "predicted_mw")
+    )
 
+    # One row for each of the 48 slots.
     usual = settled.with_yield(training).groupBy("slot").agg(F.avg("yield").alias("usual_yield"))
     baseline = F.col("usual_yield") * F.col("capacity_mwp")
-    scores = predicted.join(usual, "slot", "left").agg(
+    scores = predicted.join(F.broadcast(usual), "slot", "left").agg(
         F.count("actual_mw").alias("samples"),
         mae(F.col("predicted_mw") - F.col("actual_mw")).alias("mae_mw"),
         mae(baseline - F.col("actual_mw")).alias("baseline_mae_mw"),
     )
     record_scores(scores, EVALUATED_MODEL, lake)
-    return predicted.select("region_id", "time", "capacity_mwp", "actual_mw", "predicted_mw")
+    return predicted.drop("slot")
 
 
 def compare_training_sources(
@@ -81,37 +89,47 @@ def compare_training_sources(
     ``lookahead_gap_mw`` is how much worse a model trained on reanalysis does once it is fed real
     forecasts than its own test promised.
     """
-    feeds = {"truth": TRUTH, "forecast": DAY_AHEAD}
     samples = _sized_output(periods).filter(F.isnotnull("generation_mw"))
-    for name, feed in feeds.items():
-        weather = F.struct(*WEATHER_VARIABLES).alias(name)
-        samples = samples.join(_with_radiation(hours, feed).select(*REGION_HOUR, weather), REGION_HOUR)
-    training, predicted = split_at(materialize(samples), hold_out_from)
-
-    models = {name: OutputModel.train(training.select("*", f"{name}.*")) for name in feeds}
-    for setup, (learned, fed) in SETUPS.items():
-        inputs = predicted.select("*", f"{fed}.*")
-        predicted = models[learned].predict(inputs, f"{setup}_mw").drop(*WEATHER_VARIABLES)
+    for name, feed in SETUP_FEEDS.items():
+        packed = F.struct(*WEATHER_VARIABLES).alias(name)
+        weather = _with_radiation(hours, feed).select(*REGION_HOUR, packed)
+        samples = join_large(samples, weather, REGION_HOUR)
+    training, held_out = split_at(materialize(samples), hold_out_from)
+
+    trials = []
+    for source in SETUP_FEEDS:
+        model = OutputModel.train(training.select("*", f"{source}.*"))
+        uses = [
+            F.struct(F.lit(f"{setup}_mw").alias("setup"), f"{fed}.*")
+            for setup, (learned, fed) in SETUPS.items()
+            if learned == source
+        ]
+        trials.append(model.predict(held_out.select("*", F.inline(F.array(*uses)))))
+    predicted = materialize(
+        reduce(DataFrame.unionByName, trials)
+        .groupBy("region_id", "time", F.col("generation_mw").alias("actual_mw"))
+        .pivot("setup", [f"{setup}_mw" for setup in SETUPS])
+        .agg(F.first("predicted_mw"))
+    )
 
-    errors = {setup: mae(F.col(f"{setup}_mw") - F.col("generation_mw")) for setup in SETUPS}
+    errors = {setup: mae(F.col(f"{setup}_mw") - F.col("actual_mw")) for setup in SETUPS}
     scores = predicted.agg(
         *[error.alias(f"{setup}_mae_mw") for setup, error in errors.items()],
         (errors["deployed"] - errors["hindsight"]).alias("lookahead_gap_mw"),
     )
     record_scores(scores, "lookahead_bias", lake)
-    outputs = [f"{setup}_mw" for setup in SETUPS]
-    return predicted.selectExpr("region_id", "time", "generation_mw AS actual_mw", *outputs)
+    return predicted
 
 
 def score_live_runs(model: OutputModel, periods: DataFrame, hours: DataFrame) -> DataFrame:
     """Forecast both halves of every hour still ahead in each region's newest live run."""
     live = hours.filter(F.col("source") == LIVE_FORECAST)
     newest = live.groupBy("region_id").agg(F.max("fetched_at").alias("fetched_at"))
+    runs = materialize(join_large(newest, settled.current_capacity(periods), ["region_id"]))
+    ahead = live.filter((F.col("time") >= F.col("fetched_at")) & F.isnotnull("shortwave_radiation"))
     inputs = (
-        live.filter((F.col("time") >= F.col("fetched_at")) & F.isnotnull("shortwave_radiation"))
-        .join(newest, ["region_id", "fetched_at"], "left_semi")
-        .dropDuplicates(["region_id", "time"])
-        .join(settled.current_capacity(periods), "region_id")
+        look_up(ahead, runs, ["region_id", "fetched_at"])
+        .distinct()
         .withColumn("time", F.explode(F.array("time", utc.shift("time", utc.HALF_HOUR))))
         .withColumnRenamed("fetched_at", "issued_at")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from heliolake import settled
 from heliolake.models.terms import CALENDAR_INPUTS, TERM_SETS, TERMS, WEATHER_INPUTS, with_terms
 from heliolake.operators.guards import RejectedInput
+from heliolake.operators.joins import look_up
 from heliolake.operators.products import product_sums
 from heliolake.sources.files import Location
 from heliolake.sources.lake import Lake
@@ -61,7 +62,7 @@ class OutputModel:
         if missing := [column for column in INPUTS if column not in rows.columns]:
             raise RejectedInput(f"the model also needs {', '.join(missing)}")
         pooled = with_terms(rows).withColumn("pooled", pooled_yield(self.weights))
-        placed = pooled.join(self.regions, "region_id", "left")
+        placed = look_up(pooled, self.regions, ["region_id"], "left")
         return placed.select(*rows.columns, regional_output().alias(name))
 
     def save(self, lake: Lake, name: str) -> None:

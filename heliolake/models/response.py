@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliolake import settled
+from heliolake.operators.joins import join_large, look_up
 from heliolake.operators.latest import first_per_key
 from heliolake.settled import REGION_HOUR, TRUTH
 from heliolake.sources.scratch import materialize
@@ -42,12 +43,13 @@ def fit_performance_ratios(samples: DataFrame) -> DataFrame:
     width = _FINE_BINS // _COARSE_BINS
     inside = _bin(_FINE_BINS) - F.col("coarse_bin") * width
     fine_bin = F.least(F.greatest(inside, F.lit(-1)), F.lit(width))
-    ratios = _find_zero(bends.join(coarse, "region_id"), fine_bin).select("region_id", "zero")
+    narrowed = look_up(bends, materialize(coarse), ["region_id"])
+    ratios = materialize(_find_zero(narrowed, fine_bin).select("region_id", "zero"))
 
     miss = F.abs(F.col("y") - F.col("zero") * F.col("x"))
     loss = F.when(miss <= DELTA, miss * miss / 2).otherwise(DELTA * (miss - DELTA / 2))
     return (
-        samples.join(ratios, "region_id")
+        look_up(samples, ratios, ["region_id"])
         .groupBy("region_id")
         .agg(
             F.count("*").alias("samples"),
@@ -62,7 +64,8 @@ def robust_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each region's performance ratio against reanalysis radiation."""
     periods, hours = read_tables(spark, data_dir, "generation_periods", "weather_hours")
     sunlit = settled.radiation(hours, TRUTH).filter(F.col("radiation") > 0)
-    samples = settled.with_yield(settled.supply_point_output(periods)).join(sunlit, REGION_HOUR)
+    output = settled.with_yield(settled.supply_point_output(periods))
+    samples = join_large(output, sunlit, REGION_HOUR)
     return fit_performance_ratios(samples.selectExpr("*", "radiation / 1000 AS x", "yield AS y"))
 
 

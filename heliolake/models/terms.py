@@ -32,25 +32,29 @@ CALENDAR_INPUTS = ("slot", "day_of_year")
 WEATHER_INPUTS = ("shortwave_radiation", *_CONDITIONS)
 
 _SHARED = {
-    "_sun": "least(greatest(shortwave_radiation, 0), 1500) / 1000",
-    "_clock": "(slot + 0.5D) * 2 * pi() / 48",
-    "_season": "day_of_year * 2 * pi() / 365.25D",
+    "_sun": "least(greatest(shortwave_radiation, 0), 1500) * 0.001D",
+    "_morning": "sin((slot + 0.5D) * (2 * pi() / 48))",
+    "_noon": "-cos((slot + 0.5D) * (2 * pi() / 48))",
+    "_winter": "cos(day_of_year * (2 * pi() / 365.25D))",
     # Weather is hourly. The second half of an hour is the brighter before noon, the darker after.
     "_half": "-cos(slot * pi())",
 }
 _RADIATION_TERMS = {"sun": "_sun", "sun_squared": "_sun * _sun", "daylight": "sign(_sun)"}
 _CALENDAR_TERMS = {
-    "daylight_half_hour": "sign(_sun) * _half * sin(_clock)",
-    "daylight_morning": "sign(_sun) * sin(_clock)",
-    "daylight_noon": "sign(_sun) * -cos(_clock)",
-    "sun_half_hour": "_sun * _half * sin(_clock)",
-    "sun_morning": "_sun * sin(_clock)",
-    "sun_noon": "_sun * -cos(_clock)",
-    "sun_winter": "_sun * cos(_season) / 10",
+    "daylight_half_hour": "sign(_sun) * _half * _morning",
+    "daylight_morning": "sign(_sun) * _morning",
+    "daylight_noon": "sign(_sun) * _noon",
+    "sun_half_hour": "_sun * _half * _morning",
+    "sun_morning": "_sun * _morning",
+    "sun_noon": "_sun * _noon",
+    "sun_winter": "_sun * _winter * 0.1D",
 }
-# Dividing by 10 tells the ridge penalty that these corrections are expected to be small.
+# A usual spread counts 0.1, and no more than three count. Such a small scale tells the ridge
+# penalty that these corrections are expected to be small.
 _WEATHER_TERMS = {
-    f"sun_{name}": f"_sun * least(greatest(nvl(({value} - {typical}) / {spread}, 0), -3), 3) / 10"
+    f"sun_{name}": (
+        f"_sun * least(greatest(nvl({value} - {typical}, 0) * {0.1 / spread}D, -0.3D), 0.3D)"
+    )
     for name, (value, typical, spread) in _CONDITIONS.items()
 }
 

@@ -21,6 +21,8 @@ from heliolake.models import output_model
 from heliolake.models.day_ahead import read_samples, split_at
 from heliolake.models.output_model import Settings
 from heliolake.models.terms import TERM_SETS, TERMS
+from heliolake.operators.joins import look_up
+from heliolake.sources.scratch import materialize
 
 CANDIDATES = tuple(Settings(*choice) for choice in product(TERM_SETS, (1.0, 30.0), (5.0, 100.0)))
 _SETTINGS = [field.name for field in fields(Settings)]
@@ -35,7 +37,8 @@ def with_span(lessons: DataFrame, folds: int) -> DataFrame:
     day = utc.block_number("time", utc.DAY)
     shares = [span / (folds + 1) for span in range(1, folds + 1)]
     last_days = lessons.agg(F.percentile(day, shares)).first()[0] or []
-    return lessons.withColumn("span", sum(((day > last).cast("int") for last in last_days), F.lit(0)))
+    spans_ended = [(day > last).cast("int") for last in last_days]
+    return lessons.withColumn("span", sum(spans_ended, F.lit(0)))
 
 
 def score_folds(lessons: DataFrame, candidates: Sequence[Settings], folds: int) -> DataFrame:
@@ -57,8 +60,7 @@ def score_folds(lessons: DataFrame, candidates: Sequence[Settings], folds: int)
     regions = output_model.fit_regions(training, key, F.col("region_penalty"))
     error = output_model.regional_output() - F.col("generation_mw")
     return (
-        tried.filter(F.col("span") == F.col("fold"))
-        .join(regions, key, "left")
+        look_up(tried.filter(F.col("span") == F.col("fold")), materialize(regions), key, "left")
         .groupBy(*_SETTINGS, "fold")
         .agg(F.count("*").alias("samples"), mae(error).alias("mae_mw"))
     )

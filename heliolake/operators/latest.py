@@ -5,16 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# An aggregate shuffles the ordering value once per column. Beyond this many, sorting is cheaper.
+_MAX_AGGREGATED_COLUMNS = 8
+
+
+def ids_first(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """The key with its ids ahead of labels such as the source.
+
+    Spark sorts quickly by a prefix of the first column, and slowly wherever that ties.
+    """
+    types = dict(rows.dtypes)
+    return sorted(key, key=lambda name: types[name] != "bigint")
+
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
     """Keep each key's row with the highest ``by``, whole, nulls included.
 
-    Rows that tie on the key and ``by`` must be copies of each other. In return this is a plain
-    aggregate, from which Spark prunes the columns that nobody reads.
+    Rows that tie on the key and ``by`` must be copies of each other.
     """
     others = [name for name in rows.columns if name not in key and name != by]
+    if len(others) > _MAX_AGGREGATED_COLUMNS:
+        return first_per_key(rows, key, [F.desc(by)])
     picks = [F.expr(f"max_by(`{name}`, `{by}`) AS `{name}`") for name in others]
-    return rows.groupBy(*key).agg(*picks, F.max(by).alias(by))
+    newest = rows.groupBy(*ids_first(rows, key)).agg(*picks, F.max(by).alias(by))
+    return newest.select(*rows.columns)
 
 
 def top_per_key(
@@ -22,11 +36,11 @@ def top_per_key(
 ) -> DataFrame:
     """Keep each key's first ``count`` rows in the given order, numbered from 1 in ``rank``.
 
-    For counts below 1,000 Spark applies the limit in every input task, so that a hot key sends
+    For counts up to 1,000 Spark applies the limit in every input task, so that a hot key sends
     no more rows through the shuffle than any other.
     """
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    return ranked.filter(F.col(rank) <= count)
+    in_order = Window.partitionBy(*ids_first(rows, key)).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(in_order)).filter(F.col(rank) <= count)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -1,23 +1,29 @@
 """Row numbers within groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliolake.sources.scratch import materialize
+from heliolake.operators.joins import look_up
 
 
-def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], into: str) -> DataFrame:
+@contextmanager
+def numbered(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], into: str
+) -> Iterator[DataFrame]:
     """Number each key's rows from 1 in ascending ``order``, nulls last. Keys must not be null.
 
     The table is sorted into even slices, so a large group simply spans many of them. A row's
     number is its place in its slice plus the size of its group in the slices before. The task
     that read a row breaks ties, which spreads even a mass of identical rows.
+
+    The slices come from a sample and are read twice, so they are cached, and the result is valid
+    only inside the block. A slice that is lost with its executor is rebuilt with the same bounds.
     """
     sorting = [*key, *[F.asc_nulls_last(name) for name in order], "_origin"]
-    # The slices come from a sample, so they are written down before they are used twice.
-    sliced = materialize(
+    sliced = (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*sorting)
         .sortWithinPartitions(*sorting)
@@ -26,13 +32,16 @@ def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], into:
             F.spark_partition_id().alias("_slice"),
             F.monotonically_increasing_id().alias("_place"),
         )
+        .persist()
     )
-    so_far = Window.partitionBy(*key).orderBy("_slice")
-    offsets = (
-        sliced.groupBy(*key, "_slice")
-        .agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
-        .select(*key, "_slice", (F.sum("_size").over(so_far) - F.col("_last")).alias("_offset"))
-    )
-    return sliced.join(offsets, [*key, "_slice"]).select(
-        *rows.columns, (F.col("_place") + F.col("_offset")).alias(into)
-    )
+    try:
+        so_far = F.sum("_size").over(Window.partitionBy(*key).orderBy("_slice"))
+        offsets = (
+            sliced.groupBy(*key, "_slice")
+            .agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
+            .select(*key, "_slice", (so_far - F.col("_last")).alias("_offset"))
+        )
+        number = (F.col("_place") + F.col("_offset")).alias(into)
+        yield look_up(sliced, offsets, [*key, "_slice"]).select(*rows.columns, number)
+    finally:
+        sliced.unpersist()

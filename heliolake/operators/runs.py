@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heliolake.functions import utc
+from heliolake.operators.latest import ids_first
 from heliolake.operators.windows import DEFAULT_BLOCK
 
 
@@ -41,7 +42,7 @@ def run_pieces(
     block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """The runs inside each ``block``. Those ``at_edge`` may go on in a neighbouring block."""
-    inside = Window.partitionBy(*key, "block").orderBy(time)
+    inside = Window.partitionBy(*ids_first(rows, key), "block").orderBy(time)
     before = F.lag(time).over(inside)
     continues = F.isnotnull(before) & _follows(before, time, inside, max_step, same)
     marked = rows.withColumn("block", utc.block_number(time, block)).withColumn(

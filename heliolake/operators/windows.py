@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heliolake.functions import utc
+from heliolake.operators.latest import ids_first
 
 DEFAULT_BLOCK = 32 * utc.DAY
 # Blocks this many times longer than the reach of a window repeat about 6% of the rows.
@@ -19,7 +20,7 @@ _BLOCKS_PER_REACH = 16
 
 def over_nearby(
     rows: DataFrame,
-    key: Sequence[Column | str],
+    key: Sequence[str],
     columns: Callable[[WindowSpec], Mapping[str, Column]],
     *,
     back: int = 0,
@@ -38,8 +39,9 @@ def over_nearby(
         utc.block_number(utc.shift(time, back), length),
     )
     lent = rows.select("*", F.unix_micros(time).alias("_at"), F.explode(needed_in).alias("_block"))
+    window = Window.partitionBy(*ids_first(rows, key), "_block").orderBy("_at")
     return (
-        lent.withColumns(dict(columns(Window.partitionBy(*key, "_block").orderBy("_at"))))
+        lent.withColumns(dict(columns(window)))
         .filter(F.col("_block") == utc.block_number(time, length))
         .drop("_at", "_block")
     )
@@ -71,6 +73,7 @@ def carry_forward(
     which is worked out from one summary row per block. ``time`` must not be null, and ``ties``
     orders rows with equal times.
     """
+    key = ids_first(rows, key)
     earlier = (Window.unboundedPreceding, -1)
     blocks = Window.partitionBy(*key).orderBy("_block").rowsBetween(*earlier)
     inside = Window.partitionBy(*key, "_block").orderBy(time, *ties).rowsBetween(*earlier)
@@ -102,6 +105,7 @@ def with_neighbours(
     Times must be distinct within a key. Only the first and last row of each block have to look
     outside it, and only they are brought together per key.
     """
+    key = ids_first(rows, key)
     values = F.struct(*columns)
     inside = Window.partitionBy(*key, "_block").orderBy(time)
     across = Window.partitionBy(*key, "_lane").orderBy(time)

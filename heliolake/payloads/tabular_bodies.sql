@@ -1,6 +1,7 @@
 -- Given answers(dataset, reply_id, entity_type, body): the shape of each, and the cells of tables.
 documents AS (
-    SELECT *, if(json_exists(document, '$.meta'), document -> '$.meta', document -> '$.Meta') AS head
+    SELECT *,
+        if(json_exists(document, '$.meta'), document -> '$.meta', document -> '$.Meta') AS head
     FROM (
         SELECT DISTINCT * EXCLUDE (body), if(json_valid(body), body, 'null')::JSON AS document
         FROM answers)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heliolake import settled
 from heliolake.functions import utc
+from heliolake.operators.joins import join_large
 from heliolake.operators.runs import find_runs
 from heliolake.payloads.generation import inspect_generation
 from heliolake.payloads.replies import distinct_replies
@@ -73,12 +74,12 @@ def weather_to_fetch(periods: DataFrame, hours: DataFrame) -> DataFrame:
         .filter(TRUTH.matches() | (utc.date("day") >= F.lit(PREVIOUS_RUNS_SINCE)))
     )
     present = (
-        settled.weather(hours.filter(TRUTH.matches() | DAY_AHEAD.matches()))
+        settled.weather(hours.filter(TRUTH.matches() | DAY_AHEAD.matches()), "shortwave_radiation")
         .groupBy(*SERIES_KEY, day)
         .agg(F.count("shortwave_radiation").alias("hours"))
     )
     incomplete = (
-        needed.join(present, [*SERIES_KEY, "day"], "left")
+        join_large(needed, present, [*SERIES_KEY, "day"], "left")
         .withColumn("missing_hours", _HOURS_PER_DAY - F.coalesce("hours", F.lit(0)))
         .filter(F.col("missing_hours") > 0)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from heliolake import settled
 from heliolake.functions import utc
+from heliolake.operators.joins import join_large, look_up
 from heliolake.operators.runs import find_runs
 from heliolake.schemas import LICENCE_AREA
 from heliolake.settled import REGION_HOUR, TRUTH
@@ -41,8 +42,7 @@ def correlate_shifts(periods: DataFrame, hours: DataFrame) -> DataFrame:
         F.round("correlation", 9).desc_nulls_last(), F.abs("shift_minutes"), "shift_minutes"
     )
     return (
-        settled.supply_point_output(periods)
-        .join(nearby, REGION_HOUR)
+        join_large(settled.supply_point_output(periods), nearby, REGION_HOUR)
         .withColumn("shift_minutes", F.explode(F.lit(list(SHIFT_MINUTES))))
         .withColumn(x, radiation)
         .filter(F.isnotnull(x) & F.isnotnull(y))
@@ -57,28 +57,26 @@ def reconcile_parents(periods: DataFrame, regions: DataFrame) -> DataFrame:
     children = settled.supply_points(regions).select("region_id", "parent_id")
     listed = children.groupBy("parent_id").agg(F.count("*").alias("children"))
     reported = (
-        settled.supply_point_output(periods)
-        .join(children, "region_id")
+        look_up(settled.supply_point_output(periods), children, ["region_id"])
         .groupBy("parent_id", "time")
         .agg(
             F.count("generation_mw").alias("reporting"),
             F.sum("generation_mw").alias("children_mw"),
         )
     )
-    return (
-        settled.generation(periods.filter(F.col("entity_type") == LICENCE_AREA))
-        .selectExpr("region_id AS parent_id", "time", "generation_mw AS parent_mw")
-        .join(reported, ["parent_id", "time"], "left")
-        .join(listed, "parent_id", "left")
-        .select(
-            F.col("parent_id").alias("region_id"),
-            "time",
-            "parent_mw",
-            F.coalesce("children", F.lit(0)).alias("children"),
-            F.coalesce("reporting", F.lit(0)).alias("reporting"),
-            "children_mw",
-            F.round(F.col("parent_mw") - F.col("children_mw"), 6).alias("difference_mw"),
-        )
+    areas = periods.filter(F.col("entity_type") == LICENCE_AREA)
+    parents = settled.generation(areas, "generation_mw").selectExpr(
+        "region_id AS parent_id", "time", "generation_mw AS parent_mw"
+    )
+    compared = join_large(parents, reported, ["parent_id", "time"], "left")
+    return look_up(compared, listed, ["parent_id"], "left").select(
+        F.col("parent_id").alias("region_id"),
+        "time",
+        "parent_mw",
+        F.coalesce("children", F.lit(0)).alias("children"),
+        F.coalesce("reporting", F.lit(0)).alias("reporting"),
+        "children_mw",
+        F.round(F.col("parent_mw") - F.col("children_mw"), 6).alias("difference_mw"),
     )
 
 
@@ -86,9 +84,8 @@ def find_outages(periods: DataFrame, hours: DataFrame) -> DataFrame:
     """The unbroken spells in which a supply point produced nothing in sunshine."""
     sunny = settled.radiation(hours, TRUTH).filter(F.col("radiation") >= SUNSHINE)
     idle = settled.supply_point_output(periods).filter(F.col("generation_mw") <= 0)
-    spells = find_runs(
-        idle.join(sunny, REGION_HOUR), ["region_id"], max_step=utc.HALF_HOUR, totals=["radiation"]
-    )
+    suspects = join_large(idle, sunny, REGION_HOUR)
+    spells = find_runs(suspects, ["region_id"], max_step=utc.HALF_HOUR, totals=["radiation"])
     return spells.filter(F.col("length") >= MIN_OUTAGE_PERIODS).select(
         "region_id",
         F.col("first_time").alias("outage_start"),

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake.functions import utc
+from heliolake.operators.joins import join_large, look_up
 from heliolake.schemas import MEASURES, WEATHER_VARIABLES
+from heliolake.sources.scratch import materialize
 from heliolake.sources.tables import read_table
 
 # One naming for the series of both datasets: ``kind`` is the source or the entity type.
@@ -35,25 +37,32 @@ def monthly_coverage(rows: DataFrame, step: int) -> DataFrame:
 def repeated_keys(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """The times stored more than once, with their ``loads`` and distinct ``versions`` of values.
 
-    One version means harmless copies; more mean that the loads disagree.
+    One version means harmless copies; more mean that the loads disagree. Rows are counted by
+    their keys alone, and the values are compared only where there was more than one load.
     """
     key = [*_SERIES, "time"]
-    # A load holds one version of a time, so the loads of the versions add up.
-    return (
-        rows.groupBy(*key, *values)
+    repeated = materialize(
+        rows.groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct("fetched_at").alias("loads"),
-            F.max("fetched_at").alias("fetched_at"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
         )
+        .filter(F.col("row_count") > 1)
+    )
+    reloaded = repeated.filter(F.col("first_fetched_at") < F.col("last_fetched_at")).select(*key)
+    compared = (
+        look_up(rows, reloaded, key)
         .groupBy(*key)
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("loads").alias("loads"),
-            F.count("*").alias("versions"),
-            F.max("fetched_at").alias("last_fetched_at"),
+            F.count_distinct("fetched_at").alias("loads"),
+            F.count_distinct(F.struct(*values)).alias("versions"),
         )
-        .filter(F.col("row_count") > 1)
+    )
+    return (
+        join_large(repeated, compared, key, "left")
+        .fillna(1, ["loads", "versions"])
+        .select(*key, "row_count", "loads", "versions", "last_fetched_at")
     )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from heliolake import settled
 from heliolake.functions import utc
 from heliolake.functions.errors import mae, rmse, share
+from heliolake.operators.joins import join_large
+from heliolake.operators.latest import ids_first
 from heliolake.schemas import PERIOD_KEY, REGION_KEY
 from heliolake.sources.tables import read_tables
 
@@ -25,23 +27,25 @@ def beside_settled(
 ) -> DataFrame:
     """Each captured row once, with its ``columns`` and its period's ``settled_mw``."""
     captured = settled.captured(vintages, "period_end_utc", *columns)
-    return captured.join(settled.settled_values(periods), PERIOD_KEY, how)
+    return join_large(captured, settled.settled_values(periods), PERIOD_KEY, how)
 
 
 def first_and_last(vintages: DataFrame, periods: DataFrame) -> DataFrame:
     """Each period's first and last captured figure, and what was still to be revised of each."""
     captured_at = "captured_at_utc"
-    return (
-        settled.published(vintages)
-        .groupBy(*PERIOD_KEY)
+    ends = (
+        settled.captured(settled.published(vintages), "generation_mw")
+        .groupBy(*ids_first(vintages, PERIOD_KEY))
         .agg(
-            F.count_distinct(captured_at).alias("captures"),
+            F.count("*").alias("captures"),
             F.min(captured_at).alias("first_captured_at"),
             F.min_by("generation_mw", captured_at).alias("first_mw"),
             F.max(captured_at).alias("last_captured_at"),
             F.max_by("generation_mw", captured_at).alias("last_mw"),
         )
-        .join(settled.settled_values(periods), PERIOD_KEY, "left")
+    )
+    return (
+        join_large(ends, settled.settled_values(periods), PERIOD_KEY, "left")
         .withColumn("first_revision_mw", F.col("settled_mw") - F.col("first_mw"))
         .withColumn("last_revision_mw", F.col("settled_mw") - F.col("last_mw"))
     )

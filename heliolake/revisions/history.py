@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from heliolake import schemas, settled
 from heliolake.functions import utc
-from heliolake.operators.latest import newest_per_key
-from heliolake.operators.numbering import number_rows
+from heliolake.operators.joins import join_large
+from heliolake.operators.latest import ids_first, newest_per_key
+from heliolake.operators.numbering import numbered
 from heliolake.plans.requests import CAPTURE_SPAN
 from heliolake.schemas import CAPTURE_KEY, PERIOD_KEY, REGION_KEY
 from heliolake.sources.lake import Lake, Layout, Table
@@ -23,9 +24,9 @@ ORDERED_CAPTURES = Table(
         **schemas.timestamps("time", "captured_at_utc"),
         "generation_mw": "double",
     },
-    partition_by=REGION_KEY,
-    order_by=["position"],
-    layout=Layout.RANGED,
+    partition_by=["entity_type"],
+    order_by=["region_id", "position"],
+    layout=Layout.UNSHUFFLED,
 )
 REVISION_HISTORY = Table(
     "silver",
@@ -56,10 +57,21 @@ def known_at(vintages: DataFrame, cut_off: datetime) -> DataFrame:
     return newest_per_key(early_enough, PERIOD_KEY, "captured_at_utc")
 
 
-def number_in_time_order(vintages: DataFrame) -> DataFrame:
-    """Every captured row, repeats included, with its ``position`` in its region's history."""
+def store_in_time_order(vintages: DataFrame, lake: Lake) -> DataFrame:
+    """Store every captured row, repeats included, with its ``position`` in its region's history.
+
+    Each region lies in one sorted stretch, which for a large region runs on through several files.
+    """
     rows = vintages.select(*PERIOD_KEY, "captured_at_utc", "generation_mw")
-    return number_rows(rows, REGION_KEY, ["time", "captured_at_utc"], "position")
+    region = ids_first(rows, REGION_KEY)
+    with numbered(rows, region, ["time", "captured_at_utc"], "position") as in_order:
+        return lake.publish(ORDERED_CAPTURES, in_order)
+
+
+def read_in_time_order(lake: Lake, entity_type: str, region_id: int) -> DataFrame:
+    """One region's stored history, in order. File statistics let the scan skip the others."""
+    own = (F.col("entity_type") == entity_type) & (F.col("region_id") == region_id)
+    return lake.read(ORDERED_CAPTURES).filter(own).orderBy("position")
 
 
 def compact_versions(vintages: DataFrame) -> DataFrame:
@@ -67,7 +79,7 @@ def compact_versions(vintages: DataFrame) -> DataFrame:
 
     The window holds the distinct captures of a single period, which is captured for one day.
     """
-    in_order = Window.partitionBy(*PERIOD_KEY).orderBy("captured_at_utc")
+    in_order = Window.partitionBy(*ids_first(vintages, PERIOD_KEY)).orderBy("captured_at_utc")
     unchanged = F.col("generation_mw").eqNullSafe(F.lag("generation_mw").over(in_order))
     next_opening = F.coalesce(F.lead("capture_no").over(in_order), F.col("capture_count") + 1)
     return (
@@ -111,8 +123,8 @@ def find_late_figures(vintages: DataFrame) -> DataFrame:
     blocks = F.sequence(*[utc.block_number(bound, _MEETING_BLOCK) for bound in ("due", "until")])
     captures = vintages.select(*CAPTURE_KEY).distinct()
     return (
-        overdue.withColumn("block", F.explode(blocks))
-        .join(
+        join_large(
+            overdue.withColumn("block", F.explode(blocks)),
             captures.withColumn("block", utc.block_number(captured, _MEETING_BLOCK)),
             [*REGION_KEY, "block"],
         )
@@ -156,8 +168,7 @@ def vintage_as_of(
 
 def time_order(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store each region's captured history in time order, however uneven the regions are."""
-    numbered = number_in_time_order(read_table(spark, data_dir, "vintages"))
-    return Lake(spark, root).publish(ORDERED_CAPTURES, numbered)
+    return store_in_time_order(read_table(spark, data_dir, "vintages"), Lake(spark, root))
 
 
 def revision_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

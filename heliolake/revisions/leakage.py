@@ -1,4 +1,4 @@
-"""Nowcasting from the figures that had really been captured, and the cost of pretending otherwise."""
+"""Nowcasting from figures that had really been captured, and the cost of pretending otherwise."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from heliolake import settled
 from heliolake.functions import utc
 from heliolake.functions.errors import mae
 from heliolake.operators.asof import as_of_join
+from heliolake.operators.joins import join_large
 from heliolake.operators.latest import newest_per_key
 from heliolake.schemas import CAPTURE_KEY, PERIOD_KEY, REGION_KEY
 from heliolake.sources.tables import read_tables
@@ -29,7 +30,8 @@ def known_at_start(periods: DataFrame, vintages: DataFrame) -> DataFrame:
     in_time_for = utc.ceil_to("captured_at_utc", utc.HALF_HOUR)
     usable = newest_figures(vintages).withColumn("time", in_time_for)
     last_calls = newest_per_key(usable, PERIOD_KEY, "captured_at_utc").drop("time")
-    targets = settled.generation(periods).selectExpr(*PERIOD_KEY, "generation_mw AS target_mw")
+    output = settled.generation(periods, "generation_mw")
+    targets = output.withColumnRenamed("generation_mw", "target_mw")
     return as_of_join(
         targets, last_calls, REGION_KEY, "time", "captured_at_utc", within=MAX_CAPTURE_AGE
     ).select(*targets.columns, "captured_at_utc", "known_time", "known_mw")
@@ -40,22 +42,22 @@ def measure_leakage(vintages: DataFrame, periods: DataFrame) -> DataFrame:
 
     ``leakage_mw`` is the accuracy that a backtest on settled values claims but cannot have.
     """
-    values = settled.settled_values(periods)
-    targets = values.select(
-        *REGION_KEY,
-        utc.shift("time", -utc.HALF_HOUR).alias("time"),
-        F.col("settled_mw").alias("target_mw"),
-    )
+    is_base = F.col("time") == F.col("known_time")
+    both_periods = F.explode(F.array("known_time", utc.shift("known_time", utc.HALF_HOUR)))
+    wanted = newest_figures(vintages).withColumn("time", both_periods)
     return (
-        newest_figures(vintages)
-        .withColumnRenamed("known_time", "time")
-        .join(values, PERIOD_KEY)
-        .join(targets, PERIOD_KEY)
+        join_large(wanted, settled.settled_values(periods), PERIOD_KEY)
+        .groupBy(*CAPTURE_KEY, "known_mw")
+        .agg(
+            F.max(F.when(is_base, F.col("settled_mw"))).alias("base_mw"),
+            F.max(F.when(~is_base, F.col("settled_mw"))).alias("target_mw"),
+        )
+        .dropna(subset=["base_mw", "target_mw"])
         .groupBy(*REGION_KEY)
         .agg(
             F.count("*").alias("samples"),
             mae(F.col("known_mw") - F.col("target_mw")).alias("live_mae_mw"),
-            mae(F.col("settled_mw") - F.col("target_mw")).alias("settled_mae_mw"),
+            mae(F.col("base_mw") - F.col("target_mw")).alias("settled_mae_mw"),
         )
         .withColumn("leakage_mw", F.round(F.col("live_mae_mw") - F.col("settled_mae_mw"), 9))
     )

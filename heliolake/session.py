@@ -5,12 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Choose the strategy of a join by the measured size of its sides, never by an estimate, and
+# split a hot key even if the next step then needs a shuffle of its own.
+RUNTIME_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 DEFAULT_SETTINGS = {
+    **RUNTIME_JOINS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even when the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of shuffled JSON or time series is seconds of work, too much to leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

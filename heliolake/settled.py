@@ -44,14 +44,14 @@ TRUTH = Feed(REANALYSIS)
 DAY_AHEAD = Feed(PREVIOUS_RUNS, 1)
 
 
-def generation(periods: DataFrame) -> DataFrame:
-    """One row per region and period: that of the latest load."""
-    return newest_per_key(periods, PERIOD_KEY, "fetched_at")
+def generation(periods: DataFrame, *columns: str) -> DataFrame:
+    """One row per region and period, from the latest load, with some or all ``columns``."""
+    return _latest_load(periods, PERIOD_KEY, columns)
 
 
-def weather(hours: DataFrame) -> DataFrame:
-    """One row per series and hour: that of the latest load."""
-    return newest_per_key(hours, HOUR_KEY, "fetched_at")
+def weather(hours: DataFrame, *columns: str) -> DataFrame:
+    """One row per series and hour, from the latest load, with some or all ``columns``."""
+    return _latest_load(hours, HOUR_KEY, columns)
 
 
 def supply_points(rows: DataFrame) -> DataFrame:
@@ -60,10 +60,25 @@ def supply_points(rows: DataFrame) -> DataFrame:
 
 
 def supply_point_output(periods: DataFrame) -> DataFrame:
-    """Settled output and capacity of supply points, with the ``hour`` that contains each period."""
-    latest = newest_per_key(supply_points(periods), ["region_id", "time"], "fetched_at")
-    hour = utc.floor_to("time", utc.HOUR).alias("hour")
-    return latest.select("region_id", "time", hour, "generation_mw", "capacity_mwp")
+    """Settled output and capacity of supply points, with the ``hour`` that contains each period.
+
+    Both halves of an hour are settled in one group. That leaves the rows partitioned like hourly
+    weather, so joining the two needs no further shuffle.
+    """
+
+    def latest(half: str) -> Column:
+        fields = ("time", "generation_mw", "capacity_mwp")
+        picks = [f"max_by({name}, IF({half}, fetched_at, NULL)) AS {name}" for name in fields]
+        return F.expr(f"struct({', '.join(picks)})")
+
+    return (
+        supply_points(periods)
+        .withColumn("hour", utc.floor_to("time", utc.HOUR))
+        .groupBy(*REGION_HOUR)
+        .agg(F.array(latest("time = hour"), latest("time > hour")).alias("halves"))
+        .select(*REGION_HOUR, F.inline("halves"))
+        .filter(F.isnotnull("time"))
+    )
 
 
 def feed_weather(
@@ -71,8 +86,7 @@ def feed_weather(
 ) -> DataFrame:
     """The latest ``variables`` of one feed, by ``region_id`` and ``hour``."""
     rows = hours.filter(feed.matches()).withColumnRenamed("time", "hour")
-    loads = rows.select(*REGION_HOUR, *variables, "fetched_at")
-    return newest_per_key(loads, REGION_HOUR, "fetched_at").drop("fetched_at")
+    return _latest_load(rows, REGION_HOUR, variables)
 
 
 def radiation(hours: DataFrame, feed: Feed, name: str = "radiation") -> DataFrame:
@@ -81,6 +95,13 @@ def radiation(hours: DataFrame, feed: Feed, name: str = "radiation") -> DataFram
     return latest.withColumnRenamed("shortwave_radiation", name).filter(F.isnotnull(name))
 
 
+def radiation_by_lead(hours: DataFrame, name: str = "radiation") -> DataFrame:
+    """Like :func:`radiation`, for the previous runs of every ``lead_days`` at once."""
+    runs = weather(hours.filter(F.col("source") == PREVIOUS_RUNS), "shortwave_radiation")
+    named = runs.withColumnsRenamed({"time": "hour", "shortwave_radiation": name})
+    return named.filter(F.isnotnull(name)).drop("source")
+
+
 def with_yield(output: DataFrame) -> DataFrame:
     """Add ``yield``, the output per unit of capacity, and keep the rows that have one."""
     usable = output.filter(F.isnotnull("generation_mw") & (F.col("capacity_mwp") > 0))
@@ -95,7 +116,7 @@ def current_capacity(periods: DataFrame) -> DataFrame:
 
 def settled_values(periods: DataFrame) -> DataFrame:
     """``settled_mw`` for every period whose latest load has a figure."""
-    latest = generation(periods).select(*PERIOD_KEY, F.col("generation_mw").alias("settled_mw"))
+    latest = generation(periods, "generation_mw").withColumnRenamed("generation_mw", "settled_mw")
     return latest.filter(F.isnotnull("settled_mw"))
 
 
@@ -107,3 +128,10 @@ def captured(vintages: DataFrame, *columns: str) -> DataFrame:
 def published(vintages: DataFrame) -> DataFrame:
     """The captured rows that show a figure."""
     return vintages.filter(F.isnotnull("generation_mw"))
+
+
+def _latest_load(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    if not columns:
+        return newest_per_key(rows, key, "fetched_at")
+    loads = rows.select(*key, *columns, "fetched_at")
+    return newest_per_key(loads, key, "fetched_at").drop("fetched_at")

@@ -1,8 +1,42 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""Writing Parquet, and the few file operations that Spark lacks, on any Hadoop file system."""
 
+import secrets
+from collections.abc import Sequence
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from heliolake.session import RUNTIME_JOINS, scoped_settings
+
+# On file: paths, Hadoop would otherwise put a checksum file beside every file that it writes.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def write_parquet(
+    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+) -> None:
+    """Compute and write rows. Overwriting replaces only the partitions that they fall into."""
+    spark = rows.sparkSession
+    # A megabyte per core keeps a few cores busy, and gives a large cluster large files.
+    task_megabytes = min(max(spark.sparkContext.defaultParallelism, 8), 256)
+    settings = {
+        **RUNTIME_JOINS,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{task_megabytes}m",
+        # Opening files is most of the cost of a small load, so it must not end up in one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+        # The default encoding is deprecated, slower, and keeps filters from skipping data.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+    writer = (
+        rows.write.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
+        # Under the usual id 0, this job would also commit the files that a killed one left.
+        .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    )
+    with scoped_settings(spark, settings):
+        writer.parquet(path, mode, list(partition_by) or None)
 
 
 class Location:

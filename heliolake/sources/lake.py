@@ -5,7 +5,6 @@ so each table must have one writer at a time.
 """
 
 import logging
-import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -14,27 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake.functions import utc
+from heliolake.operators.joins import join_large, look_up
 from heliolake.schemas import Schema, ddl
 from heliolake.session import scoped_settings
-from heliolake.sources.files import Location
-from heliolake.sources.scratch import (
-    PARQUET_SETTINGS,
-    new_run_id,
-    scratch_folder,
-    staged,
-    write_and_reopen,
-)
+from heliolake.sources.files import Location, write_parquet
+from heliolake.sources.scratch import new_run_id, scratch_folder, staged, write_and_reopen
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
 
-# Opening files is most of the cost of a small load, so it should not be packed into one task.
-_WRITE_SETTINGS = {
-    **PARQUET_SETTINGS,
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-}
-
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Give rows exactly the columns and types of a schema, with nulls for those they lack."""
@@ -49,8 +37,6 @@ class Layout(Enum):
 
     CLUSTERED = auto()
     """One sorted file per partition; Spark splits a partition that is too large for one task."""
-    RANGED = auto()
-    """The same, but a partition's files also follow each other in order. Reads the input twice."""
     UNSHUFFLED = auto()
     """Each task writes its own rows, so that nothing it did is repeated once it has finished."""
 
@@ -139,7 +125,7 @@ class Lake:
             stored = stored.filter(F.col(calendar).isin(dates))
             if len(table.partition_by) == 1:
                 return stored
-        return stored.join(touched, list(table.partition_by), "left_semi")
+        return look_up(stored, touched, table.partition_by, "left_semi")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows in new files, leaving every stored file alone."""
@@ -154,7 +140,7 @@ class Lake:
             return
         with staged(rows) as incoming:
             known = self.read_touched(table, incoming).select(*key)
-            self._write(table, incoming.join(known, list(key), "left_anti"), "append")
+            self._write(table, join_large(incoming, known, key, "left_anti"), "append")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace, whole, each partition that ``rows`` fall into. The others stay."""
@@ -214,15 +200,5 @@ class Lake:
         order = [*table.partition_by, *[F.asc_nulls_last(name) for name in table.order_by]]
         if table.layout is Layout.CLUSTERED:
             rows = rows.hint("rebalance", *table.partition_by)
-        elif table.layout is Layout.RANGED:
-            rows = rows.repartitionByRange(*order)
-        writer = (
-            rows.sortWithinPartitions(*order)
-            .write.partitionBy(*table.partition_by)
-            .option("partitionOverwriteMode", "dynamic")
-            # Under the usual id 0, this job would also commit the files that a killed one left.
-            .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        )
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.mode(mode).parquet(self.path(table))
+        write_parquet(rows.sortWithinPartitions(*order), self.path(table), mode, table.partition_by)
         log.info("wrote %s (%s)", self.path(table), mode)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliolake import schemas
+from heliolake.operators.joins import join_large, look_up
 from heliolake.operators.latest import top_per_key
 from heliolake.schemas import HTTP_OK, OK, Schema
 from heliolake.sources.lake import Lake, Layout, Table
@@ -82,15 +83,19 @@ def land(requests: DataFrame, service: Service, store: RawStore, lake: Lake) ->
     calls = lake.read(store.table).withColumn(
         "served_by", F.when(F.col("status") == HTTP_OK, F.col(store.ids[0]))
     )
-    sent = calls.filter(F.col("run") == run)
     identity = [*store.context, "request_key"]
-    # With a known size, few hits are matched to the store without shuffling its bodies.
-    unsent = materialize(keyed.join(sent, list(store.ids), "left_anti").select(*identity))
-    answers = calls.filter(_is_answer(run) & F.col("cacheable"))
-    hits = unsent.join(answers.select("request_key", "served_by", *_ANSWER), "request_key")
-    return sent.select(
-        *identity, "outcome", F.col("attempts").alias("calls"), "served_by", *_ANSWER
-    ).unionByName(hits.withColumns({"outcome": F.lit("hit"), "calls": F.lit(0)}))
+    sent = calls.filter(F.col("run") == run).selectExpr(
+        *identity, "outcome", "attempts AS calls", "served_by", *_ANSWER
+    )
+    unsent = materialize(join_large(keyed, sent, store.ids, "left_anti").select(*identity))
+    if unsent.isEmpty():
+        return sent
+    # Picking out the wanted answers first keeps the rest of the store out of the shuffle.
+    wanted = unsent.select("request_key").distinct()
+    reusable = calls.filter(_is_answer(run) & F.col("cacheable"))
+    answers = look_up(reusable, wanted, ["request_key"], "left_semi")
+    hits = join_large(unsent, answers.select("request_key", "served_by", *_ANSWER), ["request_key"])
+    return sent.unionByName(hits.selectExpr("*", "'hit' AS outcome", "0 AS calls"))
 
 
 def _send_in_waves(

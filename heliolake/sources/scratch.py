@@ -8,11 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliolake.session import scoped_settings
-from heliolake.sources.files import Location
-
-# Spark's default timestamp encoding is deprecated, slower, and keeps filters from skipping data.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+from heliolake.sources.files import Location, write_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,8 +35,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder and read them from there, which cuts their lineage."""
-    with scoped_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

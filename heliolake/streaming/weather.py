@@ -54,7 +54,7 @@ CAPTURES_WITH_FORECAST = Table(
 
 
 def update_forecast(replies: DataFrame, lake: Lake) -> None:
-    """Upsert the hours of sound live answers, the newest run winning, and quarantine the unsound."""
+    """Upsert the hours of sound live answers, the newest run winning; quarantine the unsound."""
     live = successful_replies(replies.filter(F.col("source") == LIVE_FORECAST))
     inspected = inspect_weather(live)
     newest_first = [F.desc(name) for name in ("fetched_at", "reply_id", "position")]

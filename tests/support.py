@@ -2,6 +2,8 @@
 
 import math
 import os
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -31,14 +33,14 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls first, with timestamps that know their zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     values = [table[name].to_pylist() for name in columns or table.column_names]
     return sorted(zip(*values), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns and equal rows in any order, doubles within rounding error."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    tables = [_as_arrow(actual), _as_arrow(expected)]
     assert tables[0].column_names == tables[1].column_names
     exact_first = sorted(tables[0].schema, key=lambda field: pa.types.is_floating(field.type))
     names = [field.name for field in exact_first]
@@ -48,6 +50,23 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def data_files(folder: str | Path) -> dict[str, int]:
+    """The Parquet files under a folder, by relative path, with the time each was written."""
+    files = Path(folder).rglob("part-*.parquet")
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _close(one: Any, other: Any) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=2e-9)
