@@ -84,7 +84,7 @@ class Table:
         return conform(self.with_partition(rows), self.schema)
 
     def partition_sizes(self, rows: DataFrame) -> DataFrame:
-        """The partitions that rows fall into, each with its ``row_count``."""
+        """The partitions that rows fall into, each with its ``row_count``, computed on demand."""
         partitions = self.with_partition(rows).groupBy(*self.partition_by)
         return partitions.agg(F.count("*").alias("row_count"))
 
@@ -127,10 +127,11 @@ class Lake:
                 return stored
         return look_up(stored, touched, table.partition_by, "left_semi")
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows in new files, leaving every stored file alone."""
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows in new files, leaving every stored file alone. Returns their partition sizes."""
         self._finish_stopped_rewrites(table)
         self._write(table, rows, "append")
+        return table.partition_sizes(rows)
 
     def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not yet in their partition, so that repeats are harmless."""
@@ -142,10 +143,11 @@ class Lake:
             known = self.read_touched(table, incoming).select(*key)
             self._write(table, join_large(incoming, known, key, "left_anti"), "append")
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace, whole, each partition that ``rows`` fall into. The others stay."""
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace, whole, just the partitions that ``rows`` fall into. Returns their sizes."""
         self._finish_stopped_rewrites(table)
         self._write(table, rows, "overwrite" if self.has(table) else "append")
+        return table.partition_sizes(rows)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store a derived table by :meth:`replace`, and return it as its readers will see it."""
