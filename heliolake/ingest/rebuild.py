@@ -4,17 +4,18 @@ The archive has a folder of JSON Lines files for each dataset. A line is one rep
 body as the text that was received.
 """
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake.functions import utc
-from heliolake.ingest.vintages import store_captures
+from heliolake.ingest.vintages import append_captures
 from heliolake.payloads.generation import decode_periods, inspect_generation
-from heliolake.payloads.replies import quarantine, successful_replies
+from heliolake.payloads.replies import by_dataset, quarantine, successful_replies
 from heliolake.payloads.weather import decode_hours, inspect_weather
 from heliolake.schemas import INPUT_TABLES, ddl
+from heliolake.session import run_together
 from heliolake.sources.bronze import GENERATION, VINTAGES, WEATHER
 from heliolake.sources.lake import Lake
 from heliolake.sources.scratch import scratch_folder
@@ -25,6 +26,11 @@ REPLY_TABLES = {
     "generation": "generation_replies",
     "vintage": "capture_replies",
 }
+_INSPECTORS = {
+    "weather": inspect_weather,
+    "generation": inspect_generation,
+    "vintage": inspect_generation,
+}
 # Spark's default pattern for JSON stops at milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -43,24 +49,24 @@ def read_archive(spark: SparkSession, raw_folder: str, dataset: str) -> DataFram
 
 def rebuild_bronze(raw_folder: str, lake: Lake) -> None:
     """Decode the archive into the three bronze tables. Doing so again changes nothing."""
-    for table, inspect, decode in (
-        (WEATHER, inspect_weather, decode_hours),
-        (GENERATION, inspect_generation, decode_periods),
-    ):
-        inspected = inspect(successful_replies(read_archive(lake.spark, raw_folder, table.name)))
-        lake.replace(table, decode(inspected))
-        quarantine(inspected, lake, table.name)
-    store_captures(read_archive(lake.spark, raw_folder, VINTAGES.name), lake)
+    inspected = {
+        dataset: inspect(successful_replies(read_archive(lake.spark, raw_folder, dataset)))
+        for dataset, inspect in _INSPECTORS.items()
+    }
+    run_together(
+        lake.spark,
+        lambda: lake.replace(WEATHER, decode_hours(inspected["weather"])),
+        lambda: lake.replace(GENERATION, decode_periods(inspected["generation"])),
+        lambda: append_captures(inspected["vintage"], lake),
+        lambda: quarantine(inspected, lake),
+    )
 
 
 def summarise_bronze(lake: Lake) -> DataFrame:
     """The rows, contributing replies and span of each bronze table, by month."""
-    rows = [
-        lake.read(table).select(F.lit(table.name).alias("dataset"), "reply_id", "time")
-        for table in (WEATHER, GENERATION, VINTAGES)
-    ]
+    stored = {table.name: lake.read(table) for table in (WEATHER, GENERATION, VINTAGES)}
     return (
-        reduce(DataFrame.unionByName, rows)
+        by_dataset(stored, "reply_id", "time")
         .groupBy("dataset", utc.month_start("time").alias("month"))
         .agg(
             F.count("*").alias("row_count"),
@@ -79,7 +85,10 @@ def lake_rebuild(
     lake = Lake(spark, root)
     if raw_folder is None:
         raw_folder = scratch_folder(spark, "archive")
-        for dataset, table in REPLY_TABLES.items():
-            archive_answers(read_table(spark, data_dir, table), raw_folder, dataset)
+        exports = [
+            partial(archive_answers, read_table(spark, data_dir, table), raw_folder, dataset)
+            for dataset, table in REPLY_TABLES.items()
+        ]
+        run_together(spark, *exports)
     rebuild_bronze(raw_folder, lake)
     return summarise_bronze(lake)

@@ -102,5 +102,5 @@ def _listings(data_dir: str, lake: Lake, service: Service | None, use_cache: boo
     else:
         endpoints = read_endpoints(lake.spark, data_dir)
         inspected = fetch_region_lists(endpoints, service, lake, use_cache)
-    quarantine(inspected, lake, "regions")
+    quarantine({"regions": inspected}, lake)
     return decode_regions(inspected)

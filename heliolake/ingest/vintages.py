@@ -13,21 +13,32 @@ from heliolake import schemas
 from heliolake.functions import utc
 from heliolake.payloads.generation import decode_periods, inspect_generation
 from heliolake.payloads.replies import blame_failed_calls, distinct_replies, quarantine
+from heliolake.session import run_together
 from heliolake.sources.bronze import VINTAGES
 from heliolake.sources.lake import Lake
 from heliolake.sources.tables import read_table
 
 
-def store_captures(replies: DataFrame, lake: Lake) -> None:
-    """Append the sound captures that are not stored yet, and quarantine the other replies.
+def append_captures(inspected: DataFrame, lake: Lake) -> None:
+    """Append the rows of sound captures that are not stored yet.
 
-    Each capture comes from its own reply and never from the raw store. Rows are recognised by
-    reply and position, so this also completes a capture that was stored only in part.
+    Rows are recognised by reply and position, so this also completes a half-stored capture.
     """
-    inspected = blame_failed_calls(inspect_generation(distinct_replies(replies)))
     periods = decode_periods(inspected, keep=["reply_id", "captured_at_utc"])
     lake.append_new(VINTAGES, periods, ["reply_id", "position"])
-    quarantine(inspected, lake, "vintage")
+
+
+def store_captures(replies: DataFrame, lake: Lake) -> None:
+    """Append the sound captures and quarantine the other replies.
+
+    Each capture comes from its own reply and is never answered from the raw store.
+    """
+    inspected = blame_failed_calls(inspect_generation(distinct_replies(replies)))
+    run_together(
+        lake.spark,
+        lambda: append_captures(inspected, lake),
+        lambda: quarantine({"vintage": inspected}, lake),
+    )
 
 
 def read_captures(lake: Lake) -> DataFrame:

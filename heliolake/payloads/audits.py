@@ -1,13 +1,11 @@
 """Reports on what the services really send."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake.functions.json_cells import is_string
 from heliolake.payloads import generation, weather
-from heliolake.payloads.replies import quarantine, require_sound, with_members
+from heliolake.payloads.replies import by_dataset, quarantine, require_sound, with_members
 from heliolake.payloads.tabular import header_member
 from heliolake.schemas import HTTP_OK, OK
 from heliolake.sources.lake import Lake
@@ -23,8 +21,8 @@ def screen(inspected: dict[str, DataFrame], lake: Lake, strict: bool = False) ->
     If ``strict``, raise once they are in quarantine. Every body is parsed only once.
     """
     rejected_body = F.when(F.col("verdict") != OK, F.col("body")).alias("body")
-    verdicts = materialize(_stack(inspected, *_REPORT, "status", rejected_body))
-    quarantine(verdicts, lake)
+    verdicts = materialize(by_dataset(inspected, *_REPORT, "status", rejected_body))
+    quarantine({name: verdicts.filter(F.col("dataset") == name) for name in inspected}, lake)
     if strict:
         require_sound(verdicts)
     return verdicts.select("dataset", *_REPORT)
@@ -43,7 +41,7 @@ def field_usage(
     }
     # Repeats are dropped after parsing, so that only names are shuffled and not bodies.
     usage = (
-        _stack(named, "reply_id", "status", "fetched_at", "names")
+        by_dataset(named, "reply_id", "status", "fetched_at", "names")
         .filter(F.col("status") == HTTP_OK)
         .distinct()
         .select("*", F.posexplode(F.array_distinct("names")).alias("index", "field"))
@@ -83,7 +81,7 @@ def payload_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the verdicts on all successful answers, with the first reply of each to look at."""
     inspected = {"weather": weather.read_inspected(spark, data_dir)}
     return (
-        _stack(inspected | _inspected_generation(spark, data_dir), *_REPORT)
+        by_dataset(inspected | _inspected_generation(spark, data_dir), *_REPORT)
         .groupBy("dataset", "verdict")
         .agg(
             F.count("*").alias("replies"),
@@ -107,8 +105,3 @@ def _inspected_generation(spark: SparkSession, data_dir: str) -> dict[str, DataF
         "generation": generation.read_inspected(spark, data_dir),
         "vintage": generation.read_inspected(spark, data_dir, "capture_replies"),
     }
-
-
-def _stack(datasets: dict[str, DataFrame], *columns: Column | str) -> DataFrame:
-    parts = [rows.select(F.lit(name).alias("dataset"), *columns) for name, rows in datasets.items()]
-    return reduce(DataFrame.unionByName, parts)

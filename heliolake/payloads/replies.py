@@ -4,6 +4,9 @@ Each kind of body has an ``inspect_*`` function, which parses it and adds a ``ve
 ``top_keys``, and decoders that turn the inspected replies whose verdict is ``ok`` into rows.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +15,11 @@ from heliolake.operators.guards import fail_on_any
 from heliolake.schemas import ANSWER, HTTP_OK, OK
 from heliolake.sources.lake import Lake, Table
 
+_EVIDENCE = {"reply_id": "bigint", "verdict": "string", "top_keys": "array<string>", **ANSWER}
 QUARANTINE = Table(
     "bronze",
     "quarantine",
-    {
-        "dataset": "string",
-        "reply_id": "bigint",
-        "verdict": "string",
-        "top_keys": "array<string>",
-        **ANSWER,
-    },
+    {"dataset": "string"} | _EVIDENCE,
     partition_by=["dataset"],
     order_by=["reply_id"],
 )
@@ -67,14 +65,15 @@ def blame_failed_calls(inspected: DataFrame) -> DataFrame:
     return inspected.withColumn("verdict", verdict)
 
 
-def quarantine(inspected: DataFrame, lake: Lake, dataset: str | None = None) -> None:
-    """Keep each rejected reply once, with its body and verdict, for someone to look at.
+def by_dataset(datasets: Mapping[str, DataFrame], *columns: Column | str) -> DataFrame:
+    """Some columns of several datasets in one table, with their names in ``dataset``."""
+    parts = [rows.select(F.lit(name).alias("dataset"), *columns) for name, rows in datasets.items()]
+    return reduce(DataFrame.unionByName, parts)
+
 
-    ``dataset`` may be left out if the replies have a column of that name.
-    """
-    if dataset:
-        inspected = inspected.withColumn("dataset", F.lit(dataset))
-    rejected = QUARANTINE.conform(inspected.filter(F.col("verdict") != OK))
+def quarantine(inspected: Mapping[str, DataFrame], lake: Lake) -> None:
+    """Keep each dataset's rejected replies once, with body and verdict, for someone to look at."""
+    rejected = by_dataset(inspected, *_EVIDENCE).filter(F.col("verdict") != OK)
     lake.append_new(QUARANTINE, rejected, ["dataset", "reply_id"])
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from heliolake import schemas, settled
 from heliolake.schemas import PERIOD_KEY, SERIES_KEY, WEATHER_VARIABLES
+from heliolake.session import run_together
 from heliolake.sources.lake import Lake, Table
 from heliolake.sources.scratch import new_run_id, staged
 from heliolake.sources.tables import read_checked_table
@@ -72,8 +73,12 @@ def validate_generation(periods: DataFrame, lake: Lake) -> DataFrame:
     run = new_run_id()
     passes = F.size("rules") == 0
     with staged(with_broken_rules(settled.generation(periods))) as judged:
-        lake.replace(VALID_GENERATION, judged.filter(passes))
-        lake.append(INVALID_GENERATION, judged.filter(~passes).withColumn("run", F.lit(run)))
+        offenders = judged.filter(~passes).withColumn("run", F.lit(run))
+        run_together(
+            lake.spark,
+            lambda: lake.replace(VALID_GENERATION, judged.filter(passes)),
+            lambda: lake.append(INVALID_GENERATION, offenders),
+        )
     invalid = lake.read(INVALID_GENERATION).filter(F.col("run") == run)
     return invalid.select(*PERIOD_KEY, F.explode("rules").alias("rule"), "generation_mw")
 

@@ -1,8 +1,13 @@
-"""Creating a Spark session, and adjusting one for the length of a step."""
+"""Creating a Spark session, adjusting one for the length of a step, and overlapping steps."""
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Choose the strategy of a join by the measured size of its sides, never by an estimate, and
@@ -12,32 +17,61 @@ RUNTIME_JOINS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-DEFAULT_SETTINGS = {
+# These give way to anything set for the cluster or on the command line.
+_DEFAULT_SETTINGS = {
     **RUNTIME_JOINS,
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # A megabyte of shuffled JSON or time series is seconds of work, too much to leave cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and the batches of streams repeat the same steps, so they can share generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# How many blocks, in any thread, currently rely on each scoped setting of each session.
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_users_lock = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Any other session gives the same results."""
     builder = SparkSession.builder.appName("heliolake")
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block, except those that the user has set explicitly."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+    with _users_lock:
+        ours = [name for name in settings if _users[spark, name] or not spark.conf.get(name, None)]
+        for name in ours:
+            _users[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _users_lock:
+            for name in ours:
+                _users[spark, name] -= 1
+                if not _users[spark, name]:
+                    del _users[spark, name]
+                    spark.conf.unset(name)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that executors work on one while another commits.
+
+    Returns their results. If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

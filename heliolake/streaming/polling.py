@@ -11,6 +11,7 @@ from heliolake import schemas, settled
 from heliolake.plans.endpoints import GENERATION_SERVICE, Endpoints, read_endpoints
 from heliolake.plans.requests import plan_captures, plan_weather
 from heliolake.schemas import HTTP_OK, LIVE_FORECAST, REGION_KEY, SUPPLY_POINT
+from heliolake.session import run_together
 from heliolake.sources.bronze import CAPTURE_REPLIES, WEATHER_REPLIES
 from heliolake.sources.lake import Lake, conform
 from heliolake.sources.services import WebService
@@ -74,8 +75,11 @@ def live_service_poll(
 
     def poll(_tick: DataFrame, target: Lake) -> None:
         regions = read_table(target.spark, data_dir, "grid_regions")
-        poll_generation(regions, endpoints, service, target)
-        poll_forecasts(regions, endpoints, service, target)
+        run_together(
+            target.spark,
+            lambda: poll_generation(regions, endpoints, service, target),
+            lambda: poll_forecasts(regions, endpoints, service, target),
+        )
 
     lake = Lake(spark, root)
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

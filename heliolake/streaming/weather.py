@@ -12,6 +12,7 @@ from heliolake.operators.latest import first_per_key
 from heliolake.payloads.replies import quarantine, successful_replies
 from heliolake.payloads.weather import decode_hours, inspect_weather
 from heliolake.schemas import LIVE_FORECAST
+from heliolake.session import run_together
 from heliolake.settled import REGION_HOUR
 from heliolake.sources.lake import Lake, Table
 from heliolake.sources.scratch import staged
@@ -59,8 +60,11 @@ def update_forecast(replies: DataFrame, lake: Lake) -> None:
     inspected = inspect_weather(live)
     newest_first = [F.desc(name) for name in ("fetched_at", "reply_id", "position")]
     newest = partial(first_per_key, key=["region_id", "time"], order=newest_first)
-    lake.fold(CURRENT_FORECAST, decode_hours(inspected), newest)
-    quarantine(inspected, lake, "weather")
+    run_together(
+        lake.spark,
+        lambda: lake.fold(CURRENT_FORECAST, decode_hours(inspected), newest),
+        lambda: quarantine({"weather": inspected}, lake),
+    )
 
 
 def with_forecast_in_force(captured: DataFrame, hours: DataFrame) -> DataFrame:

@@ -1,28 +1,27 @@
 """One Spark session for all tests, in a zone with daylight saving so that UTC slips show."""
 
 import pytest
-from pyspark.sql import SparkSession
 
+from heliolake.session import build_session
 from heliolake.sources.lake import Lake
 from tests.awkward import write_awkward_tables
 from tests.builders import as_arrow
 
+# Tests run many short queries, for which the optimising compiler never pays off.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Europe/London")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.driver.memory", "4g")
-        # Tests run many short queries, for which the optimising compiler never pays off.
-        .config(
-            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        )
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Europe/London",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
