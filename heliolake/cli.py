@@ -80,6 +80,6 @@ def _add_service_options(command: argparse.ArgumentParser, always_live: bool) ->
         command.set_defaults(live=True)
     else:
         group.add_argument("--live", action="store_true", help="call them instead of replaying")
-    group.add_argument("--connections", type=int, help="calls in flight; by default one per core")
+    group.add_argument("--connections", type=int, default=WebService.connections, help="at once")
     group.add_argument("--timeout", type=float, default=HttpTransport.timeout_s, help="seconds")
     group.add_argument("--attempts", type=int, default=Caller.max_attempts, help="per request")

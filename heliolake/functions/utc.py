@@ -80,6 +80,15 @@ def slot(time: Column | str) -> Column:
     return part_of_day(time, HALF_HOUR)
 
 
+def distinct_slots(time: Column | str) -> Column:
+    """An aggregate: in how many half-hours of the day a group has rows.
+
+    The half-hours are the bits of one number, so unlike a distinct count this shuffles no rows.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot(time))
+    return F.bit_count(F.bit_or(bit)).cast("bigint")
+
+
 def iso_text(time: Column | str) -> Column:
     """An instant to the second, written like ``2025-03-30T09:30:00Z``."""
     second = part_of_day(time, 1)

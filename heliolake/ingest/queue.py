@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from heliolake import schemas
 from heliolake.schemas import HTTP_OK
+from heliolake.sources.files import new_run_id
 from heliolake.sources.lake import Lake, Layout, Table
 from heliolake.sources.landing import RawStore, land
-from heliolake.sources.scratch import new_run_id
-from heliolake.sources.services import WebService
+from heliolake.sources.services import WebService, unshared_key
 from heliolake.sources.tables import read_table
 from heliolake.sources.transport import Caller, replay_statuses, skip_wait
 
@@ -36,7 +36,9 @@ RESPONSES = Table(
 )
 
 # Plays back the statuses recorded with each request, and does not wait between attempts.
-REPLAY = WebService(Caller(replay_statuses, sleep=skip_wait))
+REPLAY = WebService(
+    Caller(replay_statuses, sleep=skip_wait), connections=None, instalment_size=None
+)
 
 
 def fetch_all(requests: DataFrame, service: WebService, lake: Lake) -> DataFrame:
@@ -46,9 +48,11 @@ def fetch_all(requests: DataFrame, service: WebService, lake: Lake) -> DataFrame
     a warning. It does not stop the others.
     """
     run = new_run_id()
-    sent = service.send_all(requests.dropDuplicates(["request_id"]), ["request_id"])
-    succeeded = F.col("status").eqNullSafe(HTTP_OK)
-    lake.append(RESPONSES, sent.withColumns({"run": F.lit(run), "succeeded": succeeded}))
+    ids = ["request_id"]
+    filing = {"run": F.lit(run), "succeeded": F.col("status").eqNullSafe(HTTP_OK)}
+    separate = requests.dropDuplicates(ids).withColumn("answer_key", unshared_key(ids))
+    for part in service.instalments(separate):
+        lake.append(RESPONSES, service.answer(part, ids).withColumns(filing))
     responses = lake.read(RESPONSES).filter(F.col("run") == run)
     if exhausted := responses.filter(~F.col("succeeded")).count():
         where = f"{lake.path(RESPONSES)}/run={run}"
@@ -65,7 +69,7 @@ def fetch_responses(
     spark: SparkSession, data_dir: str, root: str | None = None, service: WebService = REPLAY
 ) -> DataFrame:
     """Send the queued requests with bounded retries, and record how each one ended."""
-    queue = read_table(spark, data_dir, "request_queue")
+    queue = read_table(spark, data_dir, "request_queue").drop("requested_at")
     return fetch_all(queue, service, Lake(spark, root)).select(
         "request_id", "attempts", "succeeded", "status", F.col("waited_s").cast("int")
     )

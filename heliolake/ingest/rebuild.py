@@ -84,7 +84,7 @@ def lake_rebuild(
     """Rebuild the bronze layer from an archive, by default a new one of the recorded replies."""
     lake = Lake(spark, root)
     if raw_folder is None:
-        raw_folder = scratch_folder(spark, "archive")
+        raw_folder = scratch_folder(spark, "archive").uri
         exports = [
             partial(archive_answers, read_table(spark, data_dir, table), raw_folder, dataset)
             for dataset, table in REPLY_TABLES.items()

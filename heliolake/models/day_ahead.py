@@ -16,8 +16,9 @@ from heliolake.models.terms import with_calendar
 from heliolake.operators.joins import join_large, look_up
 from heliolake.schemas import LIVE_FORECAST, WEATHER_VARIABLES
 from heliolake.settled import DAY_AHEAD, REGION_HOUR, Feed
+from heliolake.sources.files import new_run_id
 from heliolake.sources.lake import Lake, Table
-from heliolake.sources.scratch import materialize, new_run_id
+from heliolake.sources.scratch import materialize
 from heliolake.sources.tables import read_tables
 
 # The model that is judged on held-out days, and the one that has learned from all days.

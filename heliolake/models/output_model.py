@@ -19,9 +19,9 @@ from heliolake.models.terms import CALENDAR_INPUTS, TERM_SETS, TERMS, WEATHER_IN
 from heliolake.operators.guards import RejectedInput
 from heliolake.operators.joins import look_up
 from heliolake.operators.products import product_sums
-from heliolake.sources.files import Location
+from heliolake.sources.files import Location, NewFolder
 from heliolake.sources.lake import Lake
-from heliolake.sources.scratch import materialize, new_run_id
+from heliolake.sources.scratch import materialize
 
 INPUTS = ("region_id", "capacity_mwp", *CALENDAR_INPUTS, *WEATHER_INPUTS)
 
@@ -67,7 +67,7 @@ class OutputModel:
 
     def save(self, lake: Lake, name: str) -> None:
         """Store the model as the newest version of ``name``. Earlier versions stay."""
-        folder = _versions(lake, name) / new_run_id()
+        folder = NewFolder(_versions(lake, name), "version")
         self.regions.write.parquet((folder / "regions").uri)
         description = {"inputs": INPUTS, "settings": asdict(self.settings), "weights": self.weights}
         (folder / "model.json").write_text(json.dumps(description, indent=2))

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliolake.sources.files import new_run_id
 from heliolake.sources.lake import Lake, Layout, Table
-from heliolake.sources.scratch import new_run_id
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heliolake.functions import utc
-from heliolake.operators.windows import DEFAULT_BLOCK, carry_forward, over_nearby
+from heliolake.operators.windows import over_nearby
 
 
 def as_of_join(
@@ -16,29 +16,29 @@ def as_of_join(
     left_time: str,
     right_time: str,
     *,
-    within: int | None = None,
-    block: int = DEFAULT_BLOCK,
+    within: int | None,
+    block: int | None = None,
 ) -> DataFrame:
     """Give each left row the columns of its key's latest right row at or before it.
 
     They are null if there is no such row, or if it is more than ``within`` seconds old. Right
     times must be distinct within a key, and the sides may share no column but the key.
+
+    ``within`` also lets a long history be cut into blocks. Go without it only if the key itself
+    already names a short stretch of time, such as one hour of one region.
     """
     added = [name for name in right.columns if name not in key]
     questions = left.select("*", F.col(left_time).alias("_time"))
     facts = right.select(*key, F.col(right_time).alias("_time"), F.struct(*added).alias("_fact"))
     history = questions.unionByName(facts, allowMissingColumns=True)
-    is_question = F.isnull("_fact")
 
     if within is None:
-        matched = carry_forward(
-            history, key, "_fact", into="_match", time="_time", ties=[is_question], block=block
-        )
+        matched = history.withColumns(_latest_fact(Window.partitionBy(*key).orderBy("_time")))
     else:
         nearby = over_nearby(history, key, _latest_fact, back=within, time="_time", block=block)
         fresh = utc.seconds_between(F.col("_match")[right_time], "_time") <= within
         matched = nearby.withColumn("_match", F.when(fresh, F.col("_match")))
-    return matched.filter(is_question).select(*left.columns, "_match.*")
+    return matched.filter(F.isnull("_fact")).select(*left.columns, "_match.*")
 
 
 def _latest_fact(window: WindowSpec) -> dict[str, Column]:

@@ -16,15 +16,16 @@ def numbered(
     """Number each key's rows from 1 in ascending ``order``, nulls last. Keys must not be null.
 
     The table is sorted into even slices, so a large group simply spans many of them. A row's
-    number is its place in its slice plus the size of its group in the slices before. The task
-    that read a row breaks ties, which spreads even a mass of identical rows.
+    number is its place in its slice plus the size of its group in the slices before. Ties are
+    broken by input order, which spreads even a mass of identical rows; so the input has to come
+    in the same order when a task is retried, as a scan of files does.
 
     The slices come from a sample and are read twice, so they are cached, and the result is valid
     only inside the block. A slice that is lost with its executor is rebuilt with the same bounds.
     """
     sorting = [*key, *[F.asc_nulls_last(name) for name in order], "_origin"]
     sliced = (
-        rows.withColumn("_origin", F.spark_partition_id())
+        rows.withColumn("_origin", F.monotonically_increasing_id())
         .repartitionByRange(*sorting)
         .sortWithinPartitions(*sorting)
         .select(

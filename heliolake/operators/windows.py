@@ -64,19 +64,18 @@ def carry_forward(
     *,
     into: str,
     time: str = "time",
-    ties: Sequence[Column | str] = (),
     block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """Give each row the last non-null ``column`` of its key's earlier rows, however far back.
 
     Every block is opened by an extra row with the value that the blocks before it left behind,
-    which is worked out from one summary row per block. ``time`` must not be null, and ``ties``
-    orders rows with equal times.
+    which is worked out from one summary row per block. Times must be distinct within a key,
+    and never null.
     """
     key = ids_first(rows, key)
     earlier = (Window.unboundedPreceding, -1)
     blocks = Window.partitionBy(*key).orderBy("_block").rowsBetween(*earlier)
-    inside = Window.partitionBy(*key, "_block").orderBy(time, *ties).rowsBetween(*earlier)
+    inside = Window.partitionBy(*key, "_block").orderBy(time).rowsBetween(*earlier)
 
     blocked = rows.withColumn("_block", utc.block_number(time, block))
     openers = (

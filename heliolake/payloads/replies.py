@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from heliolake.functions.json_cells import object_members
 from heliolake.operators.guards import fail_on_any
 from heliolake.schemas import ANSWER, HTTP_OK, OK
-from heliolake.sources.lake import Lake, Table
+from heliolake.sources.lake import Lake, Table, conform
 
 _EVIDENCE = {"reply_id": "bigint", "verdict": "string", "top_keys": "array<string>", **ANSWER}
 QUARANTINE = Table(
@@ -73,7 +73,8 @@ def by_dataset(datasets: Mapping[str, DataFrame], *columns: Column | str) -> Dat
 
 def quarantine(inspected: Mapping[str, DataFrame], lake: Lake) -> None:
     """Keep each dataset's rejected replies once, with body and verdict, for someone to look at."""
-    rejected = by_dataset(inspected, *_EVIDENCE).filter(F.col("verdict") != OK)
+    evidence = {dataset: conform(replies, _EVIDENCE) for dataset, replies in inspected.items()}
+    rejected = by_dataset(evidence, "*").filter(F.col("verdict") != OK)
     lake.append_new(QUARANTINE, rejected, ["dataset", "reply_id"])
 
 

@@ -1,5 +1,7 @@
 """Tabular bodies: a header and positional ``data`` rows, in an order that each body chooses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +54,9 @@ def own_field(suffix: str) -> Column:
     return F.concat("entity_type", F.lit(f"_{suffix}"))
 
 
-def decode_cells(inspected: DataFrame) -> DataFrame:
+def decode_cells(inspected: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per data row and field of every table, with the cell as a number or as text."""
-    context = ["reply_id", "spec_id", "chunk_no"]
+    context = ["reply_id", *keep]
     # As text, true and "true" look alike. The typed copy of a cell tells them apart.
     typed = F.col("members")["data"].try_cast("array<array<variant>>").alias("typed")
     rows = if_sound(F.arrays_zip(F.col("rows").alias("texts"), typed))
@@ -72,8 +74,7 @@ def decode_cells(inspected: DataFrame) -> DataFrame:
             "reply_id",
             (F.col("index") + 1).alias("position"),
             "field",
-            "spec_id",
-            "chunk_no",
+            *keep,
             "number_value",
             F.when(is_text, F.col("text")).alias("text_value"),
         )
@@ -83,4 +84,4 @@ def decode_cells(inspected: DataFrame) -> DataFrame:
 def tabular_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack generation answers with differing headers into one long table of named cells."""
     replies = successful_replies(read_table(spark, data_dir, "generation_replies"))
-    return decode_cells(inspect_table(replies))
+    return decode_cells(inspect_table(replies), keep=["spec_id", "chunk_no"])

@@ -1,7 +1,5 @@
 """Taking stock of the stored rows of both datasets, repeats included."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,36 +7,59 @@ from heliolake.functions import utc
 from heliolake.operators.joins import join_large, look_up
 from heliolake.schemas import MEASURES, WEATHER_VARIABLES
 from heliolake.sources.scratch import materialize
-from heliolake.sources.tables import read_table
+from heliolake.sources.tables import read_tables
 
-# One naming for the series of both datasets: ``kind`` is the source or the entity type.
 _SERIES = ["dataset", "kind", "lead_days", "region_id"]
+_ROWS_PER_DAY = "IF(dataset = 'weather', 24, 48)"
+
+
+def stored_rows(hours: DataFrame, periods: DataFrame) -> DataFrame:
+    """Both datasets as one: ``kind`` is the source or entity type, ``figures`` all the values."""
+    shared = ("region_id", "time", "fetched_at")
+    weather = hours.selectExpr(
+        "'weather' AS dataset",
+        "source AS kind",
+        "lead_days",
+        *shared,
+        f"array({', '.join(WEATHER_VARIABLES)}) AS figures",
+    )
+    generation = periods.selectExpr(
+        "'generation' AS dataset",
+        "entity_type AS kind",
+        "0 AS lead_days",
+        *shared,
+        f"array({', '.join(MEASURES)}) AS figures",
+    )
+    return weather.unionByName(generation)
 
 
-def monthly_coverage(rows: DataFrame, step: int) -> DataFrame:
-    """Rows and distinct times per series and month, and the share of the month that they cover.
-
-    A complete series has one row every ``step`` seconds.
-    """
-    expected = F.dayofmonth(F.last_day("month")) * (utc.DAY // step)
+def monthly_coverage(rows: DataFrame) -> DataFrame:
+    """Rows and distinct times per series and month, and the share of the month that they cover."""
+    expected = F.dayofmonth(F.last_day("month")) * F.expr(_ROWS_PER_DAY)
+    days = rows.groupBy(*_SERIES, utc.date("time").alias("date")).agg(
+        F.count("*").alias("row_count"),
+        utc.distinct_slots("time").alias("periods"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+    )
     return (
-        rows.groupBy(*_SERIES, utc.month_start("time").alias("month"))
+        days.groupBy(*_SERIES, F.trunc("date", "month").alias("month"))
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("time").alias("periods"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("periods").alias("periods"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
         )
         .withColumn("coverage", F.col("periods") / expected)
         .withColumn("month", utc.month_label(F.col("month")))
     )
 
 
-def repeated_keys(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    """The times stored more than once, with their ``loads`` and distinct ``versions`` of values.
+def repeated_keys(rows: DataFrame) -> DataFrame:
+    """The times stored more than once, with their ``loads`` and distinct ``versions`` of figures.
 
     One version means harmless copies; more mean that the loads disagree. Rows are counted by
-    their keys alone, and the values are compared only where there was more than one load.
+    their keys alone, and figures are compared only where there was more than one load.
     """
     key = [*_SERIES, "time"]
     repeated = materialize(
@@ -51,13 +72,13 @@ def repeated_keys(rows: DataFrame, values: Sequence[str]) -> DataFrame:
         .filter(F.col("row_count") > 1)
     )
     reloaded = repeated.filter(F.col("first_fetched_at") < F.col("last_fetched_at")).select(*key)
+    # A load holds one version of a time, so the loads of the versions add up.
     compared = (
         look_up(rows, reloaded, key)
+        .groupBy(*key, "figures")
+        .agg(F.count_distinct("fetched_at").alias("loads"))
         .groupBy(*key)
-        .agg(
-            F.count_distinct("fetched_at").alias("loads"),
-            F.count_distinct(F.struct(*values)).alias("versions"),
-        )
+        .agg(F.sum("loads").alias("loads"), F.count("*").alias("versions"))
     )
     return (
         join_large(repeated, compared, key, "left")
@@ -68,34 +89,13 @@ def repeated_keys(rows: DataFrame, values: Sequence[str]) -> DataFrame:
 
 def month_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the rows and coverage of every weather and generation series by month."""
-    return _for_both(
-        spark,
-        data_dir,
-        weather=lambda rows: monthly_coverage(rows, utc.HOUR),
-        generation=lambda rows: monthly_coverage(rows, utc.HALF_HOUR),
-    )
+    return monthly_coverage(_read_stored_rows(spark, data_dir))
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods that are stored more than once, and tell copies from conflicts."""
-    return _for_both(
-        spark,
-        data_dir,
-        weather=lambda rows: repeated_keys(rows, WEATHER_VARIABLES),
-        generation=lambda rows: repeated_keys(rows, MEASURES),
-    )
+    return repeated_keys(_read_stored_rows(spark, data_dir))
 
 
-def _for_both(
-    spark: SparkSession,
-    data_dir: str,
-    weather: Callable[[DataFrame], DataFrame],
-    generation: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    hours = read_table(spark, data_dir, "weather_hours").selectExpr(
-        "*", "'weather' AS dataset", "source AS kind"
-    )
-    periods = read_table(spark, data_dir, "generation_periods").selectExpr(
-        "*", "'generation' AS dataset", "entity_type AS kind", "0 AS lead_days"
-    )
-    return weather(hours).unionByName(generation(periods))
+def _read_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_rows(*read_tables(spark, data_dir, "weather_hours", "generation_periods"))

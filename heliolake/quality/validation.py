@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from heliolake import schemas, settled
 from heliolake.schemas import PERIOD_KEY, SERIES_KEY, WEATHER_VARIABLES
 from heliolake.session import run_together
+from heliolake.sources.files import new_run_id
 from heliolake.sources.lake import Lake, Table
-from heliolake.sources.scratch import new_run_id, staged
+from heliolake.sources.scratch import staged
 from heliolake.sources.tables import read_checked_table
 
 # What breaks each rule. A comparison with null breaks nothing: most fields are optional.

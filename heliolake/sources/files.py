@@ -3,6 +3,7 @@
 import secrets
 from collections.abc import Sequence
 from contextlib import closing
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,11 @@ _NO_CHECKSUM_FILES = {
 }
 
 
+def new_run_id() -> str:
+    """A unique name for one run of a job. Later runs sort later."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{secrets.token_hex(6)}"
+
+
 def write_parquet(
     rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> None:
@@ -74,10 +80,17 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def remove(self) -> None:
-        """Delete a file or folder that the caller created."""
-        self._system.delete(self._path, True)
+
+class NewFolder(Location):
+    """A folder under a name of this run's own. Only such folders are ever removed."""
+
+    def __init__(self, parent: Location, label: str) -> None:
+        super().__init__(parent._spark, f"{parent.uri}/{label}-{new_run_id()}")
+
+    def remove(self, child: str | None = None) -> None:
+        """Delete the folder, or just one thing in it."""
+        self._system.delete((self / child if child else self)._path, True)
 
     def remove_at_exit(self) -> None:
-        """Delete a file or folder that the caller created, once the application ends."""
+        """Delete the folder once the application ends."""
         self._system.deleteOnExit(self._path)

@@ -16,8 +16,8 @@ from heliolake.functions import utc
 from heliolake.operators.joins import join_large, look_up
 from heliolake.schemas import Schema, ddl
 from heliolake.session import scoped_settings
-from heliolake.sources.files import Location, write_parquet
-from heliolake.sources.scratch import new_run_id, scratch_folder, staged, write_and_reopen
+from heliolake.sources.files import Location, NewFolder, write_parquet
+from heliolake.sources.scratch import scratch_folder, staged, write_and_reopen
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +94,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_folder(spark, "lake")
+        self.root = str(root).rstrip("/") if root else scratch_folder(spark, "lake").uri
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
@@ -129,13 +129,13 @@ class Lake:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in new files, leaving every stored file alone. Returns their partition sizes."""
-        self._finish_stopped_rewrites(table)
+        self._finish_stopped_merges(table)
         self._write(table, rows, "append")
         return table.partition_sizes(rows)
 
     def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not yet in their partition, so that repeats are harmless."""
-        self._finish_stopped_rewrites(table)
+        self._finish_stopped_merges(table)
         if not self.has(table):
             self._write(table, rows, "append")
             return
@@ -145,7 +145,7 @@ class Lake:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace, whole, just the partitions that ``rows`` fall into. Returns their sizes."""
-        self._finish_stopped_rewrites(table)
+        self._finish_stopped_merges(table)
         self._write(table, rows, "overwrite" if self.has(table) else "append")
         return table.partition_sizes(rows)
 
@@ -162,17 +162,18 @@ class Lake:
         Spark swaps a partition by deleting it and then moving the new one in. To survive a stop
         in between, the new content goes to a journal first, which the next write completes.
         """
-        self._finish_stopped_rewrites(table)
+        self._finish_stopped_merges(table)
         if not self.has(table):
             self._write(table, combine(self.read(table), rows), "append")
             return
-        entry = self._journal(table) / new_run_id()
+        entry = NewFolder(self._journal(table), "merge")
         with staged(rows) as incoming:
             combined = combine(self.read_touched(table, incoming), incoming)
-            merged = write_and_reopen(table.conform(combined), entry.uri)
+            merged = write_and_reopen(table.conform(combined), entry)
         (entry / "_READY").touch()
         self._write(table, merged, "overwrite")
-        (entry / "_READY").remove()
+        # A half-deleted entry must not look complete.
+        entry.remove("_READY")
         entry.remove()
 
     def fold(self, table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
@@ -189,7 +190,7 @@ class Lake:
     def _journal(self, table: Table) -> Location:
         return Location(self.spark, f"{self.root}/journal/{table.layer}/{table.name}")
 
-    def _finish_stopped_rewrites(self, table: Table) -> None:
+    def _finish_stopped_merges(self, table: Table) -> None:
         for entry in self._journal(table).children():
             if (entry / "_READY").exists() and not (entry / "_RECOVERED").exists():
                 log.warning("completing the stopped merge in %s", entry.uri)

@@ -19,8 +19,9 @@ from heliolake import schemas
 from heliolake.operators.joins import join_large, look_up
 from heliolake.operators.latest import top_per_key
 from heliolake.schemas import HTTP_OK, OK, Schema
+from heliolake.sources.files import new_run_id
 from heliolake.sources.lake import Lake, Layout, Table
-from heliolake.sources.scratch import materialize, new_run_id
+from heliolake.sources.scratch import materialize
 from heliolake.sources.services import Service, unshared_key
 
 # The number of equal requests that the first wave lines up to stand in for each other.
@@ -114,7 +115,8 @@ def _send_in_waves(
         unanswered = requests.join(calls.filter(_is_answer(run)), "answer_key", "left_anti")
         untried = unanswered.join(calls.filter(this_run), list(store.ids), "left_anti")
         wave = top_per_key(untried, ["answer_key"], store.ids, depth, "turn")
-        lake.append(store.table, _file(service.answer(wave, store.ids), store, run))
+        for part in service.instalments(wave):
+            lake.append(store.table, _file(service.answer(part, store.ids), store, run))
 
         exhausted = this_run & (F.col("outcome") == "failed") & (F.col("turn") == depth)
         if lake.read(store.table).filter(exhausted).isEmpty():

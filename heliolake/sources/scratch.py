@@ -1,14 +1,12 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliolake.sources.files import Location, write_parquet
+from heliolake.sources.files import Location, NewFolder, write_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,33 +14,28 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="heliolake-"))
     return context.getCheckpointDir()
 
 
-def new_run_id() -> str:
-    """A unique name for one run of a job. Later runs sort later."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    """A folder in the shared folder that nobody has used yet."""
+    return NewFolder(Location(spark, shared_folder(spark)), f"heliolake-{purpose}")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder in the shared folder that nobody has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/heliolake-{purpose}-{new_run_id()}"
-
-
-def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
+def write_and_reopen(rows: DataFrame, folder: NewFolder) -> DataFrame:
     """Write rows to a new folder and read them from there, which cuts their lineage."""
-    write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    write_parquet(rows, folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them until the application ends."""
-    folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession, "table"))
-    stored = write_and_reopen(rows, folder.uri)
+    folder = scratch_folder(rows.sparkSession, "table")
+    stored = write_and_reopen(rows, folder)
     folder.remove_at_exit()
     return stored
 
@@ -50,8 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once and keep them until the block ends."""
-    folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession, "stage"))
+    folder = scratch_folder(rows.sparkSession, "stage")
     try:
-        yield write_and_reopen(rows, folder.uri)
+        yield write_and_reopen(rows, folder)
     finally:
         folder.remove()

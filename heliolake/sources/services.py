@@ -1,5 +1,6 @@
 """Answering a table of requests, from the web or from a log of earlier replies."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from heliolake.operators.latest import first_per_key
 from heliolake.schemas import HTTP_OK
 from heliolake.sources import transport
+from heliolake.sources.scratch import materialize
 from heliolake.sources.transport import Caller
 
 # The calling code travels with each task, so executors need not have this package installed.
@@ -25,6 +27,9 @@ class Service(Protocol):
     def request_key(self) -> Column:
         """A stable key that is equal exactly for requests that deserve the same answer."""
 
+    def instalments(self, requests: DataFrame) -> list[DataFrame]:
+        """The requests in parts whose answers are worth storing before the next part is sent."""
+
     def answer(self, requests: DataFrame, ids: Sequence[str]) -> DataFrame:
         """The requests that were sent, each with the reply to its last attempt.
 
@@ -49,16 +54,27 @@ class WebService:
     """Calls a service from the executors.
 
     ``connections`` is the number of calls in flight over the whole cluster, and so limits the
-    load on the service. By default it is the number of cores.
+    load on the service; ``None`` uses every core. ``instalment_size`` is about the most requests
+    that a stopped load can have sent in vain; ``None`` sends them all in one go.
     """
 
     caller: Caller = Caller()
-    connections: int | None = None
+    connections: int | None = 4
+    instalment_size: int | None = 2000
 
     def request_key(self) -> Column:
         """A real service gives the same answer whoever asks."""
         return request_digest()
 
+    def instalments(self, requests: DataFrame) -> list[DataFrame]:
+        """Deal all requests out to parts, keeping those with one ``answer_key`` together."""
+        if self.instalment_size is None:
+            return [requests]
+        stored = materialize(requests)
+        parts = math.ceil(stored.count() / self.instalment_size)
+        part = F.pmod(F.xxhash64("answer_key"), F.lit(parts))
+        return [stored.filter(part == number) for number in range(parts)]
+
     def answer(self, requests: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Send the requests. Every action on the result calls again, so store it first."""
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
@@ -91,6 +107,10 @@ class RecordedService:
         """The log answers each asker separately, so equal requests do not share an answer."""
         return request_digest(*self.on)
 
+    def instalments(self, requests: DataFrame) -> list[DataFrame]:
+        """Replaying costs no calls, so one part will do."""
+        return [requests]
+
     def answer(self, requests: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Look up how each request ended."""
         success = F.when(F.col("status") == HTTP_OK, F.col("reply_id"))

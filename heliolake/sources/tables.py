@@ -60,6 +60,8 @@ def stream_table(
     if table := _lake_table(spark, data_dir, name):
         path = Lake(spark, data_dir).path(table)
         return reader.schema(ddl(table.schema)).parquet(path).select(*schema)
+    if not Location(spark, table_path(data_dir, name)).exists():
+        raise FileNotFoundError(f"{data_dir} has no table {name} yet")
     # A stream must be given a folder or a pattern. This pattern matches a single file as well.
     return reader.schema(ddl(schema)).parquet(table_path(data_dir, "{" + name + "}"))
 

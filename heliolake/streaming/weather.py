@@ -15,7 +15,6 @@ from heliolake.schemas import LIVE_FORECAST
 from heliolake.session import run_together
 from heliolake.settled import REGION_HOUR
 from heliolake.sources.lake import Lake, Table
-from heliolake.sources.scratch import staged
 from heliolake.sources.tables import read_table, stream_table
 from heliolake.streaming import runner
 
@@ -75,22 +74,21 @@ def with_forecast_in_force(captured: DataFrame, hours: DataFrame) -> DataFrame:
         .distinct()
     )
     rows = captured.withColumn("hour", utc.floor_to("time", utc.HOUR))
-    joined = as_of_join(rows, forecasts, REGION_HOUR, "captured_at_utc", "forecast_fetched_at")
-    return joined.drop("hour")
+    return as_of_join(
+        rows, forecasts, REGION_HOUR, "captured_at_utc", "forecast_fetched_at", within=None
+    ).drop("hour")
 
 
 def append_with_forecast(captures: DataFrame, hours: DataFrame, lake: Lake) -> None:
     """Append the supply point rows that are not stored yet, each with its forecast."""
-    rows = settled.supply_points(captures).select(*_CAPTURED_ROW, *_OUTPUT).distinct()
-    with staged(rows) as captured:
-        seconds = F.unix_seconds("time")
-        first, last = captured.agg(F.min(seconds), F.max(seconds)).first()
-        if first is None:
-            return
-        # Stating the span of the batch lets the scan skip the rest of the weather history.
-        span = [F.timestamp_seconds(F.lit(bound)) for bound in (first - utc.HOUR, last)]
-        joined = with_forecast_in_force(captured, hours.filter(F.col("time").between(*span)))
-        lake.append_new(CAPTURES_WITH_FORECAST, joined, _CAPTURED_ROW)
+    rows = settled.supply_points(captures).select(*_CAPTURED_ROW, *_OUTPUT)
+    first, last = rows.selectExpr("min(unix_seconds(time))", "max(unix_seconds(time))").first()
+    if first is None:
+        return
+    # Stating the span of the batch lets the scan skip the rest of the weather history.
+    span = [F.timestamp_seconds(F.lit(bound)) for bound in (first - utc.HOUR, last)]
+    joined = with_forecast_in_force(rows.distinct(), hours.filter(F.col("time").between(*span)))
+    lake.append_new(CAPTURES_WITH_FORECAST, joined, _CAPTURED_ROW)
 
 
 def live_forecast_stream(

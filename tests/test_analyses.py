@@ -68,16 +68,16 @@ def test_period_ends_taken_for_starts_show_as_a_shift_of_minus_30(table):
 
 
 def test_half_hours_interpolate_only_towards_the_very_next_hour(table):
-    readings = {0: 10.0, 1: 14.0, 3: 20.0}
-    hours = [hour(NOON + h * HOUR, temperature_2m=t, precipitation=1.0) for h, t in readings.items()]
+    readings = [(0, 10.0), (1, 14.0), (3, 20.0)]
+    hours = [hour(NOON + h * HOUR, temperature_2m=t, precipitation=1.0) for h, t in readings]
     halves = to_half_hours(table("weather_hours", hours))
     found = rows_of(halves, "time", "temperature_2m", "precipitation")
     assert [row[1:] for row in found] == [(value, 0.5) for value in (10, 12, 14, 14, 20, 20)]
 
 
 def test_a_nowcast_sees_neither_later_captures_nor_stale_ones(table):
-    earlier = NOON - HOUR
-    captures = [vintage(earlier, NOON, 3.0), vintage(earlier, at("2025-06-01 12:00:00.000001"), 4.0)]
+    just_after = at("2025-06-01 12:00:00.000001")
+    captures = [vintage(NOON - HOUR, NOON, 3.0), vintage(NOON - HOUR, just_after, 4.0)]
     periods = [period(NOON + wait) for wait in (-HALF_HOUR, 0 * DAY, DAY, DAY + HALF_HOUR)]
     known = known_at_start(table("generation_periods", periods), table("vintages", captures))
     assert [value for _, value in rows_of(known, "time", "known_mw")] == [None, 3.0, 4.0, None]

@@ -105,7 +105,8 @@ def test_a_merging_backfill_from_the_first_of_a_month_spares_the_month_before(ta
 
     specs = table("generation_specs", [generation_spec(1, "2025-06-01", "2025-06-30")])
     load_generation(specs, ENDPOINTS, web(transport), lake, merge=True)
-    assert rows_of(lake.read(GENERATION), "time") == [(at("2025-05-10"),), (at("2025-05-31 23:30"),)]
+    stored = rows_of(lake.read(GENERATION), "time")
+    assert stored == [(at("2025-05-10"),), (at("2025-05-31 23:30"),)]
 
 
 def test_region_lists_are_fetched_once(lake):
@@ -142,7 +143,8 @@ def test_captures_are_all_kept_and_failed_ones_explained(table, lake):
     ]
     store_captures(table("capture_replies", later), lake)
     assert before.items() < data_files(lake.root).items()
-    assert rows_of(lake.read(VINTAGES), "region_id", "time", "captured_at_utc", "generation_mw") == [
+    stored = lake.read(VINTAGES)
+    assert rows_of(stored, "region_id", "time", "captured_at_utc", "generation_mw") == [
         (1, NOON, instant, 5),
         (1, NOON, at("2025-07-01"), 6),
         (2, NOON, instant, 9),
@@ -166,7 +168,8 @@ def test_rebuilding_twice_from_the_archive_leaves_the_same_rows(table, lake, tmp
     assert rows_of(lake.read(WEATHER), "cloud_cover", "fetched_at") == [(40, instant)]
     assert rows_of(lake.read(GENERATION), "generation_mw", "fetched_at") == [(5, instant)]
     assert rows_of(lake.read(VINTAGES), "generation_mw", "captured_at_utc") == [(5, instant)]
-    assert rows_of(lake.read(QUARANTINE), "verdict", "body") == [("not_json_object", "cut\noff")] * 3
+    rejected = rows_of(lake.read(QUARANTINE), "verdict", "body")
+    assert rejected == [("not_json_object", "cut\noff")] * 3
 
 
 def test_the_operational_filter_skips_the_reanalysis_folders(table, lake):

@@ -1,8 +1,11 @@
 """The raw store, with every call counted where it is made."""
 
+from dataclasses import replace
+
 import pytest
 
 from heliolake.ingest.queue import fetch_all, land_queue
+from heliolake.sources import lake as lake_module
 from heliolake.sources.services import WebService
 from heliolake.sources.transport import Caller, replay_statuses, skip_wait
 from tests.builders import request
@@ -61,7 +64,8 @@ def test_a_second_run_sends_only_failed_and_uncacheable_requests(table, lake, co
     second = land_queue(queue, counter.service, lake)
     hits = second.filter("outcome = 'hit'")
     assert rows_of(hits, "request_id", "served_by") == [(1, 1), (2, 1), (4, 4)]
-    assert rows_of(second, "request_id", "request_key") == rows_of(first, "request_id", "request_key")
+    keys = ("request_id", "request_key")
+    assert rows_of(second, *keys) == rows_of(first, *keys)
     assert counter.new_calls() == [3, 5, 6, 6, 6, 6, 6]
 
 
@@ -76,6 +80,22 @@ def test_a_much_repeated_request_is_sent_only_until_it_succeeds(table, lake, cou
     assert counter.new_calls() == sorted([*range(70)] * 5 + [70])
 
 
+def test_a_stopped_load_keeps_its_finished_instalments(table, lake, counter, monkeypatch):
+    def write_and_stop(*arguments, write=lake_module.write_parquet):
+        write(*arguments)
+        raise InterruptedError
+
+    queue = table("request_queue", [request(n, [200], [("n", str(n))]) for n in range(30)])
+    service = replace(counter.service, instalment_size=10)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(lake_module, "write_parquet", write_and_stop)
+        land_queue(queue, service, lake)
+    before_stop = counter.new_calls()
+    assert 0 < len(before_stop) < 30
+    assert land_queue(queue, service, lake).count() == 30
+    assert sorted(before_stop + counter.new_calls()) == list(range(30))
+
+
 def test_plain_fetching_sends_everything_once_and_reports_failures(table, lake, counter, caplog):
     queue = [request(1, [200]), request(2, [404] * 9), request(3, [200]), request(3, [200])]
     responses = fetch_all(table("request_queue", queue), counter.service, lake)

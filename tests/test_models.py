@@ -65,7 +65,8 @@ def slots(rows):
 def test_the_day_ahead_model_beats_the_time_of_day(samples, yields_by_slot, lake):
     rows = frame(day_ahead.train_and_evaluate(samples, HOLD_OUT_FROM, lake))
     baseline = slots(rows).map(yields_by_slot.mean()) * rows.capacity_mwp
-    error, baseline_error = ((x - rows.actual_mw).abs().mean() for x in (rows.predicted_mw, baseline))
+    error = (rows.predicted_mw - rows.actual_mw).abs().mean()
+    baseline_error = (baseline - rows.actual_mw).abs().mean()
     assert rows.predicted_mw.between(0, rows.capacity_mwp).all()
     assert error < 0.5 * baseline_error
     assert dict(rows_of(lake.read(MODEL_SCORES), "metric", "value")) == pytest.approx(
@@ -262,6 +263,7 @@ def test_clusters_are_stable_and_none_is_empty(spark, distinct, regions):
 def test_a_profile_needs_every_hour_of_the_day(table):
     day = [period(NOON + step * HOUR, (12 + step) % 24) for step in range(24)]
     partial = [row | {"region_id": 2} for row in day[1:]]
-    [(region, periods, profile)] = rows_of(daily_profiles(table("generation_periods", day + partial)))
+    profiles = daily_profiles(table("generation_periods", day + partial))
+    [(region, periods, profile)] = rows_of(profiles)
     assert (region, periods) == (1, 24)
     assert profile == pytest.approx([hour / 10 for hour in range(24)])
