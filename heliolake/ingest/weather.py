@@ -10,6 +10,7 @@ from heliolake.plans.checks import check_weather_specs
 from heliolake.plans.endpoints import Endpoints, read_endpoints
 from heliolake.plans.requests import plan_weather
 from heliolake.schemas import HOUR_KEY, REANALYSIS
+from heliolake.session import run_together
 from heliolake.sources.bronze import WEATHER, summarise_months, upsert
 from heliolake.sources.lake import Lake
 from heliolake.sources.landing import RawStore, land
@@ -30,12 +31,12 @@ def load_weather(
     months that it does not cover stay.
     """
     landed = land(plan_weather(specs, endpoints), service, RAW_WEATHER, lake)
-    failures = report_failures(check_weather_specs(specs), landed, "weather", lake)
     hours = decode_hours(inspect_weather(landed.filter(F.col("status") == schemas.HTTP_OK)))
-    if merge:
-        upsert(lake, WEATHER, hours, HOUR_KEY)
-    else:
-        lake.replace(WEATHER, hours)
+    failures, _ = run_together(
+        lake.spark,
+        lambda: report_failures(check_weather_specs(specs), landed, "weather", lake),
+        lambda: upsert(lake, WEATHER, hours, HOUR_KEY) if merge else lake.replace(WEATHER, hours),
+    )
     return failures
 
 

@@ -1,7 +1,7 @@
 """Training the output model on day-ahead weather, judging it, and serving it."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from heliolake.models.scores import record_scores
 from heliolake.models.terms import with_calendar
 from heliolake.operators.joins import join_large, look_up
 from heliolake.schemas import LIVE_FORECAST, WEATHER_VARIABLES
+from heliolake.session import run_together
 from heliolake.settled import DAY_AHEAD, REGION_HOUR, Feed
 from heliolake.sources.files import new_run_id
 from heliolake.sources.lake import Lake, Table
@@ -97,17 +98,9 @@ def compare_training_sources(
         samples = join_large(samples, weather, REGION_HOUR)
     training, held_out = split_at(materialize(samples), hold_out_from)
 
-    trials = []
-    for source in SETUP_FEEDS:
-        model = OutputModel.train(training.select("*", f"{source}.*"))
-        uses = [
-            F.struct(F.lit(f"{setup}_mw").alias("setup"), f"{fed}.*")
-            for setup, (learned, fed) in SETUPS.items()
-            if learned == source
-        ]
-        trials.append(model.predict(held_out.select("*", F.inline(F.array(*uses)))))
+    experiments = [partial(_try_source, source, training, held_out) for source in SETUP_FEEDS]
     predicted = materialize(
-        reduce(DataFrame.unionByName, trials)
+        reduce(DataFrame.unionByName, run_together(lake.spark, *experiments))
         .groupBy("region_id", "time", F.col("generation_mw").alias("actual_mw"))
         .pivot("setup", [f"{setup}_mw" for setup in SETUPS])
         .agg(F.first("predicted_mw"))
@@ -174,6 +167,17 @@ def live_forecast_scoring(spark: SparkSession, data_dir: str, root: str | None =
     return serve_forecasts(spark, data_dir, lake.root)
 
 
+def _try_source(source: str, training: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Train on one weather source, and predict once for every ``setup`` that learns from it."""
+    model = OutputModel.train(training.select("*", f"{source}.*"))
+    setups = [
+        F.struct(F.lit(f"{setup}_mw").alias("setup"), f"{fed}.*")
+        for setup, (learned, fed) in SETUPS.items()
+        if learned == source
+    ]
+    return model.predict(held_out.select("*", F.inline(F.array(*setups))))
+
+
 def _sized_output(periods: DataFrame) -> DataFrame:
     return with_calendar(settled.supply_point_output(periods).filter(F.col("capacity_mwp") > 0))
 

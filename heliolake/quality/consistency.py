@@ -17,24 +17,31 @@ SUNSHINE = 100
 MIN_OUTAGE_PERIODS = 2
 
 
-def correlate_shifts(periods: DataFrame, hours: DataFrame) -> DataFrame:
-    """How well each supply point's output follows radiation when moved by each shift.
+def pair_with_shifts(periods: DataFrame, hours: DataFrame) -> DataFrame:
+    """Each supply point's output beside the radiation ``shift_minutes`` later, for every shift.
 
-    A best shift other than 0 points to mislabelled times. Each hour brings along the hours on
-    either side, so that one join serves all shifts.
+    Each hour brings along the hours on either side, so that one join serves all shifts.
     """
+    offsets = [-1, 0, 1]
+    readings = [F.expr(f"max(IF(offset = {offset}, radiation, NULL))") for offset in offsets]
     nearby = (
         settled.radiation(hours, TRUTH)
-        .withColumn("offset", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("offset", F.explode(F.lit(offsets)))
         .groupBy("region_id", utc.shift("hour", -F.col("offset") * utc.HOUR).alias("hour"))
-        .agg(
-            F.array(
-                *[F.expr(f"max(IF(offset = {offset}, radiation, NULL))") for offset in (-1, 0, 1)]
-            ).alias("around")
-        )
+        .agg(F.array(*readings).alias("around"))
     )
     moved = utc.seconds_between("hour", "time") + F.col("shift_minutes") * utc.MINUTE
-    radiation = F.get("around", (F.floor(moved / utc.HOUR) + 1).cast("int"))
+    offset = F.floor(moved / utc.HOUR).cast("int")
+    return (
+        join_large(settled.supply_point_output(periods), nearby, REGION_HOUR)
+        .withColumn("shift_minutes", F.explode(F.lit(list(SHIFT_MINUTES))))
+        .withColumn("radiation", F.get("around", offset - offsets[0]))
+        .dropna(subset=["radiation", "generation_mw"])
+    )
+
+
+def correlate_shifts(periods: DataFrame, hours: DataFrame) -> DataFrame:
+    """How well output follows radiation under each shift. A best one other than 0 is a fault."""
     x, y = "radiation", "generation_mw"
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
@@ -42,10 +49,7 @@ def correlate_shifts(periods: DataFrame, hours: DataFrame) -> DataFrame:
         F.round("correlation", 9).desc_nulls_last(), F.abs("shift_minutes"), "shift_minutes"
     )
     return (
-        join_large(settled.supply_point_output(periods), nearby, REGION_HOUR)
-        .withColumn("shift_minutes", F.explode(F.lit(list(SHIFT_MINUTES))))
-        .withColumn(x, radiation)
-        .filter(F.isnotnull(x) & F.isnotnull(y))
+        pair_with_shifts(periods, hours)
         .groupBy("region_id", "shift_minutes")
         .agg(F.count("*").alias("pairs"), F.when(varies, pearson).alias("correlation"))
         .withColumn("is_best", F.isnotnull("correlation") & (F.row_number().over(best_first) == 1))

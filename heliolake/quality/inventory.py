@@ -1,12 +1,12 @@
 """Taking stock of the stored rows of both datasets, repeats included."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake.functions import utc
-from heliolake.operators.joins import join_large, look_up
 from heliolake.schemas import MEASURES, WEATHER_VARIABLES
-from heliolake.sources.scratch import materialize
 from heliolake.sources.tables import read_tables
 
 _SERIES = ["dataset", "kind", "lead_days", "region_id"]
@@ -14,21 +14,25 @@ _ROWS_PER_DAY = "IF(dataset = 'weather', 24, 48)"
 
 
 def stored_rows(hours: DataFrame, periods: DataFrame) -> DataFrame:
-    """Both datasets as one: ``kind`` is the source or entity type, ``figures`` all the values."""
+    """Both datasets as one, with the source or entity type as ``kind``.
+
+    ``version`` is a fingerprint of all values. It is only ever compared between the loads of one
+    time, for which 64 bits are plenty.
+    """
     shared = ("region_id", "time", "fetched_at")
     weather = hours.selectExpr(
         "'weather' AS dataset",
         "source AS kind",
         "lead_days",
         *shared,
-        f"array({', '.join(WEATHER_VARIABLES)}) AS figures",
+        _version(WEATHER_VARIABLES),
     )
     generation = periods.selectExpr(
         "'generation' AS dataset",
         "entity_type AS kind",
         "0 AS lead_days",
         *shared,
-        f"array({', '.join(MEASURES)}) AS figures",
+        _version(MEASURES),
     )
     return weather.unionByName(generation)
 
@@ -56,35 +60,28 @@ def monthly_coverage(rows: DataFrame) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame) -> DataFrame:
-    """The times stored more than once, with their ``loads`` and distinct ``versions`` of figures.
+    """The times stored more than once, with their ``loads`` and distinct ``versions``.
 
-    One version means harmless copies; more mean that the loads disagree. Rows are counted by
-    their keys alone, and figures are compared only where there was more than one load.
+    One version means harmless copies; more mean that the loads disagree.
     """
     key = [*_SERIES, "time"]
-    repeated = materialize(
-        rows.groupBy(*key)
+    # A load holds one version of a time, so the loads of the versions add up.
+    return (
+        rows.groupBy(*key, "version")
         .agg(
             F.count("*").alias("row_count"),
-            F.min("fetched_at").alias("first_fetched_at"),
+            F.count_distinct("fetched_at").alias("loads"),
+            F.max("fetched_at").alias("fetched_at"),
+        )
+        .groupBy(*key)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("loads").alias("loads"),
+            F.count("*").alias("versions"),
             F.max("fetched_at").alias("last_fetched_at"),
         )
         .filter(F.col("row_count") > 1)
     )
-    reloaded = repeated.filter(F.col("first_fetched_at") < F.col("last_fetched_at")).select(*key)
-    # A load holds one version of a time, so the loads of the versions add up.
-    compared = (
-        look_up(rows, reloaded, key)
-        .groupBy(*key, "figures")
-        .agg(F.count_distinct("fetched_at").alias("loads"))
-        .groupBy(*key)
-        .agg(F.sum("loads").alias("loads"), F.count("*").alias("versions"))
-    )
-    return (
-        join_large(repeated, compared, key, "left")
-        .fillna(1, ["loads", "versions"])
-        .select(*key, "row_count", "loads", "versions", "last_fetched_at")
-    )
 
 
 def month_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +96,8 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_rows(*read_tables(spark, data_dir, "weather_hours", "generation_periods"))
+
+
+def _version(values: Sequence[str]) -> str:
+    # The hash skips nulls, so it has to be told where they are.
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in values)}) AS version"

@@ -14,6 +14,8 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# Spark reads thousands of rows at once, but never beyond a row group. A raw body can be megabytes.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
 def new_run_id() -> str:
@@ -41,6 +43,8 @@ def write_parquet(
         # Under the usual id 0, this job would also commit the files that a killed one left.
         .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
     )
+    if "body" in rows.columns:
+        writer = writer.options(**_SMALL_ROW_GROUPS)
     with scoped_settings(spark, settings):
         writer.parquet(path, mode, list(partition_by) or None)
 

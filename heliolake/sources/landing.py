@@ -88,15 +88,19 @@ def land(requests: DataFrame, service: Service, store: RawStore, lake: Lake) ->
     sent = calls.filter(F.col("run") == run).selectExpr(
         *identity, "outcome", "attempts AS calls", "served_by", *_ANSWER
     )
-    unsent = materialize(join_large(keyed, sent, store.ids, "left_anti").select(*identity))
+    unsent = join_large(keyed, sent, store.ids, "left_anti").select(*identity)
     if unsent.isEmpty():
         return sent
-    # Picking out the wanted answers first keeps the rest of the store out of the shuffle.
-    wanted = unsent.select("request_key").distinct()
-    reusable = calls.filter(_is_answer(run) & F.col("cacheable"))
-    answers = look_up(reusable, wanted, ["request_key"], "left_semi")
-    hits = join_large(unsent, answers.select("request_key", "served_by", *_ANSWER), ["request_key"])
-    return sent.unionByName(hits.selectExpr("*", "'hit' AS outcome", "0 AS calls"))
+    return sent.unionByName(_serve(unsent, calls.filter(_is_answer(run) & F.col("cacheable"))))
+
+
+def _serve(unsent: DataFrame, answers: DataFrame) -> DataFrame:
+    """Answer requests from the store, keeping the bodies that nobody wants out of the shuffle."""
+    requests = materialize(unsent)
+    key = ["request_key"]
+    wanted = look_up(answers, requests.select(*key).distinct(), key, "left_semi")
+    hits = join_large(requests, wanted.select(*key, "served_by", *_ANSWER), key)
+    return hits.selectExpr("*", "'hit' AS outcome", "0 AS calls")
 
 
 def _send_in_waves(

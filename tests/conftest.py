@@ -7,20 +7,17 @@ from heliolake.sources.lake import Lake
 from tests.awkward import write_awkward_tables
 from tests.builders import as_arrow
 
-# Tests run many short queries, for which the optimising compiler never pays off.
-_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Every task may fail once, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/London",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
         }
     )
     session.sparkContext.setLogLevel("ERROR")

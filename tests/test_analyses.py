@@ -13,6 +13,7 @@ from heliolake.forecasting.features import build_features
 from heliolake.operators.guards import RejectedInput
 from heliolake.quality.consistency import correlate_shifts
 from heliolake.quality.gaps import fill_gaps, find_gaps
+from heliolake.quality.inventory import repeated_keys, stored_rows
 from heliolake.quality.validation import (
     VALID_GENERATION,
     generation_validation,
@@ -83,6 +84,13 @@ def test_a_nowcast_sees_neither_later_captures_nor_stale_ones(table):
     assert [value for _, value in rows_of(known, "time", "known_mw")] == [None, 3.0, 4.0, None]
 
 
+def test_a_value_that_moves_to_another_column_is_a_new_version(table):
+    loads = [period(NOON, lcl_mw=2.0), period(NOON, ucl_mw=2.0, fetched_at=LOADED + DAY)]
+    loads += [loads[0], loads[0] | {"fetched_at": LOADED - DAY, "updated_gmt": NOON}]
+    rows = stored_rows(table("weather_hours", []), table("generation_periods", loads))
+    assert rows_of(repeated_keys(rows), "row_count", "loads", "versions") == [(4, 3, 2)]
+
+
 def test_features_refuse_reanalysis(table):
     with pytest.raises(RejectedInput, match="era5"):
         build_features(table("generation_periods", []), table("weather_hours", []), settled.TRUTH)

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from heliolake.ingest.queue import fetch_all, land_queue
 from heliolake.sources import lake as lake_module
@@ -96,6 +97,17 @@ def test_a_stopped_load_keeps_its_finished_instalments(table, lake, counter, mon
     assert sorted(before_stop + counter.new_calls()) == list(range(30))
 
 
+def test_a_task_that_dies_among_its_calls_leaves_one_answer_per_request(table, lake):
+    def die_once(call):
+        if call.request["request_id"] > 10 and TaskContext.get().attemptNumber() == 0:
+            raise MemoryError
+        return replay_statuses(call)
+
+    queue = table("request_queue", [request(n, [200], [("n", str(n))]) for n in range(20)])
+    landed = land_queue(queue, WebService(Caller(die_once), connections=2), lake)
+    assert rows_of(landed, "request_id", "outcome") == [(n, "stored") for n in range(20)]
+
+
 def test_plain_fetching_sends_everything_once_and_reports_failures(table, lake, counter, caplog):
     queue = [request(1, [200]), request(2, [404] * 9), request(3, [200]), request(3, [200])]
     responses = fetch_all(table("request_queue", queue), counter.service, lake)
