@@ -78,6 +78,6 @@ def capture_sessions_stream(
 ) -> DataFrame:
     """Track each region's unbroken spells of polling, as what falls between them is lost."""
     lake = Lake(spark, root)
-    captures = stream_table(spark, data_dir, "vintages")
+    captures = stream_table(spark, data_dir, "vintages").select(*CAPTURE_KEY)
     runner.run(captures, update_sessions, lake, SESSIONS.name, every)
     return lake.read(SESSIONS).select(*SESSIONS.columns)

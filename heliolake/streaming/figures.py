@@ -141,7 +141,7 @@ def revision_alert_stream(
     """Flag the periods whose figure has moved materially since it was first published."""
     lake = Lake(spark, root)
     update = partial(update_alerts, threshold_mw=threshold_mw)
-    runner.run(stream_table(spark, data_dir, "vintages"), update, lake, REVISION_ALERTS.name, every)
+    runner.run(_stream_figures(spark, data_dir), update, lake, REVISION_ALERTS.name, every)
     return open_alerts(lake)
 
 
@@ -150,6 +150,9 @@ def live_national_stream(
 ) -> DataFrame:
     """Maintain the national half-hourly total, replacing each region's figure as it is revised."""
     lake = Lake(spark, root)
-    captures = stream_table(spark, data_dir, "vintages")
-    runner.run(captures, update_totals, lake, NATIONAL_TOTALS.name, every)
+    runner.run(_stream_figures(spark, data_dir), update_totals, lake, NATIONAL_TOTALS.name, every)
     return lake.read(NATIONAL_TOTALS).select(*NATIONAL_TOTALS.columns)
+
+
+def _stream_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "vintages").select(*REGIONAL_FIGURES.columns)

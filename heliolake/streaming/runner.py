@@ -23,7 +23,8 @@ def start(
     """Apply ``update`` to each batch, resuming where the job of this ``name`` last stopped.
 
     With an interval such as ``"5 minutes"`` it runs until stopped. Without one it ends when it
-    has caught up with its input.
+    has caught up with its input. Spark cannot see which columns ``update`` reads, so select them
+    on the ``stream`` to spare the scan the others.
     """
     root = lake.root
     trigger = {"processingTime": every} if every else {"availableNow": True}

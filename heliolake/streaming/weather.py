@@ -113,5 +113,6 @@ def live_silver_stream(
 
     lake = Lake(spark, root)
     captures = stream_table(spark, data_dir, "vintages")
-    runner.run(captures, update, lake, CAPTURES_WITH_FORECAST.name, every)
+    needed = captures.select("entity_type", *_CAPTURED_ROW, *_OUTPUT)
+    runner.run(needed, update, lake, CAPTURES_WITH_FORECAST.name, every)
     return lake.read(CAPTURES_WITH_FORECAST).select(*CAPTURES_WITH_FORECAST.columns)
