@@ -18,6 +18,13 @@ DEFAULT_BLOCK = 32 * utc.DAY
 _BLOCKS_PER_REACH = 16
 
 
+def span(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The first and last ``time`` of some rows, as constants that a scan can filter by."""
+    bounds = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)
+    return first, last
+
+
 def over_nearby(
     rows: DataFrame,
     key: Sequence[str],

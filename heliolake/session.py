@@ -26,7 +26,7 @@ _DEFAULT_SETTINGS = {
 }
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs and the batches of streams repeat the same steps, so they can share generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",

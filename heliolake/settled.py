@@ -62,8 +62,8 @@ def supply_points(rows: DataFrame) -> DataFrame:
 def supply_point_output(periods: DataFrame) -> DataFrame:
     """Settled output and capacity of supply points, with the ``hour`` that contains each period.
 
-    Both halves of an hour are settled in one group. That leaves the rows partitioned like hourly
-    weather, so joining the two needs no further shuffle.
+    Periods start at :00 or :30, and both of an hour are settled in one group. That leaves the rows
+    partitioned like hourly weather, so joining the two needs no further shuffle.
     """
 
     def latest(half: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from heliolake.functions import utc
 from heliolake.operators.joins import join_large, look_up
+from heliolake.operators.windows import span
 from heliolake.schemas import Schema, ddl
 from heliolake.session import scoped_settings
 from heliolake.sources.files import Location, NewFolder, write_parquet
@@ -106,25 +107,19 @@ class Lake:
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows under their declared schema; none if the table was never written."""
-        if not self.has(table):
-            return conform(self.spark.range(1).limit(0), table.schema)
-        # By default Spark lists each folder in a task of its own, which costs more than listing it.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        with scoped_settings(self.spark, listing):
-            return self.spark.read.schema(ddl(table.schema)).parquet(self.path(table))
+        return self._open(table, [self.path(table)])
 
     def read_touched(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` fall into."""
         touched = table.with_partition(rows).select(*table.partition_by).distinct()
-        stored = self.read(table)
-        if table.dated_by:
-            # The calendar bounds the number of days or months, so they can become a scan filter.
-            calendar = table.partition_by[-1]
-            dates = touched.agg(F.collect_set(calendar)).first()[0]
-            stored = stored.filter(F.col(calendar).isin(dates))
-            if len(table.partition_by) == 1:
-                return stored
+        if table.dated_by is None:
+            return look_up(self.read(table), touched, table.partition_by, "left_semi")
+        # The calendar bounds the number of days or months, so they can be named one by one.
+        *series, calendar = table.partition_by
+        dates = touched.agg(F.collect_set(calendar)).first()[0]
+        if not series:
+            return self._open(table, [f"{self.path(table)}/{calendar}={date}" for date in dates])
+        stored = self.read(table).filter(F.col(calendar).isin(dates))
         return look_up(stored, touched, table.partition_by, "left_semi")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -134,14 +129,20 @@ class Lake:
         return table.partition_sizes(rows)
 
     def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not yet in their partition, so that repeats are harmless."""
+        """Append the rows whose key is not stored yet, so that repeats are harmless.
+
+        Rows with one key must agree in ``dated_by``. Then only the stored rows within the load's
+        span of time need a look, and file statistics let Spark skip all others.
+        """
         self._finish_stopped_merges(table)
         if not self.has(table):
             self._write(table, rows, "append")
             return
         with staged(rows) as incoming:
-            known = self.read_touched(table, incoming).select(*key)
-            self._write(table, join_large(incoming, known, key, "left_anti"), "append")
+            known = self.read_touched(table, incoming)
+            if table.dated_by:
+                known = known.filter(known[table.dated_by].between(*span(incoming, table.dated_by)))
+            self._write(table, join_large(incoming, known.select(*key), key, "left_anti"), "append")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace, whole, just the partitions that ``rows`` fall into. Returns their sizes."""
@@ -187,6 +188,17 @@ class Lake:
             lambda stored, new: reduce(stored.select(*table.columns).unionByName(new)),
         )
 
+    def _open(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        present = [folder for folder in folders if Location(self.spark, folder).exists()]
+        if not present:
+            return conform(self.spark.range(1).limit(0), table.schema)
+        reader = self.spark.read.schema(ddl(table.schema)).option("basePath", self.path(table))
+        # By default Spark lists each folder in a task of its own, which costs more than listing it.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        with scoped_settings(self.spark, listing):
+            return reader.parquet(*present)
+
     def _journal(self, table: Table) -> Location:
         return Location(self.spark, f"{self.root}/journal/{table.layer}/{table.name}")
 

@@ -1,7 +1,7 @@
 """Answering a table of requests, from the web or from a log of earlier replies."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -27,7 +27,7 @@ class Service(Protocol):
     def request_key(self) -> Column:
         """A stable key that is equal exactly for requests that deserve the same answer."""
 
-    def instalments(self, requests: DataFrame) -> list[DataFrame]:
+    def instalments(self, requests: DataFrame) -> Iterable[DataFrame]:
         """The requests in parts whose answers are worth storing before the next part is sent."""
 
     def answer(self, requests: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -66,14 +66,14 @@ class WebService:
         """A real service gives the same answer whoever asks."""
         return request_digest()
 
-    def instalments(self, requests: DataFrame) -> list[DataFrame]:
+    def instalments(self, requests: DataFrame) -> Iterable[DataFrame]:
         """Deal all requests out to parts, keeping those with one ``answer_key`` together."""
         if self.instalment_size is None:
             return [requests]
         stored = materialize(requests)
         parts = math.ceil(stored.count() / self.instalment_size)
         part = F.pmod(F.xxhash64("answer_key"), F.lit(parts))
-        return [stored.filter(part == number) for number in range(parts)]
+        return (stored.filter(part == number) for number in range(parts))
 
     def answer(self, requests: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Send the requests. Every action on the result calls again, so store it first."""
@@ -107,7 +107,7 @@ class RecordedService:
         """The log answers each asker separately, so equal requests do not share an answer."""
         return request_digest(*self.on)
 
-    def instalments(self, requests: DataFrame) -> list[DataFrame]:
+    def instalments(self, requests: DataFrame) -> Iterable[DataFrame]:
         """Replaying costs no calls, so one part will do."""
         return [requests]
 

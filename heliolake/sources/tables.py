@@ -56,7 +56,8 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream of its present and future files, a backlog in several batches."""
     schema = INPUT_TABLES[name]
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a file that arrives a week older than the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     if table := _lake_table(spark, data_dir, name):
         path = Lake(spark, data_dir).path(table)
         return reader.schema(ddl(table.schema)).parquet(path).select(*schema)

@@ -9,6 +9,7 @@ from heliolake import schemas, settled
 from heliolake.functions import utc
 from heliolake.operators.asof import as_of_join
 from heliolake.operators.latest import first_per_key
+from heliolake.operators.windows import span
 from heliolake.payloads.replies import quarantine, successful_replies
 from heliolake.payloads.weather import decode_hours, inspect_weather
 from heliolake.schemas import LIVE_FORECAST
@@ -82,12 +83,10 @@ def with_forecast_in_force(captured: DataFrame, hours: DataFrame) -> DataFrame:
 def append_with_forecast(captures: DataFrame, hours: DataFrame, lake: Lake) -> None:
     """Append the supply point rows that are not stored yet, each with its forecast."""
     rows = settled.supply_points(captures).select(*_CAPTURED_ROW, *_OUTPUT)
-    first, last = rows.selectExpr("min(unix_seconds(time))", "max(unix_seconds(time))").first()
-    if first is None:
-        return
     # Stating the span of the batch lets the scan skip the rest of the weather history.
-    span = [F.timestamp_seconds(F.lit(bound)) for bound in (first - utc.HOUR, last)]
-    joined = with_forecast_in_force(rows.distinct(), hours.filter(F.col("time").between(*span)))
+    first, last = span(rows, "time")
+    recent = hours.filter(F.col("time").between(utc.floor_to(first, utc.HOUR), last))
+    joined = with_forecast_in_force(rows.distinct(), recent)
     lake.append_new(CAPTURES_WITH_FORECAST, joined, _CAPTURED_ROW)
 
 

@@ -51,10 +51,12 @@ def as_arrow(name, rows):
 
 
 def add_file(folder, name, rows):
-    """Add a file of rows to a table of a data folder."""
+    """Add a file of rows to a table of a data folder, and return its path."""
     path = Path(folder) / f"{name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(name, rows), path / f"{len(list(path.iterdir())):03}.parquet")
+    file = path / f"{len(list(path.iterdir())):03}.parquet"
+    pq.write_table(as_arrow(name, rows), file)
+    return file
 
 
 def period(time, generation_mw=1.0, **more):

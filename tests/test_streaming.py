@@ -1,6 +1,7 @@
 """Streams end with the same tables however their input is cut up, repeated and interrupted."""
 
 import json
+import os
 import random
 from pathlib import Path
 
@@ -12,13 +13,15 @@ from heliolake.jobs import JOBS
 from heliolake.payloads.replies import QUARANTINE
 from heliolake.sources import lake as lake_module
 from heliolake.sources.services import WebService
+from heliolake.sources.tables import stream_table
 from heliolake.sources.transport import Caller, Reply, skip_wait, wall_clock
 from heliolake.sql_text import sql_text
+from heliolake.streaming import runner
 from heliolake.streaming.captures import SESSIONS, update_sessions, vintage_stream
-from heliolake.streaming.figures import open_alerts, update_alerts
+from heliolake.streaming.figures import LATEST_PUBLISHED, open_alerts, update_alerts, update_latest
 from heliolake.streaming.polling import live_service_poll
 from heliolake.streaming.weather import live_forecast_stream, update_forecast
-from tests.builders import ENDPOINTS, HOUR, NOON, add_file, at, reply, vintage, weather_body
+from tests.builders import DAY, ENDPOINTS, HOUR, NOON, add_file, at, reply, vintage, weather_body
 from tests.support import assert_same_rows, rows_of, run_sql
 
 STREAMED_TABLES = {
@@ -44,7 +47,9 @@ def test_late_rows_repeats_and_a_crash_change_nothing(
         for table in STREAMED_TABLES[name]:
             rows = read(table)
             random.Random(5).shuffle(rows)
-            add_file(tmp_path, table, rows[part::2] + rows[:20])
+            # The file that arrives second was written a month before the first.
+            written = (NOON - part * 30 * DAY).timestamp()
+            os.utime(add_file(tmp_path, table, rows[part::2] + rows[:20]), (written, written))
 
     def write_and_crash(*arguments, write=lake_module.write_parquet):
         write(*arguments)
@@ -61,6 +66,26 @@ def test_late_rows_repeats_and_a_crash_change_nothing(
     assert_same_rows(JOBS[name](spark, tmp_path, lake.root), run_sql(sql_text(name), awkward_dir))
 
 
+def test_a_scheduled_stream_follows_its_input_batch_by_batch(spark, tmp_path, lake):
+    for hours in (2, 1):
+        add_file(tmp_path, "vintages", [vintage(NOON, NOON + hours * HOUR, hours)])
+    add_file(tmp_path, "vintages", [])
+    captures = stream_table(spark, tmp_path, "vintages", files_per_batch=1)
+    query = runner.start(captures, update_latest, lake, "latest", every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive and query.lastProgress["batchId"] >= 2
+    finally:
+        query.stop()
+    served = lake.read(LATEST_PUBLISHED)
+    assert rows_of(served, "generation_mw", "first_captured_at") == [(2.0, NOON + HOUR)]
+
+
+def test_a_stream_of_a_missing_table_fails_instead_of_waiting_for_ever(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="capture_replies"):
+        vintage_stream(spark, tmp_path)
+
+
 def test_a_late_capture_withdraws_the_only_alert_of_its_day(table, lake):
     def capture(*figures):
         rows = [vintage(NOON, NOON + hours * HOUR, value) for hours, value in figures]
