@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliolake.operators.latest import ids_first
+from heliolake.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
-_SALTS = 16
+# A key is split once it has more than one of this many equal shares of all rows.
+_SHARES = 10_000
 
 
 def join_large(
@@ -23,20 +25,39 @@ def join_large(
     return joined.selectExpr(*on, *joined.columns[len(on) :])
 
 
-def look_up(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a narrow table with few rows per key, even if one key has most of the rows.
 
-    The table is counted, so it should be stored or cheap. If small it is broadcast. Otherwise
-    it is repeated under several salts, over which the rows of each key are spread.
+    The table is counted, so it should be stored or cheap. If small it is broadcast, and
+    otherwise the join is salted. The rows are the same either way, but not their order.
     """
-    if table.count() <= max_broadcast_rows:
+    if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return join_salted(rows, table, on, how)
+
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads each hot key of ``rows`` over many tasks.
+
+    The keys are counted first. A hot key gets salts in proportion to its rows, and only its rows
+    of ``table`` are repeated. Fewer than ``_SHARES`` keys can be hot, which bounds the broadcast.
+    """
+    key, task = F.struct(*on), F.spark_partition_id()
+    sizes = (
+        rows.select(*on, task.alias("_task"))
+        .groupBy(*on)
+        .agg(F.count("*").alias("_rows"), (F.max("_task") - F.min("_task") + 1).alias("_tasks"))
+    )
+    # The salt comes from the task that read the row, so further salts would stay unused.
+    wanted = F.least(F.ceil(F.col("_rows") * _SHARES / max(rows.count(), 1)), "_tasks")
+    hot = materialize(sizes.select(key.alias("_hot"), wanted.alias("_salts")).where("_salts > 1"))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key == F.col("_hot"), "left")
+        return marked.fillna({"_salts": 1}).withColumn("_salt", F.expr(salt)).drop("_hot", "_salts")
+
+    salted = with_salt(rows.withColumn("_salt", task), "_salt % _salts")
+    repeated = with_salt(table, "explode(sequence(0L, _salts - 1))")
     return join_large(salted, repeated, [*on, "_salt"], how).drop("_salt")
