@@ -10,6 +10,7 @@ from random import Random
 from string import ascii_letters, ascii_uppercase, digits, hexdigits
 
 from heliolake.llm.pii_patterns import Span
+from heliolake.llm.pii_tagger import TITLES
 
 # In a form, # is a digit, ^ a capital, ~ a hex digit, ? a letter or digit, * a word and & a name.
 _FORMS = {
@@ -27,7 +28,7 @@ _FORMS = {
         *("20##-0#-1#", "1#/0#/20##", "1#:##", "v#.#", "^^-###", "#th", "*#", "3##.4##.#.##"),
         *("https://*.com/*/##", "*.txt", "## ## ###", "20## 20##", "#" * 8),
     ),
-    "thing": ("&", "&", "& &", "& & &", "^^^", "^^ ^^-^^"),
+    "thing": ("&", "&", "& &", "& & &", "^^^", "^" * 9, "^^ ^^-^^"),
     "place": ("&",),
     "word": ("*",),
 }
@@ -40,7 +41,7 @@ _KINDS = {
     **dict.fromkeys(["key", "password"], "secret"),
     "street": "address",
 }
-_TITLES = "Mr. Mr Mrs. Mrs Ms. Ms Miss Dr. Dr Prof. Herr Frau Monsieur Madame Señor Señora".split()
+_TITLES = [title + stop for title in TITLES for stop in ("", ".")]
 _GREETINGS = "my name is|Name:|Dear|signed|written by|Regards,|patient|contact|Author:".split("|")
 # A topic has phrases that give a value away, and phrases that use it again without a hint.
 _TOPICS = (
@@ -55,7 +56,7 @@ _TOPICS = (
     (["password: {password}", "password={password}", "password is {password}"], ["{password}"]),
     (["{street}", "lives at {street}", "address: {street}"], []),
     # Places and products recur as people do, so that repetition alone proves nothing.
-    (["{place}", "in {place}", "{place} {place}", " ".join(["{place}"] * 12)], ["{place}"]),
+    (["in {place}", *[" ".join(["{place}"] * times) for times in (1, 2, 12)]], ["{place}"]),
     (["the {place}", "{thing} {place}"], ["{place}", "{place}, {word} {place}"]),
     (["{thing}", "from {thing}"], ["{thing}"]),
 )
@@ -70,7 +71,8 @@ _HARMLESS = (
 _SLOT = re.compile(r"\{(\w+)\}")
 # Prose with these in it might hold real personal data, which must not be taught as ordinary.
 _SUSPECT = re.compile(r"[0-9@]")
-_WORDS_PER_EXAMPLE = 40
+_WORDS_PER_EXAMPLE = 50
+_REPEATS = (0, 0, 1, 1, 2, 3, 5, 12)
 
 
 def planted_examples(texts: Sequence[str], count: int, seed: int) -> list[tuple[str, list[Span]]]:
@@ -92,9 +94,9 @@ def _example(prose: Sequence[str], random: Random) -> tuple[str, list[Span]]:
     ordinary = random.choice(re.findall("[A-Z][a-z]+", "".join(passage)) or [_word(random)])
     values["word_email"] = f"{ordinary}.{random.randrange(100)}@{_word(random)}.com".lower()
     phrases = random.choices(_HARMLESS, k=random.randrange(5))
-    for telling, repeating in random.sample(_TOPICS, random.randrange(3)):
+    for telling, repeating in random.sample(_TOPICS, random.randrange(7)):
         phrases.append(random.choice(telling))
-        phrases += random.choices(repeating, k=random.randrange(5)) if repeating else []
+        phrases += random.choices(repeating, k=random.choice(_REPEATS)) if repeating else []
     for phrase in phrases:
         ending = random.choice([" ", " ", " ", ", ", ". ", "\n"])
         pieces.insert(random.randint(0, len(pieces)), [*_filled(phrase + ending, values, random)])

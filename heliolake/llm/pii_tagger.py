@@ -12,18 +12,25 @@ from heliolake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from heliolake.llm.skip_chain import Beliefs, Graph, Weights, fit_weights
 from heliolake.llm.words import WHITE_SPACE, Words, scramble
 
+# Forms of address in English, German, French and Spanish.
+TITLES = "Mr Mrs Ms Mx Miss Dr Prof Sir Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+
+_TITLE_HASHES = Words([title.lower().encode() for title in TITLES]).hashes()
 _SEPARATORS = WHITE_SPACE + b'!"#$&()*,:;<=>?[\\]^`{|}~'
 _SHAPES = bytes.maketrans(
     (ascii_uppercase + ascii_lowercase + digits).encode() + bytes(range(128, 256)),
     b"A" * 26 + b"a" * 26 + b"9" * 10 + b"a" * 128,
 )
-_CLASS_BITS = bytes(1 << b"Aa9@.-/".find(byte) % 8 for byte in _SHAPES)
+_CLASS_BITS = bytes(1 << b"Aa9@.-/".find(byte) % 8 for byte in _SHAPES[:128]) + bytes(128)
+_CODE_CLASSES = _CLASS_BITS[ord("9")] | _CLASS_BITS[ord("@")]
+_LENGTH_STEPS = (2, 3, 4, 5, 6, 9, 12, 16, 20, 32)
 # Each feature template is an attribute of the token so many places on.
 _TEMPLATES = (
     *[(attribute, 0) for attribute in ("word", "shape", "outline", "length", "gap")],
     *[(attribute, -1) for attribute in ("cue", "outline", "gap")],
     *[(attribute, 1) for attribute in ("word", "outline")],
-    ("cue", -2),
+    *[(attribute, -2) for attribute in ("cue", "outline")],
+    ("cue", -3),
 )
 _LIKENESS = re.compile(rb"[^a-z0-9]+")
 _MAILBOX_NAME = re.compile(rb"[a-z]+(?=[^@]*@)")
@@ -37,12 +44,16 @@ class Tagger:
     kinds: tuple[str, ...]
     known_values: Mapping[str, pd.Index]
     weights: Weights
+    # How sure the field must be that a token is personal.
+    min_probability: float = 0.7
 
     def tag(self, texts: Sequence[str], settled: Sequence[Sequence[Span]]) -> list[list[Span]]:
         """Each text's spans outside those that patterns have settled, by kind and start."""
         tokens = _Tokens(texts, settled)
-        labels = Beliefs(tokens.graph(self.known_values), self.weights).marginals().argmax(axis=0)
-        labels[tokens.is_settled] = 0
+        marginals = Beliefs(tokens.graph(self.known_values), self.weights).marginals()
+        tagged = np.flatnonzero((1 - marginals[0] >= self.min_probability) & ~tokens.is_settled)
+        labels = np.zeros(marginals.shape[1], np.int64)
+        labels[tagged] = marginals[:, tagged].argmax(axis=0)
         return [sorted(spans) for spans in tokens.spans(labels, self.kinds)]
 
 
@@ -69,47 +80,49 @@ class _Tokens:
     """The tokens of some texts: words without the punctuation around them."""
 
     def __init__(self, texts: Sequence[str], settled: Sequence[Sequence[Span]]) -> None:
-        self._words = words = Words([text.encode() for text in texts], _SEPARATORS)
+        self._words = words = _trimmed(Words([text.encode() for text in texts], _SEPARATORS))
         data = np.frombuffer(words.buffer, np.uint8)
-        # Full stops and apostrophes belong to a token only inside it.
-        for _ in range(2):
-            words.ends -= np.isin(data[words.ends - 1], [*b".'"]) & (words.ends - words.starts > 1)
-        words.starts += (data[words.starts] == ord("'")) & (words.ends - words.starts > 1)
-        is_possessive = (data[words.ends - 2] == ord("'")) & (data[words.ends - 1] == ord("s"))
-        words.ends -= 2 * (is_possessive & (words.ends - words.starts > 2))
         self._continuations = np.flatnonzero(data >> 6 == 2)
         self.is_settled = self.labels(settled, PATTERN_KINDS) > 0
+        # The first two bytes between each token and the next.
+        has_two = np.append(words.starts[1:], len(data)) - words.ends > 1
+        gap = data[words.ends] + 256 * has_two * data[words.ends + 1].astype(np.int64)
+        self._ends_line = (gap % 256 == ord("\n")) | (gap // 256 == ord("\n"))
 
-        shapes = words.buffer.translate(_SHAPES)
-        shape_bytes = np.frombuffer(shapes, np.uint8)
-        edges = np.column_stack([words.starts, words.ends]).ravel()
-        bits = np.frombuffer(words.buffer.translate(_CLASS_BITS), np.uint8)
-        classes = np.bitwise_or.reduceat(bits, edges)[::2]
-        # In UTF-8, the capitals of Latin-1 run from C3 80 to C3 9E.
-        is_capital = (shape_bytes[words.starts] == ord("A")) | (
-            (data[words.starts] == 0xC3) & (data[words.starts + 1] <= 0x9E)
-        )
         lengths = words.ends - words.starts
         word = words.hashes(words.buffer.lower())
-        outline = classes + 256 * is_capital + 512 * self.is_settled
-        # The first two bytes between this token and the next.
-        has_two = np.append(words.starts[1:], len(data)) - words.ends > 1
-        self._gap = data[words.ends] + 256 * has_two * data[words.ends + 1].astype(np.int64)
+        classes, is_capital = _character_classes(words)
+        has_digit_or_at = classes & _CODE_CLASSES > 0
+        is_code = has_digit_or_at & (lengths > 4)
+        stutters = (word == words.shifted(word, -1)) & (word == words.shifted(word, 1))
+        is_title_case = is_capital & (classes & _CLASS_BITS[ord("a")] > 0)
+        self._mentions = np.flatnonzero(is_code | (is_title_case & ~stutters))
+        likeness = word[self._mentions]
+        likeness[is_code[self._mentions]] = self._code_hashes(np.flatnonzero(is_code))
+        keys = scramble(likeness) + words.owners[self._mentions].astype(np.uint64)
+        self._groups = alike = pd.factorize(keys)[0]
+
+        # A capital marks a proper noun only if the text has it inside a sentence somewhere.
+        is_title = np.zeros(len(words), bool)
+        is_title[is_capital] = np.isin(word[is_capital], _TITLE_HASHES)
+        ends_sentence = self._ends_line | (np.isin(gap % 256, [*b".!?"]) & ~is_title)
+        is_telling = is_capital & ~words.shifted(ends_sentence, -1, fill=True)
+        is_proper = np.zeros(len(words), bool)
+        is_proper[self._mentions] = np.bincount(alike, is_telling[self._mentions])[alike] > 0
+        outline = classes.astype(np.int64)
+        for flag in (is_capital, is_proper, is_title, stutters, self.is_settled):
+            outline = 2 * outline + flag
         self.attributes = {
             "word": word,
-            "cue": scramble(word + self._gap.astype(np.uint64)),
-            "shape": words.hashes(shapes),
+            "cue": scramble(word + gap.astype(np.uint64)),
+            "shape": words.hashes(words.buffer.translate(_SHAPES)) * is_code,
             "outline": outline,
-            "length": outline * 16 + np.digitize(lengths, [2, 4, 6, 9, 12, 16, 20, 32]),
-            "gap": self._gap,
+            "length": 16 * outline + has_digit_or_at * np.digitize(lengths, _LENGTH_STEPS),
+            "gap": gap,
         }
-        is_code = (classes & (_CLASS_BITS[ord("9")] | _CLASS_BITS[ord("@")]) > 0) & (lengths > 4)
-        self._alike = np.flatnonzero(is_code | (is_capital & (lengths > 1)))
-        self._likeness = word[self._alike]
-        self._likeness[is_code[self._alike]] = self._code_hashes(np.flatnonzero(is_code))
 
     def graph(self, known_values: Mapping[str, pd.Index]) -> Graph:
-        """Number the features, and tie each token to the first of its text that is like it."""
+        """The tokens with their features numbered, and those that are alike in groups."""
         words = self._words
         # 0 is for a place beyond the text, and 1 for an unknown value.
         ids = {name: known_values[name].get_indexer(v) + 2 for name, v in self.attributes.items()}
@@ -117,14 +130,7 @@ class _Tokens:
         for row, (attribute, offset) in zip(features, _TEMPLATES):
             row[:] = used + words.shifted(ids[attribute], offset)
             used += len(known_values[attribute]) + 2
-
-        keys = scramble(self._likeness) + words.owners[self._alike].astype(np.uint64)
-        _, first_seen, same = np.unique(keys, return_index=True, return_inverse=True)
-        first = self._alike[first_seen[same]]
-        is_repeat = first != self._alike
-        firsts, groups = np.unique_inverse(first[is_repeat])
-        breaks = np.flatnonzero(np.diff(words.owners))
-        return Graph(features, breaks, firsts, self._alike[is_repeat], groups)
+        return Graph(features, np.flatnonzero(np.diff(words.owners)), self._mentions, self._groups)
 
     def labels(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
         """The label of each token, from the span that it overlaps."""
@@ -141,8 +147,7 @@ class _Tokens:
     def spans(self, labels: np.ndarray, kinds: Sequence[str]) -> list[list[Span]]:
         """Join the tokens that follow each other on a line with one label."""
         words = self._words
-        ends_line = (self._gap % 256 == ord("\n")) | (self._gap // 256 == ord("\n"))
-        goes_on = (labels == words.shifted(labels, 1)) & ~ends_line
+        goes_on = (labels == words.shifted(labels, 1)) & ~self._ends_line
         lasts = np.flatnonzero((labels > 0) & ~goes_on)
         firsts = np.flatnonzero((labels > 0) & ~words.shifted(goes_on, -1))
         texts = words.owners[firsts]
@@ -167,3 +172,25 @@ class _Tokens:
             name = _MAILBOX_NAME.match(code) if b"@" in code else None
             cores.append(name[0] if name else _LIKENESS.sub(b"", code) or code)
         return Words(cores).hashes()
+
+
+def _trimmed(words: Words) -> Words:
+    """Leave out full stops and apostrophes at the ends of words, and a possessive s."""
+    data = np.frombuffer(words.buffer, np.uint8)
+    for _ in range(2):
+        last = data[words.ends - 1]
+        words.ends -= ((last == ord(".")) | (last == ord("'"))) & (words.ends - words.starts > 1)
+    words.starts += (data[words.starts] == ord("'")) & (words.ends - words.starts > 1)
+    is_possessive = (data[words.ends - 2] == ord("'")) & (data[words.ends - 1] == ord("s"))
+    words.ends -= 2 * (is_possessive & (words.ends - words.starts > 2))
+    return words
+
+
+def _character_classes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A bit for each class of character in a word, and whether it begins with a capital."""
+    data = np.frombuffer(words.buffer, np.uint8)
+    bits = np.frombuffer(words.buffer.translate(_CLASS_BITS), np.uint8)
+    classes = np.bitwise_or.reduceat(bits, np.column_stack([words.starts, words.ends]).ravel())[::2]
+    # In UTF-8, the capitals of Latin-1 run from C3 80 to C3 9E.
+    is_accented_capital = (data[words.starts] == 0xC3) & (data[words.starts + 1] <= 0x9E)
+    return classes, (bits[words.starts] == _CLASS_BITS[ord("A")]) | is_accented_capital

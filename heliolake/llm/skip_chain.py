@@ -1,11 +1,12 @@
 """A skip-chain conditional random field, with loopy belief propagation over many texts at once.
 
-Each token is tied to its neighbours by a chain potential, and to the first token of its text that
-is like it by a skip potential. Evidence for one mention thus reaches all others in two steps,
-however far apart they are. See Sutton and McCallum, "Collective segmentation and labeling of
-distant entities in information extraction" (2004).
+Each token is tied to its neighbours by a chain potential. Tokens of a text that are alike form a
+group, and skip potentials tie them all to its anchor: the one that looks least ordinary by itself.
+Evidence for one mention thus reaches every other in two steps, however far apart they are, and a
+group of any size needs no more edges than it has members. See Sutton and McCallum, "Collective
+segmentation and labeling of distant entities in information extraction" (2004).
 
-Arrays over labels and tokens have a row per label.
+Arrays over labels and tokens have a row per label. Label 0 is ordinary text.
 """
 
 from collections.abc import Sequence
@@ -17,19 +18,22 @@ import numpy as np
 _SWEEPS = 6
 # Scores further below the best than this are raised to it, which keeps products from vanishing.
 _SCORE_RANGE = 20.0
+# For features, chain and skip edges. Edges that grow strong early keep messages from settling.
+_LEARNING_RATES = (1.5, 0.3, 0.5)
+# Keeps the words that stood near a mention only by chance at a weight of zero.
+_L1_PENALTY = 2.0
 
 
 @dataclass(frozen=True)
 class Graph:
-    """The tokens of several texts, with their features and the edges between them."""
+    """The tokens of several texts, with their features and what ties them together."""
 
     # A row per feature template, with the number of each token's feature.
     features: np.ndarray
     # The tokens that are followed by another text, where the chain is broken.
     breaks: np.ndarray
-    # Skip edges: token ``repeats[i]`` is like the earlier token ``firsts[groups[i]]``.
-    firsts: np.ndarray
-    repeats: np.ndarray
+    # The tokens that may have skip edges, and the group of each, numbered from 0 without gaps.
+    mentions: np.ndarray
     groups: np.ndarray
 
 
@@ -46,10 +50,20 @@ class Beliefs:
     """The outcome of passing sum-product messages along all edges of a graph."""
 
     def __init__(self, graph: Graph, weights: Weights) -> None:
-        self._graph = graph
+        self._breaks = graph.breaks
         self._chain, self._skip = np.exp(weights.chain), np.exp(weights.skip)
         scores = sum(weights.features.take(row, axis=0) for row in graph.features)
-        self._own = _exponentiated(np.ascontiguousarray(scores.T))
+        self._own = _normalised(_exponentiated(np.ascontiguousarray(scores.T)))
+
+        order = np.lexsort([self._own[0, graph.mentions], graph.groups])
+        mentions, groups = graph.mentions[order], graph.groups[order]
+        is_anchor = np.diff(groups, prepend=-1) > 0
+        self._repeats = mentions[~is_anchor]
+        tied, self._groups, self._sizes = np.unique(
+            groups[~is_anchor], return_inverse=True, return_counts=True
+        )
+        self._anchors = mentions[is_anchor][tied]
+
         # The token's own evidence, times the messages on its skip edges.
         self._informed = self._own.copy()
         self._from_left, self._from_right = np.ones_like(self._own), np.ones_like(self._own)
@@ -61,10 +75,18 @@ class Beliefs:
         """The probability of each label for each token."""
         return _normalised(self._informed * self._from_left * self._from_right)
 
-    def expected_pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often each pair of labels is expected on the chain edges, and on the skip edges."""
-        left, right = (np.delete(side, self._graph.breaks, axis=1) for side in self._chain_ends())
-        return _pair_totals(left, self._chain, right), _pair_totals(*self._skip_ends)
+    def edge_errors(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """True minus expected counts of each pair of labels, on chain edges and on skip edges."""
+        truth = (labels == np.arange(len(self._chain))[:, None]).astype(np.float32)
+        left, right, true_left, true_right = (
+            np.delete(side, self._breaks, axis=1)
+            for side in (*self._chain_ends(), truth[:, :-1], truth[:, 1:])
+        )
+        on_skips = truth[:, self._anchors[self._groups]] @ truth[:, self._repeats].T
+        return (
+            true_left @ true_right.T - _pair_totals(left, self._chain, right),
+            on_skips - _pair_totals(*self._skip_ends),
+        )
 
     def _chain_ends(self) -> tuple[np.ndarray, np.ndarray]:
         """What the two ends of each chain edge believe without it."""
@@ -75,23 +97,24 @@ class Beliefs:
         left, right = self._chain_ends()
         self._from_left[:, 1:] = _normalised(self._chain.T @ left)
         self._from_right[:, :-1] = _normalised(self._chain @ right)
-        self._from_left[:, self._graph.breaks + 1] = 1
-        self._from_right[:, self._graph.breaks] = 1
+        self._from_left[:, self._breaks + 1] = 1
+        self._from_right[:, self._breaks] = 1
 
     def _pass_along_skips(self) -> None:
-        graph = self._graph
-        first, repeat = (
-            self._own[:, tokens] * self._from_left[:, tokens] * self._from_right[:, tokens]
-            for tokens in (graph.firsts, graph.repeats)
+        anchors, repeats = (
+            _normalised(self._own[:, at] * self._from_left[:, at] * self._from_right[:, at])
+            for at in (self._anchors, self._repeats)
         )
-        inwards = np.log(self._skip @ _normalised(repeat))
-        gathered = np.array([np.bincount(graph.groups, row) for row in inwards], np.float32)
-        all_but_own = _exponentiated(gathered[:, graph.groups] - inwards)
-        without_edge = _normalised(first)[:, graph.groups] * all_but_own
+        # Repeats of a word are far from independent evidence, so their edges are reweighted to
+        # count as one. Otherwise a hundred plain mentions would outvote the one that tells.
+        inwards = np.log(self._skip @ repeats)
+        gathered = np.array([np.bincount(self._groups, row) for row in inwards]) / self._sizes
+        from_others = _exponentiated(gathered[:, self._groups] - inwards)
+        without_edge = anchors[:, self._groups] * from_others
         outwards = _normalised(self._skip.T @ without_edge)
-        self._informed[:, graph.repeats] = self._own[:, graph.repeats] * outwards
-        self._informed[:, graph.firsts] = self._own[:, graph.firsts] * _exponentiated(gathered)
-        self._skip_ends = without_edge, self._skip, repeat
+        self._informed[:, self._repeats] = self._own[:, self._repeats] * outwards
+        self._informed[:, self._anchors] = self._own[:, self._anchors] * _exponentiated(gathered)
+        self._skip_ends = without_edge, self._skip, repeats
 
 
 def fit_weights(
@@ -102,23 +125,18 @@ def fit_weights(
     parameters = [np.zeros(shape, np.float32) for shape in shapes]
     squares = [np.ones(shape, np.float32) for shape in shapes]
     weights = Weights(*parameters)
-
-    def pairs(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return np.bincount(one * n_labels + other, minlength=n_labels**2).reshape(n_labels, -1)
-
     for graph, labels in [*batches] * epochs:
         beliefs = Beliefs(graph, weights)
         errors = (labels == np.arange(n_labels)[:, None]) - beliefs.marginals()
         features, templates = graph.features.ravel(), len(graph.features)
         by_label = [np.bincount(features, np.tile(row, templates), n_features) for row in errors]
-        on_chain, on_skips = beliefs.expected_pairs()
-        neighbours = (np.delete(side, graph.breaks) for side in (labels[:-1], labels[1:]))
-        alike = pairs(labels[graph.firsts[graph.groups]], labels[graph.repeats]) - on_skips
-        # Which mention came first says nothing, so the skip potential is kept symmetric.
-        gradients = np.transpose(by_label), pairs(*neighbours) - on_chain, alike + alike.T
-        for values, summed, gradient in zip(parameters, squares, gradients):
+        gradients = np.transpose(by_label), *beliefs.edge_errors(labels)
+        for values, summed, gradient, rate in zip(parameters, squares, gradients, _LEARNING_RATES):
             summed += gradient**2
-            values += 0.5 * gradient / np.sqrt(summed)
+            step = rate / np.sqrt(summed)
+            values += step * gradient
+            shrinkage = step * _L1_PENALTY / len(batches)
+            values -= np.clip(values, -shrinkage, shrinkage)
     return weights
 
 
