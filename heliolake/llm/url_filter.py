@@ -69,10 +69,10 @@ def judge_urls(rows: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
     packed = pack(rows, address=F.coalesce("url", F.lit("")))
     urls = materialize(packed.select("address").distinct())
     candidates = candidate_rules(urls, rules).withColumns(_parts(F.col("address")))
-    subject = F.expr("CASE kind WHEN 'site' THEN host || path WHEN 'host' THEN host ELSE address END")
+    subject = "CASE kind WHEN 'site' THEN host || path WHEN 'host' THEN host ELSE address END"
     precedence = "struct(kind = 'site' AS is_site, length(rule) AS length, action, rule)"
     winners = (
-        candidates.where(F.regexp_instr(subject, F.col("regex")) > 0)
+        candidates.where(F.regexp_instr(F.expr(subject), F.col("regex")) > 0)
         .groupBy("address")
         .agg(F.max(F.expr(precedence)).alias("winner"))
     )
