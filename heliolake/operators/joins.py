@@ -6,13 +6,15 @@ broadcast millions of rows in the belief that they are a few megabytes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from heliolake.operators.latest import ids_first
-from heliolake.sources.scratch import materialize
+from heliolake.sources.scratch import materialize, staged
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 # A key is split once it has more than one of this many equal shares of all rows.
 _SHARES = 10_000
 
@@ -28,10 +30,11 @@ def join_large(
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a narrow table with few rows per key, even if one key has most of the rows.
 
-    The table is counted, so it should be stored or cheap. If small it is broadcast, and
+    The table is measured, so it should be stored or cheap. If small it is broadcast, and
     otherwise the join is salted. The rows are the same either way, but not their order.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
+    count, size = table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
+    if count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
     return join_salted(rows, table, on, how)
 
@@ -45,14 +48,16 @@ def join_salted(
     of ``table`` are repeated. Fewer than ``_SHARES`` keys can be hot, which bounds the broadcast.
     """
     key, task = F.struct(*on), F.spark_partition_id()
-    sizes = (
+    counts = (
         rows.select(*on, task.alias("_task"))
         .groupBy(*on)
         .agg(F.count("*").alias("_rows"), (F.max("_task") - F.min("_task") + 1).alias("_tasks"))
     )
-    # The salt comes from the task that read the row, so further salts would stay unused.
-    wanted = F.least(F.ceil(F.col("_rows") * _SHARES / max(rows.count(), 1)), "_tasks")
-    hot = materialize(sizes.select(key.alias("_hot"), wanted.alias("_salts")).where("_salts > 1"))
+    with staged(counts) as sizes:
+        total = sizes.agg(F.sum("_rows")).first()[0] or 1
+        # The salt comes from the task that read the row, so further salts would stay unused.
+        salts = F.least(F.ceil(F.col("_rows") / total * _SHARES), "_tasks").alias("_salts")
+        hot = materialize(sizes.select(key.alias("_hot"), salts).where("_salts > 1"))
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(F.broadcast(hot), key == F.col("_hot"), "left")
@@ -61,3 +66,11 @@ def join_salted(
     salted = with_salt(rows.withColumn("_salt", task), "_salt % _salts")
     repeated = with_salt(table, "explode(sequence(0L, _salts - 1))")
     return join_large(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """Eight bytes for each value, and the length as text of those that can have any length."""
+    fixed = (NumericType, BooleanType, DateType, TimestampType)
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, fixed)]
+    text = F.concat_ws("", *[table[name].cast("string") for name in varying])
+    return F.octet_length(text) + 8 * len(table.columns)

@@ -1,5 +1,6 @@
 """Writing Parquet, and the few file operations that Spark lacks, on any Hadoop file system."""
 
+import os
 import secrets
 from collections.abc import Sequence
 from contextlib import closing
@@ -9,13 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.session import RUNTIME_JOINS, scoped_settings
 
-# On file: paths, Hadoop would otherwise put a checksum file beside every file that it writes.
+# On file: paths Hadoop puts a checksum file beside every file, unless the session sets this false.
+LOCAL_CHECKSUMS = "spark.heliolake.localChecksums"
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
 # Spark reads thousands of rows at once, but never beyond a row group. A raw body can be megabytes.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+# These give way to the session's own values.
+_WRITE_SETTINGS = {
+    **RUNTIME_JOINS,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Opening files is most of the cost of a small load, so it must not end up in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # The default encoding is deprecated, slower, and keeps filters from skipping data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def new_run_id() -> str:
@@ -28,24 +39,16 @@ def write_parquet(
 ) -> None:
     """Compute and write rows. Overwriting replaces only the partitions that they fall into."""
     spark = rows.sparkSession
-    # A megabyte per core keeps a few cores busy, and gives a large cluster large files.
-    task_megabytes = min(max(spark.sparkContext.defaultParallelism, 8), 256)
-    settings = {
-        **RUNTIME_JOINS,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{task_megabytes}m",
-        # Opening files is most of the cost of a small load, so it must not end up in one task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-        # The default encoding is deprecated, slower, and keeps filters from skipping data.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
     writer = (
-        rows.write.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
+        rows.write.option("partitionOverwriteMode", "dynamic")
         # Under the usual id 0, this job would also commit the files that a killed one left.
         .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
     )
+    if spark.conf.get(LOCAL_CHECKSUMS, "true") == "false":
+        writer = writer.options(**_NO_CHECKSUM_FILES)
     if "body" in rows.columns:
         writer = writer.options(**_SMALL_ROW_GROUPS)
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, _WRITE_SETTINGS):
         writer.parquet(path, mode, list(partition_by) or None)
 
 
@@ -61,10 +64,23 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.uri}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the address."""
+        return self.uri.rpartition("/")[2]
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._system.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Whether anything is there if the address is taken as a glob pattern."""
+        return bool(self._system.globStatus(self._path))
+
+    def is_same_as(self, other: "Location") -> bool:
+        """Whether two addresses, however they are spelled, lead to one existing place."""
+        return self.exists() and other.exists() and self._resolved() == other._resolved()
+
     def children(self) -> list["Location"]:
         """What lies directly in the folder, by name; nothing if there is no folder."""
         entries = self._system.listStatus(self._path) if self.exists() else []
@@ -84,6 +100,10 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def _resolved(self) -> str:
+        uri = self._system.resolvePath(self._path).toUri()
+        return os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else uri.toString()
+
 
 class NewFolder(Location):
     """A folder under a name of this run's own. Only such folders are ever removed."""

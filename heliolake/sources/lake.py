@@ -5,15 +5,18 @@ so each table must have one writer at a time.
 """
 
 import logging
+import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
+from datetime import date
 from enum import Enum, auto
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake.functions import utc
-from heliolake.operators.joins import join_large, look_up
+from heliolake.operators.joins import join_large
 from heliolake.operators.windows import span
 from heliolake.schemas import Schema, ddl
 from heliolake.session import scoped_settings
@@ -23,6 +26,8 @@ from heliolake.sources.scratch import scratch_folder, staged, write_and_reopen
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
+# The characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
@@ -38,6 +43,8 @@ class Layout(Enum):
 
     CLUSTERED = auto()
     """One sorted file per partition; Spark splits a partition that is too large for one task."""
+    SORTED = auto()
+    """Files of even size whose rows, taken in the order of the files' names, are sorted."""
     UNSHUFFLED = auto()
     """Each task writes its own rows, so that nothing it did is repeated once it has finished."""
 
@@ -48,6 +55,9 @@ class Table:
 
     With ``dated_by``, the last partition column is derived from that timestamp column: its UTC
     month if the partition column is called ``month``, otherwise its UTC day.
+
+    Spark replaces a partition only by one with rows. In a table that ``can_empty``, a partition
+    that has lost its last row therefore holds one row of nulls, which the lake's readers skip.
     """
 
     layer: str
@@ -57,12 +67,15 @@ class Table:
     order_by: Sequence[str] = ()
     dated_by: str | None = None
     layout: Layout = Layout.CLUSTERED
+    can_empty: bool = False
 
     def __post_init__(self) -> None:
         if self.layer not in LAYERS:
             raise ValueError(f"layer must be one of {LAYERS}, not {self.layer!r}")
         if not self.partition_by:
             raise ValueError("a table needs a partition column, as only partitions are replaced")
+        if self.can_empty and not self.dated_by:
+            raise ValueError("an emptied partition is known by its null time, so name dated_by")
 
     @property
     def schema(self) -> Schema:
@@ -72,6 +85,10 @@ class Table:
         derived = self.partition_by[-1]
         return self.columns | {derived: "string" if derived == "month" else "date"}
 
+    def named(self, name: str) -> "Table":
+        """A table like this one under another name."""
+        return replace(self, name=name)
+
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """Add the derived partition column."""
         if self.dated_by is None:
@@ -84,6 +101,10 @@ class Table:
         """Give rows exactly this table's columns, the derived one included."""
         return conform(self.with_partition(rows), self.schema)
 
+    def partitions(self, rows: DataFrame) -> DataFrame:
+        """The partitions that rows fall into."""
+        return self.with_partition(rows).select(*self.partition_by).distinct()
+
     def partition_sizes(self, rows: DataFrame) -> DataFrame:
         """The partitions that rows fall into, each with its ``row_count``, computed on demand."""
         partitions = self.with_partition(rows).groupBy(*self.partition_by)
@@ -107,20 +128,21 @@ class Lake:
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows under their declared schema; none if the table was never written."""
-        return self._open(table, [self.path(table)])
+        return self._open(table, self.path(table)) if self.has(table) else self._no_rows(table)
 
     def read_touched(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` fall into."""
-        touched = table.with_partition(rows).select(*table.partition_by).distinct()
-        if table.dated_by is None:
-            return look_up(self.read(table), touched, table.partition_by, "left_semi")
-        # The calendar bounds the number of days or months, so they can be named one by one.
-        *series, calendar = table.partition_by
-        dates = touched.agg(F.collect_set(calendar)).first()[0]
-        if not series:
-            return self._open(table, [f"{self.path(table)}/{calendar}={date}" for date in dates])
-        stored = self.read(table).filter(F.col(calendar).isin(dates))
-        return look_up(stored, touched, table.partition_by, "left_semi")
+        """The stored rows of just those partitions that ``rows`` fall into.
+
+        No other folder is listed. The names of these are fetched, as any scan of them must do.
+        """
+        touched = table.partitions(rows).collect()
+        return self._open_folders(table, [_folder_of(partition) for partition in touched])
+
+    def read_since(self, table: Table, first: date) -> DataFrame:
+        """The stored rows from a day on, of a table that is split by day alone."""
+        [column] = table.partition_by
+        names = [folder.name for folder in Location(self.spark, self.path(table)).children()]
+        return self._open_folders(table, [name for name in names if name >= f"{column}={first}"])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in new files, leaving every stored file alone. Returns their partition sizes."""
@@ -128,26 +150,38 @@ class Lake:
         self._write(table, rows, "append")
         return table.partition_sizes(rows)
 
-    def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_new(
+        self, table: Table, rows: DataFrame, key: Sequence[str], stored: bool = False
+    ) -> None:
         """Append the rows whose key is not stored yet, so that repeats are harmless.
 
         Rows with one key must agree in ``dated_by``. Then only the stored rows within the load's
-        span of time need a look, and file statistics let Spark skip all others.
+        span of time need a look, and file statistics let Spark skip all others. The rows are read
+        several times, so they are staged unless the caller says that they are ``stored``.
         """
         self._finish_stopped_merges(table)
         if not self.has(table):
             self._write(table, rows, "append")
             return
-        with staged(rows) as incoming:
+        with nullcontext(rows) if stored else staged(rows) as incoming:
             known = self.read_touched(table, incoming)
             if table.dated_by:
                 known = known.filter(known[table.dated_by].between(*span(incoming, table.dated_by)))
             self._write(table, join_large(incoming, known.select(*key), key, "left_anti"), "append")
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace, whole, just the partitions that ``rows`` fall into. Returns their sizes."""
+    def replace(self, table: Table, rows: DataFrame, over: DataFrame | None = None) -> DataFrame:
+        """Replace, whole, just the partitions that ``rows`` fall into. Returns their sizes.
+
+        Any further partitions that the rows of ``over`` fall into are emptied.
+        """
+        if over is not None and not table.can_empty:
+            raise ValueError(f"the partitions of {table.name} cannot be emptied")
         self._finish_stopped_merges(table)
-        self._write(table, rows, "overwrite" if self.has(table) else "append")
+        exists, content = self.has(table), table.conform(rows)
+        if exists and over is not None:
+            emptied = table.partitions(over).subtract(table.partitions(rows))
+            content = content.union(conform(emptied, table.schema))
+        self._write_conformed(table, content, "overwrite" if exists else "append")
         return table.partition_sizes(rows)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -188,16 +222,25 @@ class Lake:
             lambda stored, new: reduce(stored.select(*table.columns).unionByName(new)),
         )
 
-    def _open(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        present = [folder for folder in folders if Location(self.spark, folder).exists()]
-        if not present:
-            return conform(self.spark.range(1).limit(0), table.schema)
+    def _no_rows(self, table: Table) -> DataFrame:
+        return conform(self.spark.range(1).limit(0), table.schema)
+
+    def _open_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        # Hadoop looks up alternatives that hold a slash one by one, and lists nothing for them.
+        paths = ",".join(f"{table.name}/{folder}" for folder in folders)
+        pattern = f"{self.root}/{table.layer}/{{{paths}}}"
+        if folders and Location(self.spark, pattern).matches_anything():
+            return self._open(table, pattern)
+        return self._no_rows(table)
+
+    def _open(self, table: Table, pattern: str) -> DataFrame:
         reader = self.spark.read.schema(ddl(table.schema)).option("basePath", self.path(table))
         # By default Spark lists each folder in a task of its own, which costs more than listing it.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
         with scoped_settings(self.spark, listing):
-            return reader.parquet(*present)
+            rows = reader.parquet(pattern)
+        return rows.dropna(subset=table.dated_by) if table.can_empty else rows
 
     def _journal(self, table: Table) -> Location:
         return Location(self.spark, f"{self.root}/journal/{table.layer}/{table.name}")
@@ -211,9 +254,22 @@ class Lake:
                 (entry / "_RECOVERED").touch()
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        rows = table.conform(rows)
+        self._write_conformed(table, table.conform(rows), mode)
+
+    def _write_conformed(self, table: Table, rows: DataFrame, mode: str) -> None:
         order = [*table.partition_by, *[F.asc_nulls_last(name) for name in table.order_by]]
         if table.layout is Layout.CLUSTERED:
             rows = rows.hint("rebalance", *table.partition_by)
+        elif table.layout is Layout.SORTED:
+            rows = rows.repartitionByRange(*order)
         write_parquet(rows.sortWithinPartitions(*order), self.path(table), mode, table.partition_by)
         log.info("wrote %s (%s)", self.path(table), mode)
+
+
+def _folder_of(partition: Row) -> str:
+    """A partition's folder as Spark names it, quoted for use among the alternatives of a glob."""
+    names = []
+    for column, value in partition.asDict().items():
+        text = "__HIVE_DEFAULT_PARTITION__" if value in (None, "") else str(value)
+        names.append(f"{column}=" + _ESCAPED_IN_FOLDERS.sub(lambda m: f"%{ord(m[0]):02X}", text))
+    return re.sub("[,}]", r"\\\g<0>", "/".join(names))

@@ -1,8 +1,11 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="heliolake-"))
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
@@ -48,3 +50,11 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_and_reopen(rows, folder)
     finally:
         folder.remove()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """One folder for all local sessions of this process, removed when the process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="heliolake-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder

@@ -18,6 +18,7 @@ ENDPOINTS = {
     name: Endpoint("generation" if name == "generation" else "weather", f"https://{name}.example")
     for name in SERVICES
 }
+ENDPOINT_ROWS = [{"service": name, **to._asdict()} for name, to in ENDPOINTS.items()]
 
 _ARROW_TYPES = {
     "string": pa.string(),

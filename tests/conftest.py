@@ -3,9 +3,11 @@
 import pytest
 
 from heliolake.session import build_session
+from heliolake.sources.files import write_parquet
 from heliolake.sources.lake import Lake
 from tests.awkward import write_awkward_tables
 from tests.builders import as_arrow
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +31,20 @@ def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Collects the plan of everything that is written to a lake or to the shared folder."""
+    plans = []
+
+    def write_and_note(rows, *arguments):
+        plans.append(plan_of(rows))
+        write_parquet(rows, *arguments)
+
+    for module in ("lake", "scratch"):
+        monkeypatch.setattr(f"heliolake.sources.{module}.write_parquet", write_and_note)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Makes a DataFrame of an input table from dicts, with null for the columns they lack."""

@@ -2,6 +2,7 @@
 
 import math
 import os
+import threading
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -11,7 +12,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from heliolake.schemas import INPUT_TABLES
+# Standard output is shared by all threads.
+_PRINTING = threading.Lock()
 
 
 def sample_folder(name: str) -> str:
@@ -23,11 +25,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL over the tables of a data folder."""
     with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -58,7 +58,7 @@ def data_files(folder: str | Path) -> dict[str, int]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as printed:
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
 

@@ -15,7 +15,7 @@ from heliolake.sources.lake import Table
 from heliolake.sources.scratch import shared_folder, staged
 from heliolake.sources.tables import read_checked_table, read_table
 from tests.builders import DAY, HALF_HOUR, HOUR, LOADED, NOON, at, hour, period, vintage
-from tests.support import data_files, plan_of, rows_of
+from tests.support import data_files, rows_of
 
 LAST_OF_MAY = at("2025-05-31 23:30")
 APRIL = at("2025-04-10")
@@ -81,9 +81,9 @@ def test_merging_keeps_the_rest_of_a_month_and_can_be_repeated(stocked, june_loa
 
 
 def test_a_merge_reads_only_the_partitions_that_it_touches(stocked, june_load):
-    touched = stocked.read_touched(GENERATION, june_load)
-    filters = [line for line in plan_of(touched).splitlines() if "PartitionFilters" in line]
-    assert "2025-05" in filters[0] and "2025-04" not in filters[0]
+    stocked.replace(GENERATION, june_load.withColumn("region_id", june_load.region_id + 1))
+    [listed] = stocked.read_touched(GENERATION, june_load).inputFiles()
+    assert "region_id=1/month=2025-05" in listed
 
 
 def test_empty_input_changes_nothing(stocked, periods):
@@ -133,13 +133,14 @@ def test_files_left_by_a_killed_append_are_not_committed_by_the_next(table, lake
 
 
 def test_site_labels_come_back_exactly_and_only_their_days_are_replaced(spark, lake):
-    labels = ["HK07", "007", "a/b=c: d ", "50%2F", "*", "_x", "null", "Ŵ é"]
+    labels = ["HK07", "007", "a/b=c: d ", "50%2F", "*", "_x", "null", "Ŵ é", "{a,b}"]
     schema = "site_id string, time timestamp, value int"
     rows = [(label, LAST_OF_MAY, 1) for label in labels]
     write_site_days(spark.createDataFrame(rows, schema), lake, "gold", "sun")
     rows[0] = ("HK07", LAST_OF_MAY, 2)
     sites = write_site_days(spark.createDataFrame(rows[:1], schema), lake, "gold", "sun")
     assert rows_of(lake.read(sites), "site_id", "time", "value") == sorted(rows)
+    assert lake.read_touched(sites, spark.createDataFrame(rows, schema)).count() == len(rows)
     assert Path(lake.root, "gold/sun/site_id=HK07/date=2025-05-31").is_dir()
 
 
