@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heliolake.functions import utc
-from heliolake.operators.windows import over_nearby
+from heliolake.operators.windows import DEFAULT_BLOCK, over_nearby
 
 
 def as_of_join(
@@ -24,8 +24,7 @@ def as_of_join(
     They are null if there is no such row, or if it is more than ``within`` seconds old. Right
     times must be distinct within a key, and the sides may share no column but the key.
 
-    ``within`` also lets a long history be cut into blocks. Go without it only if the key itself
-    already names a short stretch of time, such as one hour of one region.
+    A key's history is cut into blocks of ``block`` seconds, which go to different tasks.
     """
     added = [name for name in right.columns if name not in key]
     questions = left.select("*", F.col(left_time).alias("_time"))
@@ -33,7 +32,9 @@ def as_of_join(
     history = questions.unionByName(facts, allowMissingColumns=True)
 
     if within is None:
-        matched = history.withColumns(_latest_fact(Window.partitionBy(*key).orderBy("_time")))
+        opened = _in_opened_blocks(history, key, right_time, block or DEFAULT_BLOCK)
+        inside = Window.partitionBy(*key, "_block").orderBy("_time")
+        matched = opened.withColumns(_latest_fact(inside))
     else:
         nearby = over_nearby(history, key, _latest_fact, back=within, time="_time", block=block)
         fresh = utc.seconds_between(F.col("_match")[right_time], "_time") <= within
@@ -41,6 +42,22 @@ def as_of_join(
     return matched.filter(F.isnull("_fact")).select(*left.columns, "_match.*")
 
 
+def _in_opened_blocks(
+    history: DataFrame, key: Sequence[str], right_time: str, block: int
+) -> DataFrame:
+    """Number the blocks, and lend each the last fact before it, found from one row per block."""
+    blocked = history.withColumn("_block", utc.block_number("_time", block))
+    earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    openers = (
+        blocked.groupBy(*key, "_block")
+        .agg(F.max_by("_fact", F.col("_fact")[right_time]).alias("_fact"))
+        .withColumn("_fact", F.last("_fact", ignorenulls=True).over(earlier))
+        .filter(F.isnotnull("_fact"))
+        .withColumn("_time", F.col("_fact")[right_time])
+    )
+    return blocked.unionByName(openers, allowMissingColumns=True)
+
+
 def _latest_fact(window: WindowSpec) -> dict[str, Column]:
     up_to_now = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return {"_match": F.last("_fact", ignorenulls=True).over(up_to_now)}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliolake.operators.joins import look_up
+from heliolake.sources.scratch import staged
 
 
 @contextmanager
@@ -20,8 +21,8 @@ def numbered(
     broken by input order, which spreads even a mass of identical rows; so the input has to come
     in the same order when a task is retried, as a scan of files does.
 
-    The slices come from a sample and are read twice, so they are cached, and the result is valid
-    only inside the block. A slice that is lost with its executor is rebuilt with the same bounds.
+    The slices come from a sample and are read twice, so they are stored in the shared folder. The
+    result is valid only inside the block, and comes in no particular order.
     """
     sorting = [*key, *[F.asc_nulls_last(name) for name in order], "_origin"]
     sliced = (
@@ -33,16 +34,13 @@ def numbered(
             F.spark_partition_id().alias("_slice"),
             F.monotonically_increasing_id().alias("_place"),
         )
-        .persist()
     )
-    try:
+    with staged(sliced) as stored:
         so_far = F.sum("_size").over(Window.partitionBy(*key).orderBy("_slice"))
         offsets = (
-            sliced.groupBy(*key, "_slice")
+            stored.groupBy(*key, "_slice")
             .agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
             .select(*key, "_slice", (so_far - F.col("_last")).alias("_offset"))
         )
         number = (F.col("_place") + F.col("_offset")).alias(into)
-        yield look_up(sliced, offsets, [*key, "_slice"]).select(*rows.columns, number)
-    finally:
-        sliced.unpersist()
+        yield look_up(stored, offsets, [*key, "_slice"]).select(*rows.columns, number)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from heliolake import settled
 from heliolake.functions import utc
 from heliolake.functions.errors import mae, rmse, share
-from heliolake.operators.joins import join_large
+from heliolake.operators.joins import join_large, look_up
 from heliolake.operators.latest import ids_first
 from heliolake.schemas import PERIOD_KEY, REGION_KEY
+from heliolake.sources.scratch import materialize
 from heliolake.sources.tables import read_tables
 
 # The service revises a figure continually for this long after its period has ended.
@@ -26,8 +27,12 @@ def beside_settled(
     vintages: DataFrame, periods: DataFrame, *columns: str, how: str = "inner"
 ) -> DataFrame:
     """Each captured row once, with its ``columns`` and its period's ``settled_mw``."""
-    captured = settled.captured(vintages, "period_end_utc", *columns)
-    return join_large(captured, settled.settled_values(periods), PERIOD_KEY, how)
+    return with_settled_value(settled.captured(vintages, "period_end_utc", *columns), periods, how)
+
+
+def with_settled_value(rows: DataFrame, periods: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``settled_mw``, without bringing all rows of a much captured period into one task."""
+    return look_up(rows, materialize(settled.settled_values(periods)), PERIOD_KEY, how)
 
 
 def first_and_last(vintages: DataFrame, periods: DataFrame) -> DataFrame:

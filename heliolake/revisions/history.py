@@ -10,6 +10,7 @@ from heliolake.functions import utc
 from heliolake.operators.joins import join_large
 from heliolake.operators.latest import ids_first, newest_per_key
 from heliolake.operators.numbering import numbered
+from heliolake.operators.runs import find_runs
 from heliolake.plans.requests import CAPTURE_SPAN
 from heliolake.schemas import CAPTURE_KEY, PERIOD_KEY, REGION_KEY
 from heliolake.sources.lake import Lake, Layout, Table
@@ -26,7 +27,7 @@ ORDERED_CAPTURES = Table(
     },
     partition_by=["entity_type"],
     order_by=["region_id", "position"],
-    layout=Layout.UNSHUFFLED,
+    layout=Layout.SORTED,
 )
 REVISION_HISTORY = Table(
     "silver",
@@ -43,6 +44,8 @@ REVISION_HISTORY = Table(
     dated_by="time",
 )
 
+# A period's day of captures is shared out among tasks in blocks of this length.
+_CAPTURE_BLOCK = 10 * utc.MINUTE
 # A figure is due this long after its period has ended.
 PUBLICATION_DELAY = 15 * utc.MINUTE
 # Periods and captures meet in blocks of this length, which few waits for a figure outlast.
@@ -77,31 +80,24 @@ def read_in_time_order(lake: Lake, entity_type: str, region_id: int) -> DataFram
 def compact_versions(vintages: DataFrame) -> DataFrame:
     """One row per figure that a period went through, with the interval in which it was known.
 
-    The window holds the distinct captures of a single period, which is captured for one day.
+    Captures collapse into runs within short blocks of time first, so that however often a period
+    is polled, only its versions ever meet in one task.
     """
-    in_order = Window.partitionBy(*ids_first(vintages, PERIOD_KEY)).orderBy("captured_at_utc")
-    unchanged = F.col("generation_mw").eqNullSafe(F.lag("generation_mw").over(in_order))
-    next_opening = F.coalesce(F.lead("capture_no").over(in_order), F.col("capture_count") + 1)
-    return (
-        settled.captured(vintages, "generation_mw")
-        .withColumns(
-            {
-                "capture_no": F.row_number().over(in_order),
-                "capture_count": F.count("*").over(
-                    in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-                ),
-                "unchanged": unchanged,
-            }
-        )
-        .filter((F.col("capture_no") == 1) | ~F.col("unchanged"))
-        .select(
-            *PERIOD_KEY,
-            F.row_number().over(in_order).alias("version"),
-            "generation_mw",
-            F.col("captured_at_utc").alias("known_from"),
-            F.lead("captured_at_utc").over(in_order).alias("known_to"),
-            (next_opening - F.col("capture_no")).alias("captures"),
-        )
+    runs = find_runs(
+        settled.captured(vintages, "generation_mw"),
+        ids_first(vintages, PERIOD_KEY),
+        same=["generation_mw"],
+        time="captured_at_utc",
+        block=_CAPTURE_BLOCK,
+    )
+    in_order = Window.partitionBy(*ids_first(runs, PERIOD_KEY)).orderBy("first_time")
+    return runs.select(
+        *PERIOD_KEY,
+        F.row_number().over(in_order).alias("version"),
+        "generation_mw",
+        F.col("first_time").alias("known_from"),
+        F.lead("first_time").over(in_order).alias("known_to"),
+        F.col("length").alias("captures"),
     )
 
 

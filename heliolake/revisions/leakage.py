@@ -7,8 +7,8 @@ from heliolake import settled
 from heliolake.functions import utc
 from heliolake.functions.errors import mae
 from heliolake.operators.asof import as_of_join
-from heliolake.operators.joins import join_large
 from heliolake.operators.latest import newest_per_key
+from heliolake.revisions.accuracy import with_settled_value
 from heliolake.schemas import CAPTURE_KEY, PERIOD_KEY, REGION_KEY
 from heliolake.sources.tables import read_tables
 
@@ -46,7 +46,7 @@ def measure_leakage(vintages: DataFrame, periods: DataFrame) -> DataFrame:
     both_periods = F.explode(F.array("known_time", utc.shift("known_time", utc.HALF_HOUR)))
     wanted = newest_figures(vintages).withColumn("time", both_periods)
     return (
-        join_large(wanted, settled.settled_values(periods), PERIOD_KEY)
+        with_settled_value(wanted, periods)
         .groupBy(*CAPTURE_KEY, "known_mw")
         .agg(
             F.max(F.when(is_base, F.col("settled_mw"))).alias("base_mw"),

@@ -123,7 +123,7 @@ def test_rebuilding_a_gold_table_leaves_the_same_rows(spark, tmp_path, lake):
 
 
 def test_ordered_captures_lie_in_order_from_file_to_file(table, lake):
-    times = [NOON - step * HALF_HOUR for step in range(400)]
+    times = [NOON - step * HALF_HOUR for step in range(4000)]
     store_in_time_order(table("vintages", [vintage(time, LOADED) for time in times]), lake)
     files = sorted(Path(lake.path(ORDERED_CAPTURES)).rglob("*.parquet"))
     stored = [time for file in files for time in pq.ParquetFile(file).read()["time"].to_pylist()]
