@@ -10,7 +10,7 @@ from heliolake import schemas, settled
 from heliolake.forecasting.backtests import HOLD_OUT_FROM, SETUP_FEEDS, SETUPS
 from heliolake.functions import utc
 from heliolake.functions.errors import mae
-from heliolake.models.output_model import OutputModel
+from heliolake.models.output_model import OutputModel, Settings
 from heliolake.models.scores import record_scores
 from heliolake.models.terms import with_calendar
 from heliolake.operators.joins import join_large, look_up
@@ -57,13 +57,15 @@ def split_at(samples: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame
     return samples.filter(earlier), samples.filter(~earlier)
 
 
-def train_and_evaluate(samples: DataFrame, hold_out_from: datetime, lake: Lake) -> DataFrame:
+def train_and_evaluate(
+    samples: DataFrame, hold_out_from: datetime, lake: Lake, settings: Settings = Settings()
+) -> DataFrame:
     """Train and save a model, and predict the held-out samples.
 
     Its error is recorded beside that of a baseline which knows only the time of day.
     """
     training, held_out = split_at(samples, hold_out_from)
-    model = OutputModel.train(training)
+    model = OutputModel.train(training, settings)
     model.save(lake, EVALUATED_MODEL)
     predicted = materialize(
         model.predict(held_out)
@@ -135,9 +137,11 @@ def day_ahead_model(
     data_dir: str,
     root: str | None = None,
     hold_out_from: datetime = HOLD_OUT_FROM,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Train a day-ahead output model for all regions, and predict the held-out days."""
-    return train_and_evaluate(read_samples(spark, data_dir), hold_out_from, Lake(spark, root))
+    samples = read_samples(spark, data_dir)
+    return train_and_evaluate(samples, hold_out_from, Lake(spark, root), settings)
 
 
 def lookahead_bias_model(
@@ -160,10 +164,12 @@ def serve_forecasts(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return lake.read(OUTPUT_FORECASTS).filter(F.col("run") == run).drop("run")
 
 
-def live_forecast_scoring(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def live_forecast_scoring(
+    spark: SparkSession, data_dir: str, root: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Train and save the serving model on all history, then serve forecasts with it."""
     lake = Lake(spark, root)
-    OutputModel.train(read_samples(spark, data_dir)).save(lake, SERVING_MODEL)
+    OutputModel.train(read_samples(spark, data_dir), settings).save(lake, SERVING_MODEL)
     return serve_forecasts(spark, data_dir, lake.root)
 
 

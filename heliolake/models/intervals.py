@@ -14,27 +14,22 @@ from heliolake.forecasting.backtests import HOLD_OUT_FROM
 from heliolake.functions.literals import constant
 from heliolake.models.day_ahead import read_samples, split_at
 from heliolake.models.output_model import OutputModel, fraction
+from heliolake.models.quantiles import shrunk_quantiles
 
 QUANTILES = {"p10_mw": 0.1, "p50_mw": 0.5, "p90_mw": 0.9}
 _LEVELS = 20
-# A level with fewer samples borrows the errors of the nearest level that has enough.
-_MIN_SAMPLES = 30
-# Errors are counted in steps of this size, which keeps their exact quantiles to a small histogram.
-_STEP = 0.0005
 
 
 def error_quantiles(model: OutputModel, training: DataFrame) -> list[list[float]]:
-    """For each level of expected yield, the ``QUANTILES`` of actual minus expected yield."""
+    """For each level of expected yield, the ``QUANTILES`` of actual minus expected yield.
+
+    Daylight levels borrow from each other, so that even a few samples give a range.
+    """
     error = fraction(F.col("yield")) - _expected_yield()
-    levels = (
-        model.predict(settled.with_yield(training))
-        .groupBy(_level())
-        .agg(F.percentile(F.rint(error / _STEP) * _STEP, list(QUANTILES.values())), F.count("*"))
-        .collect()
-    )
-    known = {level: errors for level, errors, samples in levels if samples >= _MIN_SAMPLES}
-    known = known or {0: [0.0] * len(QUANTILES)}
-    return [known[min(sorted(known), key=lambda near: abs(near - at))] for at in range(_LEVELS + 1)]
+    rows, shares = model.predict(settled.with_yield(training)), list(QUANTILES.values())
+    night = shrunk_quantiles(rows.filter(_level() == 0), error, _level(), 1, shares, 0.0)
+    day = shrunk_quantiles(rows.filter(_level() > 0), error, _level() - 1, _LEVELS, shares, 0.0)
+    return night + day
 
 
 def predict_range(training: DataFrame, rows: DataFrame) -> DataFrame:

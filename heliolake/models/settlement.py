@@ -14,32 +14,20 @@ from heliolake import settled
 from heliolake.forecasting.backtests import HOLD_OUT_FROM
 from heliolake.functions import utc
 from heliolake.models.day_ahead import split_at
+from heliolake.models.quantiles import shrunk_quantiles
 from heliolake.revisions.accuracy import EARLY_STAGE, age, beside_settled
 from heliolake.schemas import PERIOD_KEY
 from heliolake.sources.tables import read_tables
 
 _BAND = 15 * utc.MINUTE
 _BANDS = EARLY_STAGE // _BAND + 1
-# A band with fewer samples uses the ratio of all ages together.
-_MIN_SAMPLES = 30
-# Ratios are counted in steps up to a limit, which keeps their exact median to a small histogram.
-_STEP = 0.001
-_MAX_RATIO = 5.0
 
 
 def learn_ratios(training: DataFrame) -> list[float]:
     """The ratio of settled to captured value in each band of age; 1 if nothing can be learned."""
     ratio = F.col("settled_mw") / F.col("generation_mw")
-    stepped = F.rint(F.least(F.greatest(ratio, F.lit(0.0)), F.lit(_MAX_RATIO)) / _STEP) * _STEP
-    bands = (
-        training.filter((F.col("generation_mw") > 0) & F.isnotnull("settled_mw"))
-        .select(_band().alias("band"), stepped.alias("ratio"))
-        .rollup("band")
-        .agg(F.median("ratio"), F.count("*"))
-        .collect()
-    )
-    ratios = {band: median for band, median, samples in bands if samples >= _MIN_SAMPLES}
-    return [ratios.get(band, ratios.get(None, 1.0)) for band in range(_BANDS)]
+    known = training.filter((F.col("generation_mw") > 0) & F.isnotnull("settled_mw"))
+    return [median for [median] in shrunk_quantiles(known, ratio, _band(), _BANDS, [0.5], 1.0)]
 
 
 def predict_settled(vintages: DataFrame, periods: DataFrame, hold_out_from: datetime) -> DataFrame:

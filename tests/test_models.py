@@ -130,6 +130,10 @@ def test_ranges_cover_about_four_in_five_and_beat_the_time_of_day(
         miss = rows.generation_mw - predicted
         return np.maximum(quantile * miss, (quantile - 1) * miss).sum()
 
+    few = training.filter("shortwave_radiation > 100").orderBy("time", "region_id").limit(20)
+    from_few = frame(predict_range(few, held_out.filter("shortwave_radiation > 100")))
+    assert (from_few.p10_mw < from_few.p90_mw).mean() > 0.95
+
     for name, quantile in QUANTILES.items():
         usual = rows.slot.map(yields_by_slot.quantile(quantile)) * rows.capacity_mwp
         assert pinball(rows[name], quantile) < pinball(usual, quantile)
