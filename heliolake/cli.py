@@ -5,9 +5,12 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from heliolake.jobs import JOBS
+from heliolake.models.output_model import Settings
+from heliolake.models.terms import TERM_SETS
 from heliolake.operators.guards import RejectedInput
 from heliolake.session import build_session
 from heliolake.sources.services import WebService
@@ -45,6 +48,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         service = WebService(caller, options.pop("connections"))
         if options.pop("live"):
             options["service"] = service
+    if "terms" in options:
+        options["settings"] = Settings(*[options.pop(field.name) for field in fields(Settings)])
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("heliolake").setLevel(logging.INFO)
@@ -63,7 +68,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "service":
-            _add_service_options(command, always_live=default == WebService())
+            _add_service_options(command)
+        elif name == "settings":
+            _add_model_options(command)
         elif kinds[name] is bool:
             command.add_argument(flag, action="store_true", help=_HELP[name])
         elif default is parameter.empty:
@@ -74,12 +81,16 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, type=parse, default=default, help=explanation)
 
 
-def _add_service_options(command: argparse.ArgumentParser, always_live: bool) -> None:
+def _add_model_options(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("the model's settings, as ranked by model_tuning")
+    group.add_argument("--terms", choices=TERM_SETS, default=Settings.terms)
+    group.add_argument("--penalty", type=float, default=Settings.penalty)
+    group.add_argument("--region-penalty", type=float, default=Settings.region_penalty)
+
+
+def _add_service_options(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("calling the services")
-    if always_live:
-        command.set_defaults(live=True)
-    else:
-        group.add_argument("--live", action="store_true", help="call them instead of replaying")
+    group.add_argument("--live", action="store_true", help="call them instead of replaying")
     group.add_argument("--connections", type=int, default=WebService.connections, help="at once")
     group.add_argument("--timeout", type=float, default=HttpTransport.timeout_s, help="seconds")
     group.add_argument("--attempts", type=int, default=Caller.max_attempts, help="per request")

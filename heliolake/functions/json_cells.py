@@ -4,6 +4,8 @@ Structure is read through Spark's variant type, which is strict and case-sensiti
 number from a string. Bulk cells go through ``from_json``, which is several times faster.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,13 +13,34 @@ from pyspark.sql import functions as F
 _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 _INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+# No text can know this, and so none can supply it.
+_SEAL = secrets.token_hex(16)
+# A text up to this size always fits the 128 MiB of a variant.
+_ALWAYS_FITS = 8 * 2**20
+
+
+def parse_sealed(text: Column | str) -> Column:
+    """Parse a text with a seal after it, for :func:`object_members`.
 
+    The parser stops after the first value and would ignore trailing junk. But only a text that is
+    exactly one value leaves the seal as the second element of the array around the two.
+    """
+    return F.try_parse_json(_sealed(text))
 
-def object_members(text: Column | str) -> Column:
-    """The members of a JSON object as a map of variants; null for any other text."""
-    # The parser stops after the first value. Inside a wrapper, trailing junk is an error too.
-    wrapped = F.concat(F.lit('[{"document":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].document", "map<string,variant>")
+
+def object_members(sealed: Column) -> Column:
+    """The members of a sealed JSON object as a map of variants; null for any other text."""
+    is_whole = F.try_variant_get(sealed, "$[1]", "string") == _SEAL
+    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", "map<string,variant>"))
+
+
+def is_huge_object(text: Column | str) -> Column:
+    """Whether a text is a JSON object so large that it may not fit a variant. This builds none."""
+    return (
+        (F.octet_length(text) > _ALWAYS_FITS)
+        & F.isnotnull(F.json_object_keys(text))
+        & (F.get_json_object(_sealed(text), "$[1]") == _SEAL)
+    )
 
 
 def is_string(value: Column) -> Column:
@@ -61,5 +84,9 @@ def parse_minute(text: Column) -> Column:
     return parse_instant(F.concat(text, F.lit(":00Z")))
 
 
+def _sealed(text: Column | str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))
+
+
 def _finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)

@@ -1,35 +1,33 @@
 """The record of specs that a load could not fulfil."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliolake.functions import utc
+from heliolake.operators.guards import fail_on_any
 from heliolake.payloads.replies import blame_failed_calls
 from heliolake.schemas import OK
 from heliolake.sources.lake import Lake, Table
 
-FAILED_SPECS = Table(
-    "bronze",
-    "failed_specs",
-    {
-        "dataset": "string",
-        "spec_id": "bigint",
-        "chunk_no": "int",
-        "reason": "string",
-        "reported_at": "timestamp",
-    },
-    partition_by=["dataset", "month"],
-    order_by=["spec_id", "chunk_no"],
-    dated_by="reported_at",
-)
+log = logging.getLogger(__name__)
+
+_FAILURE = {"spec_id": "bigint", "chunk_no": "int", "reason": "string", "reported_at": "timestamp"}
+
+
+def failed_specs(dataset: str) -> Table:
+    """The record of one dataset. Each has its own, so that their loads can run at once."""
+    order = ["spec_id", "chunk_no"]
+    return Table("bronze", f"failed_specs/{dataset}", _FAILURE, ["month"], order, "reported_at")
 
 
 def report_failures(checked: DataFrame, landed: DataFrame, dataset: str, lake: Lake) -> DataFrame:
     """Record and return this load's invalid specs, failed calls and unusable answers.
 
     The ``reason`` is the rule that a spec broke, ``no_answer`` or ``status_<code>``, or the
-    verdict on a body.
+    verdict on a body. A warning tells how many specs failed.
     """
     now = F.lit(datetime.now(UTC))
     invalid = checked.filter(F.isnotnull("reason")).select("spec_id", "reason")
@@ -40,6 +38,16 @@ def report_failures(checked: DataFrame, landed: DataFrame, dataset: str, lake: L
         .select(*ids, F.col("verdict").alias("reason"))
     )
     failures = invalid.unionByName(unanswered, allowMissingColumns=True)
-    lake.append(FAILED_SPECS, failures.withColumns({"dataset": F.lit(dataset), "reported_at": now}))
-    this_load = (F.col("dataset") == dataset) & (F.col("reported_at") == now)
-    return lake.read(FAILED_SPECS).filter(this_load).select(*ids, "reason")
+    table = failed_specs(dataset)
+    lake.append(table, failures.withColumn("reported_at", now))
+    this_load = (F.col("month") == utc.month(now)) & (F.col("reported_at") == now)
+    recorded = lake.read(table).filter(this_load)
+    if failed := recorded.select("spec_id").distinct().count():
+        log.warning("%d %s specs failed; see %s", failed, dataset, lake.path(table))
+    return recorded.select(*ids, "reason")
+
+
+def require_no_failures(failures: DataFrame, dataset: str) -> None:
+    """Raise on a spec that failed, naming it and its reason."""
+    message = F.format_string(f"{dataset} spec %d failed: %s", "spec_id", "reason")
+    fail_on_any(failures, F.lit(True), message)

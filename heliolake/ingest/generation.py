@@ -4,29 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake import schemas
-from heliolake.ingest.failures import report_failures
-from heliolake.operators.joins import look_up
-from heliolake.payloads.generation import decode_periods, inspect_generation, read_inspected
+from heliolake.ingest.failures import report_failures, require_no_failures
+from heliolake.operators.joins import join_large, look_up
+from heliolake.payloads.generation import (
+    decode_periods,
+    inspect_generation,
+    parse_sound_generation,
+    read_inspected,
+)
 from heliolake.plans.checks import check_generation_specs
 from heliolake.plans.endpoints import Endpoints, read_endpoints
 from heliolake.plans.requests import plan_generation
 from heliolake.schemas import PERIOD_KEY
-from heliolake.sources.bronze import GENERATION, summarise_months, upsert
-from heliolake.sources.lake import Lake
+from heliolake.session import run_together
+from heliolake.sources.bronze import GENERATION, GENERATION_SPECS, summarise_months, upsert
+from heliolake.sources.lake import Lake, Table
 from heliolake.sources.landing import RawStore, land
 from heliolake.sources.services import RecordedService, Service
-from heliolake.sources.tables import read_table
+from heliolake.sources.tables import read_seed, read_table
 
 RAW_GENERATION = RawStore(
-    "generation",
-    {"spec_id": "bigint", "chunk_no": "int", **schemas.REGION},
-    ["spec_id", "chunk_no"],
-    inspect_generation,
+    "generation", schemas.GENERATION_CONTEXT, ["spec_id", "chunk_no"], inspect_generation
 )
 
 
 def load_generation(
-    specs: DataFrame, endpoints: Endpoints, service: Service, lake: Lake, merge: bool = False
+    specs: DataFrame,
+    endpoints: Endpoints,
+    service: Service,
+    lake: Lake,
+    merge: bool = False,
+    table: Table = GENERATION,
 ) -> DataFrame:
     """Fetch, decode and store the generation that ``specs`` ask for; return what failed.
 
@@ -37,45 +45,71 @@ def load_generation(
     history: an answer that starts on the 1st holds the last half-hour of the month before, and
     would otherwise replace all of that month by this one row.
     """
-    landed = land(plan_generation(specs, endpoints), service, RAW_GENERATION, lake)
-    failures = report_failures(check_generation_specs(specs), landed, "generation", lake)
-    complete = look_up(landed, failures.select("spec_id").distinct(), ["spec_id"], "left_anti")
-    periods = decode_periods(inspect_generation(complete))
+    landed, _ = run_together(
+        lake.spark,
+        lambda: land(plan_generation(specs, endpoints), service, RAW_GENERATION, lake),
+        lambda: _remember_specs(specs, lake),
+    )
+    failures = report_failures(check_generation_specs(specs), landed, table.name, lake)
+    complete = look_up(landed, failures.select("spec_id"), ["spec_id"], "left_anti")
+    periods = decode_periods(parse_sound_generation(complete))
     if merge:
-        upsert(lake, GENERATION, periods, PERIOD_KEY)
+        upsert(lake, table, periods, PERIOD_KEY)
     else:
-        lake.replace(GENERATION, periods)
+        lake.replace(table, periods)
     return failures
 
 
+def recorded_generation(spark: SparkSession, data_dir: str) -> Service:
+    """The generation service as a data folder's log of replies has it."""
+    replies = read_table(spark, data_dir, "generation_replies")
+    return RecordedService(replies, RAW_GENERATION.ids, trusted=["entity_type"])
+
+
 def generation_backfill(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
     service: Service | None = None,
     merge: bool = False,
+    strict: bool = False,
+    dataset: str = GENERATION.name,
 ) -> DataFrame:
     """Take the generation specs to the bronze table, by default from the recorded replies."""
-    lake = Lake(spark, root)
+    lake, table = Lake(spark, root), GENERATION.named(dataset)
     specs = read_table(spark, data_dir, "generation_specs")
-    if service is None:
-        replies = read_table(spark, data_dir, "generation_replies")
-        service = RecordedService(replies, RAW_GENERATION.ids, trusted=["entity_type"])
-    load_generation(specs, read_endpoints(spark, data_dir), service, lake, merge)
-    return lake.read(GENERATION).select("spec_id", *PERIOD_KEY, *schemas.FIGURES)
+    service = service or recorded_generation(spark, data_dir)
+    failures = load_generation(specs, read_endpoints(spark, data_dir), service, lake, merge, table)
+    if strict:
+        require_no_failures(failures, dataset)
+    return lake.read(table).select("spec_id", *PERIOD_KEY, *schemas.FIGURES)
 
 
-def generation_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def generation_bronze(
+    spark: SparkSession, data_dir: str, root: str | None = None, dataset: str = GENERATION.name
+) -> DataFrame:
     """Store the generation history, replace the months that the replies touch, and take stock."""
-    lake = Lake(spark, root)
-    lake.replace(GENERATION, read_table(spark, data_dir, "generation_periods"))
-    lake.replace(GENERATION, decode_periods(read_inspected(spark, data_dir)))
-    return summarise_months(lake, GENERATION, F.sum("generation_mw").alias("generation_sum"))
+    lake, table = Lake(spark, root), GENERATION.named(dataset)
+    lake.replace(table, read_seed(data_dir, "generation_periods", lake, table))
+    lake.replace(table, decode_periods(read_inspected(spark, data_dir)))
+    total = F.sum("generation_mw").alias("generation_sum")
+    return summarise_months(lake, table, total, read_table(spark, data_dir, "generation_replies"))
 
 
-def generation_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def generation_merge(
+    spark: SparkSession, data_dir: str, root: str | None = None, dataset: str = GENERATION.name
+) -> DataFrame:
     """Store the generation history and upsert the replies, keeping the rest of their months."""
-    lake = Lake(spark, root)
-    upsert(lake, GENERATION, read_table(spark, data_dir, "generation_periods"), PERIOD_KEY)
-    upsert(lake, GENERATION, decode_periods(read_inspected(spark, data_dir)), PERIOD_KEY)
-    return lake.read(GENERATION).select(*schemas.GENERATION_PERIODS)
+    lake, table = Lake(spark, root), GENERATION.named(dataset)
+    upsert(lake, table, read_seed(data_dir, "generation_periods", lake, table), PERIOD_KEY)
+    upsert(lake, table, decode_periods(read_inspected(spark, data_dir)), PERIOD_KEY)
+    return lake.read(table).select(*schemas.GENERATION_PERIODS)
+
+
+def _remember_specs(specs: DataFrame, lake: Lake) -> None:
+    """Keep each spec's latest form, so that the lake alone tells what is still to be fetched."""
+
+    def latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return join_large(stored, incoming, ["spec_id"], "left_anti").unionByName(incoming)
+
+    lake.merge(GENERATION_SPECS, GENERATION_SPECS.conform(specs), latest)

@@ -1,6 +1,7 @@
 """Working off a queue of requests that other runs have asked for."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from heliolake.schemas import HTTP_OK
 from heliolake.sources.files import new_run_id
 from heliolake.sources.lake import Lake, Layout, Table
 from heliolake.sources.landing import RawStore, land
-from heliolake.sources.services import WebService, unshared_key
+from heliolake.sources.services import WebService
 from heliolake.sources.tables import read_table
 from heliolake.sources.transport import Caller, replay_statuses, skip_wait
 
 log = logging.getLogger(__name__)
 
 RAW_QUEUE = RawStore("queue", {"request_id": "bigint", "statuses": "array<int>"}, ["request_id"])
+REPLAYED_QUEUE = replace(RAW_QUEUE, name="replayed_queue")
 RESPONSES = Table(
     "bronze",
     "responses",
@@ -50,9 +52,8 @@ def fetch_all(requests: DataFrame, service: WebService, lake: Lake) -> DataFrame
     run = new_run_id()
     ids = ["request_id"]
     filing = {"run": F.lit(run), "succeeded": F.col("status").eqNullSafe(HTTP_OK)}
-    separate = requests.dropDuplicates(ids).withColumn("answer_key", unshared_key(ids))
-    for part in service.instalments(separate):
-        lake.append(RESPONSES, service.answer(part, ids).withColumns(filing))
+    for replies in service.send_all(requests.dropDuplicates(ids), ids):
+        lake.append(RESPONSES, replies.withColumns(filing))
     responses = lake.read(RESPONSES).filter(F.col("run") == run)
     if exhausted := responses.filter(~F.col("succeeded")).count():
         where = f"{lake.path(RESPONSES)}/run={run}"
@@ -61,8 +62,12 @@ def fetch_all(requests: DataFrame, service: WebService, lake: Lake) -> DataFrame
 
 
 def land_queue(requests: DataFrame, service: WebService, lake: Lake) -> DataFrame:
-    """Answer the queue in order, sending only what the raw store cannot answer."""
-    return land(requests.dropDuplicates(["request_id"]), service, RAW_QUEUE, lake)
+    """Answer the queue in order, sending only what the raw store cannot answer.
+
+    Replayed statuses come without bodies, so they have a store of their own and answer no live run.
+    """
+    store = REPLAYED_QUEUE if service.caller.transport is replay_statuses else RAW_QUEUE
+    return land(requests.dropDuplicates(["request_id"]), service, store, lake)
 
 
 def fetch_responses(

@@ -4,33 +4,25 @@ The archive has a folder of JSON Lines files for each dataset. A line is one rep
 body as the text that was received.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake.functions import utc
-from heliolake.ingest.vintages import append_captures
-from heliolake.payloads.generation import decode_periods, inspect_generation
-from heliolake.payloads.replies import by_dataset, quarantine, successful_replies
-from heliolake.payloads.weather import decode_hours, inspect_weather
-from heliolake.schemas import INPUT_TABLES, ddl
+from heliolake.ingest.vintages import store_captures
+from heliolake.payloads.audits import inspect_dataset
+from heliolake.payloads.generation import decode_periods
+from heliolake.payloads.replies import by_dataset, decoded_once, quarantine, successful_replies
+from heliolake.payloads.weather import decode_hours
+from heliolake.schemas import INPUT_TABLES, ORIGIN, REPLY_TABLES, ddl
 from heliolake.session import run_together
 from heliolake.sources.bronze import GENERATION, VINTAGES, WEATHER
-from heliolake.sources.lake import Lake
+from heliolake.sources.lake import Lake, Table
 from heliolake.sources.scratch import scratch_folder
 from heliolake.sources.tables import read_table
 
-REPLY_TABLES = {
-    "weather": "weather_replies",
-    "generation": "generation_replies",
-    "vintage": "capture_replies",
-}
-_INSPECTORS = {
-    "weather": inspect_weather,
-    "generation": inspect_generation,
-    "vintage": inspect_generation,
-}
 # Spark's default pattern for JSON stops at milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -49,16 +41,18 @@ def read_archive(spark: SparkSession, raw_folder: str, dataset: str) -> DataFram
 
 def rebuild_bronze(raw_folder: str, lake: Lake) -> None:
     """Decode the archive into the three bronze tables. Doing so again changes nothing."""
-    inspected = {
-        dataset: inspect(successful_replies(read_archive(lake.spark, raw_folder, dataset)))
-        for dataset, inspect in _INSPECTORS.items()
-    }
+
+    def replace_months(table: Table, decode: Callable[..., DataFrame]) -> None:
+        replies = successful_replies(read_archive(lake.spark, raw_folder, table.name))
+        with decoded_once(inspect_dataset(replies, table.name), decode, ORIGIN) as (rows, rejected):
+            quarantine(rejected, table.name, lake, stored=True)
+            lake.replace(table, rows)
+
     run_together(
         lake.spark,
-        lambda: lake.replace(WEATHER, decode_hours(inspected["weather"])),
-        lambda: lake.replace(GENERATION, decode_periods(inspected["generation"])),
-        lambda: append_captures(inspected["vintage"], lake),
-        lambda: quarantine(inspected, lake),
+        lambda: replace_months(WEATHER, decode_hours),
+        lambda: replace_months(GENERATION, decode_periods),
+        lambda: store_captures(read_archive(lake.spark, raw_folder, "vintage"), lake),
     )
 
 

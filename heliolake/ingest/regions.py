@@ -53,6 +53,23 @@ def decode_regions(inspected: DataFrame) -> DataFrame:
     )
 
 
+def known_regions(given: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Every region of either table, with its place as ``given`` and its name as last refreshed."""
+
+    def grouped(regions: DataFrame, side: str) -> DataFrame:
+        naming = F.struct("region_name", "parent_id").alias(f"{side}_naming")
+        place = F.struct("site_id", *schemas.COORDINATES).alias(f"{side}_place")
+        return regions.select(*REGION_KEY, naming, place)
+
+    return (
+        grouped(given, "given")
+        .join(grouped(refreshed, "refreshed"), REGION_KEY, "full")
+        .withColumn("naming", F.coalesce("refreshed_naming", "given_naming"))
+        .withColumn("place", F.coalesce("given_place", "refreshed_place"))
+        .select(*REGION_KEY, "naming.*", "place.*")
+    )
+
+
 def apply_listings(stored: DataFrame, listings: DataFrame) -> DataFrame:
     """Give each region its most recently listed name and parent, and say what ``change`` that is.
 
@@ -89,8 +106,9 @@ def region_refresh(
     """Bring the region table up to date with the published lists, and tell what changed."""
     lake = Lake(spark, root)
     listings = _listings(data_dir, lake, service, use_cache=False)
-    refreshed = apply_listings(read_table(spark, data_dir, "grid_regions"), listings)
-    # The stored regions may come from this very table, so it is rewritten through the journal.
+    known = known_regions(read_table(spark, data_dir, "grid_regions"), lake.read(REGIONS))
+    refreshed = apply_listings(known, listings)
+    # The known regions come from this very table, so it is rewritten through the journal.
     lake.merge(REGIONS, refreshed, lambda _, incoming: incoming)
     return lake.read(REGIONS).select(*REGIONS.columns)
 
@@ -102,5 +120,5 @@ def _listings(data_dir: str, lake: Lake, service: Service | None, use_cache: boo
     else:
         endpoints = read_endpoints(lake.spark, data_dir)
         inspected = fetch_region_lists(endpoints, service, lake, use_cache)
-    quarantine({"regions": inspected}, lake)
+    quarantine(inspected, "regions", lake)
     return decode_regions(inspected)

@@ -12,45 +12,47 @@ from pyspark.sql import functions as F
 from heliolake import schemas
 from heliolake.functions import utc
 from heliolake.payloads.generation import decode_periods, inspect_generation
-from heliolake.payloads.replies import blame_failed_calls, distinct_replies, quarantine
+from heliolake.payloads.replies import (
+    as_fetched,
+    blame_failed_calls,
+    decoded_once,
+    distinct_replies,
+    quarantine,
+)
 from heliolake.session import run_together
 from heliolake.sources.bronze import VINTAGES
-from heliolake.sources.lake import Lake
-from heliolake.sources.tables import read_table
+from heliolake.sources.lake import Lake, Table
+from heliolake.sources.tables import read_seed, read_table
 
 
-def append_captures(inspected: DataFrame, lake: Lake) -> None:
-    """Append the rows of sound captures that are not stored yet.
+def store_captures(replies: DataFrame, lake: Lake, table: Table = VINTAGES) -> None:
+    """Append the sound captures that are not stored yet, and quarantine the other replies.
 
-    Rows are recognised by reply and position, so this also completes a half-stored capture.
+    Each capture comes from its own reply and is never answered from the raw store. Rows are
+    recognised by reply and position, so this also completes a half-stored capture.
     """
-    periods = decode_periods(inspected, keep=["reply_id", "captured_at_utc"])
-    lake.append_new(VINTAGES, periods, ["reply_id", "position"])
-
-
-def store_captures(replies: DataFrame, lake: Lake) -> None:
-    """Append the sound captures and quarantine the other replies.
-
-    Each capture comes from its own reply and is never answered from the raw store.
-    """
-    inspected = blame_failed_calls(inspect_generation(distinct_replies(replies)))
-    run_together(
-        lake.spark,
-        lambda: append_captures(inspected, lake),
-        lambda: quarantine({"vintage": inspected}, lake),
-    )
+    inspected = blame_failed_calls(inspect_generation(as_fetched(distinct_replies(replies))))
+    origin = ["reply_id", "captured_at_utc"]
+    with decoded_once(inspected, decode_periods, origin) as (periods, rejected):
+        run_together(
+            lake.spark,
+            lambda: lake.append_new(table, periods, ["reply_id", "position"], stored=True),
+            lambda: quarantine(rejected, "vintage", lake, stored=True),
+        )
 
 
-def read_captures(lake: Lake) -> DataFrame:
+def read_captures(lake: Lake, table: Table = VINTAGES) -> DataFrame:
     """The vintage table, with the reply that each row came from."""
-    return lake.read(VINTAGES).select("reply_id", *schemas.VINTAGES)
+    return lake.read(table).select("reply_id", *schemas.VINTAGES)
 
 
-def vintage_capture(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def vintage_capture(
+    spark: SparkSession, data_dir: str, root: str | None = None, dataset: str = VINTAGES.name
+) -> DataFrame:
     """Record what each capture showed in the append-only vintage table."""
-    lake = Lake(spark, root)
-    store_captures(read_table(spark, data_dir, "capture_replies"), lake)
-    return read_captures(lake)
+    lake, table = Lake(spark, root), VINTAGES.named(dataset)
+    store_captures(read_table(spark, data_dir, "capture_replies"), lake, table)
+    return read_captures(lake, table)
 
 
 def vintage_append(
@@ -58,15 +60,16 @@ def vintage_append(
     data_dir: str,
     root: str | None = None,
     second_load_from: datetime = datetime(2025, 4, 1, 12, tzinfo=UTC),
+    dataset: str = VINTAGES.name,
 ) -> DataFrame:
     """Append decoded captures in two loads, dropping nothing, and take stock by region and day."""
-    lake = Lake(spark, root)
-    vintages = read_table(spark, data_dir, "vintages")
+    lake, table = Lake(spark, root), VINTAGES.named(dataset)
+    vintages = read_seed(data_dir, "vintages", lake, table)
     early = F.col("captured_at_utc") < utc.instant(second_load_from)
-    lake.append(VINTAGES, vintages.filter(early))
-    lake.append(VINTAGES, vintages.filter(~early))
+    lake.append(table, vintages.filter(early))
+    lake.append(table, vintages.filter(~early))
     return (
-        lake.read(VINTAGES)
+        lake.read(table)
         .groupBy(*schemas.REGION_KEY, "capture_date")
         .agg(
             F.count_distinct("captured_at_utc").alias("captures"),

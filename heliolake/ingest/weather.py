@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake import schemas
-from heliolake.ingest.failures import report_failures
-from heliolake.payloads.weather import decode_hours, inspect_weather, read_inspected
+from heliolake.ingest.failures import report_failures, require_no_failures
+from heliolake.payloads.replies import blame_failed_calls
+from heliolake.payloads.weather import decode_hours, inspect_weather, parse_weather, read_inspected
 from heliolake.plans.checks import check_weather_specs
 from heliolake.plans.endpoints import Endpoints, read_endpoints
 from heliolake.plans.requests import plan_weather
-from heliolake.schemas import HOUR_KEY, REANALYSIS
+from heliolake.schemas import HOUR_KEY, OK, REANALYSIS
 from heliolake.session import run_together
 from heliolake.sources.bronze import WEATHER, summarise_months, upsert
 from heliolake.sources.lake import Lake
 from heliolake.sources.landing import RawStore, land
 from heliolake.sources.services import RecordedService, Service
-from heliolake.sources.tables import read_table
+from heliolake.sources.tables import read_seed, read_table
 
-RAW_WEATHER = RawStore(
-    "weather", {"spec_id": "bigint", **schemas.SERIES}, ["spec_id"], inspect_weather
-)
+RAW_WEATHER = RawStore("weather", schemas.WEATHER_CONTEXT, ["spec_id"], inspect_weather)
 
 
 def load_weather(
@@ -31,7 +30,7 @@ def load_weather(
     months that it does not cover stay.
     """
     landed = land(plan_weather(specs, endpoints), service, RAW_WEATHER, lake)
-    hours = decode_hours(inspect_weather(landed.filter(F.col("status") == schemas.HTTP_OK)))
+    hours = decode_hours(parse_weather(blame_failed_calls(landed).filter(F.col("verdict") == OK)))
     failures, _ = run_together(
         lake.spark,
         lambda: report_failures(check_weather_specs(specs), landed, "weather", lake),
@@ -40,6 +39,11 @@ def load_weather(
     return failures
 
 
+def recorded_weather(spark: SparkSession, data_dir: str) -> Service:
+    """The weather service as a data folder's log of replies has it."""
+    return RecordedService(read_table(spark, data_dir, "weather_replies"), RAW_WEATHER.ids)
+
+
 def only_operational(hours: DataFrame) -> DataFrame:
     """Leave out reanalysis, which nobody could have known before the hour that it describes.
 
@@ -55,28 +59,31 @@ def weather_ingest(
     root: str | None = None,
     service: Service | None = None,
     merge: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Take the weather specs to the bronze table, by default from the recorded replies."""
     lake = Lake(spark, root)
     specs = read_table(spark, data_dir, "weather_specs")
-    if service is None:
-        service = RecordedService(read_table(spark, data_dir, "weather_replies"), RAW_WEATHER.ids)
-    load_weather(specs, read_endpoints(spark, data_dir), service, lake, merge)
+    service = service or recorded_weather(spark, data_dir)
+    failures = load_weather(specs, read_endpoints(spark, data_dir), service, lake, merge)
+    if strict:
+        require_no_failures(failures, "weather")
     return lake.read(WEATHER).select("spec_id", *HOUR_KEY, *schemas.VARIABLES, *schemas.COORDINATES)
 
 
 def weather_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the weather history, replace the months that the replies touch, and take stock."""
     lake = Lake(spark, root)
-    lake.replace(WEATHER, read_table(spark, data_dir, "weather_hours"))
+    lake.replace(WEATHER, read_seed(data_dir, "weather_hours", lake, WEATHER))
     lake.replace(WEATHER, decode_hours(read_inspected(spark, data_dir)))
-    return summarise_months(lake, WEATHER, F.sum("shortwave_radiation").alias("radiation_sum"))
+    total = F.sum("shortwave_radiation").alias("radiation_sum")
+    return summarise_months(lake, WEATHER, total, read_table(spark, data_dir, "weather_replies"))
 
 
 def weather_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the weather history and upsert the replies, keeping the rest of their months."""
     lake = Lake(spark, root)
-    upsert(lake, WEATHER, read_table(spark, data_dir, "weather_hours"), HOUR_KEY)
+    upsert(lake, WEATHER, read_seed(data_dir, "weather_hours", lake, WEATHER), HOUR_KEY)
     upsert(lake, WEATHER, decode_hours(read_inspected(spark, data_dir)), HOUR_KEY)
     return lake.read(WEATHER).select(*schemas.WEATHER_HOURS)
 
@@ -84,5 +91,5 @@ def weather_merge(spark: SparkSession, data_dir: str, root: str | None = None) -
 def operational_filter(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the weather history, and read back only what was known before its hour."""
     lake = Lake(spark, root)
-    lake.replace(WEATHER, read_table(spark, data_dir, "weather_hours"))
+    lake.replace(WEATHER, read_seed(data_dir, "weather_hours", lake, WEATHER))
     return only_operational(lake.read(WEATHER)).select(*schemas.WEATHER_HOURS)

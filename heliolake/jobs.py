@@ -22,7 +22,9 @@ from heliolake.forecasting.weather_skill import (
     forecast_error_by_lead,
     live_forecast_changes,
 )
+from heliolake.ingest.fields import requested_columns
 from heliolake.ingest.generation import generation_backfill, generation_bronze, generation_merge
+from heliolake.ingest.outcomes import load_outcomes
 from heliolake.ingest.queue import fetch_responses, incremental_landing
 from heliolake.ingest.rebuild import lake_rebuild
 from heliolake.ingest.regions import region_list, region_refresh
@@ -121,6 +123,8 @@ JOBS = {
         weather_bronze,
         weather_merge,
         operational_filter,
+        load_outcomes,
+        requested_columns,
         alignment_check,
         parent_reconciliation,
         daylight_outages,

@@ -1,13 +1,24 @@
 """Reports on what the services really send."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake.functions.json_cells import is_string
-from heliolake.payloads import generation, weather
-from heliolake.payloads.replies import by_dataset, quarantine, require_sound, with_members
+from heliolake.payloads.generation import inspect_generation
+from heliolake.payloads.replies import (
+    as_fetched,
+    by_dataset,
+    quarantine,
+    require_sound,
+    spread_out,
+    with_members,
+)
 from heliolake.payloads.tabular import header_member
-from heliolake.schemas import HTTP_OK, OK
+from heliolake.payloads.weather import inspect_weather, with_hourly
+from heliolake.schemas import HTTP_OK, OK, REPLY_TABLES
+from heliolake.session import run_together
 from heliolake.sources.lake import Lake
 from heliolake.sources.scratch import materialize
 from heliolake.sources.tables import read_table
@@ -15,14 +26,27 @@ from heliolake.sources.tables import read_table
 _REPORT = ("reply_id", "verdict", "top_keys", "row_count")
 
 
+def inspect_dataset(replies: DataFrame, dataset: str) -> DataFrame:
+    """Parse and judge the replies of ``weather``, ``generation`` or ``vintage``."""
+    if dataset == "weather":
+        return inspect_weather(replies)
+    return inspect_generation(as_fetched(replies) if dataset == "vintage" else replies)
+
+
 def screen(inspected: dict[str, DataFrame], lake: Lake, strict: bool = False) -> DataFrame:
-    """Quarantine the rejected replies of each dataset, and return the verdicts on all of them.
+    """Quarantine the rejected replies of each dataset, and return the verdict on each reply once.
 
-    If ``strict``, raise once they are in quarantine. Every body is parsed only once.
+    If ``strict``, raise once they are in quarantine. Every body is parsed only once, and only
+    rejected ones are shuffled.
     """
     rejected_body = F.when(F.col("verdict") != OK, F.col("body")).alias("body")
-    verdicts = materialize(by_dataset(inspected, *_REPORT, "status", rejected_body))
-    quarantine({name: verdicts.filter(F.col("dataset") == name) for name in inspected}, lake)
+    judged = by_dataset(inspected, *_REPORT, "fetched_at", "status", rejected_body)
+    verdicts = materialize(judged.dropDuplicates(["reply_id", "dataset"]))
+    filings = [
+        partial(quarantine, verdicts.filter(F.col("dataset") == name), name, lake, stored=True)
+        for name in inspected
+    ]
+    run_together(lake.spark, *filings)
     if strict:
         require_sound(verdicts)
     return verdicts.select("dataset", *_REPORT)
@@ -33,11 +57,10 @@ def field_usage(
 ) -> DataFrame:
     """Per dataset and field, how many successful replies had it, and from when until when."""
     names = F.filter(header_member().try_cast("array<variant>"), is_string).cast("array<string>")
-    captures = capture_replies.withColumnRenamed("captured_at_utc", "fetched_at")
     named = {
-        "weather": weather.with_hourly(weather_replies),
+        "weather": with_hourly(weather_replies),
         "generation": with_members(generation_replies).withColumn("names", names),
-        "vintage": with_members(captures).withColumn("names", names),
+        "vintage": with_members(as_fetched(capture_replies)).withColumn("names", names),
     }
     # Repeats are dropped after parsing, so that only names are shuffled and not bodies.
     usage = (
@@ -66,22 +89,21 @@ def weather_payload_checks(
     spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Judge the shape of every weather answer, and quarantine those that cannot be used."""
-    inspected = {"weather": weather.read_inspected(spark, data_dir)}
-    return screen(inspected, Lake(spark, root), strict).drop("dataset")
+    return screen(_inspected(spark, data_dir, "weather"), Lake(spark, root), strict).drop("dataset")
 
 
 def generation_payload_checks(
     spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Judge every generation and capture answer, and quarantine those that cannot be used."""
-    return screen(_inspected_generation(spark, data_dir), Lake(spark, root), strict)
+    return screen(_inspected(spark, data_dir, "generation", "vintage"), Lake(spark, root), strict)
 
 
 def payload_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the verdicts on all successful answers, with the first reply of each to look at."""
-    inspected = {"weather": weather.read_inspected(spark, data_dir)}
     return (
-        by_dataset(inspected | _inspected_generation(spark, data_dir), *_REPORT)
+        by_dataset(_inspected(spark, data_dir, *REPLY_TABLES), "reply_id", "verdict", "row_count")
+        .distinct()
         .groupBy("dataset", "verdict")
         .agg(
             F.count("*").alias("replies"),
@@ -100,8 +122,7 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _inspected_generation(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {
-        "generation": generation.read_inspected(spark, data_dir),
-        "vintage": generation.read_inspected(spark, data_dir, "capture_replies"),
-    }
+def _inspected(spark: SparkSession, data_dir: str, *datasets: str) -> dict[str, DataFrame]:
+    answered = F.col("status") == HTTP_OK
+    logs = {name: spread_out(read_table(spark, data_dir, REPLY_TABLES[name])) for name in datasets}
+    return {name: inspect_dataset(log.filter(answered), name) for name, log in logs.items()}

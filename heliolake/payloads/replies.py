@@ -4,25 +4,27 @@ Each kind of body has an ``inspect_*`` function, which parses it and adds a ``ve
 ``top_keys``, and decoders that turn the inspected replies whose verdict is ``ok`` into rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliolake.functions.json_cells import object_members
+from heliolake.functions.json_cells import is_huge_object, object_members, parse_sealed
 from heliolake.operators.guards import fail_on_any
 from heliolake.schemas import ANSWER, HTTP_OK, OK
 from heliolake.sources.lake import Lake, Table, conform
+from heliolake.sources.scratch import staged
 
-_EVIDENCE = {"reply_id": "bigint", "verdict": "string", "top_keys": "array<string>", **ANSWER}
-QUARANTINE = Table(
-    "bronze",
-    "quarantine",
-    {"dataset": "string"} | _EVIDENCE,
-    partition_by=["dataset"],
-    order_by=["reply_id"],
-)
+DATASETS = ("weather", "generation", "vintage", "regions")
+_EVIDENCE = {
+    "reply_id": "bigint",
+    "fetched_at": "timestamp",
+    "verdict": "string",
+    "top_keys": "array<string>",
+    **ANSWER,
+}
 
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
@@ -35,15 +37,36 @@ def successful_replies(replies: DataFrame) -> DataFrame:
     return distinct_replies(replies.filter(F.col("status") == HTTP_OK))
 
 
+def spread_out(replies: DataFrame) -> DataFrame:
+    """All replies, repeats included, for reports that drop those after parsing.
+
+    Bodies are then shuffled only if they lie in too few files to keep every core parsing.
+    """
+    cores = replies.sparkSession.sparkContext.defaultParallelism
+    return replies if len(replies.inputFiles()) >= cores else replies.repartition("reply_id")
+
+
+def as_fetched(captures: DataFrame) -> DataFrame:
+    """Give capture replies the ``fetched_at`` that all other replies have."""
+    return captures.withColumn("fetched_at", F.col("captured_at_utc"))
+
+
 def with_members(replies: DataFrame) -> DataFrame:
     """Add the top-level ``members`` of each body and their sorted names, ``top_keys``."""
-    parsed = replies.withColumn("members", object_members("body"))
-    return parsed.withColumn("top_keys", F.sort_array(F.map_keys("members")))
+    return (
+        replies.withColumn("members", parse_sealed("body"))
+        .withColumn("members", object_members(F.col("members")))
+        .withColumn("top_keys", F.sort_array(F.map_keys("members")))
+    )
 
 
 def with_verdict(parsed: DataFrame, problem: Column) -> DataFrame:
-    """Add the ``verdict``: that the body is no JSON object, else its ``problem``, else ``ok``."""
-    verdict = F.coalesce(F.when(F.isnull("members"), "not_json_object"), problem, F.lit(OK))
+    """Add the ``verdict``: that the body is no JSON object, else its ``problem``, else ``ok``.
+
+    An object beyond what Spark can parse, some 128 MiB, is ``too_large``: ask for fewer days.
+    """
+    unparsed = F.when(is_huge_object("body"), "too_large").otherwise("not_json_object")
+    verdict = F.coalesce(F.when(F.isnull("members"), unparsed), problem, F.lit(OK))
     # Spark would push a filter on a plain column below the parsing, and then parse every body
     # once more for each rule. It cannot do that with a generated column.
     return parsed.withColumn("verdict", F.explode(F.array(verdict)))
@@ -71,11 +94,27 @@ def by_dataset(datasets: Mapping[str, DataFrame], *columns: Column | str) -> Dat
     return reduce(DataFrame.unionByName, parts)
 
 
-def quarantine(inspected: Mapping[str, DataFrame], lake: Lake) -> None:
-    """Keep each dataset's rejected replies once, with body and verdict, for someone to look at."""
-    evidence = {dataset: conform(replies, _EVIDENCE) for dataset, replies in inspected.items()}
-    rejected = by_dataset(evidence, "*").filter(F.col("verdict") != OK)
-    lake.append_new(QUARANTINE, rejected, ["dataset", "reply_id"])
+@contextmanager
+def decoded_once(
+    inspected: DataFrame, decode: Callable[..., DataFrame], keep: Sequence[str]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The decoded rows and the rejected replies, both stored from one pass over the bodies."""
+    evidence = F.when(F.col("verdict") != OK, F.struct(*_EVIDENCE))
+    marked = inspected.withColumn("evidence", evidence)
+    with staged(decode(marked, [*keep, "evidence"], explode=F.posexplode_outer)) as both:
+        rows = both.dropna(subset="position").drop("evidence")
+        yield rows, both.select("evidence.*").dropna(subset="verdict")
+
+
+def quarantine(inspected: DataFrame, dataset: str, lake: Lake, stored: bool = False) -> None:
+    """Keep a dataset's rejected replies once, with body and verdict, for someone to look at."""
+    rejected = conform(inspected, _EVIDENCE).filter(F.col("verdict") != OK)
+    lake.append_new(_quarantine_of(dataset), rejected, ["reply_id"], stored)
+
+
+def read_quarantine(lake: Lake) -> DataFrame:
+    """The rejected replies of every ``dataset``."""
+    return by_dataset({name: lake.read(_quarantine_of(name)) for name in DATASETS}, *_EVIDENCE)
 
 
 def require_sound(inspected: DataFrame) -> None:
@@ -83,3 +122,8 @@ def require_sound(inspected: DataFrame) -> None:
     keys = F.concat_ws(", ", "top_keys")
     message = F.format_string("reply %d is %s; its keys are [%s]", "reply_id", "verdict", keys)
     fail_on_any(inspected, F.col("verdict") != OK, message)
+
+
+def _quarantine_of(dataset: str) -> Table:
+    """Each dataset has a table of its own, since each has a writer of its own."""
+    return Table("bronze", f"quarantine/{dataset}", _EVIDENCE, ["date"], ["reply_id"], "fetched_at")

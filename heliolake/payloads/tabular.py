@@ -26,6 +26,15 @@ def with_table(replies: DataFrame) -> DataFrame:
     )
 
 
+def with_sound_table(replies: DataFrame) -> DataFrame:
+    """Like :func:`with_table` in one lenient parse, for bodies that are known to be tables."""
+    fields = "struct<meta: array<string>, {}: array<string>, data: array<array<string>>>"
+    # The parser tells the two spellings apart but Spark's column names do not, hence the cast.
+    table = F.from_json("body", fields.format("Meta")).cast(fields.format("other_meta"))
+    parts = {"header": F.coalesce("table.meta", "table.other_meta"), "rows": F.col("table.data")}
+    return replies.withColumn("table", table).withColumns(parts)
+
+
 def shape_problem() -> Column:
     """Why a body parsed by :func:`with_table` is no table; more ``when`` rules may follow."""
     width = F.array_size("header")

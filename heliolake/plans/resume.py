@@ -10,7 +10,7 @@ from heliolake.functions import utc
 from heliolake.operators.joins import join_large
 from heliolake.operators.runs import find_runs
 from heliolake.payloads.generation import inspect_generation
-from heliolake.payloads.replies import distinct_replies
+from heliolake.payloads.replies import spread_out
 from heliolake.plans.chunks import split_into_chunks
 from heliolake.plans.requests import wants_cache
 from heliolake.schemas import HTTP_OK, OK, SERIES_KEY
@@ -31,7 +31,9 @@ def chunks_to_fetch(specs: DataFrame, replies: DataFrame) -> DataFrame:
     chunk = ["spec_id", "chunk_no"]
     answered = F.col("status").eqNullSafe(HTTP_OK)
     progress = (
-        inspect_generation(distinct_replies(replies))
+        inspect_generation(spread_out(replies))
+        .select("reply_id", *chunk, "status", "verdict")
+        .distinct()
         .groupBy(*chunk)
         .agg(
             F.count("*").alias("replies"),

@@ -50,6 +50,7 @@ VALID_GENERATION = Table(
     partition_by=["month"],
     order_by=PERIOD_KEY,
     dated_by="time",
+    can_empty=True,
 )
 INVALID_GENERATION = Table(
     "silver",
@@ -69,7 +70,8 @@ def with_broken_rules(periods: DataFrame) -> DataFrame:
 def validate_generation(periods: DataFrame, lake: Lake) -> DataFrame:
     """Store settled periods in one table if they pass and another if not; return the breaches.
 
-    Offenders are filed by run, so that those which were repaired since are not reported again.
+    Every month that is judged is replaced, even if none of its rows passes any more. Offenders are
+    filed by run, so that those which were repaired since are not reported again.
     """
     run = new_run_id()
     passes = F.size("rules") == 0
@@ -77,7 +79,7 @@ def validate_generation(periods: DataFrame, lake: Lake) -> DataFrame:
         offenders = judged.filter(~passes).withColumn("run", F.lit(run))
         run_together(
             lake.spark,
-            lambda: lake.replace(VALID_GENERATION, judged.filter(passes)),
+            lambda: lake.replace(VALID_GENERATION, judged.filter(passes), over=judged),
             lambda: lake.append(INVALID_GENERATION, offenders),
         )
     invalid = lake.read(INVALID_GENERATION).filter(F.col("run") == run)

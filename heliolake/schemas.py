@@ -54,6 +54,8 @@ PERIOD_KEY = [*REGION_KEY, "time"]
 CAPTURE_KEY = [*REGION_KEY, "captured_at_utc"]
 SERIES_KEY = ["source", "lead_days", "region_id"]
 HOUR_KEY = [*SERIES_KEY, "time"]
+# What a decoded row keeps of the reply that it came from.
+ORIGIN = ("spec_id", "reply_id", "fetched_at")
 
 
 def doubles(*names: str) -> Schema:
@@ -117,19 +119,19 @@ REQUEST_QUEUE = {
     **REQUEST,
     "statuses": "array<int>",
 }
+# What tells on whose behalf a call was made.
+WEATHER_CONTEXT = {"spec_id": "bigint", **SERIES}
+GENERATION_CONTEXT = {"spec_id": "bigint", "chunk_no": "int", **REGION}
 WEATHER_REPLIES = {
     "reply_id": "bigint",
-    "spec_id": "bigint",
-    **SERIES,
+    **WEATHER_CONTEXT,
     "attempt": "int",
     "fetched_at": "timestamp",
     **ANSWER,
 }
 GENERATION_REPLIES = {
     "reply_id": "bigint",
-    "spec_id": "bigint",
-    "chunk_no": "int",
-    **REGION,
+    **GENERATION_CONTEXT,
     "attempt": "int",
     "fetched_at": "timestamp",
     **ANSWER,
@@ -141,6 +143,7 @@ REGION_REPLIES = {
     "fetched_at": "timestamp",
     "body": "string",
 }
+POLL_REPLIES = {**REGION, "service": "string", "poll_no": "int", "attempt": "int", **ANSWER}
 WEATHER_HOURS = HOUR | VARIABLES | COORDINATES | timestamps("fetched_at")
 GENERATION_PERIODS = PERIOD | FIGURES | timestamps("fetched_at")
 VINTAGES = PERIOD | FIGURES | timestamps("captured_at_utc")
@@ -155,7 +158,14 @@ INPUT_TABLES = {
     "generation_replies": GENERATION_REPLIES,
     "capture_replies": CAPTURE_REPLIES,
     "region_replies": REGION_REPLIES,
+    "poll_replies": POLL_REPLIES,
     "weather_hours": WEATHER_HOURS,
     "generation_periods": GENERATION_PERIODS,
     "vintages": VINTAGES,
 }
+# The table of replies from which each bronze dataset is decoded.
+REPLY_TABLES = {
+    "weather": "weather_replies",
+    "generation": "generation_replies",
+    "vintage": "capture_replies",
+}

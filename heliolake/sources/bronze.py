@@ -10,11 +10,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliolake import schemas
+from heliolake.operators.joins import join_large
 from heliolake.operators.latest import first_per_key
 from heliolake.sources.lake import Lake, Layout, Table
 
 _ORIGIN = {"spec_id": "bigint", "reply_id": "bigint", "position": "int"}
 _OTHER_FIELDS = {"other_fields": "map<string,string>"}
+# A stored call is its last attempt, with this record of those before it.
+_EARLIER = {"earlier": "array<struct<status:int,fetched_at:timestamp>>"}
+RAW_ANSWER = {
+    "reply_id": "bigint",
+    "fetched_at": "timestamp",
+    **schemas.ANSWER,
+    "error": "string",
+    "verdict": "string",
+}
+_RAW_FILING = {
+    "request_key": "string",
+    "answer_key": "string",
+    "wave": "int",
+    "turn": "int",
+    "attempts": "int",
+    "outcome": "string",
+    "run": "string",
+}
 
 WEATHER = Table(
     "bronze",
@@ -50,7 +69,7 @@ REGIONS = Table(
 CAPTURE_REPLIES = Table(
     "bronze",
     "capture_replies",
-    schemas.CAPTURE_REPLIES,
+    schemas.CAPTURE_REPLIES | _EARLIER,
     partition_by=["date"],
     dated_by="captured_at_utc",
     layout=Layout.UNSHUFFLED,
@@ -58,11 +77,62 @@ CAPTURE_REPLIES = Table(
 WEATHER_REPLIES = Table(
     "bronze",
     "weather_replies",
-    schemas.WEATHER_REPLIES,
+    schemas.WEATHER_REPLIES | _EARLIER,
     partition_by=["date"],
     dated_by="fetched_at",
     layout=Layout.UNSHUFFLED,
 )
+GENERATION_SPECS = Table("bronze", "generation_specs", schemas.GENERATION_SPECS, ["entity_type"])
+
+
+def raw_table(kind: str, context: schemas.Schema) -> Table:
+    """The table of all calls for one kind of request, with the ``context`` that asked for each."""
+    columns = context | schemas.REQUEST | RAW_ANSWER | _EARLIER | _RAW_FILING
+    return Table("bronze", f"raw_{kind}", columns, ["outcome", "run"], layout=Layout.UNSHUFFLED)
+
+
+def each_attempt(calls: DataFrame) -> DataFrame:
+    """Spell stored calls out as a log with a reply for every attempt. Only the last has a body."""
+    index = F.col("index")
+    retries = F.coalesce(F.array_size("earlier"), F.lit(0))
+
+    def either(name: str, if_earlier: Column) -> Column:
+        return F.when(index < retries, if_earlier).otherwise(F.col(name))
+
+    tried = F.get("earlier", index)
+    replaced = {
+        "reply_id": F.xxhash64("reply_id", index),
+        "attempt": index + 1,
+        "fetched_at": tried["fetched_at"],
+        "status": tried["status"],
+        "body": F.lit(None),
+    }
+    return (
+        calls.withColumnRenamed("attempts", "attempt")
+        .filter(F.col("attempt") > 0)
+        .withColumn("index", F.explode(F.sequence(F.lit(0), retries)))
+        .withColumns({name: either(name, value) for name, value in replaced.items()})
+    )
+
+
+def read_wide(lake: Lake, table: Table) -> tuple[DataFrame, dict[str, str]]:
+    """A decoded table with a column for each unusual variable or field too, null where not loaded.
+
+    Also returns the column of each such field. That has the field's own name, with underscores
+    added if Spark, which ignores case, could not tell it from another column.
+    """
+    [others] = [name for name in table.columns if name.startswith("other_")]
+    rows = lake.read(table)
+    fields = rows.select(F.explode(F.map_keys(others))).distinct().collect()
+    columns, taken = {}, {name.lower() for name in rows.columns}
+    for (field,) in sorted(fields):
+        name = field
+        while not name or name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns[field] = name
+    opened = [F.col(others)[field].alias(name) for field, name in columns.items()]
+    return rows.select("*", *opened).drop(others), columns
 
 
 def upsert(lake: Lake, table: Table, load: DataFrame, key: Sequence[str]) -> None:
@@ -80,9 +150,10 @@ def upsert(lake: Lake, table: Table, load: DataFrame, key: Sequence[str]) -> Non
     lake.merge(table, load, keep_winners)
 
 
-def summarise_months(lake: Lake, table: Table, total: Column) -> DataFrame:
-    """Size, span and a ``total`` of each stored month; ``replaced`` if it came from replies."""
-    return (
+def summarise_months(lake: Lake, table: Table, total: Column, replies: DataFrame) -> DataFrame:
+    """Size, span and a ``total`` of each month; ``replaced`` if it is made of these ``replies``."""
+    origin = F.when(F.isnotnull("reply_id"), F.xxhash64("reply_id", "fetched_at"))
+    months = (
         lake.read(table)
         .groupBy(*table.partition_by)
         .agg(
@@ -90,6 +161,9 @@ def summarise_months(lake: Lake, table: Table, total: Column) -> DataFrame:
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
             total,
-            (F.count("reply_id") > 0).alias("replaced"),
+            # A month is replaced whole, so any one of its rows tells by which load.
+            F.max(origin).alias("origin"),
         )
     )
+    loaded = replies.select(origin.alias("origin"), F.lit(True).alias("replaced")).distinct()
+    return join_large(months, loaded, ["origin"], "left").drop("origin").fillna({"replaced": False})

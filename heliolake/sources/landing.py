@@ -11,6 +11,7 @@ They are filed by ``outcome``:
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,29 +20,16 @@ from heliolake import schemas
 from heliolake.operators.joins import join_large, look_up
 from heliolake.operators.latest import top_per_key
 from heliolake.schemas import HTTP_OK, OK, Schema
+from heliolake.sources.bronze import RAW_ANSWER, raw_table
 from heliolake.sources.files import new_run_id
-from heliolake.sources.lake import Lake, Layout, Table
+from heliolake.sources.lake import Lake, Table
 from heliolake.sources.scratch import materialize
 from heliolake.sources.services import Service, unshared_key
 
 # The number of equal requests that the first wave lines up to stand in for each other.
 _FIRST_WAVE = 64
-
-_ANSWER = {
-    "reply_id": "bigint",
-    "fetched_at": "timestamp",
-    **schemas.ANSWER,
-    "error": "string",
-    "verdict": "string",
-}
-_FILING = {
-    "request_key": "string",
-    "answer_key": "string",
-    "turn": "int",
-    "attempts": "int",
-    "outcome": "string",
-    "run": "string",
-}
+# Spark applies a limit per key before the shuffle only up to this many rows.
+_DEEPEST_WAVE = 1000
 
 
 @dataclass(frozen=True)
@@ -60,9 +48,7 @@ class RawStore:
     @property
     def table(self) -> Table:
         """The table that holds the calls."""
-        columns = self.context | schemas.REQUEST | _ANSWER | _FILING
-        name = f"raw_{self.name}"
-        return Table("bronze", name, columns, ["outcome", "run"], layout=Layout.UNSHUFFLED)
+        return raw_table(self.name, self.context)
 
 
 def land(requests: DataFrame, service: Service, store: RawStore, lake: Lake) -> DataFrame:
@@ -86,7 +72,7 @@ def land(requests: DataFrame, service: Service, store: RawStore, lake: Lake) ->
     )
     identity = [*store.context, "request_key"]
     sent = calls.filter(F.col("run") == run).selectExpr(
-        *identity, "outcome", "attempts AS calls", "served_by", *_ANSWER
+        *identity, "outcome", "attempts AS calls", "served_by", *RAW_ANSWER
     )
     unsent = join_large(keyed, sent, store.ids, "left_anti").select(*identity)
     if unsent.isEmpty():
@@ -99,7 +85,7 @@ def _serve(unsent: DataFrame, answers: DataFrame) -> DataFrame:
     requests = materialize(unsent)
     key = ["request_key"]
     wanted = look_up(answers, requests.select(*key).distinct(), key, "left_semi")
-    hits = join_large(requests, wanted.select(*key, "served_by", *_ANSWER), key)
+    hits = join_large(requests, wanted.select(*key, "served_by", *RAW_ANSWER), key)
     return hits.selectExpr("*", "'hit' AS outcome", "0 AS calls")
 
 
@@ -109,23 +95,23 @@ def _send_in_waves(
     """Send and store requests until each was either sent or has an answer from another.
 
     A request is needed only if all equal ones before it failed. Each wave therefore lines up
-    just the first few of every kind, and a much repeated request costs next to nothing. Another,
-    deeper wave follows only if some line failed to its very end.
+    just the first few of every kind, and a much repeated request costs next to nothing. Another
+    wave follows only if some line failed to its very end.
     """
     depth = _FIRST_WAVE
     this_run = F.col("run") == run
-    while True:
+    for number in count():
         calls = lake.read(store.table)
         unanswered = requests.join(calls.filter(_is_answer(run)), "answer_key", "left_anti")
         untried = unanswered.join(calls.filter(this_run), list(store.ids), "left_anti")
         wave = top_per_key(untried, ["answer_key"], store.ids, depth, "turn")
-        for part in service.instalments(wave):
+        for part in service.instalments(wave.withColumn("wave", F.lit(number))):
             lake.append(store.table, _file(service.answer(part, store.ids), store, run))
 
-        exhausted = this_run & (F.col("outcome") == "failed") & (F.col("turn") == depth)
-        if lake.read(store.table).filter(exhausted).isEmpty():
+        exhausted = f"outcome = 'failed' AND wave = {number} AND turn = {depth}"
+        if lake.read(store.table).filter(this_run).filter(exhausted).isEmpty():
             return
-        depth *= 8
+        depth = min(8 * depth, _DEEPEST_WAVE)
 
 
 def _is_answer(run: str) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from heliolake.operators.latest import first_per_key
 from heliolake.schemas import HTTP_OK
 from heliolake.sources import transport
-from heliolake.sources.scratch import materialize
+from heliolake.sources.files import write_parquet
+from heliolake.sources.scratch import scratch_folder, staged
 from heliolake.sources.transport import Caller
 
 # The calling code travels with each task, so executors need not have this package installed.
@@ -67,13 +68,26 @@ class WebService:
         return request_digest()
 
     def instalments(self, requests: DataFrame) -> Iterable[DataFrame]:
-        """Deal all requests out to parts, keeping those with one ``answer_key`` together."""
+        """Deal all requests out to parts, keeping those with one ``answer_key`` together.
+
+        Each part is stored in a folder of its own, so that sending it reads no other.
+        """
         if self.instalment_size is None:
-            return [requests]
-        stored = materialize(requests)
-        parts = math.ceil(stored.count() / self.instalment_size)
-        part = F.pmod(F.xxhash64("answer_key"), F.lit(parts))
-        return (stored.filter(part == number) for number in range(parts))
+            yield requests
+            return
+        spark = requests.sparkSession
+        folder = scratch_folder(spark, "instalments")
+        try:
+            with staged(requests) as stored:
+                parts = max(math.ceil(stored.count() / self.instalment_size), 1)
+                dealt = stored.withColumn("instalment", F.pmod(F.xxhash64("answer_key"), parts))
+                by_part = dealt.repartition("instalment")
+                write_parquet(by_part, folder.uri, partition_by=["instalment"])
+            for part in folder.children():
+                if part.name.startswith("instalment="):
+                    yield spark.read.schema(requests.schema).parquet(part.uri)
+        finally:
+            folder.remove()
 
     def answer(self, requests: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Send the requests. Every action on the result calls again, so store it first."""
@@ -83,10 +97,10 @@ class WebService:
         replies = queues.mapInArrow(self.caller.send_batches, schema)
         return replies.withColumn("reply_id", F.xxhash64("url", *ids, "fetched_at"))
 
-    def send_all(self, requests: DataFrame, ids: Sequence[str]) -> DataFrame:
-        """Send every request, identified by ``ids``, even if others ask for the same."""
+    def send_all(self, requests: DataFrame, ids: Sequence[str]) -> Iterable[DataFrame]:
+        """Send every request, even if others ask for the same. Store each instalment in turn."""
         keyed = requests.withColumn("answer_key", unshared_key(ids))
-        return self.answer(keyed, ids).drop("answer_key")
+        return (self.answer(part, ids) for part in self.instalments(keyed))
 
 
 @dataclass(frozen=True)

@@ -1,24 +1,45 @@
 """Opening the input tables of a job.
 
 A data folder holds each table as ``<name>.parquet``, be that a file or a folder. The root of a
-lake also serves as one: its bronze tables stand in for the tables of the same content.
+lake also serves as one: its bronze tables stand in for the tables of the same content, and one
+that has not been written yet is empty.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from heliolake.operators.guards import require_schema
-from heliolake.schemas import INPUT_TABLES, ddl
+from heliolake import schemas
+from heliolake.operators.guards import RejectedInput, fail_on_any, require_schema
+from heliolake.schemas import INPUT_TABLES, Schema, ddl
 from heliolake.sources import bronze
 from heliolake.sources.files import Location
 from heliolake.sources.lake import Lake, Table
 
 _IN_LAKE = {
-    "weather_hours": bronze.WEATHER,
-    "generation_periods": bronze.GENERATION,
-    "vintages": bronze.VINTAGES,
-    "grid_regions": bronze.REGIONS,
-    "capture_replies": bronze.CAPTURE_REPLIES,
-    "weather_replies": bronze.WEATHER_REPLIES,
+    "weather_hours": [bronze.WEATHER],
+    "generation_periods": [bronze.GENERATION],
+    "vintages": [bronze.VINTAGES],
+    "grid_regions": [bronze.REGIONS],
+    "generation_specs": [bronze.GENERATION_SPECS],
+    "capture_replies": [bronze.CAPTURE_REPLIES],
+    "generation_replies": [bronze.raw_table("generation", schemas.GENERATION_CONTEXT)],
+    "weather_replies": [
+        bronze.raw_table("weather", schemas.WEATHER_CONTEXT),
+        bronze.WEATHER_REPLIES,
+    ],
+}
+# For each type, a value that no real row has.
+_ABSENT = {
+    "string": "'no such column'",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "double": "-1.7976931348623157E308D",
+    "timestamp": "TIMESTAMP'9999-12-30 00:00:00Z'",
 }
 
 
@@ -29,10 +50,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, without opening a file to infer one."""
-    schema = INPUT_TABLES[name]
-    if table := _lake_table(spark, data_dir, name):
-        return Lake(spark, data_dir).read(table).select(*schema)
-    return spark.read.schema(ddl(schema)).parquet(table_path(data_dir, name))
+    if tables := _lake_tables(spark, data_dir, name):
+        return _as_input(name, [Lake(spark, data_dir).read(table) for table in tables])
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -40,34 +60,87 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_seed(data_dir: str, name: str, lake: Lake, target: Table) -> DataFrame:
+    """The rows of a table that are to be copied into ``target``: none if it is that very table."""
+    rows = read_table(lake.spark, data_dir, name)
+    source, _ = _folder_and_partitions(lake.spark, data_dir, name)
+    is_target = Location(lake.spark, source).is_same_as(Location(lake.spark, lake.path(target)))
+    return rows.limit(0) if is_target else rows
+
+
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as its files describe it, and raise unless that is the declared schema."""
-    table = _lake_table(spark, data_dir, name)
-    if table is None:
-        return require_schema(spark.read.parquet(table_path(data_dir, name)), INPUT_TABLES[name])
-    found = spark.read.parquet(Lake(spark, data_dir).path(table))
-    # Folder names carry no type of their own.
-    typed = {column: found[column].cast(table.schema[column]) for column in table.partition_by}
-    return require_schema(found.withColumns(typed), INPUT_TABLES[name])
+    """Read a table, and raise unless every one of its files has the declared columns and types.
+
+    Both checks run on the executors, and read no more than the footer of a sound file.
+    """
+    folder, partitions = _folder_and_partitions(spark, data_dir, name)
+    in_files = _without(INPUT_TABLES[name], partitions)
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(folder)
+    except Py4JJavaError as failure:
+        if "CANNOT_MERGE" not in str(failure):
+            raise
+        raise RejectedInput(f"the files of {name} disagree on the type of a column") from failure
+
+    # Merging hides a column that only some files lack. In those, it reads as its default value.
+    absent = {column: _ABSENT[kind] for column, kind in in_files.items()}
+    with_defaults = StructType(
+        [
+            StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent[field.name]})
+            for field in require_schema(merged, in_files).schema
+        ]
+    )
+    tests = {column: f"`{column}` = {value}" for column, value in absent.items()}
+    lacking = F.concat_ws(", ", *[F.when(F.expr(test), column) for column, test in tests.items()])
+    message = F.format_string("%s lacks %s", F.input_file_name(), lacking)
+    marked = spark.read.schema(with_defaults).parquet(folder)
+    fail_on_any(marked, F.expr(" OR ".join(tests.values())), message)
+    return read_table(spark, data_dir, name)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read a table as a stream of its present and future files, a backlog in several batches."""
-    schema = INPUT_TABLES[name]
-    # By default Spark would skip a file that arrives a week older than the newest one.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    if table := _lake_table(spark, data_dir, name):
-        path = Lake(spark, data_dir).path(table)
-        return reader.schema(ddl(table.schema)).parquet(path).select(*schema)
+
+    def stream(schema: Schema, path: str, **options: bool) -> DataFrame:
+        # By default Spark would skip a file that arrives a week older than the newest one.
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.schema(ddl(schema)).parquet(path, **options)
+
+    def from_lake(table: Table) -> DataFrame:
+        if INPUT_TABLES[name].keys() & table.partition_by:
+            return stream(table.schema, Lake(spark, data_dir).path(table))
+        # Unlike a folder, a pattern need not exist before the table's first write.
+        pattern = Lake(spark, data_dir).path(table.named("{" + table.name + "}"))
+        in_files = _without(table.columns, table.partition_by)
+        return stream(in_files, pattern, recursiveFileLookup=True)
+
+    if tables := _lake_tables(spark, data_dir, name):
+        return _as_input(name, [from_lake(table) for table in tables])
     if not Location(spark, table_path(data_dir, name)).exists():
         raise FileNotFoundError(f"{data_dir} has no table {name} yet")
     # A stream must be given a folder or a pattern. This pattern matches a single file as well.
-    return reader.schema(ddl(schema)).parquet(table_path(data_dir, "{" + name + "}"))
+    return stream(INPUT_TABLES[name], table_path(data_dir, "{" + name + "}"))
 
 
-def _lake_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+def _lake_tables(spark: SparkSession, data_dir: str, name: str) -> list[Table]:
     if name not in _IN_LAKE or Location(spark, table_path(data_dir, name)).exists():
-        return None
-    return _IN_LAKE[name] if Lake(spark, data_dir).has(_IN_LAKE[name]) else None
+        return []
+    return _IN_LAKE[name] if Location(spark, f"{data_dir}/bronze").exists() else []
+
+
+def _folder_and_partitions(spark: SparkSession, data_dir: str, name: str) -> tuple[str, list[str]]:
+    for table in _lake_tables(spark, data_dir, name):
+        return Lake(spark, data_dir).path(table), list(table.partition_by)
+    return table_path(data_dir, name), []
+
+
+def _as_input(name: str, parts: list[DataFrame]) -> DataFrame:
+    schema = INPUT_TABLES[name]
+    shaped = [bronze.each_attempt(rows) if "attempt" in schema else rows for rows in parts]
+    return reduce(DataFrame.union, [rows.select(*schema) for rows in shaped])
+
+
+def _without(schema: Schema, columns: Sequence[str]) -> Schema:
+    return {name: kind for name, kind in schema.items() if name not in columns}

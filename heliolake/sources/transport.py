@@ -9,7 +9,7 @@ import urllib.request
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -35,7 +35,10 @@ class Reply(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """How a request ended. ``fetched_at`` is the clock just before its last attempt."""
+    """How a request ended. ``fetched_at`` is the clock just before its last attempt.
+
+    ``earlier`` has the status and clock of each attempt before that.
+    """
 
     attempts: int
     waited_s: float
@@ -43,8 +46,10 @@ class Outcome(NamedTuple):
     body: str | None
     error: str | None
     fetched_at: datetime
+    earlier: tuple[tuple[int | None, datetime], ...] = ()
 
 
+_INSTANT = pa.timestamp("us", "UTC")
 OUTCOME_SCHEMA = pa.schema(
     {
         "attempts": pa.int32(),
@@ -52,7 +57,8 @@ OUTCOME_SCHEMA = pa.schema(
         "status": pa.int32(),
         "body": pa.string(),
         "error": pa.string(),
-        "fetched_at": pa.timestamp("us", "UTC"),
+        "fetched_at": _INSTANT,
+        "earlier": pa.list_(pa.struct({"status": pa.int32(), "fetched_at": _INSTANT})),
     }
 )
 
@@ -98,6 +104,14 @@ def replay_statuses(call: Call) -> Reply:
     return Reply(statuses[call.attempt - 1])
 
 
+def replay_recording(call: Call) -> Reply:
+    """Answer an attempt as the request's ``recording`` has it, and not at all if that lacks it."""
+    for entry in call.request["recording"] or ():
+        if entry["attempt"] == call.attempt and entry["status"] is not None:
+            return Reply(entry["status"], entry["body"])
+    raise ConnectionError("no answer")
+
+
 def skip_wait(seconds: float) -> None:
     """Stand in for ``time.sleep`` where no real service needs the pause."""
 
@@ -122,14 +136,18 @@ class Caller:
             raise ValueError("max_attempts must be at least 1")
 
     def send(self, request: Mapping[str, Any]) -> Outcome:
-        """Try one request until it succeeds or has no attempts left. Failure is a result too."""
-        params = {param["name"]: param["value"] for param in request["params"]}
-        outcome = self._attempt(Call(request["url"], params, 1, request), 0.0)
+        """Try one request until it succeeds or has no attempts left. Failure is a result too.
+
+        A request with ``trailing_s`` asks for that many seconds up to the moment of each attempt.
+        """
+        outcome = self._attempt(request, 1)
         while outcome.status != http.HTTPStatus.OK and outcome.attempts < self.max_attempts:
             wait = self.first_wait_s * 2 ** (outcome.attempts - 1)
             self.sleep(wait)
-            call = Call(request["url"], params, outcome.attempts + 1, request)
-            outcome = self._attempt(call, outcome.waited_s + wait)
+            outcome = self._attempt(request, outcome.attempts + 1)._replace(
+                waited_s=outcome.waited_s + wait,
+                earlier=(*outcome.earlier, (outcome.status, outcome.fetched_at)),
+            )
         return outcome
 
     def send_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,13 +171,17 @@ class Caller:
             if finished:
                 yield _with_outcomes(batch, finished)
 
-    def _attempt(self, call: Call, waited_s: float) -> Outcome:
-        started = self.clock()
+    def _attempt(self, request: Mapping[str, Any], attempt: int) -> Outcome:
+        now = self.clock()
+        params = {param["name"]: param["value"] for param in request["params"]}
+        if span := request.get("trailing_s"):
+            for name, instant in (("start", now - timedelta(seconds=span)), ("end", now)):
+                params[name] = f"{instant.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
         try:
-            status, body = self.transport(call)
+            status, body = self.transport(Call(request["url"], params, attempt, request))
         except OSError as failure:
-            return Outcome(call.attempt, waited_s, None, None, repr(failure), started)
-        return Outcome(call.attempt, waited_s, status, body, None, started)
+            return Outcome(attempt, 0.0, None, None, repr(failure), now)
+        return Outcome(attempt, 0.0, status, body, None, now)
 
 
 def _with_outcomes(batch: pa.RecordBatch, outcomes: Mapping[int, Outcome]) -> pa.RecordBatch:

@@ -1,12 +1,17 @@
 """Storing captures as they arrive, and watching for breaks in the polling."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from heliolake import schemas
 from heliolake.functions import utc
 from heliolake.ingest.vintages import read_captures, store_captures
-from heliolake.operators.runs import run_pieces, stitch_runs
+from heliolake.operators.latest import newest_per_key
 from heliolake.schemas import CAPTURE_KEY, REGION_KEY
+from heliolake.sources.bronze import VINTAGES
 from heliolake.sources.lake import Lake, Table
 from heliolake.sources.scratch import staged
 from heliolake.sources.tables import stream_table
@@ -23,54 +28,74 @@ CAPTURE_TIMES = Table(
     order_by=CAPTURE_KEY,
     dated_by="captured_at_utc",
 )
-DAILY_SESSIONS = Table(
-    "silver",
-    "daily_capture_sessions",
-    {
-        **schemas.REGION,
-        "block": "bigint",
-        **schemas.timestamps("first_time", "last_time"),
-        "length": "bigint",
-        "at_edge": "boolean",
-    },
-    partition_by=["date"],
-    dated_by="first_time",
-)
-SESSIONS = Table(
-    "gold",
-    "capture_sessions",
-    schemas.REGION | schemas.timestamps("session_start", "session_end") | {"captures": "bigint"},
-    partition_by=["entity_type"],
-    order_by=["region_id", "session_start"],
-)
+_SESSION = schemas.REGION | schemas.timestamps("session_start", "session_end")
+_SESSION_KEY = [*REGION_KEY, "session_start"]
+_BY_LAST_DAY = {
+    "columns": _SESSION | {"captures": "bigint"},
+    "partition_by": ["date"],
+    "order_by": _SESSION_KEY,
+    "dated_by": "session_end",
+}
+# Each session as it stood at the end of each of its days, and as it stands now.
+SESSION_DAYS = Table("silver", "capture_session_days", **_BY_LAST_DAY)
+SESSIONS = Table("gold", "capture_sessions", **_BY_LAST_DAY, can_empty=True)
 
 
 def update_sessions(captures: DataFrame, lake: Lake) -> None:
     """Fold a batch of captured rows into the table of sessions.
 
-    Only the days that the batch touches are worked out from their captures again. Sessions are
-    then stitched from the few pieces that each day holds, so a late capture can join two.
+    Sessions are taken up as they stood on the eve of the batch's first day, and worked out afresh
+    from there. So a late capture can join two, and no earlier day is read or written.
     """
     with staged(captures.select(*CAPTURE_KEY).distinct()) as times:
-        lake.append_new(CAPTURE_TIMES, times, CAPTURE_KEY)
-        touched = lake.read_touched(CAPTURE_TIMES, times)
-        pieces = run_pieces(
-            touched, REGION_KEY, max_step=MAX_SILENCE, time="captured_at_utc", block=utc.DAY
-        )
-        lake.replace(DAILY_SESSIONS, pieces)
-    sessions = stitch_runs(lake.read(DAILY_SESSIONS), REGION_KEY, max_step=MAX_SILENCE)
-    names = {"first_time": "session_start", "last_time": "session_end", "length": "captures"}
-    lake.replace(SESSIONS, sessions.withColumnsRenamed(names))
+        lake.append_new(CAPTURE_TIMES, times, CAPTURE_KEY, stored=True)
+        first_day = times.agg(F.min(utc.date("captured_at_utc"))).first()[0]
+    if first_day is None:
+        return
+    eve = first_day - timedelta(days=1)
+    begun = lake.read_since(SESSION_DAYS, eve).filter(F.col("date") == eve).drop("date")
+    with staged(continue_sessions(begun, lake.read_since(CAPTURE_TIMES, first_day))) as days:
+        lake.replace(SESSION_DAYS, days.filter(F.col("date") > eve))
+        lake.replace(SESSIONS, newest_per_key(days, _SESSION_KEY, "session_end"), over=days)
+
+
+def continue_sessions(begun: DataFrame, times: DataFrame) -> DataFrame:
+    """Carry sessions on through later distinct captures, with a row for each ``date`` of each.
+
+    No session can break inside an hour, so a region's window sees one row per hour at most.
+    """
+    totals = [F.max("session_end").alias("session_end"), F.sum("captures").alias("captures")]
+    hours = (
+        times.selectExpr(*REGION_KEY, "captured_at_utc AS session_end", "1 AS captures")
+        .groupBy(*REGION_KEY, utc.block_number("session_end", utc.HOUR).alias("hour"))
+        .agg(F.min("session_end").alias("session_start"), *totals)
+    )
+    in_order = Window.partitionBy(*REGION_KEY).orderBy("session_end")
+    silence = utc.seconds_between(F.lag("session_end").over(in_order), "session_start")
+    opening = F.when(silence <= MAX_SILENCE, None).otherwise(F.col("session_start"))
+    so_far = Window.partitionBy(*_SESSION_KEY).orderBy("date")
+    return (
+        begun.unionByName(hours.drop("hour"))
+        .withColumn("opening", opening)
+        .withColumn("session_start", F.max("opening").over(in_order))
+        .groupBy(*_SESSION_KEY, utc.date("session_end").alias("date"))
+        .agg(*totals)
+        .withColumn("captures", F.sum("captures").over(so_far))
+    )
 
 
 def vintage_stream(
-    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    every: str | None = None,
+    dataset: str = VINTAGES.name,
 ) -> DataFrame:
     """Keep appending captures to the vintage table, surviving stops without loss or repeats."""
-    lake = Lake(spark, root)
+    lake, table = Lake(spark, root), VINTAGES.named(dataset)
     replies = stream_table(spark, data_dir, "capture_replies")
-    runner.run(replies, store_captures, lake, "vintage", every)
-    return read_captures(lake)
+    runner.run(replies, partial(store_captures, table=table), lake, dataset, every)
+    return read_captures(lake, table)
 
 
 def capture_sessions_stream(

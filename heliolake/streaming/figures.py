@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heliolake import schemas, settled
 from heliolake.operators.latest import newest_per_key
 from heliolake.schemas import PERIOD_KEY
+from heliolake.sources.files import Location, new_run_id
 from heliolake.sources.lake import Lake, Table
 from heliolake.sources.tables import stream_table
 from heliolake.streaming import runner
@@ -21,19 +22,16 @@ LATEST_PUBLISHED = Table(
     order_by=PERIOD_KEY,
     **_BY_DAY,
 )
+_MOVEMENT = {
+    **schemas.PERIOD,
+    "first_captured_at": "timestamp",
+    "first_mw": "double",
+    "latest_captured_at": "timestamp",
+    **schemas.doubles("latest_mw", "change_mw"),
+}
+MOVEMENTS = Table("silver", "figure_movements", _MOVEMENT, order_by=PERIOD_KEY, **_BY_DAY)
 REVISION_ALERTS = Table(
-    "gold",
-    "revision_alerts",
-    {
-        **schemas.PERIOD,
-        "first_captured_at": "timestamp",
-        "first_mw": "double",
-        "latest_captured_at": "timestamp",
-        **schemas.doubles("latest_mw", "change_mw"),
-        "is_open": "boolean",
-    },
-    order_by=["is_open", *PERIOD_KEY],
-    **_BY_DAY,
+    "gold", "revision_alerts", _MOVEMENT, order_by=PERIOD_KEY, can_empty=True, **_BY_DAY
 )
 REGIONAL_FIGURES = Table(
     "silver",
@@ -72,10 +70,7 @@ def update_latest(captures: DataFrame, lake: Lake) -> None:
 
 
 def update_alerts(captures: DataFrame, lake: Lake, threshold_mw: float) -> None:
-    """Upsert each period's first and latest figure, and whether they are far enough apart.
-
-    A withdrawn alert keeps its row with ``is_open`` false, as a later capture may reopen it.
-    """
+    """Upsert each period's first and latest figure, then raise or withdraw its day's alerts."""
 
     def span(rows: DataFrame) -> DataFrame:
         ends = rows.groupBy(*PERIOD_KEY).agg(
@@ -84,8 +79,7 @@ def update_alerts(captures: DataFrame, lake: Lake, threshold_mw: float) -> None:
             F.max("latest_captured_at").alias("latest_captured_at"),
             F.max_by("latest_mw", "latest_captured_at").alias("latest_mw"),
         )
-        change = F.round(F.col("latest_mw") - F.col("first_mw"), 6)
-        return ends.withColumns({"change_mw": change, "is_open": F.abs(change) >= threshold_mw})
+        return ends.withColumn("change_mw", F.round(F.col("latest_mw") - F.col("first_mw"), 6))
 
     rows = settled.published(captures).selectExpr(
         *PERIOD_KEY,
@@ -94,13 +88,26 @@ def update_alerts(captures: DataFrame, lake: Lake, threshold_mw: float) -> None:
         "captured_at_utc AS latest_captured_at",
         "generation_mw AS latest_mw",
     )
-    lake.fold(REVISION_ALERTS, rows, span)
+    lake.fold(MOVEMENTS, rows, span)
+    _replace_alerts(lake.read_touched(MOVEMENTS, rows), lake, threshold_mw)
+
+
+def adopt_threshold(lake: Lake, threshold_mw: float) -> None:
+    """Record the threshold of the alerts, and rebuild them all if it is another than before."""
+    record = Location(lake.spark, f"{lake.root}/settings/{REVISION_ALERTS.name}")
+    entries, wanted = record.children(), repr(float(threshold_mw))
+    if entries and entries[-1].read_text() == wanted:
+        return
+    if lake.has(MOVEMENTS):
+        # After a stop in between, the alerts follow neither threshold.
+        (record / new_run_id()).write_text("changing")
+        _replace_alerts(lake.read(MOVEMENTS), lake, threshold_mw)
+    (record / new_run_id()).write_text(wanted)
 
 
 def open_alerts(lake: Lake) -> DataFrame:
     """The alerts that are open now."""
-    alerts = lake.read(REVISION_ALERTS).filter("is_open")
-    return alerts.select(*REVISION_ALERTS.columns).drop("is_open")
+    return lake.read(REVISION_ALERTS).select(*REVISION_ALERTS.columns)
 
 
 def update_totals(captures: DataFrame, lake: Lake) -> None:
@@ -140,6 +147,7 @@ def revision_alert_stream(
 ) -> DataFrame:
     """Flag the periods whose figure has moved materially since it was first published."""
     lake = Lake(spark, root)
+    adopt_threshold(lake, threshold_mw)
     update = partial(update_alerts, threshold_mw=threshold_mw)
     runner.run(_stream_figures(spark, data_dir), update, lake, REVISION_ALERTS.name, every)
     return open_alerts(lake)
@@ -154,5 +162,10 @@ def live_national_stream(
     return lake.read(NATIONAL_TOTALS).select(*NATIONAL_TOTALS.columns)
 
 
+def _replace_alerts(movements: DataFrame, lake: Lake, threshold_mw: float) -> None:
+    alerts = movements.filter(F.abs("change_mw") >= threshold_mw)
+    lake.replace(REVISION_ALERTS, alerts, over=movements)
+
+
 def _stream_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "vintages").select(*REGIONAL_FIGURES.columns)

@@ -4,52 +4,75 @@ A poll does nothing but call and store the replies, so no mistake in decoding ca
 The streams that decode replies take them from there, with the lake as their data folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake import schemas, settled
+from heliolake.operators.guards import RejectedInput
+from heliolake.operators.joins import join_large
 from heliolake.plans.endpoints import GENERATION_SERVICE, Endpoints, read_endpoints
-from heliolake.plans.requests import plan_captures, plan_weather
+from heliolake.plans.requests import CAPTURE_SPAN, plan_captures, plan_weather
 from heliolake.schemas import HTTP_OK, LIVE_FORECAST, REGION_KEY, SUPPLY_POINT
 from heliolake.session import run_together
 from heliolake.sources.bronze import CAPTURE_REPLIES, WEATHER_REPLIES
-from heliolake.sources.lake import Lake, conform
+from heliolake.sources.lake import Lake, Table, conform
 from heliolake.sources.services import WebService
 from heliolake.sources.tables import read_table
+from heliolake.sources.transport import Caller, replay_recording, skip_wait
 from heliolake.streaming import runner
 
+# Plays back recorded answers under the present clock, and does not wait between attempts.
+REPLAY = WebService(
+    Caller(replay_recording, sleep=skip_wait), connections=None, instalment_size=None
+)
+
 
-def poll_generation(
-    regions: DataFrame, endpoints: Endpoints, service: WebService, lake: Lake
+def poll(
+    regions: DataFrame,
+    endpoints: Endpoints,
+    service: WebService,
+    lake: Lake,
+    recorded: DataFrame | None = None,
 ) -> None:
-    """Ask for every region's last 24 hours, and store the replies.
+    """Ask for every region's last 24 hours and every supply point's forecast; store the replies.
+
+    One reading of the clock, just before each call, gives a capture both its window and its stamp.
+    So neither a long poll nor one repeated after a failure can backdate revised figures. Replies
+    are stored in instalments, and a poll that is stopped keeps those that it has finished.
 
-    A capture is stamped by the executor just before its call. A poll that is repeated after a
-    failure thus records when it really happened, and never backdates revised figures.
+    ``recorded`` has the answers of one poll, for a service that replays them.
     """
-    requests = plan_captures(regions, endpoints, service.caller.clock())
-    replies = service.send_all(requests, REGION_KEY)
-    lake.append(CAPTURE_REPLIES, replies.withColumnRenamed("fetched_at", "captured_at_utc"))
 
+    def send(requests: DataFrame, name: str, table: Table, renamed: dict[str, str]) -> None:
+        if recorded is not None:
+            requests = _with_recording(requests, recorded.filter(F.col("service") == name), service)
+        for replies in service.send_all(requests, REGION_KEY):
+            lake.append(table, replies.withColumnsRenamed(renamed))
 
-def poll_forecasts(
-    regions: DataFrame, endpoints: Endpoints, service: WebService, lake: Lake
-) -> None:
-    """Ask for the live forecast of every supply point with coordinates, and store the replies."""
+    captures = plan_captures(regions, endpoints, service.caller.clock())
+    trailing = captures.withColumn("trailing_s", F.lit(CAPTURE_SPAN))
     places = settled.supply_points(regions).dropna(subset=list(schemas.COORDINATES))
     wanted = places.withColumns({"spec_id": F.col("region_id"), "source": F.lit(LIVE_FORECAST)})
-    requests = plan_weather(conform(wanted, schemas.WEATHER_SPECS), endpoints)
-    replies = service.send_all(requests, ["spec_id"])
-    lake.append(WEATHER_REPLIES, replies.withColumnRenamed("attempts", "attempt"))
+    forecasts = plan_weather(conform(wanted, schemas.WEATHER_SPECS), endpoints)
+    forecasts = forecasts.withColumn("entity_type", F.lit(SUPPLY_POINT))
+    as_capture, as_reply = {"fetched_at": "captured_at_utc"}, {"attempts": "attempt"}
+    run_together(
+        lake.spark,
+        lambda: send(trailing, GENERATION_SERVICE, CAPTURE_REPLIES, as_capture),
+        lambda: send(forecasts, LIVE_FORECAST, WEATHER_REPLIES, as_reply),
+    )
 
 
 def summarise_polls(lake: Lake) -> DataFrame:
-    """Per service and region: how often it was polled, how often it answered, and when last."""
+    """Per service and region: its polls, their calls, how many were answered, and when last."""
+    calls = ("status", "1 + coalesce(array_size(earlier), 0) AS calls")
     captures = lake.read(CAPTURE_REPLIES).selectExpr(
-        f"'{GENERATION_SERVICE}' AS service", *REGION_KEY, "status", "captured_at_utc AS fetched_at"
+        f"'{GENERATION_SERVICE}' AS service", *REGION_KEY, "captured_at_utc AS fetched_at", *calls
     )
     forecasts = lake.read(WEATHER_REPLIES).selectExpr(
-        "source AS service", f"'{SUPPLY_POINT}' AS entity_type", "region_id", "status", "fetched_at"
+        "source AS service", f"'{SUPPLY_POINT}' AS entity_type", "region_id", "fetched_at", *calls
     )
     answered = F.col("status") == HTTP_OK
     return (
@@ -57,6 +80,7 @@ def summarise_polls(lake: Lake) -> DataFrame:
         .groupBy("service", *REGION_KEY)
         .agg(
             F.count("*").alias("polls"),
+            F.sum("calls").alias("calls"),
             F.count_if(answered).alias("answers"),
             F.max(F.when(answered, F.col("fetched_at"))).alias("last_answered_at"),
         )
@@ -68,20 +92,35 @@ def live_service_poll(
     data_dir: str,
     root: str | None = None,
     every: str | None = None,
-    service: WebService = WebService(),
+    service: WebService = REPLAY,
 ) -> DataFrame:
-    """Poll the services for all regions, once or at an interval, and store what they answer."""
-    endpoints = read_endpoints(spark, data_dir)
+    """Poll the services for all regions, once or at an interval, and store what they answer.
 
-    def poll(_tick: DataFrame, target: Lake) -> None:
+    By default the polls recorded in ``poll_replies`` stand in for the network, one after another.
+    """
+    lake, endpoints = Lake(spark, root), read_endpoints(spark, data_dir)
+
+    def on_tick(_tick: DataFrame, target: Lake, poll_no: int | None) -> None:
+        recorded = None
+        if poll_no is not None:
+            recorded = read_table(target.spark, data_dir, "poll_replies")
+            recorded = recorded.filter(F.col("poll_no") == poll_no)
         regions = read_table(target.spark, data_dir, "grid_regions")
-        run_together(
-            target.spark,
-            lambda: poll_generation(regions, endpoints, service, target),
-            lambda: poll_forecasts(regions, endpoints, service, target),
-        )
+        poll(regions, endpoints, service, target, recorded)
 
-    lake = Lake(spark, root)
+    polls = [None]
+    if service.caller.transport is replay_recording:
+        if every:
+            raise RejectedInput("a recording ends, so polling at an interval needs a live service")
+        recording = read_table(spark, data_dir, "poll_replies")
+        polls = sorted(recording.agg(F.collect_set("poll_no")).first()[0])
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    runner.run(ticks, poll, lake, "poll", every)
+    for poll_no in polls:
+        runner.run(ticks, partial(on_tick, poll_no=poll_no), lake, "poll", every)
     return summarise_polls(lake)
+
+
+def _with_recording(requests: DataFrame, recorded: DataFrame, service: WebService) -> DataFrame:
+    allowed = recorded.filter(F.col("attempt") <= service.caller.max_attempts)
+    recording = F.collect_set(F.struct("attempt", "status", "body")).alias("recording")
+    return join_large(requests, allowed.groupBy(*REGION_KEY).agg(recording), REGION_KEY, "left")

@@ -10,11 +10,12 @@ from heliolake.functions import utc
 from heliolake.operators.asof import as_of_join
 from heliolake.operators.latest import first_per_key
 from heliolake.operators.windows import span
-from heliolake.payloads.replies import quarantine, successful_replies
+from heliolake.payloads.replies import decoded_once, quarantine, successful_replies
 from heliolake.payloads.weather import decode_hours, inspect_weather
 from heliolake.schemas import LIVE_FORECAST
 from heliolake.session import run_together
 from heliolake.settled import REGION_HOUR
+from heliolake.sources.bronze import WEATHER
 from heliolake.sources.lake import Lake, Table
 from heliolake.sources.tables import read_table, stream_table
 from heliolake.streaming import runner
@@ -22,6 +23,8 @@ from heliolake.streaming import runner
 _CAPTURED_ROW = ["region_id", "time", "captured_at_utc"]
 _OUTPUT = ("generation_mw", "capacity_mwp")
 _WATCHED = ("shortwave_radiation", "temperature_2m", "cloud_cover")
+# An hour's day of captures is shared out among tasks in blocks of this length.
+_CAPTURE_BLOCK = 10 * utc.MINUTE
 
 CURRENT_FORECAST = Table(
     "gold",
@@ -55,16 +58,17 @@ CAPTURES_WITH_FORECAST = Table(
 
 
 def update_forecast(replies: DataFrame, lake: Lake) -> None:
-    """Upsert the hours of sound live answers, the newest run winning; quarantine the unsound."""
+    """Add sound live runs to bronze, serve the newest for each hour, and quarantine the unsound."""
     live = successful_replies(replies.filter(F.col("source") == LIVE_FORECAST))
-    inspected = inspect_weather(live)
     newest_first = [F.desc(name) for name in ("fetched_at", "reply_id", "position")]
     newest = partial(first_per_key, key=["region_id", "time"], order=newest_first)
-    run_together(
-        lake.spark,
-        lambda: lake.fold(CURRENT_FORECAST, decode_hours(inspected), newest),
-        lambda: quarantine({"weather": inspected}, lake),
-    )
+    with decoded_once(inspect_weather(live), decode_hours, schemas.ORIGIN) as (hours, rejected):
+        run_together(
+            lake.spark,
+            lambda: lake.append_new(WEATHER, hours, ["reply_id", "position"], stored=True),
+            lambda: lake.fold(CURRENT_FORECAST, hours, newest),
+            lambda: quarantine(rejected, "weather", lake, stored=True),
+        )
 
 
 def with_forecast_in_force(captured: DataFrame, hours: DataFrame) -> DataFrame:
@@ -75,9 +79,9 @@ def with_forecast_in_force(captured: DataFrame, hours: DataFrame) -> DataFrame:
         .distinct()
     )
     rows = captured.withColumn("hour", utc.floor_to("time", utc.HOUR))
-    return as_of_join(
-        rows, forecasts, REGION_HOUR, "captured_at_utc", "forecast_fetched_at", within=None
-    ).drop("hour")
+    times = ("captured_at_utc", "forecast_fetched_at")
+    joined = as_of_join(rows, forecasts, REGION_HOUR, *times, within=None, block=_CAPTURE_BLOCK)
+    return joined.drop("hour")
 
 
 def append_with_forecast(captures: DataFrame, hours: DataFrame, lake: Lake) -> None:

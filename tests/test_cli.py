@@ -4,8 +4,10 @@ import pytest
 
 from heliolake import cli
 from heliolake.jobs import JOBS
+from heliolake.models.day_ahead import EVALUATED_MODEL
+from heliolake.models.output_model import OutputModel, Settings
 from tests.builders import HOUR, NOON, add_file, vintage, weather_spec
-from tests.support import rows_of
+from tests.support import rows_of, sample_folder
 
 
 @pytest.fixture(autouse=True)
@@ -35,4 +37,11 @@ def test_services_are_called_only_when_asked_for():
     parse = cli.build_parser().parse_args
     assert not parse(["weather_ingest", "tables"]).live
     assert parse(["weather_ingest", "tables", "--live", "--connections", "4"]).connections == 4
-    assert parse(["live_service_poll", "tables"]).live
+    assert not parse(["live_service_poll", "tables"]).live
+    assert parse(["live_service_poll", "tables", "--live"]).live
+
+
+def test_tuned_settings_reach_the_saved_model(lake):
+    tables = sample_folder("sf0.001")
+    cli.main(["day_ahead_model", tables, "--root", lake.root, "--region-penalty", "100"])
+    assert OutputModel.load(lake, EVALUATED_MODEL).settings == Settings(region_penalty=100)

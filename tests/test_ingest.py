@@ -2,13 +2,14 @@
 
 import json
 
-from heliolake.ingest.failures import FAILED_SPECS
+from heliolake.ingest.failures import failed_specs
 from heliolake.ingest.generation import RAW_GENERATION, load_generation
-from heliolake.ingest.rebuild import REPLY_TABLES, archive_answers, rebuild_bronze
+from heliolake.ingest.rebuild import archive_answers, rebuild_bronze
 from heliolake.ingest.regions import RAW_REGIONS, decode_regions, fetch_region_lists
 from heliolake.ingest.vintages import store_captures
 from heliolake.ingest.weather import RAW_WEATHER, load_weather, only_operational
-from heliolake.payloads.replies import QUARANTINE
+from heliolake.payloads.replies import read_quarantine
+from heliolake.schemas import REPLY_TABLES
 from heliolake.sources.bronze import GENERATION, VINTAGES, WEATHER
 from heliolake.sources.services import RecordedService, WebService
 from heliolake.sources.transport import Caller, Reply, skip_wait
@@ -67,7 +68,7 @@ def test_a_weather_rerun_fetches_only_failed_live_and_uncached_specs(table, lake
             (4, "live_forecast", 0, 1),
             (5, "historical_forecast", 0, 1),
         ]
-    assert lake.read(FAILED_SPECS).count() == 6
+    assert lake.read(failed_specs("weather")).count() == 6
 
 
 def test_a_backfill_stores_a_spec_once_its_last_chunk_has_arrived(table, lake):
@@ -149,7 +150,7 @@ def test_captures_are_all_kept_and_failed_ones_explained(table, lake):
         (1, NOON, at("2025-07-01"), 6),
         (2, NOON, instant, 9),
     ]
-    assert rows_of(lake.read(QUARANTINE), "reply_id", "verdict") == [
+    assert rows_of(read_quarantine(lake), "reply_id", "verdict") == [
         (2, "status_429"),
         (6, "no_answer"),
         (7, "no_header"),
@@ -168,7 +169,7 @@ def test_rebuilding_twice_from_the_archive_leaves_the_same_rows(table, lake, tmp
     assert rows_of(lake.read(WEATHER), "cloud_cover", "fetched_at") == [(40, instant)]
     assert rows_of(lake.read(GENERATION), "generation_mw", "fetched_at") == [(5, instant)]
     assert rows_of(lake.read(VINTAGES), "generation_mw", "captured_at_utc") == [(5, instant)]
-    rejected = rows_of(lake.read(QUARANTINE), "verdict", "body")
+    rejected = rows_of(read_quarantine(lake), "verdict", "body")
     assert rejected == [("not_json_object", "cut\noff")] * 3
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from heliolake.jobs import JOBS
-from heliolake.payloads.replies import QUARANTINE
+from heliolake.payloads.replies import read_quarantine
 from heliolake.sources import lake as lake_module
 from heliolake.sources.services import WebService
 from heliolake.sources.tables import stream_table
@@ -108,7 +108,7 @@ def test_a_late_capture_joins_two_sessions_over_midnight(table, lake):
 def test_unsound_live_forecasts_are_quarantined(table, lake):
     replies = [reply(1, {}, source="live_forecast"), reply(2, {}, source="era5")]
     update_forecast(table("weather_replies", replies), lake)
-    assert rows_of(lake.read(QUARANTINE), "reply_id", "verdict") == [(1, "no_hourly")]
+    assert rows_of(read_quarantine(lake), "reply_id", "verdict") == [(1, "no_hourly")]
 
 
 def test_polls_are_stamped_when_they_happen_and_feed_the_streams(spark, tmp_path, lake):
