@@ -13,10 +13,10 @@ STATEMENTS = {path.stem for path in Path(heliolake.__file__).parent.rglob("*.sql
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
-def test_job_agrees_with_its_sql(spark, awkward_dir, name):
+def test_job_agrees_with_its_sql(spark, awkward_dir, written_plans, name):
     result = JOBS[name](spark, awkward_dir)
     expected = run_sql(sql_text(name), awkward_dir)
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
     for unscalable in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "EvalPython"):
-        assert unscalable not in plan_of(result)
+        assert not any(unscalable in plan for plan in [*written_plans, plan_of(result)])
