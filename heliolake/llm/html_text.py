@@ -7,45 +7,27 @@ that decides which neighbours continue the article, and which clusters of links
 See Sun, Song and Liao, "DOM based content extraction via text density" (2011).
 
 Density cannot tell prose from a reader's comment or a cookie notice. So text that the markup
-itself calls furniture counts as link text, and what it calls the article weighs more.
+itself calls furniture counts as link text, and sums near the headline weigh more.
 """
 
 import math
-import re
 from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import attrgetter
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.llm.batches import map_texts
 from heliolake.llm.frames import read_corpus, with_fields
-from heliolake.llm.html_tree import BLOCKS, HEADINGS, Node, parse_html
-
-# The elements, the words in class names, ids and roles, and the headings that announce furniture.
-_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select svg".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
-)
-_FURNITURE_HEADING = re.compile(
-    r"(\d+ )?(readers?'? |user )?(comments?|replies|responses)( \(\d+\))?|leave a (reply|comment)"
-    r"|related( articles| posts| stories)?|advertisement",
-    re.IGNORECASE,
-)
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*|'[^']*|\S*)""", re.IGNORECASE)
-_CLASS = re.compile(r"""(?<![\w-])class\s*=\s*("[^"]*|'[^']*|\S*)""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDDEN = re.compile(
-    r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display:\s*none|aria-hidden=["']?true""",
-    re.IGNORECASE,
-)
-# How much more a sum counts inside an article element, and again beside the headline.
-_DECLARED_WEIGHT = 4.0
-# The least sum of an unnamed neighbour that continues the article, as a share of the core's.
-_CONTINUATION_SHARE = 0.2
+from heliolake.llm.html_hints import find_headline, read_hints
+from heliolake.llm.html_tree import BLOCKS, HEADINGS, Node, page_title, parse_html, text_blocks
+
+# The factor on a sum for each sign that its node is the article, or is not.
+_SIGN_WEIGHT = 4.0
+# The least share of the core that a box must have to continue it, or to stand for it.
+_FAIR_SHARE = 0.2
+# A box with the headline and no more characters than this may be just the head of the article.
+_MAX_HEAD_CHARS = 400
+_PARAGRAPHS = HEADINGS | {"p", "pre"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -66,15 +48,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    lines = groupby(_Page(parse_html(html)).article(), attrgetter("line"))
-    blocks = (" ".join("".join(run.text for run in runs).split()) for _, runs in lines)
-    return "\n".join(filter(None, blocks))
+    nodes = parse_html(html)
+    read_hints(nodes)
+    _measure_densities(nodes)
+    return "\n".join(text_blocks(_article(nodes, find_headline(nodes, page_title(html)))))
 
 
 def composite_density(
     chars: int, tags: int, link_chars: int, links: int, link_share: float
 ) -> float:
     """Characters per tag, scaled down by links. ``link_share`` is that of the whole body."""
+    if not chars:
+        return 0.0
     tags = max(tags, 1)
     noise = chars / max(chars - link_chars, 1) * link_chars + link_share * chars
     plainness = chars / max(link_chars, 1) * tags / max(links, 1)
@@ -86,143 +71,95 @@ def _main_texts(pages: list[bytes]) -> dict[str, Sequence]:
     return {"text": texts, "n_chars": [len(text) for text in texts]}
 
 
-class _Page:
-    """The measures of a page's nodes, as lists in the order of the nodes."""
-
-    def __init__(self, nodes: list[Node]) -> None:
-        self.nodes = nodes
-        self.chars = [len(node.text.strip()) for node in nodes]
-        self.tags = [0] * len(nodes)
-        self.has_landmark = [node.tag in ("h1", "main") for node in nodes]
-        for node in reversed(nodes[1:]):
-            own, parent = node.index, node.parent.index
-            self.chars[parent] += self.chars[own]
-            # Emphasis and the like are part of prose, so only blocks and links count as tags.
-            self.tags[parent] += self.tags[own] + (node.tag in BLOCKS or node.tag == "a")
-            self.has_landmark[parent] |= self.has_landmark[own]
-        self._read_declarations()
-        self._measure_densities()
-
-    def article(self) -> Iterator[Node]:
-        """The runs of text of the article, in order."""
-        core = max(filter(self._is_container, self.nodes), key=self._weighted_sum)
-        path = [core]
-        while path[-1].parent:
-            path.append(path[-1].parent)
-        threshold = min(self.density[node.index] for node in path)
-        position, end = self._extent(path, threshold)
-        while position < end:
-            node = self.nodes[position]
-            if self.is_furniture[position] or self._is_link_cluster(node, threshold):
-                position = node.end
-                continue
-            if node.text:
-                yield node
+def _measure_densities(nodes: list[Node]) -> None:
+    for node in reversed(nodes[1:]):
+        if node.is_linked or node.is_furniture:
+            node.link_chars, node.links = node.chars, node.tags
+        node.parent.link_chars += node.link_chars
+        node.parent.links += node.links + (node.tag == "a")
+    share = max(nodes[0].link_chars, 1) / max(nodes[0].chars, 1)
+    for node in nodes:
+        node.density = composite_density(node.chars, node.tags, node.link_chars, node.links, share)
+        if node.parent:
+            node.parent.density_sum += node.density
+
+
+def _article(nodes: list[Node], headline: Node | None) -> Iterator[Node]:
+    """The nodes from the headline to the last continuation of the core, but for clutter."""
+    core = _core(nodes, _headed_box(headline) if headline else nodes[0])
+    path = [core]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    threshold = min(node.density for node in path)
+
+    parts = [next((node for node in path if node.tag == "article"), core)]
+    if not core.in_article:
+        for step in path[:-1]:
+            dense = (node for node in step.parent.children if node.density >= threshold)
+            parts += [node for node in dense if _continues(node, step, core)]
+    position, end = min(part.index for part in parts), max(part.end for part in parts)
+    if headline and not parts[0].has_landmark:
+        position = min(position, headline.index)
+    while position < end:
+        node = nodes[position]
+        if node.is_furniture or _is_link_cluster(node, threshold):
+            position = node.end
+        else:
+            yield node
             position += 1
 
-    def _read_declarations(self) -> None:
-        """Pass down what the markup says: furniture, links, the article and its headline."""
-        size = len(self.nodes)
-        self.is_furniture, self.is_linked, self.in_article = ([False] * size for _ in range(3))
-        self.headline = None
-        announced = {node.parent.parent for node in self.nodes if self._announces_furniture(node)}
-        for node in self.nodes[1:]:
-            own, parent = node.index, node.parent.index
-            self.in_article[own] = self.in_article[parent] or node.tag == "article"
-            self.is_linked[own] = self.is_linked[parent] or node.tag == "a"
-            self.is_furniture[own] = self.is_furniture[parent] or (
-                bool(node.tag) and self._is_declared_furniture(node, node in announced)
-            )
-            is_plain = self.chars[own] and not self.is_furniture[own] and not self.is_linked[own]
-            if not self.headline and node.text and is_plain and node.parent.block.tag == "h1":
-                self.headline = node.parent.block
-
-    def _announces_furniture(self, node: Node) -> bool:
-        """Whether this is the text of a heading like "3 comments" at the top of its container."""
-        if not node.text or node.parent.tag not in HEADINGS or node.parent.tag == "h1":
-            return False
-        is_first = node.parent.index - node.parent.parent.index <= 2
-        return is_first and bool(_FURNITURE_HEADING.fullmatch(node.text.strip()))
-
-    def _is_declared_furniture(self, node: Node, announced: bool) -> bool:
-        if node.tag in _FURNITURE_TAGS or (node.attributes and _HIDDEN.search(node.attributes)):
-            return True
-        if node.tag == "header":
-            return not self.in_article[node.index] and node.parent.tag != "main"
-        naming = " ".join(_NAMING.findall(node.attributes))
-        names = {word.lower() for word in _NAME_WORD.findall(naming)}
-        is_page_header = "header" in names and not self.in_article[node.index]
-        if not (announced or is_page_header or node.tag == "form" or names & _FURNITURE_NAMES):
-            return False
-        # A form or a class like "has-sidebar" may also wrap the whole page.
-        wraps_page = 2 * self.chars[node.index] > self.chars[0] or node.tag in ("article", "main")
-        return not (wraps_page and self.has_landmark[node.index])
-
-    def _measure_densities(self) -> None:
-        size = len(self.nodes)
-        self.link_chars, self.links = [0] * size, [0] * size
-        for node in reversed(self.nodes[1:]):
-            own, parent = node.index, node.parent.index
-            if self.is_linked[own] or self.is_furniture[own]:
-                self.link_chars[own], self.links[own] = self.chars[own], self.tags[own]
-            self.link_chars[parent] += self.link_chars[own]
-            self.links[parent] += self.links[own] + (node.tag == "a")
-        link_share = max(self.link_chars[0], 1) / max(self.chars[0], 1)
-        self.density = [
-            composite_density(chars, *others, link_share) if chars else 0.0
-            for chars, *others in zip(self.chars, self.tags, self.link_chars, self.links)
-        ]
-        self.density_sum, self.blocks = [0.0] * size, [0] * size
-        for node in self.nodes[1:]:
-            self.density_sum[node.parent.index] += self.density[node.index]
-            self.blocks[node.parent.index] += node.tag in BLOCKS
-
-    def _is_container(self, node: Node) -> bool:
-        """Whether a node could be a whole article, rather than one paragraph."""
-        holds_blocks = self.blocks[node.index] and node.block.tag not in ("p", "pre", *HEADINGS)
-        is_candidate = holds_blocks or node.tag in ("body", "main", "article")
-        return is_candidate and not self.is_furniture[node.index]
-
-    def _weighted_sum(self, node: Node) -> float:
-        titled = self.headline.parent if self.headline else self.nodes[0]
-        beside_headline = titled.index <= node.index < titled.end
-        weight = _DECLARED_WEIGHT ** (self.in_article[node.index] + beside_headline)
-        return weight * self.density_sum[node.index]
-
-    def _extent(self, path: list[Node], threshold: float) -> tuple[int, int]:
-        """The nodes from the headline to the last neighbour that continues the core."""
-        core = path[0]
-        parts = [next((node for node in path if node.tag == "article"), core)]
-        if not self.in_article[core.index]:
-            on_path = {node.parent: node for node in path}
-            parts += [
-                node
-                for node in self.nodes[1:]
-                if node.parent in on_path
-                and self.density[node.index] >= threshold
-                and self._continues(node, on_path[node.parent], core)
-            ]
-        start, end = min(part.index for part in parts), max(part.end for part in parts)
-        lacks_headline = self.headline and not self.has_landmark[parts[0].index]
-        return min(start, self.headline.index) if lacks_headline else start, end
-
-    def _continues(self, node: Node, sibling: Node, core: Node) -> bool:
-        """Whether a node is built like its sibling on the path to the core."""
-        if node is sibling or node.tag != sibling.tag:
-            return False
-        classes = _CLASS.findall(node.attributes)
-        if classes != _CLASS.findall(sibling.attributes):
-            return False
-        if classes or node.tag == "section":
-            return True
-        own = node.index
-        is_flat_prose = 2 <= self.blocks[own] == self.tags[own] - self.links[own]
-        is_substantial = self.density_sum[own] >= _CONTINUATION_SHARE * self.density_sum[core.index]
-        return is_flat_prose and is_substantial and not self.has_landmark[sibling.index]
-
-    def _is_link_cluster(self, node: Node, threshold: float) -> bool:
-        own = node.index
-        mostly_links = self.links[own] >= 2 and 2 * self.link_chars[own] > self.chars[own]
-        is_box = node.tag in BLOCKS and node.tag != "p" and node.tag not in HEADINGS
-        only_links = self.link_chars[own] == self.chars[own]
-        return mostly_links and is_box and (only_links or self.density[own] < threshold)
+
+def _core(nodes: list[Node], headed: Node) -> Node:
+    """The container with the highest weighted sum of densities."""
+
+    def could_be_article(node: Node) -> bool:
+        holds_blocks = node.tags > node.links and node.block.tag not in _PARAGRAPHS
+        return (holds_blocks or node.tag in ("body", "main", "article")) and not node.is_furniture
+
+    def weighted_sum(node: Node) -> float:
+        signs = node.in_article + headed.contains(node) - _holds_only_boxes(node)
+        return _SIGN_WEIGHT**signs * node.density_sum
+
+    core = max(filter(could_be_article, nodes), key=weighted_sum)
+    # A frame around the headline's box and other boxes owes its sum to those others.
+    is_frame = core.contains(headed) and not _paragraphs(core)
+    return headed if is_frame and headed.plain_chars >= _FAIR_SHARE * core.plain_chars else core
+
+
+def _headed_box(headline: Node) -> Node:
+    """The smallest box that has the headline and the prose under it."""
+    box = headline
+    while box.parent and box.chars == headline.chars:
+        box = box.parent
+    if not box.parent or box.chars > _MAX_HEAD_CHARS or box.tag == "article":
+        return box
+    after = (node for node in box.parent.children if node.index > box.index and node.plain_chars)
+    prose = takewhile(lambda node: node.tags - node.links <= max(_paragraphs(node), 1), after)
+    return box.parent if sum(node.plain_chars for node in prose) > box.chars else box
+
+
+def _paragraphs(node: Node) -> int:
+    return sum(child.tag in ("p", "") and child.plain_chars > 0 for child in node.children)
+
+
+def _holds_only_boxes(node: Node) -> bool:
+    """Comments and teasers come in boxes of several blocks, where an article has paragraphs."""
+    boxes = [child for child in node.children if child.plain_chars and child.tag not in HEADINGS]
+    return all(box.tags > box.links and len(box.children) > 1 for box in boxes)
+
+
+def _continues(node: Node, sibling: Node, core: Node) -> bool:
+    """Whether a node is built like its sibling on the path to the core."""
+    if node is sibling or (node.tag, node.classes) != (sibling.tag, sibling.classes):
+        return False
+    if node.classes or node.tag == "section":
+        return True
+    is_prose = 2 <= _paragraphs(node) >= node.tags - node.links - 1
+    is_substantial = node.density_sum >= _FAIR_SHARE * core.density_sum
+    return is_prose and is_substantial and not sibling.has_landmark
+
+
+def _is_link_cluster(node: Node, threshold: float) -> bool:
+    is_box = node.tag in BLOCKS and node.tag not in _PARAGRAPHS
+    mostly_links = node.links >= 2 and node.link_chars > node.plain_chars
+    return is_box and mostly_links and (node.density < threshold or not node.plain_chars)

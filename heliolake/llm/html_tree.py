@@ -2,8 +2,11 @@
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
+from operator import attrgetter
 
 # HTML's elements that break the flow of text, and those that never have content.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -32,6 +35,8 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_CLASS = re.compile(r"""(?<![\w-])class\s*=\s*("[^"]*|'[^']*|\S*)""", re.IGNORECASE)
+_TITLE = re.compile(r"<title\b[^<>]*+>([^<]*+)", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -47,7 +52,36 @@ class Node:
     # Runs of text with the same number lie in one block.
     line: int = 0
     end: int = 0
+    # The nearest block element, which may be this one.
     block: "Node | None" = None
+    children: list["Node"] = field(default_factory=list)
+
+    # What lies below. Emphasis and the like are part of prose, so only blocks and links are tags.
+    chars: int = 0
+    tags: int = 0
+    link_chars: int = 0
+    links: int = 0
+    has_landmark: bool = False
+    density: float = 0.0
+    density_sum: float = 0.0
+    # What lies above.
+    in_article: bool = False
+    is_linked: bool = False
+    is_furniture: bool = False
+
+    @property
+    def plain_chars(self) -> int:
+        """The characters outside links."""
+        return self.chars - self.link_chars
+
+    @property
+    def classes(self) -> list[str]:
+        """The class attribute as written, if there is one."""
+        return _CLASS.findall(self.attributes)
+
+    def contains(self, other: "Node") -> bool:
+        """Whether the other node is this one or lies below it."""
+        return self.index <= other.index < self.end
 
 
 def parse_html(html: str) -> list[Node]:
@@ -66,9 +100,34 @@ def parse_html(html: str) -> list[Node]:
             builder.open(tag, markup["attributes"])
     builder.add_text(html[position:])
     builder.close("body")
+    for node in builder.nodes[1:]:
+        node.parent.children.append(node)
+    for node in reversed(builder.nodes[1:]):
+        node.chars += len(node.text.strip())
+        node.has_landmark |= node.tag in ("h1", "main")
+        node.parent.chars += node.chars
+        node.parent.tags += node.tags + (node.tag in BLOCKS or node.tag == "a")
+        node.parent.has_landmark |= node.has_landmark
     return builder.nodes
 
 
+def page_title(html: str) -> str:
+    """The text of the title element, or nothing."""
+    found = _TITLE.search(html)
+    return " ".join(_decoded(found[1]).split()) if found else ""
+
+
+def text_blocks(nodes: Iterable[Node]) -> list[str]:
+    """The blocks that some nodes' runs of text form, trimmed and with single spaces."""
+    lines = groupby((node for node in nodes if node.text), attrgetter("line"))
+    blocks = (" ".join("".join(run.text for run in runs).split()) for _, runs in lines)
+    return [block for block in blocks if block]
+
+
+def _decoded(raw: str) -> str:
+    return unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
+
+
 class _TreeBuilder:
     def __init__(self) -> None:
         self._current = body = Node(0, "body", None)
@@ -79,8 +138,7 @@ class _TreeBuilder:
 
     def add_text(self, raw: str) -> None:
         if raw:
-            text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
-            index = len(self.nodes)
+            index, text = len(self.nodes), _decoded(raw)
             self.nodes.append(Node(index, "", self._current, "", text, self._line, index + 1))
 
     def open(self, tag: str, attributes: str) -> None:

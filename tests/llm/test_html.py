@@ -41,6 +41,10 @@ LAYOUTS = {
     "in a form": '<form><div class="has-sidebar"><div>{h1}{first}{second}</div>{menu}</form>',
     "announced comments": "<div>{h1}{first}{second}<div><h3>3 Comments</h3>{rant}</div></div>",
     "hidden": '<div>{h1}{first}<p hidden>x</p><p style="display: none">y</p>{second}</div>',
+    "head box": "{menu}<div><div>{h1}<p class=share>Share</p></div>{divs}</div>{foot}",
+    "logo and title": """<title>The headline | Daily Example</title><div><h1>Daily</h1><p>News</p>
+        </div>{notice}<div><h2>The headline</h2><div>{first}{second}</div></div>""",
+    "long thread": "<div>{h1}{first}{second}</div><div>" + "{comments}" * 12 + "</div>",
     "bare": "{h1}{first}{second}",
 }
 
@@ -72,7 +76,7 @@ def test_links_lower_the_density():
     assert densities[0] > densities[1] > composite_density(300, 3, 300, 3, 0.2) == 0
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a x='", "<!--", "</p>", '<p a="b" ', "<style ", "<"])
+@pytest.mark.parametrize("piece", ["<h1>x", "<a x='", "<!--", "</p>", '<p a="b" ', "<style ", "<"])
 def test_pathological_pages_take_linear_time(piece):
     assert main_text("<p>text</p>" + piece * 50_000).startswith("text")
 
