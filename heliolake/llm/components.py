@@ -31,8 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = F.min_by("b", _priority("b", step))
         merge = materialize(ends.groupBy("node").agg(lowest.alias("root")))
         merges.append(merge)
-        merged = _renamed(_renamed(stars, "a", merge), "b", merge).where("a != b")
-        links = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        links = _renamed(_renamed(stars, "a", merge), "b", merge).where("a != b")
     roots = merges.pop() if merges else stars.toDF("node", "root")
     for merge in reversed(merges):
         roots = materialize(_renamed(merge, "root", roots))

@@ -104,8 +104,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
     groups = shared.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
-    entries = materialize(look_up(shared.select("fingerprint", "root"), groups, ["root"]))
-    return look_up(prints, entries, ["fingerprint"], "left").select(
+    entries = look_up(shared.select("fingerprint", "root"), materialize(groups), ["root"])
+    return look_up(prints, materialize(entries), ["fingerprint"], "left").select(
         "identity",
         "fingerprint",
         F.coalesce("first", "identity").alias("first"),
