@@ -102,7 +102,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str |
     """At least one block of items. Only a single item can make one larger than asked."""
     items = benchmark.select(F.col("item_id").cast("string"), as_bytes("text").alias("text"))
     block, size = [], 0
-    for item_id, text in items.where(F.length("text") > 0).distinct().toLocalIterator():
+    for item_id, text in items.where(F.length("text") > 0).toLocalIterator():
         if block and size + len(text) > block_bytes:
             yield block
             block, size = [], 0
