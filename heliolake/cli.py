@@ -74,7 +74,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif kinds[name] is bool:
             command.add_argument(flag, action="store_true", help=_HELP[name])
         elif default is parameter.empty:
-            command.add_argument(flag, required=True)
+            command.add_argument(flag, type=_PARSERS.get(kinds[name], str), required=True)
         else:
             explanation = _HELP.get(name, "default: %(default)s")
             parse = _PARSERS.get(kinds[name], str)

@@ -8,6 +8,7 @@ from heliolake.curated.generation import (
     solar_position,
     yield_profile_quantiles,
 )
+from heliolake.curated.refresh import lake_refresh, refresh_from_replies
 from heliolake.curated.weather import (
     parent_weather,
     silver_join,
@@ -22,6 +23,7 @@ from heliolake.forecasting.weather_skill import (
     forecast_error_by_lead,
     live_forecast_changes,
 )
+from heliolake.ingest.compaction import compact_vintages, vintage_compaction
 from heliolake.ingest.fields import requested_columns
 from heliolake.ingest.generation import generation_backfill, generation_bronze, generation_merge
 from heliolake.ingest.outcomes import load_outcomes
@@ -44,6 +46,7 @@ from heliolake.models.day_ahead import (
     serve_forecasts,
 )
 from heliolake.models.intervals import day_ahead_intervals
+from heliolake.models.nowcast import nowcast_model
 from heliolake.models.response import robust_response_fit
 from heliolake.models.settlement import settled_value_model
 from heliolake.models.tuning import model_tuning
@@ -119,6 +122,8 @@ JOBS = {
         region_refresh,
         vintage_capture,
         vintage_append,
+        vintage_compaction,
+        compact_vintages,
         weather_ingest,
         weather_bronze,
         weather_merge,
@@ -144,6 +149,8 @@ JOBS = {
         silver_join,
         weather_half_hourly,
         parent_weather,
+        lake_refresh,
+        refresh_from_replies,
         vintage_vs_settled,
         revision_by_age,
         revision_quantiles,
@@ -172,6 +179,7 @@ JOBS = {
         day_ahead_intervals,
         robust_response_fit,
         settled_value_model,
+        nowcast_model,
         model_tuning,
         vintage_stream,
         capture_sessions_stream,

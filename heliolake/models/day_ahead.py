@@ -40,9 +40,9 @@ OUTPUT_FORECASTS = Table(
 )
 
 
-def day_ahead_samples(periods: DataFrame, hours: DataFrame) -> DataFrame:
-    """The supply point periods with a capacity and a day-ahead radiation forecast, stored once."""
-    weather = _with_radiation(hours, DAY_AHEAD)
+def day_ahead_samples(periods: DataFrame, hours: DataFrame, feed: Feed = DAY_AHEAD) -> DataFrame:
+    """The supply point periods with a capacity and a radiation forecast, stored once."""
+    weather = _with_radiation(hours, feed)
     return materialize(join_large(_sized_output(periods), weather, REGION_HOUR).drop("hour"))
 
 

@@ -65,12 +65,14 @@ class OutputModel:
         placed = look_up(pooled, self.regions, ["region_id"], "left")
         return placed.select(*rows.columns, regional_output().alias(name))
 
-    def save(self, lake: Lake, name: str) -> None:
-        """Store the model as the newest version of ``name``. Earlier versions stay."""
+    def save(self, lake: Lake, name: str, attachments: Mapping[str, str] | None = None) -> None:
+        """Store the model, with any further text files, as the newest version of ``name``."""
         folder = NewFolder(_versions(lake, name), "version")
         self.regions.write.parquet((folder / "regions").uri)
         description = {"inputs": INPUTS, "settings": asdict(self.settings), "weights": self.weights}
         (folder / "model.json").write_text(json.dumps(description, indent=2))
+        for file, text in (attachments or {}).items():
+            (folder / file).write_text(text)
         (folder / "_READY").touch()
 
     @classmethod

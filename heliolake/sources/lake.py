@@ -6,7 +6,7 @@ so each table must have one writer at a time.
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
@@ -89,6 +89,10 @@ class Table:
         """A table like this one under another name."""
         return replace(self, name=name)
 
+    def laid_out(self, layout: Layout) -> "Table":
+        """The same table, for a write that deals its rows out in another way."""
+        return replace(self, layout=layout)
+
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """Add the derived partition column."""
         if self.dated_by is None:
@@ -138,6 +142,11 @@ class Lake:
         touched = table.partitions(rows).collect()
         return self._open_folders(table, [_folder_of(partition) for partition in touched])
 
+    def read_dates(self, table: Table, dates: Iterable[date | str]) -> DataFrame:
+        """The stored rows of some days or months, of every series."""
+        *series, calendar = table.partition_by
+        return self._open_folders(table, [f"{'*/' * len(series)}{calendar}={at}" for at in dates])
+
     def read_since(self, table: Table, first: date) -> DataFrame:
         """The stored rows from a day on, of a table that is split by day alone."""
         [column] = table.partition_by
@@ -146,7 +155,7 @@ class Lake:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in new files, leaving every stored file alone. Returns their partition sizes."""
-        self._finish_stopped_merges(table)
+        self.recover(table)
         self._write(table, rows, "append")
         return table.partition_sizes(rows)
 
@@ -159,7 +168,7 @@ class Lake:
         span of time need a look, and file statistics let Spark skip all others. The rows are read
         several times, so they are staged unless the caller says that they are ``stored``.
         """
-        self._finish_stopped_merges(table)
+        self.recover(table)
         if not self.has(table):
             self._write(table, rows, "append")
             return
@@ -176,7 +185,7 @@ class Lake:
         """
         if over is not None and not table.can_empty:
             raise ValueError(f"the partitions of {table.name} cannot be emptied")
-        self._finish_stopped_merges(table)
+        self.recover(table)
         exists, content = self.has(table), table.conform(rows)
         if exists and over is not None:
             emptied = table.partitions(over).subtract(table.partitions(rows))
@@ -192,21 +201,26 @@ class Lake:
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``.
-
-        Spark swaps a partition by deleting it and then moving the new one in. To survive a stop
-        in between, the new content goes to a journal first, which the next write completes.
-        """
-        self._finish_stopped_merges(table)
+        """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``."""
+        self.recover(table)
         if not self.has(table):
             self._write(table, combine(self.read(table), rows), "append")
             return
-        entry = NewFolder(self._journal(table), "merge")
         with staged(rows) as incoming:
-            combined = combine(self.read_touched(table, incoming), incoming)
-            merged = write_and_reopen(table.conform(combined), entry)
+            self.rewrite(table, combine(self.read_touched(table, incoming), incoming))
+
+    def rewrite(
+        self, table: Table, rows: DataFrame, deal: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Replace partitions by rows that were read from them, dealt to tasks by ``deal``.
+
+        Spark swaps a partition by deleting it and then moving the new one in. To survive a stop
+        in between, the new content goes to a journal first, which :meth:`recover` completes.
+        """
+        entry = NewFolder(self._journal(table), "merge")
+        journalled = write_and_reopen(table.conform(rows), entry)
         (entry / "_READY").touch()
-        self._write(table, merged, "overwrite")
+        self._write(table, deal(journalled) if deal else journalled, "overwrite")
         # A half-deleted entry must not look complete.
         entry.remove("_READY")
         entry.remove()
@@ -222,6 +236,15 @@ class Lake:
             lambda stored, new: reduce(stored.select(*table.columns).unionByName(new)),
         )
 
+    def recover(self, table: Table) -> None:
+        """Complete any rewrite that was stopped. Every write begins with this."""
+        for entry in self._journal(table).children():
+            if (entry / "_READY").exists() and not (entry / "_RECOVERED").exists():
+                log.warning("completing the stopped rewrite in %s", entry.uri)
+                merged = self.spark.read.schema(ddl(table.schema)).parquet(entry.uri)
+                self._write(table, merged, "overwrite")
+                (entry / "_RECOVERED").touch()
+
     def _no_rows(self, table: Table) -> DataFrame:
         return conform(self.spark.range(1).limit(0), table.schema)
 
@@ -245,14 +268,6 @@ class Lake:
     def _journal(self, table: Table) -> Location:
         return Location(self.spark, f"{self.root}/journal/{table.layer}/{table.name}")
 
-    def _finish_stopped_merges(self, table: Table) -> None:
-        for entry in self._journal(table).children():
-            if (entry / "_READY").exists() and not (entry / "_RECOVERED").exists():
-                log.warning("completing the stopped merge in %s", entry.uri)
-                merged = self.spark.read.schema(ddl(table.schema)).parquet(entry.uri)
-                self._write(table, merged, "overwrite")
-                (entry / "_RECOVERED").touch()
-
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         self._write_conformed(table, table.conform(rows), mode)
 

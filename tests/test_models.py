@@ -12,6 +12,7 @@ from heliolake.models import day_ahead
 from heliolake.models.attribution import attribute
 from heliolake.models.clusters import cluster_profiles, daily_profiles
 from heliolake.models.intervals import QUANTILES, predict_range
+from heliolake.models.nowcast import nowcast_model
 from heliolake.models.output_model import INPUTS, OutputModel, Settings, as_lessons
 from heliolake.models.response import DELTA, fit_performance_ratios, robust_response_fit
 from heliolake.models.scores import MODEL_SCORES
@@ -271,3 +272,25 @@ def test_a_profile_needs_every_hour_of_the_day(table):
     [(region, periods, profile)] = rows_of(profiles)
     assert (region, periods) == (1, 24)
     assert profile == pytest.approx([hour / 10 for hour in range(24)])
+
+
+def test_the_nowcast_predicts_every_held_out_sample_and_beats_both_baselines(spark, lake):
+    samples = """
+        WITH captures AS (
+            SELECT region_id, captured_at_utc, arg_max(generation_mw, time) AS known_mw
+            FROM vintages WHERE entity_type = 'gsp' AND generation_mw IS NOT NULL GROUP BY ALL),
+        periods AS (
+            SELECT * FROM generation_periods WHERE entity_type = 'gsp'
+            QUALIFY row_number() OVER (PARTITION BY region_id, time ORDER BY fetched_at DESC) = 1),
+        hours AS (
+            SELECT region_id, time AS hour FROM weather_hours WHERE source = 'historical_forecast'
+            GROUP BY ALL HAVING arg_max_null(shortwave_radiation, fetched_at) IS NOT NULL)
+        SELECT region_id, captured_at_utc, time, capacity_mwp, known_mw, generation_mw AS actual_mw
+        FROM captures JOIN periods USING (region_id) JOIN hours USING (region_id)
+        WHERE capacity_mwp > 0 AND hour = date_trunc('hour', time) AND time >= captured_at_utc
+            AND time < captured_at_utc + INTERVAL 3 HOUR AND captured_at_utc >= '2025-04-01'"""
+    predicted = nowcast_model(spark, sample_folder("sf0.01"), lake.root)
+    assert_same_rows(predicted.drop("predicted_mw"), run_sql(samples, sample_folder("sf0.01")))
+    assert predicted.filter("predicted_mw BETWEEN 0 AND capacity_mwp").count() == predicted.count()
+    scores = dict(rows_of(lake.read(MODEL_SCORES), "metric", "value"))
+    assert scores["mae_mw"] < 0.95 * min(scores["persistence_mae_mw"], scores["radiation_mae_mw"])
