@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import datetime
 
@@ -26,11 +26,11 @@ _HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="heliolake", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
         command.add_argument("data_dir", help="a folder of <table>.parquet, or the root of a lake")
@@ -39,10 +39,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
-    job, output = JOBS[options.pop("job")], options.pop("output")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, output = jobs[options.pop("job")], options.pop("output")
     if "live" in options:
         caller = Caller(HttpTransport(options.pop("timeout")), options.pop("attempts"))
         service = WebService(caller, options.pop("connections"))
