@@ -24,11 +24,12 @@ _FORMS = {
     "password": ("*##", "&####", "?" * 12),
     "street": ("## & Street", "### & Road", "# & Avenue", "#### & & Lane", "## & Drive"),
     "figure": (
-        *("#", "##", "###", "19##", "20##", "#.#", "##.##", "#.#.##", "#,###", "##%", "######"),
+        *("#", "##", "###", "#.#", "##.##", "#.#.##", "#,###", "##%", "######"),
         *("20##-0#-1#", "1#/0#/20##", "1#:##", "v#.#", "^^-###", "#th", "*#", "3##.4##.#.##"),
         *("https://*.com/*/##", "*.txt", "## ## ###", "20## 20##", "#" * 8),
     ),
     "thing": ("&", "&", "& &", "& & &", "^^^", "^" * 9, "^^ ^^-^^"),
+    "year": ("19##", "20##"),
     "place": ("&",),
     "word": ("*",),
 }
@@ -59,6 +60,7 @@ _TOPICS = (
     (["in {place}", *[" ".join(["{place}"] * times) for times in (1, 2, 12)]], ["{place}"]),
     (["the {place}", "{thing} {place}"], ["{place}", "{place}, {word} {place}"]),
     (["{thing}", "from {thing}"], ["{thing}"]),
+    (["{figure} {thing} {year}", "in {year}", "{year}"], ["{year}", "{figure}"]),
 )
 # Phrases that look like the above but hold nothing personal.
 _HARMLESS = (

@@ -16,7 +16,7 @@ from heliolake.llm.words import WHITE_SPACE, Words, scramble
 TITLES = "Mr Mrs Ms Mx Miss Dr Prof Sir Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
 _TITLE_HASHES = Words([title.lower().encode() for title in TITLES]).hashes()
-_SEPARATORS = WHITE_SPACE + b'!"#$&()*,:;<=>?[\\]^`{|}~'
+_SEPARATORS = WHITE_SPACE + b'!"#$%&()*,:;<=>?[\\]^`{|}~'
 _SHAPES = bytes.maketrans(
     (ascii_uppercase + ascii_lowercase + digits).encode() + bytes(range(128, 256)),
     b"A" * 26 + b"a" * 26 + b"9" * 10 + b"a" * 128,
@@ -26,7 +26,7 @@ _CODE_CLASSES = _CLASS_BITS[ord("9")] | _CLASS_BITS[ord("@")]
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 9, 12, 16, 20, 32)
 # Each feature template is an attribute of the token so many places on.
 _TEMPLATES = (
-    *[(attribute, 0) for attribute in ("word", "shape", "outline", "length", "gap")],
+    *[(attribute, 0) for attribute in ("sort", "word", "shape", "outline", "length", "gap")],
     *[(attribute, -1) for attribute in ("cue", "outline", "gap")],
     *[(attribute, 1) for attribute in ("word", "outline")],
     *[(attribute, -2) for attribute in ("cue", "outline")],
@@ -76,50 +76,47 @@ def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
     return Tagger(kinds, known_values, fit_weights(batches, n_features, len(kinds) + 1))
 
 
+class _Forms:
+    """How each word is written, and what comes between it and the next."""
+
+    def __init__(self, words: Words) -> None:
+        data, lengths = np.frombuffer(words.buffer, np.uint8), words.ends - words.starts
+        has_second = np.append(words.starts[1:], len(data)) - words.ends > 1
+        self._next, second = data[words.ends], data[words.ends + 1] * has_second
+        self.gap = self._next + 256 * second.astype(np.int32)
+        self.ends_line = (self._next == ord("\n")) | (second == ord("\n"))
+
+        self.word = words.hashes(words.buffer.lower())
+        self.classes, self.is_capital = _character_classes(words)
+        self.is_title = np.zeros(len(words), bool)
+        self.is_title[self.is_capital] = np.isin(self.word[self.is_capital], _TITLE_HASHES)
+        self.has_digit_or_at = self.classes & _CODE_CLASSES > 0
+        self.is_code = self.has_digit_or_at & (lengths > 4)
+        comes_again = self.word == words.shifted(self.word, 1)
+        self.stands_alone = comes_again | (self.is_code & (lengths > 6))
+        self.stutters = comes_again & words.shifted(comes_again, -1)
+        has_small_letters = self.classes & _CLASS_BITS[ord("a")] > 0
+        self.is_name_part = self.is_capital & has_small_letters & ~self.stutters & ~self.is_title
+
+
 class _Tokens:
     """The tokens of some texts: words without the punctuation around them."""
 
     def __init__(self, texts: Sequence[str], settled: Sequence[Sequence[Span]]) -> None:
         self._words = words = _trimmed(Words([text.encode() for text in texts], _SEPARATORS))
-        data = np.frombuffer(words.buffer, np.uint8)
-        self._continuations = np.flatnonzero(data >> 6 == 2)
+        self._continuations = np.flatnonzero(np.frombuffer(words.buffer, np.uint8) >> 6 == 2)
         self.is_settled = self.labels(settled, PATTERN_KINDS) > 0
-        # The first two bytes between each token and the next.
-        has_two = np.append(words.starts[1:], len(data)) - words.ends > 1
-        gap = data[words.ends] + 256 * has_two * data[words.ends + 1].astype(np.int64)
-        self._ends_line = (gap % 256 == ord("\n")) | (gap // 256 == ord("\n"))
-
-        lengths = words.ends - words.starts
-        word = words.hashes(words.buffer.lower())
-        classes, is_capital = _character_classes(words)
-        has_digit_or_at = classes & _CODE_CLASSES > 0
-        is_code = has_digit_or_at & (lengths > 4)
-        stutters = (word == words.shifted(word, -1)) & (word == words.shifted(word, 1))
-        is_title_case = is_capital & (classes & _CLASS_BITS[ord("a")] > 0)
-        self._mentions = np.flatnonzero(is_code | (is_title_case & ~stutters))
-        likeness = word[self._mentions]
-        likeness[is_code[self._mentions]] = self._code_hashes(np.flatnonzero(is_code))
+        form = _Forms(words)
+        self._ends_value = form.ends_line | form.is_followed_by(b".,;") | form.stands_alone
+        runs_on = form.is_name_part & words.shifted(form.is_name_part, 1)
+        self._joints = np.flatnonzero(runs_on & (form.gap == ord(" ")))
+
+        self._mentions = np.flatnonzero(form.is_code | form.is_name_part)
+        likeness = form.word[self._mentions]
+        likeness[form.is_code[self._mentions]] = self._code_hashes(np.flatnonzero(form.is_code))
         keys = scramble(likeness) + words.owners[self._mentions].astype(np.uint64)
-        self._groups = alike = pd.factorize(keys)[0]
-
-        # A capital marks a proper noun only if the text has it inside a sentence somewhere.
-        is_title = np.zeros(len(words), bool)
-        is_title[is_capital] = np.isin(word[is_capital], _TITLE_HASHES)
-        ends_sentence = self._ends_line | (np.isin(gap % 256, [*b".!?"]) & ~is_title)
-        is_telling = is_capital & ~words.shifted(ends_sentence, -1, fill=True)
-        is_proper = np.zeros(len(words), bool)
-        is_proper[self._mentions] = np.bincount(alike, is_telling[self._mentions])[alike] > 0
-        outline = classes.astype(np.int64)
-        for flag in (is_capital, is_proper, is_title, stutters, self.is_settled):
-            outline = 2 * outline + flag
-        self.attributes = {
-            "word": word,
-            "cue": scramble(word + gap.astype(np.uint64)),
-            "shape": words.hashes(words.buffer.translate(_SHAPES)) * is_code,
-            "outline": outline,
-            "length": 16 * outline + has_digit_or_at * np.digitize(lengths, _LENGTH_STEPS),
-            "gap": gap,
-        }
+        self._groups = pd.factorize(keys)[0]
+        self.attributes = self._attributes(form)
 
     def graph(self, known_values: Mapping[str, pd.Index]) -> Graph:
         """The tokens with their features numbered, and those that are alike in groups."""
@@ -130,7 +127,8 @@ class _Tokens:
         for row, (attribute, offset) in zip(features, _TEMPLATES):
             row[:] = used + words.shifted(ids[attribute], offset)
             used += len(known_values[attribute]) + 2
-        return Graph(features, np.flatnonzero(np.diff(words.owners)), self._mentions, self._groups)
+        breaks = np.flatnonzero(np.diff(words.owners))
+        return Graph(features, breaks, self._joints, self._mentions, self._groups)
 
     def labels(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
         """The label of each token, from the span that it overlaps."""
@@ -145,19 +143,45 @@ class _Tokens:
         return labels
 
     def spans(self, labels: np.ndarray, kinds: Sequence[str]) -> list[list[Span]]:
-        """Join the tokens that follow each other on a line with one label."""
+        """Join neighbouring tokens with one label, unless they are two values."""
         words = self._words
-        goes_on = (labels == words.shifted(labels, 1)) & ~self._ends_line
+        goes_on = (labels == words.shifted(labels, 1)) & ~self._ends_value
         lasts = np.flatnonzero((labels > 0) & ~goes_on)
         firsts = np.flatnonzero((labels > 0) & ~words.shifted(goes_on, -1))
         texts = words.owners[firsts]
-        starts = self._code_points(words.starts[firsts], texts).tolist()
+        # A span that goes on after a bracketed token, such as an area code, takes the bracket.
+        data, begins = np.frombuffer(words.buffer, np.uint8), words.starts[firsts]
+        is_bracketed = (data[begins - 1] == ord("(")) & (data[words.ends[firsts]] == ord(")"))
+        starts = self._code_points(begins - (is_bracketed & (firsts < lasts)), texts).tolist()
         ends = self._code_points(words.ends[lasts], texts).tolist()
         found = [[] for _ in words.counts]
         for text, label, start, end in zip(texts, labels[firsts], starts, ends):
             found[text].append((kinds[label - 1], start, end))
         return found
 
+    def _attributes(self, form: _Forms) -> dict[str, np.ndarray]:
+        words = self._words
+        # A capital marks a proper noun only if the text has it inside a sentence somewhere.
+        ends_sentence = form.ends_line | (form.is_followed_by(b".!?") & ~form.is_title)
+        is_telling = form.is_capital & ~words.shifted(ends_sentence, -1, fill=True)
+        telling_mentions = np.bincount(self._groups, is_telling[self._mentions])
+        is_proper = np.zeros(len(words), bool)
+        is_proper[self._mentions] = telling_mentions[self._groups] > 0
+        outline = form.classes.astype(np.int32)
+        for flag in (form.is_capital, is_proper, form.is_title, form.stutters, self.is_settled):
+            outline = 2 * outline + flag
+        length = np.digitize(words.ends - words.starts, _LENGTH_STEPS)
+        return {
+            # Coarse enough to be known for any token, so that odd ones fall back on ordinary.
+            "sort": 2 * form.is_code + form.is_name_part,
+            "word": form.word,
+            "cue": scramble(form.word + form.gap.astype(np.uint64)),
+            "shape": words.hashes(words.buffer.translate(_SHAPES)) * form.is_code,
+            "outline": outline,
+            "length": 16 * outline + form.has_digit_or_at * length,
+            "gap": form.gap,
+        }
+
     def _code_points(self, positions: np.ndarray, texts: np.ndarray | int) -> np.ndarray:
         """Turn positions in the buffer into code points from the start of their texts."""
         origins = self._words.offsets[texts]
@@ -193,4 +217,5 @@ def _character_classes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     classes = np.bitwise_or.reduceat(bits, np.column_stack([words.starts, words.ends]).ravel())[::2]
     # In UTF-8, the capitals of Latin-1 run from C3 80 to C3 9E.
     is_accented_capital = (data[words.starts] == 0xC3) & (data[words.starts + 1] <= 0x9E)
+    classes[is_accented_capital] |= _CLASS_BITS[ord("A")]
     return classes, (bits[words.starts] == _CLASS_BITS[ord("A")]) | is_accented_capital

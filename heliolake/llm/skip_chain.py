@@ -11,6 +11,7 @@ Arrays over labels and tokens have a row per label. Label 0 is ordinary text.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
@@ -18,10 +19,10 @@ import numpy as np
 _SWEEPS = 6
 # Scores further below the best than this are raised to it, which keeps products from vanishing.
 _SCORE_RANGE = 20.0
-# For features, chain and skip edges. Edges that grow strong early keep messages from settling.
-_LEARNING_RATES = (1.5, 0.3, 0.5)
+# For each part of the weights. Edges that grow strong early keep messages from settling.
+_LEARNING_RATES = (2.0, 0.2, 0.5, 0.2)
 # Keeps the words that stood near a mention only by chance at a weight of zero.
-_L1_PENALTY = 2.0
+_L1_PENALTY = 1.0
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,8 @@ class Graph:
     features: np.ndarray
     # The tokens that are followed by another text, where the chain is broken.
     breaks: np.ndarray
+    # The tokens that seem to form one name with the next, where the chain has another potential.
+    joints: np.ndarray
     # The tokens that may have skip edges, and the group of each, numbered from 0 without gaps.
     mentions: np.ndarray
     groups: np.ndarray
@@ -39,10 +42,11 @@ class Graph:
 
 @dataclass(frozen=True)
 class Weights:
-    """Log potentials: by feature and label, and by the two labels of a chain or skip edge."""
+    """Log potentials: by feature and label, and by the two labels of each kind of edge."""
 
     features: np.ndarray
     chain: np.ndarray
+    joint: np.ndarray
     skip: np.ndarray
 
 
@@ -50,10 +54,10 @@ class Beliefs:
     """The outcome of passing sum-product messages along all edges of a graph."""
 
     def __init__(self, graph: Graph, weights: Weights) -> None:
-        self._breaks = graph.breaks
-        self._chain, self._skip = np.exp(weights.chain), np.exp(weights.skip)
-        scores = sum(weights.features.take(row, axis=0) for row in graph.features)
-        self._own = _normalised(_exponentiated(np.ascontiguousarray(scores.T)))
+        self._breaks, self._joints = graph.breaks, graph.joints
+        self._chain, self._joint, self._skip = np.exp([weights.chain, weights.joint, weights.skip])
+        scores = (weights.features.take(row, axis=0) for row in graph.features)
+        self._own = _normalised(_exponentiated(np.ascontiguousarray(sum(scores).T)))
 
         order = np.lexsort([self._own[0, graph.mentions], graph.groups])
         mentions, groups = graph.mentions[order], graph.groups[order]
@@ -75,28 +79,28 @@ class Beliefs:
         """The probability of each label for each token."""
         return _normalised(self._informed * self._from_left * self._from_right)
 
-    def edge_errors(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """True minus expected counts of each pair of labels, on chain edges and on skip edges."""
+    def edge_errors(self, labels: np.ndarray) -> list[np.ndarray]:
+        """True minus expected counts of each pair of labels, on chain, joint and skip edges."""
         truth = (labels == np.arange(len(self._chain))[:, None]).astype(np.float32)
-        left, right, true_left, true_right = (
-            np.delete(side, self._breaks, axis=1)
-            for side in (*self._chain_ends(), truth[:, :-1], truth[:, 1:])
-        )
-        on_skips = truth[:, self._anchors[self._groups]] @ truth[:, self._repeats].T
-        return (
-            true_left @ true_right.T - _pair_totals(left, self._chain, right),
-            on_skips - _pair_totals(*self._skip_ends),
-        )
-
-    def _chain_ends(self) -> tuple[np.ndarray, np.ndarray]:
-        """What the two ends of each chain edge believe without it."""
         left, right = self._informed * self._from_left, self._informed * self._from_right
-        return left[:, :-1], right[:, 1:]
+        plain = np.delete(np.arange(len(labels) - 1), np.append(self._breaks, self._joints))
+        along = [
+            truth[:, at] @ truth[:, at + 1].T - _pair_totals(left[:, at], edge, right[:, at + 1])
+            for at, edge in ((plain, self._chain), (self._joints, self._joint))
+        ]
+        on_skips = truth[:, self._anchors[self._groups]] @ truth[:, self._repeats].T
+        return [*along, on_skips - _pair_totals(*self._skip_ends)]
 
     def _pass_along_chain(self) -> None:
-        left, right = self._chain_ends()
-        self._from_left[:, 1:] = _normalised(self._chain.T @ left)
-        self._from_right[:, :-1] = _normalised(self._chain @ right)
+        def messages(senders: np.ndarray, chain: np.ndarray, joint: np.ndarray) -> np.ndarray:
+            sent = chain @ senders
+            sent[:, self._joints] = joint @ senders[:, self._joints]
+            return _normalised(sent)
+
+        senders = self._informed[:, :-1] * self._from_left[:, :-1]
+        self._from_left[:, 1:] = messages(senders, self._chain.T, self._joint.T)
+        senders = self._informed[:, 1:] * self._from_right[:, 1:]
+        self._from_right[:, :-1] = messages(senders, self._chain, self._joint)
         self._from_left[:, self._breaks + 1] = 1
         self._from_right[:, self._breaks] = 1
 
@@ -120,12 +124,16 @@ class Beliefs:
 def fit_weights(
     batches: Sequence[tuple[Graph, np.ndarray]], n_features: int, n_labels: int, epochs: int = 5
 ) -> Weights:
-    """Maximise the likelihood of each graph's labels by Adagrad, with beliefs for marginals."""
-    shapes = [(n_features, n_labels), (n_labels, n_labels), (n_labels, n_labels)]
+    """Maximise the likelihood of each graph's labels by Adagrad, with beliefs for marginals.
+
+    The weights of the last epoch are averaged, since those of any one step lean to its batch.
+    """
+    shapes = [(n_features, n_labels), *[(n_labels, n_labels)] * 3]
     parameters = [np.zeros(shape, np.float32) for shape in shapes]
     squares = [np.ones(shape, np.float32) for shape in shapes]
     weights = Weights(*parameters)
-    for graph, labels in [*batches] * epochs:
+    means = [np.zeros(shape, np.float32) for shape in shapes]
+    for epoch, (graph, labels) in product(range(epochs), batches):
         beliefs = Beliefs(graph, weights)
         errors = (labels == np.arange(n_labels)[:, None]) - beliefs.marginals()
         features, templates = graph.features.ravel(), len(graph.features)
@@ -137,7 +145,10 @@ def fit_weights(
             values += step * gradient
             shrinkage = step * _L1_PENALTY / len(batches)
             values -= np.clip(values, -shrinkage, shrinkage)
-    return weights
+        if epoch == epochs - 1:
+            for mean, values in zip(means, parameters):
+                mean += values / len(batches)
+    return Weights(*means)
 
 
 def _exponentiated(scores: np.ndarray) -> np.ndarray:

@@ -73,14 +73,14 @@ def test_patterns_take_linear_time(piece):
 
 def test_beliefs_on_a_loop_are_close_to_the_exact_marginals():
     rng = np.random.default_rng(0)
-    own, chain, skip = (rng.normal(size=shape).astype("f") for shape in [(5, 3), (3, 3), (3, 3)])
+    own, (chain, joint, skip) = (rng.normal(size=size).astype("f") for size in [(5, 3), (3, 3, 3)])
     own[0, 0] -= 2
-    graph = Graph(np.arange(5)[None], np.array([], int), np.array([0, 4]), np.array([0, 0]))
+    graph = Graph(np.arange(5)[None], *[np.array(at, int) for at in ([], [3], [0, 4], [0, 0])])
     exact = np.zeros((3, 5))
     for labels in map(np.array, product(range(3), repeat=5)):
-        edges = chain[labels[:-1], labels[1:]].sum() + skip[labels[0], labels[4]]
+        edges = chain[labels[:3], labels[1:4]].sum() + joint[*labels[3:]] + skip[*labels[::4]]
         exact[labels, range(5)] += np.exp(own[range(5), labels].sum() + edges)
-    found = Beliefs(graph, Weights(own, chain, skip)).marginals()
+    found = Beliefs(graph, Weights(own, chain, joint, skip)).marginals()
     np.testing.assert_allclose(found, exact / exact.sum(axis=0), atol=0.02)
 
 
@@ -94,6 +94,16 @@ def test_one_telling_mention_labels_distant_ones_through_skip_edges(tagger):
     assert tagger.tag([telling, plain], [[], []])[1] == []
 
 
+def test_context_tells_personal_numbers_from_others(tagger):
+    text = "call (555) 201-3344 about account 48213377 and order 55120034 of 2019, to 48213377 at"
+    assert tagged(tagger, f"{prose(1, 9)} {text} 42 Birch Street {prose(2, 9)}") == [
+        ("account", "48213377"),
+        ("account", "48213377"),
+        ("address", "42 Birch Street"),
+        ("contact", "(555) 201-3344"),
+    ]
+
+
 def test_held_out_mentions_are_found(tagger):
     unseen = [row["text"] for row in sample_rows("documents", "sf0.001")]
     examples = planted_examples(unseen, 300, seed=9)
