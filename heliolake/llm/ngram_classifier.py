@@ -8,11 +8,15 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from heliolake.llm.words import Words, bounds_of, run_sums, scramble
 
 _SLOT_BITS = 18
 _CHARACTER_ORDERS = (2, 4)
+_MULTIPLIER = np.uint32(0x9E3779B1)
+# The characters that are hashed at once, however long a text.
+_STRETCH = 2**18
 _FOLDS = 3
 _EPOCHS = 3
 _LEARNING_RATE = 1.0
@@ -29,8 +33,8 @@ class NgramClassifier:
     def probabilities(self, texts: Sequence[bytes], words: Words) -> np.ndarray:
         """The calibrated probability of the label 1, for texts and their words."""
         margins = np.zeros(len(texts))
-        for slots, bounds in _families(texts, words):
-            margins += run_sums(self.weights.take(slots), bounds) / np.maximum(np.diff(bounds), 1)
+        for slots, bounds, share in _occurrences(texts, words):
+            margins += run_sums(self.weights.take(slots), bounds) * share
         return _sigmoid(self.slope * margins + self.intercept)
 
 
@@ -56,29 +60,35 @@ def fit_classifier(texts: Sequence[bytes], targets: np.ndarray) -> NgramClassifi
     return NgramClassifier(mean_weights, slope, intercept + slope * mean_bias)
 
 
-def _families(texts: Sequence[bytes], words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each family of n-grams: the slot of every occurrence, and where each text's begin."""
-    hashes = words.hashes()
+def _occurrences(
+    texts: Sequence[bytes], words: Words
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Stretches of n-grams of one family: their slots, each text's bounds, and its weight."""
+    hashes, share = words.hashes(), 1 / np.maximum(words.counts, 1)
     for grams in (hashes, scramble(hashes + words.shifted(hashes, -1) * np.uint64(31))):
-        yield (grams >> (64 - _SLOT_BITS)).view(np.int64), words.bounds
+        yield (grams >> (64 - _SLOT_BITS)).view(np.int64), words.bounds, share
 
-    # With this padding behind it, an n-gram that ends in one text has nothing of the one before.
+    # With this padding between them, an n-gram that ends in one text has nothing of another.
     padding = "\n" * (max(_CHARACTER_ORDERS) - 1)
     decoded = [text.decode(errors="replace") + padding for text in texts]
-    characters = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4")
-    bounds = bounds_of([len(text) for text in decoded])
-    grams = np.zeros_like(characters)
-    for order in range(1, max(_CHARACTER_ORDERS) + 1):
-        grams = (np.roll(grams, 1) + characters) * np.uint32(0x9E3779B1)
-        if order in _CHARACTER_ORDERS:
-            yield grams >> (32 - _SLOT_BITS), bounds
+    joined, bounds = "".join([padding, *decoded]), bounds_of([len(text) for text in decoded])
+    for start in range(0, bounds[-1], _STRETCH):
+        stretch = joined[start : start + len(padding) + _STRETCH]
+        characters = grams = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
+        size = len(stretch) - len(padding)
+        inside = np.clip(bounds - start, 0, size)
+        for order in range(2, max(_CHARACTER_ORDERS) + 1):
+            grams = grams[:-1] * _MULTIPLIER + characters[order - 1 :]
+            if order in _CHARACTER_ORDERS:
+                yield grams[-size:] * _MULTIPLIER >> (32 - _SLOT_BITS), inside, 1 / np.diff(bounds)
 
 
 def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A sparse vector. Two families may share a slot, which then comes twice."""
-    counted = [np.unique_counts(slots) for slots, _ in _families([text], Words([text]))]
-    slots = np.concatenate([slots for slots, _ in counted], dtype=np.int32)
-    return slots, np.concatenate([n / max(n.sum(), 1) for _, n in counted], dtype=np.float32)
+    """A sparse vector of the frequency in each slot."""
+    slots, _, shares = zip(*_occurrences([text], Words([text])))
+    places, distinct = pd.factorize(np.concatenate(slots, dtype=np.int32))
+    values = np.bincount(places, np.repeat(shares, [len(some) for some in slots]))
+    return distinct, values.astype(np.float32)
 
 
 def _adagrad(

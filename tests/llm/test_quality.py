@@ -85,6 +85,14 @@ def test_probabilities_match_the_share_of_good_texts_under_noisy_labels():
     assert found[1::2].mean() == pytest.approx(0.3, abs=0.05)
 
 
+def test_a_probability_depends_on_neither_the_neighbours_nor_the_stretches(monkeypatch):
+    texts = [b"", *(prose(seed, 300).encode() for seed in range(20)), "é😀".encode()]
+    model = fit_classifier(texts, np.arange(len(texts)) % 2)
+    alone = [model.probabilities([text], Words([text]))[0] for text in texts]
+    monkeypatch.setattr("heliolake.llm.ngram_classifier._STRETCH", 777)
+    assert model.probabilities(texts, Words(texts)) == pytest.approx(alone, rel=1e-9)
+
+
 def test_filtering_scores_once_and_leaves_rows_as_they_are(spark, untrained):
     docs = documents(spark, [prose(0), prose(0), None], [None, None, 1])
     docs = docs.withColumn("kept", F.lit(7))
