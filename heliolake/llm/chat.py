@@ -8,12 +8,14 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from heliolake.llm.chat_template import ChatTemplate, parse_turns, unescape
+from heliolake.llm.frames import read_corpus
+from heliolake.llm.token_counts import bpe_counter
 from heliolake.operators.joins import look_up
 from heliolake.sources.scratch import materialize
 
@@ -59,7 +61,7 @@ def format_chats(
     def render(conversations: pa.Array) -> pa.Array:
         return pa.array([template.render(turns.as_py()) for turns in conversations], arrow_type)
 
-    turns = messages.selectExpr(
+    turns = messages.withColumn("role", F.make_valid_utf8("role")).selectExpr(
         "conv_id", "struct(turn IS NULL AS unnumbered, turn, role, parts) AS message"
     )
     size = f"""aggregate(message.parts, 0L,
@@ -108,6 +110,12 @@ def chat_digests(chats: DataFrame) -> DataFrame:
     return short.union(long)
 
 
+def formatted_chats(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Format every plain-text conversation, with its loss spans and token count."""
+    turns = read_corpus(spark, data_dir, "conversations").withColumn("parts", text_parts("text"))
+    return format_chats(turns, ChatTemplate(count_tokens=bpe_counter(ranks_file)))
+
+
 def _digest(rows: Iterable[dict[str, Any]]) -> dict[str, Any]:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = Counter(loss_chars=0)
