@@ -98,6 +98,10 @@ class _Forms:
         has_small_letters = self.classes & _CLASS_BITS[ord("a")] > 0
         self.is_name_part = self.is_capital & has_small_letters & ~self.stutters & ~self.is_title
 
+    def is_followed_by(self, marks: bytes) -> np.ndarray:
+        """Whether one of these marks comes right after each word."""
+        return np.logical_or.reduce([self._next == mark for mark in marks])
+
 
 class _Tokens:
     """The tokens of some texts: words without the punctuation around them."""
