@@ -8,16 +8,19 @@ from heliolake.llm.html_tree import HEADINGS, Node, text_blocks
 _FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select svg".split())
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    complementary consent contentinfo cookie cookies copyright dialog disqus footer form masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo related replies
+    reply search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 _FURNITURE_HEADING = re.compile(
     r"(\d+ )?(readers?'? |user )?(comments?|replies|responses)( \(\d+\))?|leave a (reply|comment)"
     r"|related( articles| posts| stories)?|advertisement",
     re.IGNORECASE,
 )
+_CONTENT = ("article", "main")
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*|'[^']*|\S*)""", re.IGNORECASE)
+# Such a class says what lies beside an element or what it is about, not what it is.
+_QUALIFIER = re.compile(r"\b(?:has|with|without|no|category|tag)[-_][\w-]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(
     r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display:\s*none|aria-hidden=["']?true""",
@@ -25,42 +28,48 @@ _HIDDEN = re.compile(
 )
 
 
-def read_hints(nodes: list[Node]) -> None:
+def title_heading(nodes: list[Node], title: str) -> Node | None:
+    """The longest heading that makes up much of the title; of equal ones, the highest in rank."""
+    ranked = []
+    for node in nodes:
+        if node.tag in HEADINGS and node.chars <= len(title) and node.tags - node.links <= 2:
+            text = " ".join(text_blocks(nodes[node.index : node.end]))
+            if 3 * len(text) > len(title) and text in title:
+                ranked.append((-len(text), node.tag, -node.index))
+    return nodes[-min(ranked)[-1]] if ranked else None
+
+
+def top_heading(nodes: list[Node]) -> Node | None:
+    """The longest ``h1`` outside furniture. One that is only a link is usually the site's logo."""
+    plain = (node for node in nodes if node.tag == "h1" and node.plain_chars)
+    return max(plain, key=lambda node: node.chars, default=None)
+
+
+def read_hints(nodes: list[Node], titled: Node | None) -> None:
     """Mark the nodes that lie in an article element, in a link or in furniture."""
     for node in nodes[1:]:
         node.in_article = node.parent.in_article or node.tag == "article"
         node.is_linked = node.parent.is_linked or node.tag == "a"
-        node.is_furniture = node.parent.is_furniture or _is_furniture(node, nodes[0])
+        node.is_furniture = node.parent.is_furniture or _is_furniture(node, nodes[0], titled)
 
 
-def find_headline(nodes: list[Node], title: str) -> Node | None:
-    """The longest heading that makes up much of the title, or else the longest top heading."""
-    ranked = []
-    for node in nodes:
-        if node.tag in HEADINGS and not node.is_furniture and node.tags - node.links <= 2:
-            text = " ".join(text_blocks(nodes[node.index : node.end]))
-            is_in_title = 3 * len(text) > len(title) and text in title
-            # A top heading that is only a link is usually the site's logo.
-            if is_in_title or (node.tag == "h1" and node.plain_chars):
-                ranked.append((is_in_title, len(text), node.index))
-    return nodes[max(ranked)[-1]] if ranked else None
-
-
-def _is_furniture(node: Node, body: Node) -> bool:
+def _is_furniture(node: Node, body: Node, titled: Node | None) -> bool:
     if not node.tag:
         return False
-    if node.tag in _FURNITURE_TAGS or _HIDDEN.search(node.attributes):
+    if _HIDDEN.search(node.attributes):
+        return True
+    naming = _QUALIFIER.sub("", " ".join(_NAMING.findall(node.attributes)))
+    names = {node.tag, *(word.lower() for word in _NAME_WORD.findall(naming))}
+    has_title = titled is not None and node.contains(titled)
+    # A form, a careless class name or an unclosed menu may also wrap the article.
+    if (has_title or node.has_landmark) and (2 * node.chars > body.chars or node.tag in _CONTENT):
+        return False
+    if "header" in names:
+        heads_article = node.parent.tag == "main" or (has_title and node.parent is not body)
+        return not (node.in_article or heads_article)
+    if node.tag in _FURNITURE_TAGS:
         return True
-    if node.tag == "header":
-        return not node.in_article and node.parent.tag != "main"
-    naming = " ".join(_NAMING.findall(node.attributes))
-    names = {word.lower() for word in _NAME_WORD.findall(naming)}
-    is_page_header = "header" in names and not node.in_article
-    if is_page_header or node.tag == "form" or names & _FURNITURE_NAMES or _is_announced(node):
-        # A form or a class like "has-sidebar" may also wrap the whole page.
-        wraps_page = 2 * node.chars > body.chars or node.tag in ("article", "main")
-        return not (wraps_page and node.has_landmark)
-    return False
+    return not has_title and (bool(names & _FURNITURE_NAMES) or _is_announced(node))
 
 
 def _is_announced(node: Node) -> bool:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.llm.batches import map_texts
 from heliolake.llm.frames import read_corpus, with_fields
-from heliolake.llm.html_hints import find_headline, read_hints
+from heliolake.llm.html_hints import read_hints, title_heading, top_heading
 from heliolake.llm.html_tree import BLOCKS, HEADINGS, Node, page_title, parse_html, text_blocks
 
 # The factor on a sum for each sign that its node is the article, or is not.
@@ -49,9 +49,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     nodes = parse_html(html)
-    read_hints(nodes)
+    titled = title_heading(nodes, page_title(html))
+    read_hints(nodes, titled)
     _measure_densities(nodes)
-    return "\n".join(text_blocks(_article(nodes, find_headline(nodes, page_title(html)))))
+    headline = titled if titled and not titled.is_furniture else top_heading(nodes)
+    return "\n".join(text_blocks(_article(nodes, headline)))
 
 
 def composite_density(

@@ -45,6 +45,10 @@ LAYOUTS = {
     "logo and title": """<title>The headline | Daily Example</title><div><h1>Daily</h1><p>News</p>
         </div>{notice}<div><h2>The headline</h2><div>{first}{second}</div></div>""",
     "long thread": "<div>{h1}{first}{second}</div><div>" + "{comments}" * 12 + "</div>",
+    "misleading classes": """<title>The headline</title><div class=sidebar-layout><div
+        class="post tag-ads"><header><h2>The headline</h2></header>{first}{second}</div></div>
+        <div id=comments>{rant}</div>""",
+    "unclosed menu": "<nav>{menu}<article>{h1}{first}{second}</article>{foot}",
     "bare": "{h1}{first}{second}",
 }
 
