@@ -42,6 +42,12 @@ class TreeSettings:
     spare_count: int = 2
     discount: float = 0.9
 
+    def __post_init__(self) -> None:
+        if self.min_share < 1e-7 or self.spare_count < 0:
+            raise ValueError("a share below 1e-7 would let the tree outgrow a task's memory")
+        if not 0 < self.discount < 1:
+            raise ValueError("the discount must lie between 0 and 1")
+
 
 @dataclass(frozen=True)
 class LanguageModel:
