@@ -43,6 +43,15 @@ WEATHER = Table(
     order_by=["time"],
     dated_by="time",
 )
+# The live runs within that table. A writer of this folder does not disturb one of the others.
+LIVE_WEATHER = Table(
+    "bronze",
+    f"{WEATHER.name}/source={schemas.LIVE_FORECAST}",
+    {name: kind for name, kind in WEATHER.columns.items() if name != "source"},
+    partition_by=WEATHER.partition_by[1:],
+    order_by=["time"],
+    dated_by="time",
+)
 GENERATION = Table(
     "bronze",
     "generation",

@@ -7,10 +7,12 @@ so each table must have one writer at a time.
 import logging
 import re
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum, auto
+from itertools import compress
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from heliolake.sources.scratch import scratch_folder, staged, write_and_reopen
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
+_LOOKUP_THREADS = 16
 # The characters that Spark writes as %XX in the name of a partition's folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
 
@@ -250,19 +253,21 @@ class Lake:
 
     def _open_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         # Hadoop looks up alternatives that hold a slash one by one, and lists nothing for them.
-        paths = ",".join(f"{table.name}/{folder}" for folder in folders)
-        pattern = f"{self.root}/{table.layer}/{{{paths}}}"
-        if folders and Location(self.spark, pattern).matches_anything():
-            return self._open(table, pattern)
-        return self._no_rows(table)
-
-    def _open(self, table: Table, pattern: str) -> DataFrame:
+        paths = [f"{table.name}/{folder}" for folder in folders]
+        shares = [",".join(paths[start::_LOOKUP_THREADS]) for start in range(_LOOKUP_THREADS)]
+        patterns = [f"{self.root}/{table.layer}/{{{share}}}" for share in shares if share]
+        with ThreadPoolExecutor(_LOOKUP_THREADS) as pool:
+            found = pool.map(lambda uri: Location(self.spark, uri).matches_anything(), patterns)
+        present = list(compress(patterns, found))
+        return self._open(table, *present) if present else self._no_rows(table)
+
+    def _open(self, table: Table, *patterns: str) -> DataFrame:
         reader = self.spark.read.schema(ddl(table.schema)).option("basePath", self.path(table))
         # By default Spark lists each folder in a task of its own, which costs more than listing it.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
         with scoped_settings(self.spark, listing):
-            rows = reader.parquet(pattern)
+            rows = reader.parquet(*patterns)
         return rows.dropna(subset=table.dated_by) if table.can_empty else rows
 
     def _journal(self, table: Table) -> Location:

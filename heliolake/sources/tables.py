@@ -71,7 +71,7 @@ def read_seed(data_dir: str, name: str, lake: Lake, target: Table) -> DataFrame:
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, and raise unless every one of its files has the declared columns and types.
 
-    Both checks run on the executors, and read no more than the footer of a sound file.
+    Both checks run on the executors. Statistics in the footers let them skip sound files.
     """
     folder, partitions = _folder_and_partitions(spark, data_dir, name)
     in_files = _without(INPUT_TABLES[name], partitions)

@@ -15,7 +15,7 @@ from heliolake.payloads.weather import decode_hours, inspect_weather
 from heliolake.schemas import LIVE_FORECAST
 from heliolake.session import run_together
 from heliolake.settled import REGION_HOUR
-from heliolake.sources.bronze import WEATHER
+from heliolake.sources.bronze import LIVE_WEATHER
 from heliolake.sources.lake import Lake, Table
 from heliolake.sources.tables import read_table, stream_table
 from heliolake.streaming import runner
@@ -65,7 +65,7 @@ def update_forecast(replies: DataFrame, lake: Lake) -> None:
     with decoded_once(inspect_weather(live), decode_hours, schemas.ORIGIN) as (hours, rejected):
         run_together(
             lake.spark,
-            lambda: lake.append_new(WEATHER, hours, ["reply_id", "position"], stored=True),
+            lambda: lake.append_new(LIVE_WEATHER, hours, ["reply_id", "position"], stored=True),
             lambda: lake.fold(CURRENT_FORECAST, hours, newest),
             lambda: quarantine(rejected, "weather", lake, stored=True),
         )
