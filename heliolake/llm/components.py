@@ -1,46 +1,48 @@
 """Connected components of a graph of any size, by repeated contraction."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliolake.llm.words import scramble
 from heliolake.operators.joins import look_up
 from heliolake.sources.scratch import materialize
 
 # The links that a task merges at once.
 _LINKS_IN_MEMORY = 2**20
+_STARS = "a long, b long, rank long"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the links ``a, b`` (longs) a ``root``: one node of its component.
 
-    In each step every node merges into its neighbour of the lowest random priority. That shrinks
-    any graph by a steady factor, so that even a chain takes only logarithmically many steps.
-    Each step is stored in the shared folder, and hubs meet only aggregates and salted joins.
+    In each step every node merges into its neighbour of the lowest random rank. That shrinks any
+    graph by a steady factor, so that even a chain takes only logarithmically many steps. Each step
+    is stored in the shared folder, and hubs meet only aggregates and salted joins.
     """
     merges = []
     for step in count():
-        stars = materialize(_as_stars(links, step))
+        stars = materialize(links.mapInArrow(partial(_stars, seed=step), _STARS))
         if stars.isEmpty():
             break
-        ends = stars.select(F.explode(F.array("a", "b")).alias("node"), "b")
-        lowest = F.min_by("b", _priority("b", step))
-        merge = materialize(ends.groupBy("node").agg(lowest.alias("root")))
+        ends = stars.withColumn("node", F.explode(F.array("a", "b")))
+        merge = materialize(ends.groupBy("node").agg(F.min_by("b", "rank").alias("root")))
         merges.append(merge)
-        links = _renamed(_renamed(stars, "a", merge), "b", merge).where("a != b")
-    roots = merges.pop() if merges else stars.toDF("node", "root")
+        links = _renamed(_renamed(stars.drop("rank"), "a", merge), "b", merge).where("a != b")
+    roots = merges.pop() if merges else stars.selectExpr("a AS node", "b AS root")
     for merge in reversed(merges):
         roots = materialize(_renamed(merge, "root", roots))
     return roots
 
 
-def _priority(node: str, step: int) -> Column:
-    """Distinct for distinct nodes, as this hash of a single long is one to one."""
-    return F.xxhash64(F.lit(step), node)
+def spanning_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Inside a task, replace links by about one per node that connect exactly the same nodes."""
+    return (stars.drop_columns("rank") for stars in _stars(batches, seed=0))
 
 
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -48,29 +50,24 @@ def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
-def _as_stars(links: DataFrame, step: int) -> DataFrame:
-    """Before any shuffle, let each task tie every node ``a`` to the lowest ``b`` in reach."""
-
-    def merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += len(batch)
-            if size >= _LINKS_IN_MEMORY:
-                yield _stars(pa.concat_batches(held))
-                held, size = [], 0
-        if held:
-            yield _stars(pa.concat_batches(held))
-
-    ranked = links.select("a", "b", *[_priority(end, step).alias(f"rank_{end}") for end in "ab"])
-    return ranked.mapInArrow(merge_links, "a long, b long")
-
-
-def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
-    ranks = np.concatenate([links["rank_a"], links["rank_b"]])
-    _, first_seen, numbered = np.unique(ranks, return_index=True, return_inverse=True)
-    names = np.concatenate([links["a"], links["b"]])[first_seen]
-    ends = numbered.reshape(2, -1)
+def _stars(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Tie every node ``a`` to the ``b`` of lowest ``rank`` that the links at hand lead to."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= _LINKS_IN_MEMORY:
+            yield _merge(pa.concat_batches(held), seed)
+            held, size = [], 0
+    if held:
+        yield _merge(pa.concat_batches(held), seed)
+
+
+def _merge(links: pa.RecordBatch, seed: int) -> pa.RecordBatch:
+    nodes = np.concatenate([links["a"], links["b"]])
+    drawn = scramble(scramble(nodes.view(np.uint64)) + np.uint64(seed)).view(np.int64)
+    ranks, first_seen, numbered = np.unique(drawn, return_index=True, return_inverse=True)
+    names, ends = nodes[first_seen], numbered.reshape(2, -1)
     lowest = np.arange(len(names))
     while ends.size:
         np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
@@ -79,4 +76,5 @@ def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
         ends = lowest[ends]
         ends = ends[:, ends[0] != ends[1]]
     leaves = np.flatnonzero(lowest != np.arange(len(names)))
-    return pa.record_batch({"a": names[leaves], "b": names[lowest[leaves]]})
+    centres = lowest[leaves]
+    return pa.record_batch({"a": names[leaves], "b": names[centres], "rank": ranks[centres]})

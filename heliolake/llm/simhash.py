@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake.llm.batches import map_texts
-from heliolake.llm.components import connected_components
+from heliolake.llm.components import connected_components, spanning_links
 from heliolake.llm.frames import pack, read_corpus, unpack
 from heliolake.llm.trie_join import hamming_links
 from heliolake.operators.joins import look_up
@@ -96,7 +96,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     classes = materialize(
         prints.groupBy("fingerprint").agg(F.min("identity").alias("first"), F.count("*").alias("n"))
     )
-    roots = connected_components(hamming_links(classes, max_distance)).toDF("fingerprint", "root")
+    links = materialize(hamming_links(classes, max_distance, condense=spanning_links))
+    roots = connected_components(links).toDF("fingerprint", "root")
     # Most documents are alone in their group, and need no entry.
     shared = materialize(
         look_up(classes, roots, ["fingerprint"], "left")

@@ -5,7 +5,7 @@ the two prefixes differ in more bits than the budget. The top of the trie is wal
 down to subtrees of a bounded size. Each surviving pair of subtrees is then walked inside a task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -25,12 +25,16 @@ _ALL_BITS = np.uint64(2**64 - 1)
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, subtree_size: int = SUBTREE_SIZE
+    fingerprints: DataFrame,
+    max_distance: int,
+    subtree_size: int = SUBTREE_SIZE,
+    condense: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> DataFrame:
     """Each pair of fingerprints that differ in at most ``max_distance`` bits, once, as ``a, b``.
 
     ``fingerprints`` is a stored table with a distinct, non-null ``fingerprint`` of type long.
     However they cluster, no task holds more than two subtrees of ``subtree_size`` at a time.
+    ``condense`` may thin the links out in the task that finds them, before any is handed on.
     """
     if subtree_size < 2**_STRIDE:
         raise ValueError(f"subtree_size must be at least {2**_STRIDE}")
@@ -49,7 +53,8 @@ def hamming_links(
                 for a, b in _close_leaves(one, other, max_distance):
                     yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return pairs.selectExpr("a = b", "under_a", "under_b").mapInArrow(walk, "a long, b long")
+    to_walk = pairs.selectExpr("a = b", "under_a", "under_b")
+    return to_walk.mapInArrow(lambda batches: condense(walk(batches)), "a long, b long")
 
 
 def _node_at(depth: int) -> Column:
