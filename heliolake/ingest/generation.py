@@ -112,4 +112,6 @@ def _remember_specs(specs: DataFrame, lake: Lake) -> None:
     def latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return join_large(stored, incoming, ["spec_id"], "left_anti").unionByName(incoming)
 
-    lake.merge(GENERATION_SPECS, GENERATION_SPECS.conform(specs), latest)
+    # The specs may come from this very table, whose files must then stay as they are.
+    known = GENERATION_SPECS.conform(lake.read(GENERATION_SPECS))
+    lake.merge(GENERATION_SPECS, GENERATION_SPECS.conform(specs).subtract(known), latest)

@@ -3,7 +3,7 @@
 import pytest
 
 from heliolake.session import build_session
-from heliolake.sources.files import write_parquet
+from heliolake.sources.files import LOCAL_CHECKSUMS, write_parquet
 from heliolake.sources.lake import Lake
 from tests.awkward import write_awkward_tables
 from tests.builders import as_arrow
@@ -20,6 +20,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/London",
             "spark.driver.memory": "4g",
+            LOCAL_CHECKSUMS: "false",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
