@@ -16,7 +16,7 @@ from heliolake.llm.frames import read_corpus, with_fields
 from heliolake.llm.pii_examples import planted_examples
 from heliolake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from heliolake.llm.pii_tagger import Tagger, fit_tagger
-from heliolake.llm.sampling import collect_texts, thinned
+from heliolake.llm.sampling import bounded_sample, thinned
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -29,7 +29,7 @@ def train_tagger(
     Null texts are skipped, and null or incomplete spans ignored.
     """
     rows = annotated.select(F.make_valid_utf8("text").alias("text"), "spans").dropna(subset="text")
-    sample = collect_texts(thinned(rows, "text", max_rows, seed), max_rows, max_bytes)
+    sample = bounded_sample(thinned(rows, "text", max_rows, seed), max_rows, max_bytes).toArrow()
     examples = []
     for row in sample.to_pylist():
         spans = [(span["kind"], span["start"], span["end"]) for span in row["spans"] or () if span]
@@ -46,7 +46,7 @@ def bootstrap_tagger(
 ) -> Tagger:
     """Fit the field without annotations, on invented mentions in a bounded sample of the texts."""
     drawn = thinned(docs, "doc_id", max_rows, seed).select(F.make_valid_utf8("text").alias("text"))
-    texts = collect_texts(drawn.dropna(), max_rows, max_bytes)["text"].to_pylist()
+    texts = bounded_sample(drawn.dropna(), max_rows, max_bytes).toArrow()["text"].to_pylist()
     return fit_tagger(planted_examples(texts, examples, seed))
 
 

@@ -1,6 +1,6 @@
 """Quality filtering: exact text statistics, and a calibrated classifier over hashed n-grams."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from heliolake.llm.batches import as_bytes, map_texts
 from heliolake.llm.frames import read_corpus, with_fields
 from heliolake.llm.ngram_classifier import NgramClassifier, fit_classifier
-from heliolake.llm.sampling import collect_texts, thinned
+from heliolake.llm.sampling import bounded_sample, thinned
 from heliolake.llm.words import WHITE_SPACE, Words
 from heliolake.operators.joins import look_up
 
@@ -49,8 +49,12 @@ def train_quality_model(
     drawn = thinned(known, "doc_id", max_rows, seed)
     targets = drawn.groupBy("doc_id").agg(F.avg("target").alias("target"))
     labelled = look_up(docs.select("doc_id", as_bytes("text").alias("text")), targets, ["doc_id"])
-    sample = collect_texts(labelled.select("text", "target"), max_rows, max_bytes)
-    return fit_classifier(sample["text"].fill_null(b"").to_pylist(), sample["target"].to_numpy())
+    sample = bounded_sample(labelled.select("text", "target"), max_rows, max_bytes)
+    fitted = sample.mapInArrow(_fit, "weights binary, slope double, intercept double").collect()
+    if not fitted:
+        return fit_classifier([], np.zeros(0))
+    [(weights, slope, intercept)] = fitted
+    return NgramClassifier(np.frombuffer(weights, np.float32), slope, intercept)
 
 
 def judge_quality(
@@ -90,6 +94,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, corpus_quality_model(spark, data_dir)).drop("text")
 
 
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit where the sample lies, so that only the weights come back."""
+    if rows := [row for batch in batches for row in batch.to_pylist()]:
+        targets = np.array([row["target"] for row in rows])
+        model = fit_classifier([row["text"] or b"" for row in rows], targets)
+        yield pa.RecordBatch.from_pylist([vars(model) | {"weights": model.weights.tobytes()}])
+
+
 def _verdict(model: NgramClassifier, limits: Thresholds) -> Column:
     def judge(texts: list[bytes]) -> dict[str, Sequence]:
         words = Words(texts)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +22,8 @@ def thinned(rows: DataFrame, key: str, about: int, seed: int) -> DataFrame:
     return rows.where(uniform(F.lit(seed), key) * rows.count() < about)
 
 
-def collect_texts(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Fetch distinct rows of a thinned table in a fixed random order, until a bound is reached.
+def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """One partition with a thinned table's distinct rows in a fixed random order, up to a bound.
 
     A row whose ``text`` would take over a tenth of ``max_bytes`` alone is passed over.
     """
@@ -33,7 +32,7 @@ def collect_texts(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     chosen = rows.where(size * 10.0 <= max_bytes).distinct().orderBy(*shuffled).limit(max_rows)
     so_far = F.sum(size).over(Window.orderBy(*shuffled).rowsBetween(Window.unboundedPreceding, 0))
     within = chosen.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
-    return within.drop("so_far").toArrow()
+    return within.drop("so_far")
 
 
 def with_draws(rows: DataFrame, key: Sequence[str], seed: int, max_repeats: int) -> DataFrame:
