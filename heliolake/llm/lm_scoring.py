@@ -1,50 +1,52 @@
 """Scoring texts by their probability under a suffix tree learned from the corpus.
 
 Tokens are the words, split at ASCII white space with A to Z lowered, and one end per text. Every
-token of every training text is counted. The root of the tree is the whole vocabulary, which grows
-with the corpus and stays a table. Contexts must make up a least share of the tokens, as the method
-prescribes. Only so many can, so they are sent to the texts, and just the rare words need a join.
+token of every training text is counted. The vocabulary and the tree grow with the corpus and stay
+tables. A text's score is a sum of weights over its n-grams: the weights of the most common ones
+are sent to the texts, and all others are joined.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake.llm.batches import as_bytes, map_texts, pieces
 from heliolake.llm.frames import read_corpus
-from heliolake.llm.suffix_tree import END, Depth, candidate_grams, grow_tree, predict
-from heliolake.llm.words import Words, bounds_of, run_sums
+from heliolake.llm.ngrams import END, Sieve, Tokens, count_grams, gram_hash, hash_grams, spell
+from heliolake.llm.suffix_tree import Depth, gram_weights, grow_tree
+from heliolake.llm.words import Words, bounds_of
 from heliolake.operators.joins import join_large
 from heliolake.sources.scratch import materialize
 
 # What is added to the count of every token at the root, and of the one that stands for unseen ones.
 _PSEUDO_COUNT = 0.1
-# No word is empty, so this can spell the end in the vocabulary.
-_END_TOKEN = b""
+# N-grams above this share of the tokens are broadcast, not joined. No score depends on it.
+_HOT_SHARE = 1e-6
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How far the tree may look back, and how much evidence a context needs.
 
-    An n-gram is frequent if its count exceeds ``min_share`` of all tokens by ``spare_count``. So
-    there are fewer than ``1 / min_share`` of each length, however large the corpus.
+    An n-gram is frequent if its count exceeds ``spare_count``, however large the corpus. For a
+    smaller model, ``min_share`` raises that bound by a share of all tokens.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
+    min_share: float = 0.0
     spare_count: int = 2
     discount: float = 0.9
 
     def __post_init__(self) -> None:
-        if self.min_share < 1e-7 or self.spare_count < 0:
-            raise ValueError("a share below 1e-7 would let the tree outgrow a task's memory")
+        if self.min_share < 0 or self.spare_count < 0:
+            raise ValueError("neither the share nor the spare count may be negative")
         if not 0 < self.discount < 1:
             raise ValueError("the discount must lie between 0 and 1")
 
@@ -56,9 +58,10 @@ class LanguageModel:
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
-    alphabet: Mapping[bytes, int]
-    symbol_counts: np.ndarray
     tree: Sequence[Depth]
+    # By ``gram``: what each occurrence adds to the log10 probability of a text of unseen tokens,
+    # as ``base`` by the root alone and as ``weight`` by the tree.
+    weights: DataFrame
 
 
 def train_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
@@ -67,25 +70,29 @@ def train_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings(
     Null is the empty text, and a repeated row counts each time.
     """
     texts = docs.select(as_bytes("text").alias("text"))
-    vocabulary = materialize(_summed(texts.mapInArrow(_count_words, "token binary, count long")))
+    partial_counts = texts.mapInArrow(_count_words, "token binary, count long")
+    vocabulary = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    is_frequent = F.col("count") > settings.spare_count + settings.min_share * n_tokens
-
-    common = vocabulary.where(is_frequent | (F.col("token") == _END_TOKEN)).toArrow()
-    counts = {_END_TOKEN: 0} | dict(zip(*common.sort_by("token").to_pydict().values()))
-    alphabet = {token: symbol for symbol, token in enumerate(counts)}
-    counted = []
-    for _ in range(settings.max_depth):
-        grams = _count_grams(texts, alphabet, [keys for keys, _ in counted])
-        frequent = grams.where(is_frequent).toArrow().sort_by("gram")
-        counted.append((pd.Index(frequent["gram"].to_numpy()), frequent["count"].to_numpy()))
-
-    symbol_counts = np.array(list(counts.values()))
-    root = (symbol_counts + _PSEUDO_COUNT) / _root_total(n_tokens, n_distinct)
+    above = settings.spare_count + settings.min_share * n_tokens
+
+    words = vocabulary.withColumnRenamed("token", "gram")
+    counted = [words.where(F.col("count") > above)]
+    for length in range(2, settings.max_depth + 2):
+        counted.append(materialize(count_grams(texts, length, Sieve(counted[-1]), above, n_tokens)))
+
+    padded = F.col("count") + _PSEUDO_COUNT
+    root = counted[0].withColumn("probability", padded / _root_total(n_tokens, n_distinct))
     # The Bayesian information criterion: what one more parameter must add to the likelihood.
     min_gain = math.log(n_tokens + 1) / 2
-    tree = grow_tree(symbol_counts, root, counted, settings.discount, min_gain)
-    return LanguageModel(vocabulary, n_tokens, n_distinct, alphabet, symbol_counts, tree)
+    tree = grow_tree(root, counted[1:], settings.discount, min_gain)
+
+    base = F.log10(padded / _PSEUDO_COUNT)
+    terms = words.withColumns({"base": base, "weight": base})
+    for more in gram_weights(tree):
+        terms = terms.unionByName(more.withColumn("base", F.lit(0.0)))
+    sums = [F.sum(name).alias(name) for name in ("base", "weight")]
+    weights = materialize(terms.groupBy("gram", "count").agg(*sums))
+    return LanguageModel(vocabulary, n_tokens, n_distinct, tree, weights)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -95,27 +102,28 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` by the tree, and its ``perplexity`` per token. A null or empty text is just the end.
     Null and repeated ids each keep their row. A model that saw no text scores everything 0.
     """
-    total = _root_total(model.n_tokens, model.n_distinct)
     partly = materialize(
-        docs.select("doc_id", _score_frequent_tokens(model).alias("partly")).select(
+        docs.select("doc_id", _score_hot_grams(model).alias("partly")).select(
             "doc_id", "partly.*", F.monotonically_increasing_id().alias("row")
         )
     )
-    # No context predicts a rare word, so its probability at the root is a factor of its own.
-    # In training none of these words was hot, and Spark splits any that is hot in other texts.
-    rare = partly.select("row", F.explode("rare_words").alias("token"))
-    log_probability = F.log10((F.coalesce("count", F.lit(0)) + _PSEUDO_COUNT) / total)
+    # In training none of these n-grams was hot, and Spark splits any that is hot in other texts.
+    rare = partly.select("row", F.explode("rare_grams").alias("gram"))
     rest = (
-        join_large(rare, model.vocabulary, ["token"], "left")
+        join_large(rare, model.weights, ["gram"])
         .groupBy("row")
-        .agg(F.count("count").alias("rare_known"), F.sum(log_probability).alias("rare_score"))
+        .agg(
+            F.count_if(F.col("base") > 0).alias("rare_known"),
+            F.sum("base").alias("rare_base"),
+            F.sum("weight").alias("rare_score"),
+        )
     )
-    joined = join_large(partly, rest, ["row"], "left").fillna(0, ["rare_known", "rare_score"])
+    joined = join_large(partly, rest, ["row"], "left").fillna(0, rest.columns[1:])
     return joined.selectExpr(
         "doc_id",
         "n_tokens",
         "n_known + rare_known AS n_known",
-        "base_score + rare_score AS base_score",
+        "base_score + rare_base AS base_score",
         "score + rare_score AS score",
         "pow(10, -(score + rare_score) / n_tokens) AS perplexity",
     )
@@ -142,62 +150,53 @@ def _root_total(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + _PSEUDO_COUNT * (n_distinct + 1)
 
 
-def _summed(partial_counts: DataFrame) -> DataFrame:
-    return partial_counts.groupBy(partial_counts.columns[0]).agg(F.sum("count").alias("count"))
-
-
-def _lowered_words(texts: Sequence[bytes]) -> Words:
-    return Words([text.lower() for text in texts])
-
-
-def _with_ends(words: Words, symbols: np.ndarray) -> np.ndarray:
-    """The symbols of the words, with an end after each text and before the first."""
-    return np.insert(symbols, words.bounds, END)
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [_lowered_words(texts).as_arrow() for texts in pieces(batch["text"])]
+        lowered = ([text.lower() for text in texts] for texts in pieces(batch["text"]))
+        words = [Words(texts).as_arrow() for texts in lowered]
         tokens, counts = pa.chunked_array(words).value_counts().flatten()
         yield pa.record_batch({"token": tokens.cast(pa.binary()), "count": counts})
-        yield pa.record_batch({"token": [_END_TOKEN], "count": [len(batch)]})
-
-
-def _count_grams(
-    texts: DataFrame, alphabet: Mapping[bytes, int], frequent: Sequence[pd.Index]
-) -> DataFrame:
-    def keys_in(piece: list[bytes]) -> np.ndarray:
-        words = _lowered_words(piece)
-        return candidate_grams(_with_ends(words, words.ids(alphabet)), frequent)
+        yield pa.record_batch({"token": [END], "count": [len(batch)]})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.concatenate([keys_in(piece) for piece in pieces(batch["text"])])
-            yield from pa.table(list(np.unique_counts(keys)), ["gram", "count"]).to_batches(2**16)
 
-    return _summed(texts.mapInArrow(count, "gram long, count long"))
-
-
-def _score_frequent_tokens(model: LanguageModel) -> Column:
-    """Each text's scores but for the root probabilities of its rare words, which are listed."""
-    alphabet, tree = model.alphabet, model.tree
-    total = _root_total(model.n_tokens, model.n_distinct)
-    # Rare words have the symbol -1, and so take the last entry.
-    at_root = np.append(np.log10((model.symbol_counts + _PSEUDO_COUNT) / total), 0)
-    is_known = np.append(model.symbol_counts > 0, False)
+def _score_hot_grams(model: LanguageModel) -> Column:
+    """Each text's scores but for its other n-grams that may have a weight, which are listed."""
+    sieve, longest = Sieve(model.weights), len(model.tree) + 1
+    unseen = math.log10(_PSEUDO_COUNT / _root_total(model.n_tokens, model.n_distinct))
+    common = model.weights.where(F.col("count") > _HOT_SHARE * model.n_tokens)
+    hot = common.select("gram", "base", "weight", gram_hash("gram").alias("hash")).toArrow()
+    # Of n-grams that share a hash, all but one are left to the join.
+    hot_hashes, rows = np.unique(hot["hash"].to_numpy().view(np.uint64), return_index=True)
+    by_hash, hot_grams = pd.Index(hot_hashes), hot["gram"].combine_chunks().take(rows)
+    bases, weights = (hot[name].to_numpy()[rows] for name in ("base", "weight"))
 
     def score(texts: list[bytes]) -> dict[str, Sequence]:
-        words = _lowered_words(texts)
-        ids = words.ids(alphabet)
-        symbols, bounds = _with_ends(words, ids), bounds_of(words.counts + 1)
-        rare = words.as_arrow().filter(ids < 0).cast(pa.binary())
+        tokens, found = Tokens(texts), []
+        for length in range(1, longest + 1):
+            owners, starts = tokens.grams(length)
+            hashes = hash_grams(tokens.hashes, starts, length)
+            kept = sieve.passes(hashes)
+            grams = spell(tokens.spellings, starts[kept], length)
+            found.append((owners[kept], by_hash.get_indexer(hashes[kept]), grams))
+        owners, places, grams = zip(*found)
+        owners, places = np.concatenate(owners), np.concatenate(places)
+        grams, is_hot = pa.concat_arrays(grams), places >= 0
+        alike = pc.equal(grams.filter(is_hot), hot_grams.take(places[is_hot]))
+        is_hot[places >= 0] = alike.to_numpy(zero_copy_only=False)
+        hot_owners, places = owners[is_hot], places[is_hot]
+        rare = np.flatnonzero(~is_hot)[np.argsort(owners[~is_hot], kind="stable")]
+        bounds = bounds_of(np.bincount(owners[rare], minlength=len(texts)))
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.bincount(hot_owners, values, len(texts))
+
         return {
-            "n_tokens": words.counts + 1,
-            "n_known": run_sums(is_known[symbols[1:]], bounds),
-            "base_score": run_sums(at_root[symbols[1:]], bounds),
-            "score": run_sums(predict(tree, symbols, at_root[symbols])[1:], bounds),
-            "rare_words": pa.ListArray.from_arrays(bounds_of(words.totals(ids < 0)), rare),
+            "n_tokens": tokens.counts,
+            "n_known": per_text(bases[places] > 0).astype(np.int64),
+            "base_score": unseen * tokens.counts + per_text(bases[places]),
+            "score": unseen * tokens.counts + per_text(weights[places]),
+            "rare_grams": pa.ListArray.from_arrays(bounds, grams.take(rare)),
         }
 
     sums = "n_tokens long, n_known long, base_score double, score double"
-    return map_texts(score, f"{sums}, rare_words array<binary>", "text")
+    return map_texts(score, f"{sums}, rare_grams array<binary>", "text")

@@ -1,126 +1,107 @@
-"""A probabilistic suffix tree over integer symbols, as one set of arrays per depth.
+"""A probabilistic suffix tree over words, as two tables per depth.
 
-A node is a context: the last few symbols. Its parent is the same context without the oldest
-symbol. A node stays only if what follows it diverges significantly from what follows its parent,
-or if a longer context needs it. A symbol is predicted from the longest context that stayed.
+A node is a context: the last few tokens. Its parent is the same context without the oldest
+token. A node stays only if what follows it diverges significantly from what follows its parent,
+or if a longer context needs it. A token is predicted from the longest context that stayed.
 See Ron, Singer and Tishby, "The power of amnesia" (1996).
-
-An n-gram is named by its place in the sorted keys of its length. A key is the number of the
-n-gram without its last symbol, which is its context, followed by that symbol.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# This symbol ends a text, and is thereby the context in which the next begins.
-END = 0
-_SYMBOL_BITS = 32
+from heliolake.operators.joins import join_large
+from heliolake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Depth:
-    """The contexts of one length, and the n-grams in which they predict a symbol of their own."""
-
-    grams: pd.Index
-    # By n-gram: the log10 probability of its last symbol after its context.
-    log_probability: np.ndarray
-    # By context: the log10 factor on its parent's probability for every other symbol.
-    log_backoff: np.ndarray
-    retained: np.ndarray
+    """The contexts of one length, and the n-grams in which they predict a token of their own."""
 
-
-def candidate_grams(symbols: np.ndarray, frequent: Sequence[pd.Index]) -> np.ndarray:
-    """The keys of all occurrences of n-grams one longer than the last of ``frequent``.
-
-    An n-gram can be frequent only if both of its shorter parts are, so the others are left out.
-    The stream starts with ``END``, and has -1 for a symbol that is not frequent.
-    """
-    ending = symbols
-    for depth, grams in enumerate(frequent, 1):
-        ending = _longer(symbols, ending, _contexts(symbols, ending, depth), grams)
-    return _keys(symbols, ending, _contexts(symbols, ending, len(frequent) + 1))[1]
+    # By ``gram``: the ``probability`` of its last token after its ``context``, and the one that is
+    # ``inherited`` from that context's parent.
+    grams: DataFrame
+    # By ``context`` that stayed: the ``backoff`` factor on its parent's probabilities.
+    retained: DataFrame
 
 
 def grow_tree(
-    symbol_counts: np.ndarray,
-    root: np.ndarray,
-    counted: Sequence[tuple[pd.Index, np.ndarray]],
-    discount: float,
-    min_gain: float,
+    root: DataFrame, counted: Sequence[DataFrame], discount: float, min_gain: float
 ) -> list[Depth]:
     """Smooth the distribution after every frequent context, and test it against the parent's.
 
-    ``root`` has the symbols' probabilities without context, and ``counted`` the frequent n-grams
-    of length 2, 3 and so on. Each gives up ``discount`` of its count. That and the counts of
-    infrequent n-grams are spread as the parent would, so every distribution sums to 1.
+    ``root`` has each token as a ``gram`` with its ``count`` and ``probability`` without context,
+    and ``counted`` the frequent n-grams of length 2, 3 and so on. Each gives up ``discount`` of
+    its count. That and the counts of infrequent n-grams are spread as the parent would, so every
+    distribution sums to 1.
 
-    The test asks for a divergence, times the context's count, of ``min_gain`` nats for each symbol
+    The test asks for a divergence, times the context's count, of ``min_gain`` nats for each token
     with a probability of its own. That product is the likelihood that the context adds.
     """
-    depths, parents = [], []
-    context_counts, shorter, suffixes = symbol_counts, root, None
-    for grams, counts in counted:
-        context, symbol = np.divmod(grams.to_numpy(), 2**_SYMBOL_BITS)
-        parents.append(suffixes)
+    smoothed = [root]
+    for length, grams in enumerate(counted, 1):
+        smoothed.append(materialize(_smoothed(grams, smoothed[-1], length, discount)))
+    depths = []
+    for length in range(len(counted), 0, -1):
+        contexts = _tested(smoothed[length], min_gain)
         if depths:
-            suffixes = depths[-1].grams.get_indexer(suffixes[context] << _SYMBOL_BITS | symbol)
-        else:
-            suffixes = symbol
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(context, values, len(context_counts))
-
-        own = (counts - discount) / context_counts[context]
-        backoff = 1 - per_context(own)
-        inherited = shorter[suffixes]
-        smoothed = own + backoff[context] * inherited
-        of_other_symbols = backoff * (1 - per_context(inherited)) * np.log(backoff)
-        divergence = per_context(smoothed * np.log(smoothed / inherited)) + of_other_symbols
-        retained = context_counts * divergence > min_gain * per_context(np.ones(len(counts)))
-        depths.append(Depth(grams, np.log10(smoothed), np.log10(backoff), retained))
-        context_counts, shorter = counts, smoothed
-    for depth in range(len(depths) - 1, 0, -1):
-        depths[depth - 1].retained[parents[depth][depths[depth].retained]] = True
+            parents = depths[0].retained.select(_tokens("context", -length).alias("context"))
+            needed = parents.distinct().withColumn("needed", F.lit(True))
+            contexts = join_large(contexts, needed, ["context"], "left")
+        staying = contexts.where("diverges OR needed" if depths else "diverges")
+        retained = materialize(staying.select("context", "context_count", "backoff"))
+        depths.insert(0, Depth(smoothed[length], retained))
     return depths
 
 
-def predict(tree: Sequence[Depth], symbols: np.ndarray, at_root: np.ndarray) -> np.ndarray:
-    """Turn each symbol's log10 probability at the root into that in its longest suffix state."""
-    scores, ending = at_root.copy(), symbols
-    for length, depth in enumerate(tree, 1):
-        contexts = _contexts(symbols, ending, length)
-        ending = _longer(symbols, ending, contexts, depth.grams)
-        reached = np.flatnonzero(contexts >= 0)
-        reached = reached[depth.retained[contexts[reached]]]
-        scores[reached] += depth.log_backoff[contexts[reached]]
-        predicted = reached[ending[reached] >= 0]
-        scores[predicted] = depth.log_probability[ending[predicted]]
-    return scores
-
-
-def _contexts(symbols: np.ndarray, ending: np.ndarray, length: int) -> np.ndarray:
-    """The n-gram before each position, given those that end there. None spans two texts."""
-    before = np.concatenate([[-1], ending[:-1]])
-    if length > 1:
-        before[1:][symbols[:-1] == END] = -1
-    return before
-
-
-def _keys(
-    symbols: np.ndarray, ending: np.ndarray, contexts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    possible = np.flatnonzero((contexts >= 0) & (ending >= 0))
-    return possible, contexts[possible] << _SYMBOL_BITS | symbols[possible]
-
-
-def _longer(
-    symbols: np.ndarray, ending: np.ndarray, contexts: np.ndarray, grams: pd.Index
-) -> np.ndarray:
-    """The n-gram of the next length that ends at each position, or -1."""
-    possible, keys = _keys(symbols, ending, contexts)
-    longer = np.full(len(symbols), -1)
-    longer[possible] = grams.get_indexer(keys)
-    return longer
+def gram_weights(tree: Sequence[Depth]) -> Iterator[DataFrame]:
+    """Tables of the ``weight`` that each occurrence of a ``gram`` adds to a text's log10 score.
+
+    A retained context multiplies its parent's probability by its backoff, whatever follows, and
+    an n-gram of its own makes up the rest. The parents of a retained context are retained, so these
+    factors take each token from its probability at the root to that in its longest suffix state.
+    """
+    for depth in tree:
+        yield depth.retained.selectExpr(
+            "context AS gram", "context_count AS count", "log10(backoff) AS weight"
+        )
+        yield join_large(depth.grams, depth.retained, ["context"], "semi").selectExpr(
+            "gram", "count", "log10(probability / (backoff * inherited)) AS weight"
+        )
+
+
+def _smoothed(grams: DataFrame, shorter: DataFrame, length: int, discount: float) -> DataFrame:
+    grams = grams.withColumn("context", _tokens("gram", length))
+    kept = F.sum("count") - discount * F.count("*")
+    contexts = join_large(
+        grams.groupBy("context").agg(kept.alias("kept")),
+        shorter.selectExpr("gram AS context", "count AS context_count"),
+        ["context"],
+    ).selectExpr("context", "context_count", "1 - kept / context_count AS backoff")
+    inheriting = join_large(
+        grams.withColumn("suffix", _tokens("gram", -length)),
+        shorter.selectExpr("gram AS suffix", "probability AS inherited"),
+        ["suffix"],
+    )
+    own = (F.col("count") - discount) / F.col("context_count")
+    # Spark can split a context with many followers only if the other side comes from storage.
+    return (
+        join_large(inheriting, materialize(contexts), ["context"])
+        .withColumn("probability", own + F.col("backoff") * F.col("inherited"))
+        .drop("suffix")
+    )
+
+
+def _tested(grams: DataFrame, min_gain: float) -> DataFrame:
+    of_own_tokens = F.expr("sum(probability * ln(probability / inherited))")
+    of_other_tokens = F.expr("backoff * (1 - sum(inherited)) * ln(backoff)")
+    gain = F.col("context_count") * (of_own_tokens + of_other_tokens)
+    diverges = gain > min_gain * F.count("*")
+    return grams.groupBy("context", "context_count", "backoff").agg(diverges.alias("diverges"))
+
+
+def _tokens(gram: str, count: int) -> Column:
+    """The first so many tokens of an n-gram, or the last ones if the count is negative."""
+    return F.substring_index(F.col(gram).cast("string"), " ", count).cast("binary")

@@ -83,7 +83,32 @@ def test_scores_agree_with_a_plain_tree_of_mixed_depths(spark):
     model = train_language_model(documents(spark, training).repartition(3), settings)
     found = rows_of(score_texts(documents(spark, others), model), "doc_id", "score")
     assert [score for _, score in found] == pytest.approx([plain.score(text) for text in others])
-    assert all(len(depth.grams) < 1 / settings.min_share for depth in model.tree)
+    assert all(depth.grams.count() < 1 / settings.min_share for depth in model.tree)
+
+
+def test_a_phrase_seen_three_times_gets_its_contexts_among_a_million_tokens(spark):
+    training = ["a " * 1000] * 1100 + ["x y z"] * 3
+    plain = PlainTree(training, TreeSettings())
+    assert (b"x",) in plain.states
+    model = train_language_model(documents(spark, training))
+    [found] = score_texts(documents(spark, ["x y z"]), model).collect()
+    assert found.score == pytest.approx(plain.score("x y z"))
+    assert found.score > found.base_score + 10
+
+
+def test_scores_are_the_same_whether_weights_are_broadcast_or_joined(spark, monkeypatch):
+    rng = random.Random(1)
+    phrases = ["a b c d", "e b c f", "g", "é h", "G b"]
+    texts = [" ".join(rng.choices(phrases, k=rng.randrange(8))) for _ in range(340)] + ["new c d"]
+    plain = PlainTree(texts[:300], TreeSettings())
+    # A sieve of one cell passes nearly everything, as it would for a very large corpus.
+    monkeypatch.setattr("heliolake.llm.ngrams._MAX_SIEVE_CELLS", 1)
+    model = train_language_model(documents(spark, texts[:300]).repartition(3))
+    expected = pytest.approx([plain.score(text) for text in texts], rel=1e-9)
+    for share in (0, 0.02, 1):
+        monkeypatch.setattr("heliolake.llm.lm_scoring._HOT_SHARE", share)
+        found = rows_of(score_texts(documents(spark, texts), model), "doc_id", "score")
+        assert [score for _, score in found] == expected
 
 
 def test_the_sample_has_exact_base_scores_and_the_tree_beats_them_when_held_out(spark):
