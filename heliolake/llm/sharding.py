@@ -118,16 +118,19 @@ def communication_matrix(sizes: DataFrame, blocks: int, shards: int, seed: int)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the shard and slot of every document, with its stored size and checksum."""
+    """Shuffle the documents, and list each one's place with the size and checksum that arrived."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     text = F.coalesce(as_bytes("text"), F.lit(b""))
-    manifest = read_corpus(spark, data_dir, "documents").select(
+    return shuffle_into_shards(docs).select(
         "doc_id",
         (F.length(text).cast("long") + 8).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        # Shards of equal row counts cannot grow by one without moving rows between the others.
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    # Shards of equal row counts cannot grow by one without moving rows between the others.
-    return shuffle_into_shards(manifest).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def _content_hash() -> Column:

@@ -31,6 +31,19 @@ def test_the_manifest_lists_each_document_in_a_place_of_its_own(spark):
     assert not any(word in plan_of(manifest) for word in ("Python", "Arrow", "RDD", "Cartesian"))
 
 
+def test_sizes_and_checksums_are_those_of_the_texts_that_arrive(spark, monkeypatch):
+    def damaging_shuffle(rows):
+        # This damage in transit is made up for the test.
+        damaged = F.concat("text", F.lit("!"))
+        return rows.withColumns({"text": damaged, "shard": F.lit(0), "slot": F.lit(0)})
+
+    monkeypatch.setattr("heliolake.llm.sharding.shuffle_into_shards", damaging_shuffle)
+    manifest = document_shards(spark, sample_folder("sf0.01"))
+    arrived = [row["text"].encode() + b"!" for row in sample_rows("documents")]
+    expected = sorted((len(text) + 8, zlib.crc32(text)) for text in arrived)
+    assert rows_of(manifest, "size", "text_crc32") == expected
+
+
 def test_the_matrix_has_exact_margins_and_hypergeometric_cells(spark):
     sizes = spark.range(2000).selectExpr("id AS block", "12L AS count")
     cells = np.array([row for _, row in rows_of(communication_matrix(sizes, 2000, 3, seed=0))])
