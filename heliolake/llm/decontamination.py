@@ -1,34 +1,40 @@
 """Finding passages of benchmark items in documents, so that tests stay out of training data.
 
 The items are cut into windows of words and compiled into Wu-Manber tables, which go to the
-documents. A benchmark of any size is taken in blocks of bounded size, with one scan for each.
+documents. Of a large benchmark only the shift tables go, built on the executors. Its windows stay
+a table, and the positions at which the search stops are joined to it. Either way, the documents
+are searched once.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from heliolake.llm.batches import as_bytes, map_texts
+from heliolake.llm.batches import as_bytes, map_texts, pieces
 from heliolake.llm.frames import pack, read_corpus, unpack
+from heliolake.llm.ngrams import spell
 from heliolake.llm.words import Words, bounds_of, expand
-from heliolake.llm.wu_manber import WuManber
-from heliolake.operators.joins import join_salted
-from heliolake.sources.scratch import materialize
+from heliolake.llm.wu_manber import ShiftTable, WuManber
+from heliolake.operators.joins import join_salted, look_up
+from heliolake.sources.scratch import materialize, staged
 
 # Everything in ASCII but letters and digits.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SPANS = "array<struct<start: long, end: long>>"
+# For how many windows the shift tables are sized at most. No hit depends on it.
+_SHIFT_CAPACITY = 1_000_000
+_WINDOWS_PER_BATCH = 2**16
 
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """What counts as contamination, and how much benchmark text is held in memory at once."""
+    """What counts as contamination, and up to what size a benchmark is broadcast whole."""
 
     window_words: int = 13
     min_hit_percent: int = 5
@@ -74,46 +80,119 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    def search(items: Sequence[tuple[str | None, bytes]]) -> Column:
+    items = benchmark.select(F.col("item_id").cast("string"), as_bytes("text").alias("text"))
+    items = items.where(F.length("text") > 0)
+    if (items.agg(F.sum(F.length("text"))).first()[0] or 0) <= rule.block_bytes:
+        index = _ItemIndex([(key, bytes(text)) for key, text in items.collect()], rule.window_words)
         fields = f"n_words long, hit_spans {_SPANS}, item_ids array<string>"
-        return map_texts(_ItemIndex(items, rule.window_words).search, fields, "text")
-
-    # The few hits of each block but the last are stored by text, and joined to those of the last.
-    digest = F.sha2(as_bytes("text"), 256)
-    blocks = _blocks(benchmark, rule.block_bytes)
-    block, earlier = next(blocks), None
-    for following in blocks:
-        hits = docs.select(digest.alias("digest"), search(block).alias("found"))
-        hits = materialize(hits.where("size(found.hit_spans) > 0").distinct())
-        block, earlier = following, hits if earlier is None else earlier.union(hits)
-
-    found = pack(docs, digest=digest, found=search(block)).select("row", "digest", "found.*")
-    if earlier is not None:
-        gathered = earlier.groupBy("digest").agg(F.collect_list("found").alias("more"))
-        found = join_salted(found, gathered, ["digest"], "left").withColumns(
-            {"hit_spans": _merged(_with_more("hit_spans")), "item_ids": _with_more("item_ids")}
-        )
+        found = pack(docs, found=map_texts(index.search, fields, "text")).select("row", "found.*")
+    else:
+        found = _searched_by_join(docs, items, rule.window_words)
     n_hit = F.expr("aggregate(hit_spans, 0L, (n, span) -> n + span.end - span.start)")
     too_many = F.expr(f"n_hit > 0 AND 100 * n_hit >= {rule.min_hit_percent} * n_words")
     return found.withColumn("n_hit", n_hit).withColumn("contaminated", too_many)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """At least one block of items. Only a single item can make one larger than asked."""
-    items = benchmark.select(F.col("item_id").cast("string"), as_bytes("text").alias("text"))
-    block, size = [], 0
-    for item_id, text in items.where(F.length("text") > 0).toLocalIterator():
-        if block and size + len(text) > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, bytes(text)))
-        size += len(text)
-    yield block
+def _searched_by_join(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for item_ids, words in _keyed_words(batches):
+            for length, starts in _window_starts(words, window_words):
+                yield from _spelled(item_ids, words, starts, length)
+
+    cuts = items.mapInArrow(cut, "key string, start long, length long, window binary")
+    windows = materialize(cuts.groupBy("length", "window").agg(F.collect_set("key").alias("items")))
+    tables = _shift_tables(items, windows, window_words)
 
+    def stop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for digests, words in _keyed_words(batches):
+            symbols = words.hashes()
+            for table in tables:
+                starts = table.stops(symbols)
+                in_one_text = words.owners[starts] == words.owners[starts + table.length - 1]
+                yield from _spelled(digests, words, starts[in_one_text], table.length)
 
-def _with_more(name: str) -> Column:
-    more = F.coalesce(F.flatten(f"more.{name}"), F.col(name))
-    return F.array_sort(F.array_union(name, more))
+    digest = F.sha2(as_bytes("text"), 256)
+    texts = docs.select(digest.alias("key"), as_bytes("text").alias("text"))
+    spans = F.collect_set(F.struct("start", F.expr("start + length").alias("end")))
+    item_ids = F.array_distinct(F.flatten(F.collect_set("items")))
+    with staged(texts.mapInArrow(stop, cuts.schema)) as stops:
+        hits = materialize(
+            join_salted(stops, windows.drop("length"), ["window"])
+            .groupBy("key")
+            .agg(F.array_sort(spans).alias("spans"), F.array_sort(item_ids).alias("item_ids"))
+            .withColumn("spans", _merged(F.col("spans")))
+        )
+    counted = map_texts(lambda some: {"n": Words(some, _SEPARATORS).counts}, "n long", "row.text")
+    return look_up(pack(docs, key=digest), hits, ["key"], "left").select(
+        "row",
+        counted["n"].alias("n_words"),
+        F.coalesce("spans", F.array().cast(_SPANS)).alias("hit_spans"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+    )
+
+
+def _shift_tables(items: DataFrame, windows: DataFrame, window_words: int) -> list[ShiftTable]:
+    """A table for each length of window, filled by the tasks that read the items."""
+    counts = dict(windows.groupBy("length").count().collect())
+    total = max(sum(counts.values()), _SHIFT_CAPACITY)
+    capacities = {length: count * _SHIFT_CAPACITY // total for length, count in counts.items()}
+
+    def empty_tables() -> dict[int, ShiftTable]:
+        return {length: ShiftTable(length, capacity) for length, capacity in capacities.items()}
+
+    def fill(rows: Iterable[Row]) -> list[tuple[int, np.ndarray]]:
+        tables = empty_tables()
+        for row in rows:
+            words = Words([bytes(text).lower() for text in row.texts], _SEPARATORS)
+            symbols = words.hashes()
+            for length, starts in _window_starts(words, window_words):
+                tables[length].add(symbols, starts)
+        return [(length, table.shifts) for length, table in tables.items()]
+
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (pa.record_batch({"texts": [texts]}) for texts in pieces(batch["text"]))
+
+    partial = items.mapInArrow(in_pieces, "texts array<binary>").rdd.mapPartitions(fill)
+    combined = empty_tables()
+    for length, shifts in partial.reduceByKey(np.minimum, window_words).collect():
+        combined[length].shifts = shifts
+    return list(combined.values())
+
+
+def _keyed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
+    """The first column and the words of the texts, a piece at a time."""
+    for batch in batches:
+        keys = batch.column(0)
+        for texts in pieces(batch["text"]):
+            yield keys[: len(texts)], Words([text.lower() for text in texts], _SEPARATORS)
+            keys = keys[len(texts) :]
+
+
+def _window_starts(words: Words, window_words: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length that the windows of these items have, with the first words of those windows."""
+    lengths = np.minimum(words.counts, window_words)
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        item, offset = expand(np.where(lengths == length, words.counts - length + 1, 0))
+        yield length, words.bounds[item] + offset
+
+
+def _spelled(
+    keys: pa.Array, words: Words, starts: np.ndarray, length: int
+) -> Iterator[pa.RecordBatch]:
+    """The window at each start, with the key of its text and its place in that."""
+    spellings = words.as_arrow()
+    for first in range(0, len(starts), _WINDOWS_PER_BATCH):
+        some = starts[first : first + _WINDOWS_PER_BATCH]
+        owners = words.owners[some]
+        yield pa.record_batch(
+            {
+                "key": keys.take(owners),
+                "start": some - words.bounds[owners],
+                "length": np.full(len(some), length),
+                "window": spell(spellings, some, length),
+            }
+        )
 
 
 def _merged(spans: Column) -> Column:
@@ -155,12 +234,10 @@ class _ItemIndex:
         encoded = words.as_arrow().dictionary_encode()
         self._vocabulary = {word: n for n, word in enumerate(encoded.dictionary.to_pylist())}
         symbols = encoded.indices.to_numpy()
-        lengths = np.minimum(words.counts, window_words)
         self._windows = []
-        for length in np.unique(lengths[lengths > 0]):
-            item, offset = expand(np.where(lengths == length, words.counts - length + 1, 0))
-            windows = sliding_window_view(symbols, length)[words.bounds[item] + offset]
-            self._windows.append(_Windows(np.ascontiguousarray(windows), item))
+        for length, starts in _window_starts(words, window_words):
+            windows = sliding_window_view(symbols, length)[starts]
+            self._windows.append(_Windows(np.ascontiguousarray(windows), words.owners[starts]))
 
     def search(self, texts: list[bytes]) -> dict[str, Sequence]:
         """The words, the hit spans and the items of each text."""

@@ -15,19 +15,55 @@ from heliolake.llm.words import scramble
 _LANE = 128
 
 
-class WuManber:
+class ShiftTable:
+    """The shifts for patterns of one length. Beyond its capacity it only stops more often.
+
+    Tables of the same length and capacity combine by the least of their ``shifts``.
+    """
+
+    def __init__(self, length: int, capacity: int) -> None:
+        self.length = length
+        self._block = min(3, (length + 1) // 2)
+        self._table_bits = max(12, (16 * capacity).bit_length())
+        self._longest_shift = length - self._block + 1
+        self.shifts = np.full(2**self._table_bits, self._longest_shift, np.min_scalar_type(length))
+
+    def add(self, symbols: np.ndarray, starts: np.ndarray) -> None:
+        """Enter the pattern at each start."""
+        for offset in range(self._longest_shift):
+            slots = self._slots(symbols, starts + offset)
+            self.shifts[slots] = np.minimum(self.shifts[slots], self._longest_shift - 1 - offset)
+
+    def stops(self, symbols: np.ndarray) -> np.ndarray:
+        """The starts of the windows that the shift table cannot rule out."""
+        windows = len(symbols) - self.length + 1
+        start = np.arange(0, windows, _LANE)
+        lane_end = np.minimum(start + _LANE, windows)
+        stops = [start[:0]]
+        while len(start):
+            shift = self.shifts[self._slots(symbols, start + self.length - self._block)]
+            stops.append(start[shift == 0])
+            start = start + np.maximum(shift, 1)
+            running = start < lane_end
+            start, lane_end = start[running], lane_end[running]
+        return np.concatenate(stops)
+
+    def _slots(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The hash of the block at each start, as a place in the shift table."""
+        hashes = np.zeros(len(starts), np.uint64)
+        for offset in range(self._block):
+            hashes = hashes * np.uint64(0x9E3779B1) + symbols[starts + offset].astype(np.uint64)
+        return (scramble(hashes) >> (64 - self._table_bits)).view(np.int64)
+
+
+class WuManber(ShiftTable):
     """The tables for the distinct patterns that are the rows of a matrix."""
 
     def __init__(self, patterns: np.ndarray) -> None:
+        super().__init__(patterns.shape[1], len(patterns))
         self.patterns = patterns
-        self.length = patterns.shape[1]
-        self._block = min(3, (self.length + 1) // 2)
-        self._table_bits = max(12, (16 * len(patterns)).bit_length())
-        longest_shift = self.length - self._block + 1
-        self._shifts = np.full(2**self._table_bits, longest_shift, np.min_scalar_type(self.length))
         symbols, starts = patterns.ravel(), np.arange(len(patterns)) * self.length
-        for offset in range(longest_shift):
-            self._shifts[self._slots(symbols, starts + offset)] = longest_shift - 1 - offset
+        self.add(symbols, starts)
         keys = self._bucket_keys(symbols, starts)
         self._by_key = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._by_key]
@@ -48,27 +84,6 @@ class WuManber:
             trying = trying[~equal & (entry[trying] < end[trying])]
         return starts[matched >= 0], matched[matched >= 0]
 
-    def stops(self, symbols: np.ndarray) -> np.ndarray:
-        """The starts of the windows that the shift table cannot rule out."""
-        windows = len(symbols) - self.length + 1
-        start = np.arange(0, windows, _LANE)
-        lane_end = np.minimum(start + _LANE, windows)
-        stops = [start[:0]]
-        while len(start):
-            shift = self._shifts[self._slots(symbols, start + self.length - self._block)]
-            stops.append(start[shift == 0])
-            start = start + np.maximum(shift, 1)
-            running = start < lane_end
-            start, lane_end = start[running], lane_end[running]
-        return np.concatenate(stops)
-
-    def _slots(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The hash of the block at each start, as a place in the shift table."""
-        hashes = np.zeros(len(starts), np.uint64)
-        for offset in range(self._block):
-            hashes = hashes * np.uint64(0x9E3779B1) + symbols[starts + offset].astype(np.uint64)
-        return (scramble(hashes) >> (64 - self._table_bits)).view(np.int64)
-
     def _bucket_keys(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A window's suffix hash picks the bucket, and its prefix hash the entries in that."""
         suffix = self._slots(symbols, starts + self.length - self._block)

@@ -12,6 +12,7 @@ from heliolake.llm.decontamination import (
     drop_contaminated,
     find_contamination,
 )
+from heliolake.llm.frames import read_corpus
 from heliolake.llm.wu_manber import WuManber
 from heliolake.sql_text import sql_text
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -76,6 +77,23 @@ def test_windows_short_items_and_the_bound_in_one_block_or_many(spark, block_byt
     ]
 
 
+def test_a_large_benchmark_gives_the_same_hits_in_two_readings_of_the_documents(spark):
+    folder, rows_read = sample_folder("sf0.01"), spark.sparkContext.accumulator(0)
+    odd = documents(spark, ODD_TEXTS[:-2])
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text").union(odd)
+    items = read_corpus(spark, folder, "benchmark").select("item_id", "text").union(odd)
+
+    def watch(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = docs.mapInArrow(watch, docs.schema)
+    found = find_contamination(watched, items, OverlapRule(block_bytes=1000)).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, find_contamination(docs, items).collect()))
+    assert any(row.contaminated for row in found) and rows_read.value == 2 * len(found)
+
+
 def test_odd_texts_and_empty_tables(spark):
     docs = documents(spark, ODD_TEXTS, [None] * len(ODD_TEXTS)).withColumn("n_hit", F.lit("mine"))
     assert rows_of(drop_contaminated(docs, benchmark(spark, []))) == rows_of(docs)
