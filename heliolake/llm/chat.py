@@ -8,15 +8,15 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-from heliolake.llm.chat_template import ChatTemplate, parse_turns, unescape
+from heliolake.llm.chat_template import ATTACHMENT_KINDS, ChatTemplate, parse_turns, unescape
 from heliolake.llm.frames import read_corpus
 from heliolake.llm.token_counts import bpe_counter
-from heliolake.operators.joins import look_up
+from heliolake.operators.joins import join_large, look_up
 from heliolake.sources.scratch import materialize
 
 # The type of ``parts``. All fields but the first two may be left out.
@@ -48,7 +48,7 @@ def format_chats(
     Positions are code points, ends exclusive.
 
     A conversation of over ``max_row_bytes`` is never gathered. It comes as a row per turn with
-    ``whole`` false, to be read in the order of ``place``; placeholders count from 1 in each row.
+    ``whole`` false, to be read in the order of ``place``; their texts add up to the whole one.
 
     Every message is a turn, repeated ones too. Null turn numbers come last, and ties go by role
     and then content. A null role, text or part is empty, a null ``conv_id`` is a conversation like
@@ -59,7 +59,8 @@ def format_chats(
 
     @F.arrow_udf(schema)
     def render(conversations: pa.Array) -> pa.Array:
-        return pa.array([template.render(turns.as_py()) for turns in conversations], arrow_type)
+        runs = (turns.as_py() for turns in conversations)
+        return pa.array([template.render(run, run[0].get("earlier")) for run in runs], arrow_type)
 
     turns = messages.withColumn("role", F.make_valid_utf8("role")).selectExpr(
         "conv_id", "struct(turn IS NULL AS unnumbered, turn, role, parts) AS message"
@@ -78,8 +79,8 @@ def format_chats(
 
     ordinary = look_up(keyed, oversized, ["key"], "anti")
     gathered = ordinary.groupBy("conv_id").agg(F.collect_list("message").alias("messages"))
-    no_place = F.lit(None).cast(turns.schema["message"].dataType)
-    apart = look_up(keyed, oversized, ["key"], "semi")
+    apart = _with_earlier_attachments(look_up(keyed, oversized, ["key"], "semi"))
+    no_place = F.lit(None).cast(apart.schema["message"].dataType)
     return rendered(gathered, F.sort_array("messages"), True, no_place).union(
         rendered(apart, F.array("message"), False, F.col("message"))
     )
@@ -116,6 +117,43 @@ def formatted_chats(spark: SparkSession, data_dir: str, ranks_file: str | None =
     return format_chats(turns, ChatTemplate(count_tokens=bpe_counter(ranks_file)))
 
 
+def _with_earlier_attachments(turns: DataFrame) -> DataFrame:
+    """Tell each ``message`` with attachments how many of each kind come ``earlier``.
+
+    Only counts pass through a conversation's running sum. Messages meet just where they tie in
+    turn and role, and the new field then puts even identical ones in order.
+    """
+    kinds = """transform(
+        filter(message.parts, part -> part.type NOT IN ('', 'text')),
+        part -> if(part.type IN ('image', 'audio', 'document'), part.type, 'file'))"""
+    turns = turns.withColumn("kinds", F.expr(kinds))
+    has_any = F.coalesce(F.size("kinds") > 0, F.lit(False))
+    counts = {kind: F.expr(f"size(filter(kinds, k -> k = '{kind}'))") for kind in ATTACHMENT_KINDS}
+    step = F.struct("message.unnumbered", "message.turn", "message.role")
+    attaching = turns.where(has_any).withColumns({"step": step, **counts})
+
+    def before(group: list[str], order: str) -> Column:
+        rows = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        sums = [(F.sum(kind).over(rows) - F.col(kind)).alias(kind) for kind in ATTACHMENT_KINDS]
+        return F.struct(*sums)
+
+    starts = (
+        attaching.groupBy("key", "step")
+        .agg(*[F.sum(kind).alias(kind) for kind in ATTACHMENT_KINDS])
+        .select("key", "step", before(["key"], "step").alias("start"))
+    )
+    earlier = [F.expr(f"start.{kind} + tied.{kind}").alias(kind) for kind in ATTACHMENT_KINDS]
+    numbered = (
+        join_large(attaching, starts, ["key", "step"])
+        .withColumn("tied", before(["key", "step"], "message"))
+        .select("conv_id", "message", F.struct(*earlier).alias("earlier"))
+    )
+    plain = turns.where(~has_any).select("conv_id", "message")
+    return numbered.unionByName(plain, allowMissingColumns=True).select(
+        "conv_id", F.col("message").withField("earlier", F.col("earlier")).alias("message")
+    )
+
+
 def _digest(rows: Iterable[dict[str, Any]]) -> dict[str, Any]:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = Counter(loss_chars=0)

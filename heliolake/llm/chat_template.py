@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from typing import Any
 
 START, END = "<|im_start|>", "<|im_end|>"
+ATTACHMENT_KINDS = ("image", "audio", "document", "file")
 _TURN = re.compile(f"{re.escape(START)}([^\n]*)\n(.*?){re.escape(END)}\n", re.DOTALL)
 _OPENER = re.compile(r"<(?=\\*\|)")
 _ESCAPED_OPENER = re.compile(r"<\\(?=\\*\|)")
@@ -55,9 +56,14 @@ class ChatTemplate:
     default_audio_seconds: float = 30.0
     tokens_per_page: int = 1024
 
-    def render(self, messages: Sequence[Mapping[str, Any]]) -> dict[str, Any]:
-        """Flatten ordered messages into one text, its loss spans, attachments and token count."""
-        visitor = _Flattener(self)
+    def render(
+        self, messages: Sequence[Mapping[str, Any]], earlier: Mapping[str, int] | None = None
+    ) -> dict[str, Any]:
+        """Flatten ordered messages into one text, its loss spans, attachments and token count.
+
+        Placeholders count on from the number of ``earlier`` attachments of their kind.
+        """
+        visitor = _Flattener(self, earlier)
         for message in messages:
             visitor.visit_message(message["role"] or "", message["parts"] or ())
         return {
@@ -71,7 +77,7 @@ class ChatTemplate:
 class _Flattener:
     """A visitor over content parts, with one method for each type."""
 
-    def __init__(self, template: ChatTemplate) -> None:
+    def __init__(self, template: ChatTemplate, earlier: Mapping[str, int] | None) -> None:
         self.written: list[str] = []
         self.loss_spans: list[tuple[int, int]] = []
         self.attachments: list[tuple[str, str | None, int, int, int]] = []
@@ -81,7 +87,7 @@ class _Flattener:
         self._is_trained = False
         # Adjacent texts are escaped together, as a control string may lie across two of them.
         self._texts: list[str] = []
-        self._seen: Counter[str] = Counter()
+        self._seen: Counter[str] = Counter(earlier)
 
     def visit_message(self, role: str, parts: Sequence[Mapping[str, Any] | None]) -> None:
         self._is_trained = role in self._template.trained_roles

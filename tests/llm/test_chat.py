@@ -89,6 +89,21 @@ def test_an_oversized_conversation_is_formatted_by_many_tasks(spark):
     assert chats.where("whole").count() == 299
 
 
+def test_placeholders_count_on_through_an_oversized_conversation(spark, either_join):
+    # These turns are made up for the test.
+    image, audio, text = {"type": "image"}, {"type": "audio"}, {"type": "", "text": "so"}
+    turns = [(0, "user", [image, None, audio]), (1, "assistant", [text]), (2, "user", None)]
+    turns += [(3, "user", [image])] * 2 + [(3, "user", [audio, image]), (3, None, [image])]
+    turns += [(4, "user", [{"type": "hologram"}, {"type": "document"}, {"text": "untyped"}])]
+    turns += [(None, "user", [{"type": "file"}, text, image, {"type": "document"}])]
+    rows = [(conv_id, *turn) for conv_id in (1, None) for turn in turns]
+    table = spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts {PARTS}")
+    whole = format_chats(table).first().text
+    apart = format_chats(table, max_row_bytes=1000).orderBy("conv_id", "place").collect()
+    assert len(apart) == len(rows) and "<|image_6|>" in whole
+    assert "".join(row.text for row in apart) == whole * 2
+
+
 def test_no_messages_give_no_chats(spark):
     assert chat_digests(format_chats(messages(spark, []))).count() == 0
 
