@@ -114,6 +114,8 @@ def count_grams(
         found = (candidates(piece) for batch in batches for piece in pieces(batch["text"]))
         while some := list(islice(found, _PIECES_PER_COUNT)):
             yield _counted_by_bucket(pa.concat_tables(some))
+        # The worker lives on, and would keep its buffers through all later steps.
+        pa.default_memory_pool().release_unused()
 
     def add_up(bucket: pa.Table) -> pa.Table:
         grams = pc.split_pattern(bucket["grams"].combine_chunks(), b"\n").flatten()

@@ -6,7 +6,7 @@ or if a longer context needs it. A token is predicted from the longest context t
 See Ron, Singer and Tishby, "The power of amnesia" (1996).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from heliolake.operators.joins import join_large
 from heliolake.sources.scratch import materialize
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Depth:
@@ -28,7 +30,11 @@ class Depth:
 
 
 def grow_tree(
-    root: DataFrame, counted: Sequence[DataFrame], discount: float, min_gain: float
+    root: DataFrame,
+    counted: Sequence[DataFrame],
+    discount: float,
+    min_gain: float,
+    store: Store = materialize,
 ) -> list[Depth]:
     """Smooth the distribution after every frequent context, and test it against the parent's.
 
@@ -42,7 +48,7 @@ def grow_tree(
     """
     smoothed = [root]
     for length, grams in enumerate(counted, 1):
-        smoothed.append(materialize(_smoothed(grams, smoothed[-1], length, discount)))
+        smoothed.append(store(_smoothed(grams, smoothed[-1], length, discount, store)))
     depths = []
     for length in range(len(counted), 0, -1):
         contexts = _tested(smoothed[length], min_gain)
@@ -51,7 +57,7 @@ def grow_tree(
             needed = parents.distinct().withColumn("needed", F.lit(True))
             contexts = join_large(contexts, needed, ["context"], "left")
         staying = contexts.where("diverges OR needed" if depths else "diverges")
-        retained = materialize(staying.select("context", "context_count", "backoff"))
+        retained = store(staying.select("context", "context_count", "backoff"))
         depths.insert(0, Depth(smoothed[length], retained))
     return depths
 
@@ -67,12 +73,15 @@ def gram_weights(tree: Sequence[Depth]) -> Iterator[DataFrame]:
         yield depth.retained.selectExpr(
             "context AS gram", "context_count AS count", "log10(backoff) AS weight"
         )
-        yield join_large(depth.grams, depth.retained, ["context"], "semi").selectExpr(
-            "gram", "count", "log10(probability / (backoff * inherited)) AS weight"
+        own = depth.grams.selectExpr(
+            "context", "gram", "count", "log10(probability / (backoff * inherited)) AS weight"
         )
+        yield join_large(own, depth.retained, ["context"], "semi").drop("context")
 
 
-def _smoothed(grams: DataFrame, shorter: DataFrame, length: int, discount: float) -> DataFrame:
+def _smoothed(
+    grams: DataFrame, shorter: DataFrame, length: int, discount: float, store: Store
+) -> DataFrame:
     grams = grams.withColumn("context", _tokens("gram", length))
     kept = F.sum("count") - discount * F.count("*")
     contexts = join_large(
@@ -88,7 +97,7 @@ def _smoothed(grams: DataFrame, shorter: DataFrame, length: int, discount: float
     own = (F.col("count") - discount) / F.col("context_count")
     # Spark can split a context with many followers only if the other side comes from storage.
     return (
-        join_large(inheriting, materialize(contexts), ["context"])
+        join_large(inheriting, store(contexts), ["context"])
         .withColumn("probability", own + F.col("backoff") * F.col("inherited"))
         .drop("suffix")
     )

@@ -4,7 +4,9 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from heliolake.llm.lm_scoring import (
     score_texts,
     train_language_model,
 )
+from heliolake.sources import scratch
 from tests.llm.corpus import ODD_TEXTS, documents, lowered_words, sample_rows
 from tests.support import rows_of, sample_folder
 
@@ -138,3 +141,27 @@ def test_a_model_of_no_texts_scores_zero(spark):
     model = train_language_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, ["a b"]), model)) == [(0, 3, 0, 0.0, 0.0, 1.0)]
     assert score_texts(documents(spark, []), model).count() == 0
+
+
+def test_only_one_instalment_of_listed_n_grams_is_on_disk_at_a_time(spark, monkeypatch):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["a b c d", "e b c f", "g"], k=5)) for _ in range(200)] + [None]
+    plain, model = PlainTree(texts, TreeSettings()), train_language_model(documents(spark, texts))
+    folders, listed = [], []
+
+    def texts_listed():
+        files = [file for folder in folders for file in folder.glob("*.parquet")]
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    def write_and_count(rows, path, write=scratch.write_parquet):
+        write(rows, path)
+        if "rare_grams" in rows.columns:
+            folders.append(Path(path.removeprefix("file:")))
+            listed.append(texts_listed())
+
+    monkeypatch.setattr(scratch, "write_parquet", write_and_count)
+    monkeypatch.setattr("heliolake.llm.lm_scoring._HOT_SHARE", 1)
+    monkeypatch.setattr("heliolake.llm.lm_scoring._INSTALMENT_BYTES", 1000)
+    found = rows_of(score_texts(documents(spark, texts), model), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(list(map(plain.score, texts)), rel=1e-9)
+    assert sum(listed) == len(texts) > 2 * max(listed) and not texts_listed()

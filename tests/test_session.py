@@ -40,3 +40,9 @@ def test_a_failing_step_lets_the_others_finish(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_an_inner_block_keeps_the_value_of_the_block_around_it(spark):
+    with scoped_settings(spark, {UNSET: "5"}), scoped_settings(spark, {UNSET: "6"}):
+        assert spark.conf.get(UNSET) == "5"
+    assert spark.conf.get(UNSET, None) is None
