@@ -15,7 +15,7 @@ from heliolake.sources.lake import Table
 from heliolake.sources.scratch import shared_folder, staged
 from heliolake.sources.tables import read_checked_table, read_table
 from tests.builders import DAY, HALF_HOUR, HOUR, LOADED, NOON, at, hour, period, vintage
-from tests.support import data_files, rows_of
+from tests.support import data_files, plan_of, rows_of
 
 LAST_OF_MAY = at("2025-05-31 23:30")
 APRIL = at("2025-04-10")
@@ -166,3 +166,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_many_site_folders_give_the_same_rows_without_discovery(spark, lake, monkeypatch):
+    labels = ["007", "a/b=c: d ", "50%2F", "a+b", "+ %2B", "_x", "null", "Ŵ é", "{a,b}?#", None]
+    rows = [(label, time) for label in labels for time in (NOON, None)]
+    sited = spark.createDataFrame(rows, "site_id string, time timestamp")
+    sites = write_site_days(sited, lake, "gold", "sun")
+    discovered = lake.read(sites)
+    monkeypatch.setattr(lake_module, "_MAX_DISCOVERED_FILES", 1)
+    from_paths = lake.read(sites)
+    assert "file_path" in plan_of(from_paths) and from_paths.dtypes == discovered.dtypes
+    assert rows_of(from_paths) == rows_of(discovered)
