@@ -178,3 +178,19 @@ def test_many_site_folders_give_the_same_rows_without_discovery(spark, lake, mon
     from_paths = lake.read(sites)
     assert "file_path" in plan_of(from_paths) and from_paths.dtypes == discovered.dtypes
     assert rows_of(from_paths) == rows_of(discovered)
+
+
+def test_many_weather_folders_are_still_skipped_by_a_filter(table, lake, monkeypatch):
+    monkeypatch.setattr(lake_module, "_MAX_DISCOVERED_FILES", 1)
+    lake.replace(WEATHER, table("weather_hours", [hour(NOON), hour(NOON, source="live_forecast")]))
+    [skipped] = Path(lake.path(WEATHER), "source=era5").rglob("*.parquet")
+    # Made-up damage, which fails any scan that opens this file.
+    skipped.write_text("not a Parquet file")
+    kept = lake.read(WEATHER).where("source != 'era5'")
+    assert rows_of(kept, *WEATHER.partition_by) == [("live_forecast", 0, 1, "2025-06")]
+
+
+def test_a_merge_among_many_folders_keeps_the_rest_of_a_month(stocked, june_load, monkeypatch):
+    monkeypatch.setattr(lake_module, "_MAX_DISCOVERED_FILES", 0)
+    upsert(stocked, GENERATION, june_load, PERIOD_KEY)
+    assert stored_output(stocked) == MERGED
