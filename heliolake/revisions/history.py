@@ -11,6 +11,7 @@ from heliolake.operators.joins import join_large
 from heliolake.operators.latest import ids_first, newest_per_key
 from heliolake.operators.numbering import numbered
 from heliolake.operators.runs import find_runs
+from heliolake.operators.sizing import sized_for
 from heliolake.plans.requests import CAPTURE_SPAN
 from heliolake.schemas import CAPTURE_KEY, PERIOD_KEY, REGION_KEY
 from heliolake.sources.lake import Lake, Layout, Table
@@ -67,7 +68,8 @@ def store_in_time_order(vintages: DataFrame, lake: Lake) -> DataFrame:
     """
     rows = vintages.select(*PERIOD_KEY, "captured_at_utc", "generation_mw")
     region = ids_first(rows, REGION_KEY)
-    with numbered(rows, region, ["time", "captured_at_utc"], "position") as in_order:
+    order = ["time", "captured_at_utc"]
+    with sized_for(rows), numbered(rows, region, order, "position") as in_order:
         return lake.publish(ORDERED_CAPTURES, in_order)
 
 
@@ -169,8 +171,9 @@ def time_order(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 def revision_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Compact overlapping captures into the silver table of published figures."""
-    versions = compact_versions(read_table(spark, data_dir, "vintages"))
-    return Lake(spark, root).publish(REVISION_HISTORY, versions)
+    vintages = read_table(spark, data_dir, "vintages")
+    with sized_for(vintages):
+        return Lake(spark, root).publish(REVISION_HISTORY, compact_versions(vintages))
 
 
 def late_publications(spark: SparkSession, data_dir: str) -> DataFrame:
