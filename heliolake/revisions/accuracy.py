@@ -1,5 +1,7 @@
 """How far captured figures were from the values that later settled."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from heliolake.functions import utc
 from heliolake.functions.errors import mae, rmse, share
 from heliolake.operators.joins import join_large, look_up
 from heliolake.operators.latest import ids_first
+from heliolake.operators.sizing import sized_for
 from heliolake.schemas import PERIOD_KEY, REGION_KEY
 from heliolake.sources.scratch import materialize
 from heliolake.sources.tables import read_tables
@@ -112,17 +115,26 @@ def vintage_vs_settled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far published figures are from settled ones, by their age when captured."""
-    return errors_by_age(*read_tables(spark, data_dir, "vintages", "generation_periods"))
+    return _summary(errors_by_age, spark, data_dir)
 
 
 def revision_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme relative revisions by the age of the captured figure."""
-    return relative_revisions(*read_tables(spark, data_dir, "vintages", "generation_periods"))
+    return _summary(relative_revisions, spark, data_dir)
 
 
 def confidence_limit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how often the published confidence limits contained the value that later settled."""
-    return limit_coverage(*read_tables(spark, data_dir, "vintages", "generation_periods"))
+    return _summary(limit_coverage, spark, data_dir)
+
+
+def _summary(
+    summarise: Callable[[DataFrame, DataFrame], DataFrame], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    """A summary of captures joined to settled values, computed now in tasks of bounded size."""
+    vintages, periods = read_tables(spark, data_dir, "vintages", "generation_periods")
+    with sized_for(vintages):
+        return materialize(summarise(vintages, periods))
 
 
 def _age_hours() -> Column:
