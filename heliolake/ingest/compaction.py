@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from heliolake.functions import utc
 from heliolake.functions.literals import constant
+from heliolake.operators.sizing import sized_for, tasks_for
 from heliolake.schemas import CAPTURE_KEY
 from heliolake.sources.bronze import VINTAGES
 from heliolake.sources.files import Location
@@ -36,6 +37,8 @@ def compact_days(lake: Lake, before: date, target_bytes: int, table: Table = VIN
 
     Days go through the journal, so a stop loses and repeats nothing. A day is left alone if it
     has few enough files, or still has just those of its last compaction.
+
+    A file can hold tens of millions of rows, so it is made of stretches that small tasks sorted.
     """
 
     def marker(day: Row) -> Location:
@@ -54,11 +57,13 @@ def compact_days(lake: Lake, before: date, target_bytes: int, table: Table = VIN
     tasks = dict(zip(wanted, zip(accumulate(wanted.values(), initial=0), wanted.values())))
     own = constant(tasks, "map<string,array<int>>")[label]
     task = own[0] + F.pmod(F.hash(*CAPTURE_KEY), own[1])
-    lake.rewrite(
-        table.laid_out(Layout.UNSHUFFLED),
-        lake.read_dates(table, wanted),
-        lambda rows: rows.repartitionById(sum(wanted.values()), task),
-    )
+    stored, order = lake.read_dates(table, wanted), [*table.partition_by, *table.order_by]
+    with sized_for(stored):
+        lake.rewrite(
+            table.laid_out(Layout.STREAMED),
+            stored.repartitionByRange(*order, "captured_at_utc").sortWithinPartitions(*order),
+            lambda rows: rows.repartitionById(sum(wanted.values()), task),
+        )
     for day in count_files(lake, table).filter(label.isin(*wanted)).collect():
         marker(day).touch()
 
@@ -85,9 +90,11 @@ def vintage_compaction(
 ) -> DataFrame:
     """Store captures in hourly files as polling does, compact the older days, and take stock."""
     lake = Lake(spark, root)
-    lanes = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / 24)
+    vintages = read_seed(data_dir, "vintages", lake, VINTAGES)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(vintages))
+    lanes = math.ceil(tasks / 24)
     task = utc.part_of_day("captured_at_utc", utc.HOUR) + 24 * F.pmod(F.hash(*CAPTURE_KEY), lanes)
-    hourly = read_seed(data_dir, "vintages", lake, VINTAGES).repartitionById(24 * lanes, task)
+    hourly = vintages.repartitionById(24 * lanes, task)
     lake.append(VINTAGES.laid_out(Layout.UNSHUFFLED), hourly)
     before = materialize(count_files(lake).selectExpr("capture_date", "files AS files_before"))
     after = compact_vintages(spark, lake.root, cut_off, target_megabytes)

@@ -105,3 +105,12 @@ def test_a_stopped_compaction_loses_nothing_and_a_repeat_rewrites_nothing(table,
     files = data_files(lake.path(VINTAGES))
     compact_days(lake, cut_off, half)
     assert len(files) == 2 and data_files(lake.path(VINTAGES)) == files
+
+
+def test_the_task_that_writes_a_compacted_file_does_not_sort_it(table, lake, written_plans):
+    for _ in range(2):
+        lake.append(VINTAGES, table("vintages", [vintage(NOON, LOADED)]))
+    compact_days(lake, (LOADED + DAY).date(), 2**27)
+    *_, journalled, compacted = written_plans
+    assert "rangepartitioning" in journalled and "Sort" not in compacted
+    assert len(data_files(lake.path(VINTAGES))) == 1 and lake.read(VINTAGES).count() == 2
