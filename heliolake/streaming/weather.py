@@ -9,6 +9,7 @@ from heliolake import schemas, settled
 from heliolake.functions import utc
 from heliolake.operators.asof import as_of_join
 from heliolake.operators.latest import first_per_key
+from heliolake.operators.sizing import distinct_rows, sized_for
 from heliolake.operators.windows import span
 from heliolake.payloads.replies import decoded_once, quarantine, successful_replies
 from heliolake.payloads.weather import decode_hours, inspect_weather
@@ -90,8 +91,9 @@ def append_with_forecast(captures: DataFrame, hours: DataFrame, lake: Lake) -> N
     # Stating the span of the batch lets the scan skip the rest of the weather history.
     first, last = span(rows, "time")
     recent = hours.filter(F.col("time").between(utc.floor_to(first, utc.HOUR), last))
-    joined = with_forecast_in_force(rows.distinct(), recent)
-    lake.append_new(CAPTURES_WITH_FORECAST, joined, _CAPTURED_ROW)
+    with sized_for(rows):
+        joined = with_forecast_in_force(distinct_rows(rows), recent)
+        lake.append_new(CAPTURES_WITH_FORECAST, joined, _CAPTURED_ROW)
 
 
 def live_forecast_stream(
