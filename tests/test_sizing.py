@@ -36,6 +36,7 @@ def test_repeats_are_dropped_in_as_many_tasks_as_rows_need(spark, tmp_path, capt
         "revision_quantiles",
         "live_silver_stream",
         "vintage_append",
+        "time_order",
     ],
 )
 def test_a_job_sizes_its_tasks_by_its_rows(spark, tmp_path, captures, monkeypatch, name):
