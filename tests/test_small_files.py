@@ -7,10 +7,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from heliolake.curated.refresh import refresh
 from heliolake.sources.bronze import WEATHER
 from heliolake.sources.files import Location, write_parquet
 from heliolake.sources.lake import Lake
-from tests.builders import DAY, NOON, hour
+from tests.builders import DAY, NOON, hour, period
 from tests.support import data_files, rows_of
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -88,3 +89,15 @@ def test_a_damaged_page_is_noticed_without_a_checksum_file(table, lake):
     file.write_bytes(file.read_bytes().replace(b"\0\0\0\xf8\x3f", b"\0\0\0\xfc\x3f"))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         lake.read(WEATHER).collect()
+
+
+def test_many_months_are_not_looked_up_in_every_series(table, lake, monkeypatch):
+    lake.replace(WEATHER, table("weather_hours", [hour(NOON + n * 31 * DAY) for n in range(6)]))
+    months = [f"2025-{n:02}" for n in range(7, 12)]
+    monkeypatch.delattr(Location, "matches_anything")
+    assert rows_of(lake.read_dates(WEATHER, months), "month") == [(month,) for month in months]
+
+
+def test_a_refresh_scans_the_small_files_of_generation_once(table, lake, written_plans):
+    refresh(lake, table("weather_hours", [hour(NOON)]), table("generation_periods", [period(NOON)]))
+    assert sum(plan.count("bronze/generation") for plan in written_plans) == 1
