@@ -8,10 +8,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from heliolake.curated.refresh import refresh
+from heliolake.ingest.weather import operational_filter
 from heliolake.sources.bronze import WEATHER
 from heliolake.sources.files import Location, write_parquet
 from heliolake.sources.lake import Lake
-from tests.builders import DAY, NOON, hour, period
+from tests.builders import DAY, NOON, add_file, hour, period
 from tests.support import data_files, rows_of
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -101,3 +102,10 @@ def test_many_months_are_not_looked_up_in_every_series(table, lake, monkeypatch)
 def test_a_refresh_scans_the_small_files_of_generation_once(table, lake, written_plans):
     refresh(lake, table("weather_hours", [hour(NOON)]), table("generation_periods", [period(NOON)]))
     assert sum(plan.count("bronze/generation") for plan in written_plans) == 1
+
+
+def test_operational_weather_is_stored_without_a_process_per_file(spark, tmp_path, lake):
+    add_file(tmp_path, "weather_hours", [hour(NOON), hour(NOON, source="live_forecast")] * 2)
+    kept = operational_filter(spark, tmp_path, lake.root)
+    assert not written_through_hadoop(lake.root)
+    assert rows_of(kept, "source", "time") == [("live_forecast", NOON)] * 2
