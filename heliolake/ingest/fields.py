@@ -43,7 +43,7 @@ def requested_columns(
     )
 
     def stock(table: Table, usual: tuple[str, ...], replies: DataFrame, named: Column) -> DataFrame:
-        rows, unusual = read_wide(lake, table)
+        rows, unusual = read_wide(lake, table, gather=True)
         fields = F.explode(F.when(F.col("row_count") > 0, named)).alias("field")
         asked = replies.select("spec_id", fields).distinct()
         profiles = profile_columns(rows, {name: name for name in usual} | unusual)

@@ -8,11 +8,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from heliolake.curated.refresh import refresh
+from heliolake.ingest.fields import requested_columns
 from heliolake.ingest.weather import operational_filter
 from heliolake.sources.bronze import WEATHER
 from heliolake.sources.files import Location, write_parquet
 from heliolake.sources.lake import Lake
-from tests.builders import DAY, NOON, add_file, hour, period
+from tests.builders import DAY, NOON, add_file, generation_body, hour, period, reply, weather_body
 from tests.support import data_files, rows_of
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -109,3 +110,13 @@ def test_operational_weather_is_stored_without_a_process_per_file(spark, tmp_pat
     kept = operational_filter(spark, tmp_path, lake.root)
     assert not written_through_hadoop(lake.root)
     assert rows_of(kept, "source", "time") == [("live_forecast", NOON)] * 2
+
+
+def test_fields_are_profiled_without_opening_the_small_files_again(spark, tmp_path):
+    sunlight = weather_body(shortwave_radiation=[50])
+    add_file(tmp_path, "weather_replies", [reply(1, sunlight, source="era5", spec_id=1)])
+    figures = generation_body([1, "2025-06-01T13:00:00Z", 4])
+    add_file(tmp_path, "generation_replies", [reply(1, figures, spec_id=1)])
+    fields = requested_columns(spark, tmp_path)
+    assert not [file for file in fields.inputFiles() if "/bronze/" in file]
+    assert rows_of(fields, "field", "total") == [("generation_mw", 4), ("shortwave_radiation", 50)]
