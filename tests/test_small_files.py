@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from heliolake.curated.refresh import refresh
 from heliolake.ingest.fields import requested_columns
 from heliolake.ingest.weather import operational_filter
-from heliolake.sources.bronze import WEATHER
+from heliolake.schemas import HOUR_KEY
+from heliolake.sources.bronze import WEATHER, upsert
 from heliolake.sources.files import Location, write_parquet
 from heliolake.sources.lake import Lake
 from tests.builders import DAY, NOON, add_file, generation_body, hour, period, reply, weather_body
@@ -120,3 +121,13 @@ def test_fields_are_profiled_without_opening_the_small_files_again(spark, tmp_pa
     fields = requested_columns(spark, tmp_path)
     assert not [file for file in fields.inputFiles() if "/bronze/" in file]
     assert rows_of(fields, "field", "total") == [("generation_mw", 4), ("shortwave_radiation", 50)]
+
+
+def test_a_merge_leaves_only_its_stored_months_to_hadoop(table, lake):
+    times = [NOON + days * DAY for days in (-1, 0, 1, 31)]
+    upsert(lake, WEATHER, table("weather_hours", map(hour, times[:2])), HOUR_KEY)
+    load = [*map(hour, times[2:]), hour(NOON, region_id=2)]
+    upsert(lake, WEATHER, table("weather_hours", load), HOUR_KEY)
+    assert written_through_hadoop(lake.root) == ["month=2025-06"]
+    assert rows_of(lake.read(WEATHER), "region_id", "time") == [*zip([1] * 4, times), (2, NOON)]
+    assert not list(Path(lake.path(WEATHER)).glob("_draft*"))
