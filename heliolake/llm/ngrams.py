@@ -4,8 +4,8 @@ An n-gram is its tokens with a space between them. Hashes only route n-grams and
 Whether two are the same is always decided by their spelling.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ END = b""
 _MAX_SIEVE_CELLS = 2**22
 _TOKENS_PER_BUCKET = 250_000
 _PIECES_PER_COUNT = 8
+_SIZE_BYTES = 4
 
 
 class Tokens:
@@ -118,18 +119,22 @@ def count_grams(
         pa.default_memory_pool().release_unused()
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        grams = pc.split_pattern(bucket["grams"].combine_chunks(), b"\n").flatten()
-        encoded = grams.dictionary_encode()
+        lines = pa.array(_unpacked(bucket["grams"]), pa.binary())
+        encoded = pc.split_pattern(lines, b"\n").flatten().dictionary_encode()
+        parts = np.frombuffer(b"".join(_unpacked(bucket["counts"])), "<u4").astype(np.int64)
         counts = np.zeros(len(encoded.dictionary), np.int64)
-        np.add.at(counts, encoded.indices.to_numpy(), pc.list_flatten(bucket["counts"]).to_numpy())
+        np.add.at(counts, encoded.indices.to_numpy(), parts)
         return pa.table({"gram": encoded.dictionary, "count": counts}).filter(counts > above)
 
-    partial = texts.mapInArrow(count, "bucket long, grams binary, counts array<long>")
+    partial = texts.mapInArrow(count, "bucket long, grams binary, counts binary")
     return partial.groupBy("bucket").applyInArrow(add_up, "gram binary, count long")
 
 
 def _counted_by_bucket(found: pa.Table) -> pa.RecordBatch:
-    """A row per bucket, with a line for each of its distinct n-grams, and their counts."""
+    """A row per bucket, with a line for each of its distinct n-grams, and their counts.
+
+    Both are packed, as Spark's usual codec hardly shrinks short strings that do not repeat.
+    """
     encoded = found["gram"].combine_chunks().dictionary_encode()
     numbers = encoded.indices.to_numpy()
     bucket_of = np.zeros(len(encoded.dictionary), np.int64)
@@ -138,5 +143,23 @@ def _counted_by_bucket(found: pa.Table) -> pa.RecordBatch:
     buckets, sizes = np.unique_counts(bucket_of)
     bounds = bounds_of(sizes)
     grams = pc.binary_join(pa.ListArray.from_arrays(bounds, encoded.dictionary.take(order)), b"\n")
-    counts = pa.ListArray.from_arrays(bounds, np.bincount(numbers)[order])
-    return pa.record_batch({"bucket": buckets, "grams": grams, "counts": counts})
+    counts = np.bincount(numbers)[order].astype("<u4")
+    parts = (counts[start:end].tobytes() for start, end in pairwise(bounds))
+    return pa.record_batch(
+        {"bucket": buckets, "grams": _packed(grams.to_pylist()), "counts": _packed(parts)}
+    )
+
+
+def _packed(values: Iterable[bytes]) -> pa.Array:
+    """Each value's size, followed by its compressed bytes."""
+    codec = pa.Codec("zstd", 1)
+    packs = [len(raw).to_bytes(_SIZE_BYTES) + codec.compress(raw, asbytes=True) for raw in values]
+    return pa.array(packs, pa.binary())
+
+
+def _unpacked(packs: pa.ChunkedArray) -> list[bytes]:
+    codec = pa.Codec("zstd")
+    return [
+        codec.decompress(pack[_SIZE_BYTES:], int.from_bytes(pack[:_SIZE_BYTES]), asbytes=True)
+        for pack in packs.to_pylist()
+    ]

@@ -6,10 +6,12 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from heliolake.llm import ngrams
 from heliolake.llm.lm_scoring import (
     TreeSettings,
     language_model_scores,
@@ -165,3 +167,12 @@ def test_only_one_instalment_of_listed_n_grams_is_on_disk_at_a_time(spark, monke
     found = rows_of(score_texts(documents(spark, texts), model), "doc_id", "score")
     assert [score for _, score in found] == pytest.approx(list(map(plain.score, texts)), rel=1e-9)
     assert sum(listed) == len(texts) > 2 * max(listed) and not texts_listed()
+
+
+def test_partial_counts_take_less_room_than_their_spelling():
+    grams = [f"word{first} word{second}".encode() for first in range(60) for second in range(60)]
+    found = pa.table({"bucket": [7] * 2 * len(grams), "gram": grams * 2})
+    partial = ngrams._counted_by_bucket(found)
+    assert partial.nbytes < sum(map(len, grams)) / 2
+    assert ngrams._unpacked(partial["grams"]) == [b"\n".join(grams)]
+    assert ngrams._unpacked(partial["counts"]) == [(2).to_bytes(4, "little") * len(grams)]
