@@ -85,7 +85,7 @@ def weather_merge(spark: SparkSession, data_dir: str, root: str | None = None) -
     lake = Lake(spark, root)
     upsert(lake, WEATHER, read_seed(data_dir, "weather_hours", lake, WEATHER), HOUR_KEY)
     upsert(lake, WEATHER, decode_hours(read_inspected(spark, data_dir)), HOUR_KEY)
-    return lake.read(WEATHER).select(*schemas.WEATHER_HOURS)
+    return lake.read_columns(WEATHER, *schemas.WEATHER_HOURS)
 
 
 def operational_filter(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
