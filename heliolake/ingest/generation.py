@@ -103,7 +103,7 @@ def generation_merge(
     lake, table = Lake(spark, root), GENERATION.named(dataset)
     upsert(lake, table, read_seed(data_dir, "generation_periods", lake, table), PERIOD_KEY)
     upsert(lake, table, decode_periods(read_inspected(spark, data_dir)), PERIOD_KEY)
-    return lake.read(table).select(*schemas.GENERATION_PERIODS)
+    return lake.read_columns(table, *schemas.GENERATION_PERIODS)
 
 
 def _remember_specs(specs: DataFrame, lake: Lake) -> None:
