@@ -58,7 +58,8 @@ def rebuild_bronze(raw_folder: str, lake: Lake) -> None:
 
 def summarise_bronze(lake: Lake) -> DataFrame:
     """The rows, contributing replies and span of each bronze table, by month."""
-    stored = {table.name: lake.read(table) for table in (WEATHER, GENERATION, VINTAGES)}
+    tables = (WEATHER, GENERATION, VINTAGES)
+    stored = {table.name: lake.read_columns(table, "reply_id", "time") for table in tables}
     return (
         by_dataset(stored, "reply_id", "time")
         .groupBy("dataset", utc.month_start("time").alias("month"))
