@@ -52,7 +52,8 @@ def load_generation(
     )
     failures = report_failures(check_generation_specs(specs), landed, table.name, lake)
     complete = look_up(landed, failures.select("spec_id"), ["spec_id"], "left_anti")
-    periods = decode_periods(parse_sound_generation(complete))
+    # A scan packs the few files that hold usable bodies into even fewer tasks.
+    periods = decode_periods(parse_sound_generation(complete.repartition(*RAW_GENERATION.ids)))
     if merge:
         upsert(lake, table, periods, PERIOD_KEY)
     else:

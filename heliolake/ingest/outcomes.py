@@ -77,7 +77,7 @@ def load_outcomes(
         lambda: load_weather(places, endpoints, weather, lake),
         lambda: load_generation(ranges, endpoints, generation, lake),
     )
-    hours, periods = lake.read(WEATHER), lake.read(GENERATION)
+    hours, periods = (lake.read_columns(table, "spec_id") for table in (WEATHER, GENERATION))
     of_places = account_for(places, plan_weather(places, endpoints), failed_places, hours)
     of_ranges = account_for(ranges, plan_generation(ranges, endpoints), failed_ranges, periods)
     accounts = by_dataset({"weather": of_places, "generation": of_ranges}, "*")

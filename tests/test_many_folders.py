@@ -65,6 +65,7 @@ def test_a_table_that_is_not_mounted_is_left_to_spark(table, lake, monkeypatch):
         "weather_merge",
         "generation_merge",
         "lake_rebuild",
+        "load_outcomes",
     ],
 )
 def test_a_job_needs_no_central_list_of_small_files(spark, awkward_dir, monkeypatch, name):
