@@ -93,8 +93,8 @@ def generation_bronze(
     lake, table = Lake(spark, root), GENERATION.named(dataset)
     lake.replace(table, read_seed(data_dir, "generation_periods", lake, table))
     lake.replace(table, decode_periods(read_inspected(spark, data_dir)))
-    total = F.sum("generation_mw").alias("generation_sum")
-    return summarise_months(lake, table, total, read_table(spark, data_dir, "generation_replies"))
+    replies = read_table(spark, data_dir, "generation_replies")
+    return summarise_months(lake, table, "generation_mw", "generation_sum", replies)
 
 
 def generation_merge(

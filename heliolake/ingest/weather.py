@@ -76,8 +76,8 @@ def weather_bronze(spark: SparkSession, data_dir: str, root: str | None = None)
     lake = Lake(spark, root)
     lake.replace(WEATHER, read_seed(data_dir, "weather_hours", lake, WEATHER))
     lake.replace(WEATHER, decode_hours(read_inspected(spark, data_dir)))
-    total = F.sum("shortwave_radiation").alias("radiation_sum")
-    return summarise_months(lake, WEATHER, total, read_table(spark, data_dir, "weather_replies"))
+    replies = read_table(spark, data_dir, "weather_replies")
+    return summarise_months(lake, WEATHER, "shortwave_radiation", "radiation_sum", replies)
 
 
 def weather_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
