@@ -30,7 +30,9 @@ def load_weather(
     months that it does not cover stay.
     """
     landed = land(plan_weather(specs, endpoints), service, RAW_WEATHER, lake)
-    hours = decode_hours(parse_weather(blame_failed_calls(landed).filter(F.col("verdict") == OK)))
+    usable = blame_failed_calls(landed).filter(F.col("verdict") == OK)
+    # A scan packs the few files that hold usable bodies into even fewer tasks.
+    hours = decode_hours(parse_weather(usable.repartition(*RAW_WEATHER.ids)))
     failures, _ = run_together(
         lake.spark,
         lambda: report_failures(check_weather_specs(specs), landed, "weather", lake),
@@ -68,7 +70,7 @@ def weather_ingest(
     failures = load_weather(specs, read_endpoints(spark, data_dir), service, lake, merge)
     if strict:
         require_no_failures(failures, "weather")
-    return lake.read(WEATHER).select("spec_id", *HOUR_KEY, *schemas.VARIABLES, *schemas.COORDINATES)
+    return lake.read_columns(WEATHER, "spec_id", *HOUR_KEY, *schemas.VARIABLES, *schemas.COORDINATES)
 
 
 def weather_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

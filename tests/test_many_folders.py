@@ -67,6 +67,7 @@ def test_a_table_that_is_not_mounted_is_left_to_spark(table, lake, monkeypatch):
         "lake_rebuild",
         "load_outcomes",
         "generation_bronze",
+        "weather_ingest",
     ],
 )
 def test_a_job_needs_no_central_list_of_small_files(spark, awkward_dir, monkeypatch, name):
