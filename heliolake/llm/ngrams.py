@@ -1,153 +1,345 @@
-"""Spelling the word n-grams of texts, and counting them exactly on the cluster.
+"""Numbering the words of texts, and counting their n-grams exactly on the cluster.
 
-An n-gram is its tokens with a space between them. Hashes only route n-grams and rule them out.
-Whether two are the same is always decided by their spelling.
+Every frequent word has an id of its own, and an n-gram is the bytes of its tokens' ids. Hashes only
+route n-grams and rule them out. Whether two words are the same is always decided by their spelling,
+and whether two n-grams are by their ids.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from heliolake.llm.batches import map_texts, pieces
-from heliolake.llm.words import Words, bounds_of, expand, scramble
+from pyspark.sql import DataFrame
+
+from heliolake.llm.batches import pieces
+from heliolake.llm.packs import (
+    as_runs,
+    bucket_of,
+    by_bucket,
+    count_buckets,
+    filled_buckets,
+    from_runs,
+    join_packs,
+    map_blocks,
+    run_bounds,
+    with_note,
+)
+from heliolake.llm.words import Words, bounds_of, hash_slices, scramble
 
 # This token ends a text, and is the context in which one begins. No word is empty.
 END = b""
+# Infrequent and unseen words share the id 0, which is in no n-gram.
+ID = np.dtype("<u4")
+_ENTRY = np.dtype([("id", ID), ("count", "<i8")])
 _MAX_SIEVE_CELLS = 2**22
-_TOKENS_PER_BUCKET = 250_000
-_PIECES_PER_COUNT = 8
+_PIECE_TOKENS = 2**16
 _SIZE_BYTES = 4
 
 
 class Tokens:
-    """The lowered words of texts as one stream, with an end after each and before the first."""
-
-    def __init__(self, texts: Sequence[bytes]) -> None:
-        words = Words([text.lower() for text in texts])
-        spellings = pa.concat_arrays([words.as_arrow(), pa.array([END], pa.large_binary())])
-        self.spellings = spellings.take(np.insert(np.arange(len(words)), words.bounds, len(words)))
-        self.hashes = np.insert(words.hashes(), words.bounds, 0)
-        self.counts = words.counts + 1
-        self._owners, self._places = expand(self.counts)
-
-    def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the start of every n-gram of a length. None spans two texts."""
-        last = np.flatnonzero(self._places >= length - 2)
-        return self._owners[last], last + 2 - length
+    """The ``ids`` of texts as one stream. Each text, within its ``bounds``, lies between ends."""
+
+    def __init__(self, ids: np.ndarray, bounds: np.ndarray) -> None:
+        self.ids, self.bounds = ids, bounds
+
+    def hashes(self, length: int) -> np.ndarray:
+        """A 64-bit hash of the so many tokens from each start, even if they are no n-gram."""
+        return hash_grams(self._windows(self.ids, length))
+
+    def starts(self, length: int, wanted: np.ndarray) -> np.ndarray:
+        """Those of the wanted starts that begin an n-gram. None spans two texts."""
+        goes_on = self.ids != 0
+        goes_on[self.bounds[:-1]] = False
+        wanted = wanted & (self.ids[: len(wanted)] != 0 if length > 1 else goes_on)
+        for later in self._windows(goes_on, length).T[1:]:
+            wanted &= later
+        return np.flatnonzero(wanted)
+
+    def grams(self, starts: np.ndarray, length: int, width: int) -> np.ndarray:
+        """A row of ids for the n-gram at each start, filled up to a width with zeros."""
+        grams = np.zeros((len(starts), width), ID)
+        for step in range(length):
+            grams[:, step] = self.ids[step:].take(starts)
+        return grams
+
+    @staticmethod
+    def _windows(values: np.ndarray, length: int) -> np.ndarray:
+        if len(values) < length:
+            return np.zeros((0, length), values.dtype)
+        return np.lib.stride_tricks.sliding_window_view(values, length)
+
+
+class Distinct:
+    """The distinct ``grams`` among rows of ids, in the order of their buckets."""
+
+    def __init__(self, grams: np.ndarray) -> None:
+        # Numbers sort several times faster than they are ranked, so each carries its place along.
+        place = np.uint64(2 ** len(grams).bit_length() - 1)
+        hashes = hash_grams(grams) & ~place
+        keys = np.sort(hashes | np.arange(len(grams), dtype=np.uint64))
+        self._order = (keys & place).view(np.int64)
+        self._find_runs(grams, hashes)
+        if (self._hashes[1:] == self._hashes[:-1]).any():
+            self._order = np.lexsort([*grams.T, hashes])
+            self._find_runs(grams, hashes)
+
+    def buckets(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets that the distinct n-grams fall into, and their bounds."""
+        return filled_buckets(bucket_of(self._hashes, buckets))
+
+    def numbers(self) -> np.ndarray:
+        """For each given row, its place among the distinct ones."""
+        numbers = np.empty(len(self._order), np.int32)
+        numbers[self._order] = np.cumsum(self._is_first, dtype=np.int32) - 1
+        return numbers
+
+    def counts(self) -> np.ndarray:
+        """How often each was given."""
+        return np.diff(self._firsts, append=len(self._order))
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Sum a value per given row over each distinct one."""
+        return np.add.reduceat(values.take(self._order), self._firsts)
+
+    def _find_runs(self, grams: np.ndarray, hashes: np.ndarray) -> None:
+        in_order = grams.take(self._order, 0)
+        self._is_first = np.ones(len(grams), bool)
+        self._is_first[1:] = differ(in_order[1:], in_order[:-1])
+        self._firsts = np.flatnonzero(self._is_first)
+        self._hashes = hashes.take(self._order.take(self._firsts))
+        self.grams = in_order.take(self._firsts, 0)
 
 
 class Sieve:
-    """A Bloom filter over each ``gram`` of a stored table.
+    """A Bloom filter over each ``gram`` of a stored table, none longer than ``longest``.
 
     It passes all of them. Its size is bounded, so the larger the table, the more others pass too.
     """
 
-    def __init__(self, table: DataFrame) -> None:
-        self._cells = np.zeros(min(table.count() // 4 + 1, _MAX_SIEVE_CELLS), np.uint64)
-        marks = table.select(gram_hash("gram").alias("hash")).selectExpr(
-            f"shiftrightunsigned(hash, 12) % {len(self._cells)} AS cell",
-            "shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftright(hash, 6) & 63)) AS bits",
-        )
-        filled = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-        self._cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    def __init__(self, table: DataFrame, longest: int) -> None:
+        n_grams = table.count()
+        size = min(n_grams // 4 + 1, _MAX_SIEVE_CELLS)
+        span = size // count_buckets(table.sparkSession, n_grams) + 1
+
+        def deal(block: pa.Table) -> pa.Table:
+            hashes = hash_grams(gram_ids(block["gram"], longest))
+            order, parts, bounds = by_bucket(bucket_of(hashes, size) // span)
+            return pa.table({"part": parts, "hashes": as_runs(hashes[order], bounds)})
+
+        def mark(part: pa.Table) -> pa.Table:
+            hashes, first = from_runs(part["hashes"], "u8"), part["part"][0].as_py() * span
+            cells = np.zeros(min(span, size - first), np.uint64)
+            np.bitwise_or.at(cells, bucket_of(hashes, size) - first, _bits_of(hashes))
+            return pa.table({"first": [first], "cells": [cells.tobytes()]})
+
+        dealt = map_blocks(table.select("gram"), deal, "part long, hashes binary").groupBy("part")
+        self._cells = np.zeros(size, np.uint64)
+        for first, cells in dealt.applyInArrow(mark, "first long, cells binary").collect():
+            self._cells[first : first + span] = np.frombuffer(cells, np.uint64)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Whether the n-gram with each of these hashes may be in the table."""
-        bits = np.uint64(1) << (hashes & 63) | np.uint64(1) << (hashes >> 6 & 63)
-        return self._cells[(hashes >> 12) % len(self._cells)] & bits == bits
+        bits = _bits_of(hashes)
+        return self._cells.take(bucket_of(hashes, len(self._cells))) & bits == bits
 
 
 def spell(tokens: pa.Array, starts: np.ndarray, length: int) -> pa.Array:
-    """The n-gram at each start."""
+    """The words of the n-gram at each start, with a space between them."""
     words = [tokens.take(starts + step) for step in range(length)]
     return pc.binary_join_element_wise(*words, pa.scalar(b" ", tokens.type)).cast(pa.binary())
 
 
-def hash_grams(token_hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the n-gram at each start."""
-    hashes = np.full(len(starts), length, np.uint64)
-    for step in range(length):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + token_hashes[starts + step]
-    return scramble(hashes)
+def gram_ids(grams: pa.ChunkedArray, width: int) -> np.ndarray:
+    """A row of ids for each n-gram, filled up to a width with zeros."""
+    ids = np.zeros((len(grams), width), ID)
+    ids[np.arange(width) < np.diff(run_bounds(grams, ID.itemsize))[:, None]] = from_runs(grams, ID)
+    return ids
+
 
+def hash_grams(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of ids, best in its upper bits. Zeros at the end do not count."""
+    factors = scramble(np.arange(1, grams.shape[1] + 1, dtype=np.uint64)) | 1
+    hashes = grams[:, 0] * factors[0]
+    for ids, factor in zip(grams.T[1:], factors[1:]):
+        hashes += ids * factor
+    return hashes
 
-def gram_hash(gram: str) -> Column:
-    """What :func:`hash_grams` gives for a column of spelled n-grams, as signed numbers."""
 
-    def hashed(grams: list[bytes]) -> dict[str, np.ndarray]:
-        words = Words(b" ".join(grams).split(b" "))
-        token_hashes = np.zeros(len(words.counts), np.uint64)
-        token_hashes[words.owners] = words.hashes()
-        lengths = np.array([gram.count(b" ") + 1 for gram in grams])
-        starts, hashes = bounds_of(lengths)[:-1], np.zeros(len(grams), np.uint64)
-        for length in np.unique(lengths):
-            hashes[lengths == length] = hash_grams(token_hashes, starts[lengths == length], length)
-        return {"hash": hashes.view(np.int64)}
+def differ(grams: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each row of ids differs from its counterpart."""
+    return np.logical_or.reduce([ids != other_ids for ids, other_ids in zip(grams.T, others.T)])
 
-    return map_texts(hashed, "hash long", gram)["hash"]
+
+def split_words(rows: DataFrame, buckets: int) -> DataFrame:
+    """Count the lowered words of each binary ``text`` by block, and pack them by bucket.
+
+    A block's note has its other columns, and where each token of its texts is among the packs.
+    """
+
+    def split(block: pa.Table) -> pa.Table:
+        spellings, sizes = [pa.array([END], pa.large_binary())], []
+        for piece in pieces(block["text"].combine_chunks()):
+            words = Words([text.lower() for text in piece])
+            spellings.append(words.as_arrow())
+            sizes.append(words.counts)
+        encoded = pa.concat_arrays(spellings).cast(pa.binary()).dictionary_encode()
+        words, sizes = encoded.dictionary, np.concatenate(sizes)
+        numbers = np.insert(encoded.indices.to_numpy()[1:], bounds_of(sizes)[1:], 0)
+        bucket = _word_buckets(words, buckets)
+        found = {"bucket": bucket[numbers], "gram": pa.DictionaryArray.from_arrays(numbers, words)}
+        places = np.empty(len(words), np.int32)
+        places[by_bucket(bucket)[0]] = np.arange(len(words))
+        stream = places[np.insert(numbers, bounds_of(sizes + 1)[:-1], 0)]
+        tokens = as_runs(stream, bounds_of(sizes + 2))
+        note = block.drop_columns("text").append_column("tokens", tokens)
+        return with_note(pa.table(_counted_by_bucket(pa.table(found))), note)
+
+    return map_blocks(rows, split, "bucket long, grams binary, counts binary, note binary")
+
+
+def count_words(split: DataFrame, buckets: int, above: int) -> DataFrame:
+    """Each ``token`` with its ``count``, and as a ``gram``: its id if the count is above a bound.
+
+    Fails if the ids, of which there are some four billion, do not suffice.
+    """
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        encoded = _lines(_unpacked(bucket["grams"])).flatten().dictionary_encode()
+        parts = np.frombuffer(b"".join(_unpacked(bucket["counts"])), "<u4").astype(np.int64)
+        counts = np.zeros(len(encoded.dictionary), np.int64)
+        np.add.at(counts, encoded.indices.to_numpy(), parts)
+        ids = np.cumsum(counts > above) * buckets + bucket["bucket"][0].as_py()
+        checked = pa.array(ids * (counts > above)).cast(pa.uint32()).to_numpy()
+        grams = as_runs(checked, np.arange(len(ids) + 1))
+        return pa.table({"token": encoded.dictionary, "count": counts, "gram": grams})
+
+    partial = split.where("bucket IS NOT NULL").select("bucket", "grams", "counts")
+    return partial.groupBy("bucket").applyInArrow(add_up, "token binary, count long, gram binary")
+
+
+def pack_vocabulary(vocabulary: DataFrame, buckets: int) -> DataFrame:
+    """Pack the rows of :func:`count_words` for :func:`number_words`."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        words, entries = block["token"].combine_chunks(), np.empty(len(block), _ENTRY)
+        entries["id"], entries["count"] = from_runs(block["gram"], ID), block["count"].to_numpy()
+        order, filled, bounds = by_bucket(_word_buckets(words, buckets))
+        grams, values = _packed_lines(words.take(order), bounds), as_runs(entries[order], bounds)
+        return pa.table({"bucket": filled, "grams": grams, "entries": values})
+
+    return map_blocks(vocabulary, pack, "bucket long, grams binary, entries binary")
+
+
+def number_words(
+    split: DataFrame,
+    vocabulary: DataFrame,
+    function: Callable[[pa.Table, Tokens, np.ndarray], pa.Table],
+    fields: str,
+) -> DataFrame:
+    """Join the stored rows of :func:`split_words` to a vocabulary packed into as many buckets.
+
+    The function gets the other columns of some texts, their tokens, and the count of each token.
+    """
+
+    def answer(packs: pa.ChunkedArray, known: pa.Table) -> pa.Array:
+        asked, words = _lines(_unpacked(packs)), _lines(_unpacked(known["grams"])).flatten()
+        entries = np.concatenate([from_runs(known["entries"], _ENTRY), np.zeros(1, _ENTRY)])
+        places = pc.index_in(asked.flatten(), words).fill_null(len(words)).to_numpy()
+        return as_runs(entries.take(places), asked.offsets.to_numpy().astype(np.int64))
+
+    def finish(note: pa.Table, answers: pa.ChunkedArray) -> pa.Table:
+        entries, made = from_runs(answers, _ENTRY), []
+        ids, counts = entries["id"].copy(), entries["count"].copy()
+        for piece in _token_pieces(note):
+            places, bounds = from_runs(piece["tokens"], "i4"), run_bounds(piece["tokens"], 4)
+            tokens = Tokens(ids.take(places), bounds)
+            made.append(function(piece.drop_columns("tokens"), tokens, counts.take(places)))
+        return pa.concat_tables(made)
+
+    return join_packs(split, vocabulary, answer, finish, fields)
+
+
+def number_texts(split: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ids of each text's ``tokens``, for :func:`count_grams`."""
+
+    def as_ids(_: pa.Table, tokens: Tokens, counts: np.ndarray) -> pa.Table:
+        return pa.table({"tokens": as_runs(tokens.ids, tokens.bounds)})
+
+    return number_words(split, vocabulary, as_ids, "tokens binary")
 
 
 def count_grams(
-    texts: DataFrame, length: int, shorter: Sieve, above: float, n_tokens: int
+    numbered: DataFrame, length: int, shorter: Sieve, above: float, n_tokens: int
 ) -> DataFrame:
     """Every ``gram`` of a length whose ``count`` is above a bound.
 
     Both of its shorter parts are then above it too, so only what passes ``shorter`` is counted.
     Partial counts travel in a row per bucket, and the number of buckets grows with the tokens.
     """
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * tasks, n_tokens // _TOKENS_PER_BUCKET)
-
-    def candidates(piece: list[bytes]) -> pa.Table:
-        tokens = Tokens(piece)
-        _, starts = tokens.grams(length)
-        for step in (0, 1):
-            starts = starts[shorter.passes(hash_grams(tokens.hashes, starts + step, length - 1))]
-        bucket = (hash_grams(tokens.hashes, starts, length) % buckets).view(np.int64)
-        return pa.table({"bucket": bucket, "gram": spell(tokens.spellings, starts, length)})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (candidates(piece) for batch in batches for piece in pieces(batch["text"]))
-        while some := list(islice(found, _PIECES_PER_COUNT)):
-            yield _counted_by_bucket(pa.concat_tables(some))
-        # The worker lives on, and would keep its buffers through all later steps.
-        pa.default_memory_pool().release_unused()
+    buckets = count_buckets(numbered.sparkSession, n_tokens)
+
+    def candidates(piece: pa.Table) -> np.ndarray:
+        tokens = Tokens(from_runs(piece["tokens"], ID), run_bounds(piece["tokens"], ID.itemsize))
+        passed = shorter.passes(tokens.hashes(length - 1))
+        return tokens.grams(tokens.starts(length, passed[:-1] & passed[1:]), length, length)
+
+    def count(block: pa.Table) -> pa.Table:
+        found = Distinct(np.concatenate([candidates(piece) for piece in _token_pieces(block)]))
+        filled, bounds = found.buckets(buckets)
+        grams, counts = as_runs(found.grams, bounds), as_runs(found.counts().astype("<u4"), bounds)
+        return pa.table({"bucket": filled, "grams": grams, "counts": counts})
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        lines = pa.array(_unpacked(bucket["grams"]), pa.binary())
-        encoded = pc.split_pattern(lines, b"\n").flatten().dictionary_encode()
-        parts = np.frombuffer(b"".join(_unpacked(bucket["counts"])), "<u4").astype(np.int64)
-        counts = np.zeros(len(encoded.dictionary), np.int64)
-        np.add.at(counts, encoded.indices.to_numpy(), parts)
-        return pa.table({"gram": encoded.dictionary, "count": counts}).filter(counts > above)
+        found = Distinct(from_runs(bucket["grams"], ID).reshape(-1, length))
+        counts = found.totals(from_runs(bucket["counts"], "<u4").astype(np.int64))
+        frequent = np.flatnonzero(counts > above)
+        grams = as_runs(found.grams.take(frequent, 0), np.arange(len(frequent) + 1))
+        return pa.table({"gram": grams, "count": counts[frequent]})
 
-    partial = texts.mapInArrow(count, "bucket long, grams binary, counts binary")
+    partial = map_blocks(numbered, count, "bucket long, grams binary, counts binary")
     return partial.groupBy("bucket").applyInArrow(add_up, "gram binary, count long")
 
 
+def _token_pieces(texts: pa.Table) -> list[pa.Table]:
+    """Runs of whole rows, whose ``tokens`` are few enough to stay near the CPU."""
+    parts = run_bounds(texts["tokens"], ID.itemsize)[:-1] // _PIECE_TOKENS
+    cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(texts)]
+    return [texts[start:stop] for start, stop in pairwise(cuts)]
+
+
+def _word_buckets(words: pa.Array, buckets: int) -> np.ndarray:
+    letters, bounds = from_runs(pa.chunked_array([words]), "u1"), run_bounds(words, 1)
+    return bucket_of(hash_slices(letters.tobytes() + bytes(8), bounds[:-1], bounds[1:]), buckets)
+
+
+def _bits_of(hashes: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (hashes >> 20 & 63) | np.uint64(1) << (hashes >> 26 & 63)
+
+
 def _counted_by_bucket(found: pa.Table) -> pa.RecordBatch:
-    """A row per bucket, with a line for each of its distinct n-grams, and their counts.
+    """A row per bucket, with a line for each of its distinct spellings, and their counts.
 
     Both are packed, as Spark's usual codec hardly shrinks short strings that do not repeat.
     """
     encoded = found["gram"].combine_chunks().dictionary_encode()
     numbers = encoded.indices.to_numpy()
-    bucket_of = np.zeros(len(encoded.dictionary), np.int64)
-    bucket_of[numbers] = found["bucket"].to_numpy()
-    order = pc.sort_indices(pa.array(bucket_of)).to_numpy()
-    buckets, sizes = np.unique_counts(bucket_of)
-    bounds = bounds_of(sizes)
-    grams = pc.binary_join(pa.ListArray.from_arrays(bounds, encoded.dictionary.take(order)), b"\n")
+    buckets = np.zeros(len(encoded.dictionary), np.int64)
+    buckets[numbers] = found["bucket"].to_numpy()
+    order, filled, bounds = by_bucket(buckets)
+    grams = _packed_lines(encoded.dictionary.take(order), bounds)
     counts = np.bincount(numbers)[order].astype("<u4")
     parts = (counts[start:end].tobytes() for start, end in pairwise(bounds))
-    return pa.record_batch(
-        {"bucket": buckets, "grams": _packed(grams.to_pylist()), "counts": _packed(parts)}
-    )
+    return pa.record_batch({"bucket": filled, "grams": grams, "counts": _packed(parts)})
+
+
+def _lines(values: Sequence[bytes]) -> pa.ListArray:
+    return pc.split_pattern(pa.array(values, pa.binary()), b"\n")
+
+
+def _packed_lines(lines: pa.Array, bounds: np.ndarray) -> pa.Array:
+    return _packed(pc.binary_join(pa.ListArray.from_arrays(bounds, lines), b"\n").to_pylist())
 
 
 def _packed(values: Iterable[bytes]) -> pa.Array:

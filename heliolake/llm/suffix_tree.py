@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliolake.operators.joins import join_large
+from heliolake.llm.ngrams import ID
 from heliolake.sources.scratch import materialize
 
 Store = Callable[[DataFrame], DataFrame]
@@ -48,14 +48,15 @@ def grow_tree(
     """
     smoothed = [root]
     for length, grams in enumerate(counted, 1):
-        smoothed.append(store(_smoothed(grams, smoothed[-1], length, discount, store)))
+        stored = store(_smoothed(grams, smoothed[-1], length, discount, store))
+        smoothed.append(stored.withColumn("context", _tokens("gram", length)))
     depths = []
     for length in range(len(counted), 0, -1):
         contexts = _tested(smoothed[length], min_gain)
         if depths:
             parents = depths[0].retained.select(_tokens("context", -length).alias("context"))
             needed = parents.distinct().withColumn("needed", F.lit(True))
-            contexts = join_large(contexts, needed, ["context"], "left")
+            contexts = _look_up(contexts, F.col("context"), needed, "left")
         staying = contexts.where("diverges OR needed" if depths else "diverges")
         retained = store(staying.select("context", "context_count", "backoff"))
         depths.insert(0, Depth(smoothed[length], retained))
@@ -69,38 +70,37 @@ def gram_weights(tree: Sequence[Depth]) -> Iterator[DataFrame]:
     an n-gram of its own makes up the rest. The parents of a retained context are retained, so these
     factors take each token from its probability at the root to that in its longest suffix state.
     """
-    for depth in tree:
-        yield depth.retained.selectExpr(
+    for length, depth in enumerate(tree, 1):
+        backoffs = depth.retained.selectExpr(
             "context AS gram", "context_count AS count", "log10(backoff) AS weight"
         )
         own = depth.grams.selectExpr(
-            "context", "gram", "count", "log10(probability / (backoff * inherited)) AS weight"
+            "gram", "count", "log10(probability / (backoff * inherited)) AS weight"
         )
-        yield join_large(own, depth.retained, ["context"], "semi").drop("context")
+        yield backoffs.union(_look_up(own, _tokens("gram", length), depth.retained, "semi"))
 
 
 def _smoothed(
     grams: DataFrame, shorter: DataFrame, length: int, discount: float, store: Store
 ) -> DataFrame:
-    grams = grams.withColumn("context", _tokens("gram", length))
+    context, suffix = _tokens("gram", length), _tokens("gram", -length)
     kept = F.sum("count") - discount * F.count("*")
-    contexts = join_large(
-        grams.groupBy("context").agg(kept.alias("kept")),
+    contexts = _look_up(
+        grams.groupBy(context.alias("context")).agg(kept.alias("kept")),
+        F.col("context"),
         shorter.selectExpr("gram AS context", "count AS context_count"),
-        ["context"],
     ).selectExpr("context", "context_count", "1 - kept / context_count AS backoff")
-    inheriting = join_large(
-        grams.withColumn("suffix", _tokens("gram", -length)),
-        shorter.selectExpr("gram AS suffix", "probability AS inherited"),
-        ["suffix"],
-    )
+    parents = shorter.selectExpr("gram AS context", "probability AS inherited")
     own = (F.col("count") - discount) / F.col("context_count")
     # Spark can split a context with many followers only if the other side comes from storage.
-    return (
-        join_large(inheriting, store(contexts), ["context"])
-        .withColumn("probability", own + F.col("backoff") * F.col("inherited"))
-        .drop("suffix")
-    )
+    joined = _look_up(_look_up(grams, suffix, parents), context, store(contexts))
+    return joined.withColumn("probability", own + F.col("backoff") * F.col("inherited"))
+
+
+def _look_up(rows: DataFrame, key: Column, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table with one row per ``context``. Its partitions are even, so need no sorting."""
+    keyed = table.withColumnRenamed("context", "key").hint("shuffle_hash")
+    return rows.join(keyed, key == F.col("key"), how).drop("key")
 
 
 def _tested(grams: DataFrame, min_gain: float) -> DataFrame:
@@ -113,4 +113,4 @@ def _tested(grams: DataFrame, min_gain: float) -> DataFrame:
 
 def _tokens(gram: str, count: int) -> Column:
     """The first so many tokens of an n-gram, or the last ones if the count is negative."""
-    return F.substring_index(F.col(gram).cast("string"), " ", count).cast("binary")
+    return F.substring(gram, 1 if count > 0 else count * ID.itemsize, abs(count) * ID.itemsize)

@@ -51,16 +51,7 @@ class Words:
 
     def hashes(self, spelling: bytes | None = None) -> np.ndarray:
         """A 64-bit hash of each word, as the buffer or a byte-wise translation of it spells it."""
-        buffer = spelling or self.buffer
-        eight_bytes = np.ndarray(len(buffer) - 7, "<u8", buffer, strides=(1,))
-        lengths = self.ends - self.starts
-        hashes = scramble(eight_bytes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        word, chunk = expand((lengths - 1) // 8)
-        skipped = 8 * (chunk + 1)
-        mask = _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        further = scramble(eight_bytes[self.starts[word] + skipped] & mask)
-        np.add.at(hashes, word, scramble(further + skipped.astype(np.uint64)))
-        return hashes
+        return hash_slices(spelling or self.buffer, self.starts, self.ends)
 
     def shifted(self, values: np.ndarray, by: int, fill: int = 0) -> np.ndarray:
         """For each word, the value of the word ``by`` places on, or ``fill`` outside its text."""
@@ -74,6 +65,20 @@ class Words:
         return run_sums(values, self.bounds)
 
 
+def hash_slices(buffer: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice of a buffer, which must go on for eight bytes after the last."""
+    eight_bytes = np.ndarray(len(buffer) - 7, "<u8", buffer, strides=(1,))
+    lengths = ends - starts
+    hashes = scramble(eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    which, chunk = expand((lengths[long] - 1) // 8)
+    word, skipped = long[which], 8 * (chunk + 1)
+    mask = _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+    further = scramble(eight_bytes[starts[word] + skipped] & mask)
+    np.add.at(hashes, word, scramble(further + skipped.astype(np.uint64)))
+    return hashes
+
+
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -176,3 +177,39 @@ def test_partial_counts_take_less_room_than_their_spelling():
     assert partial.nbytes < sum(map(len, grams)) / 2
     assert ngrams._unpacked(partial["grams"]) == [b"\n".join(grams)]
     assert ngrams._unpacked(partial["counts"]) == [(2).to_bytes(4, "little") * len(grams)]
+
+
+def test_rare_n_grams_are_joined_in_packs_and_a_fixed_number_of_times(
+    spark, monkeypatch, written_plans
+):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["a b c d", "e b c f", "g"], k=5)) for _ in range(100)]
+    settings, others = TreeSettings(max_depth=1), [*texts, "new " * 50, "", None]
+    plain = PlainTree(texts, settings)
+    model = train_language_model(documents(spark, texts), settings)
+    monkeypatch.setattr("heliolake.llm.lm_scoring._HOT_SHARE", 1)
+    monkeypatch.setattr("heliolake.llm.lm_scoring._INSTALMENT_BYTES", 1)
+    found = rows_of(score_texts(documents(spark, others), model), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(list(map(plain.score, others)), rel=1e-9)
+    joins = [plan for plan in written_plans if "n_tokens" in plan and "weight" in plan]
+    assert len(joins) == 3 and not any("explode" in plan for plan in joins)
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 4, 30])
+def test_n_grams_have_only_numbered_words_of_one_text(length):
+    texts = [[9, 1, 2, 3, 9], [9, 9], [9, 1, 0, 2, 2**32 - 1, 9]]
+    stream = ngrams.Tokens(np.concatenate(texts).astype(ngrams.ID), np.array([0, 5, 7, 13]))
+    windows = [t[at : at + length] for t in texts for at in range(length == 1, len(t) - length + 1)]
+    hashes = stream.hashes(length)
+    starts = stream.starts(length, np.ones(len(hashes), bool))
+    grams = stream.grams(starts, length, length + 1)
+    assert grams.tolist() == [[*window, 0] for window in windows if all(window)]
+    assert ngrams.hash_grams(grams).tolist() == hashes[starts].tolist()
+
+
+def test_n_grams_with_one_hash_are_counted_apart(monkeypatch):
+    monkeypatch.setattr(ngrams, "hash_grams", lambda grams: np.zeros(len(grams), np.uint64))
+    grams = np.array([[1, 2], [2, 1], [1, 2], [1, 3], [2, 1], [1, 2]], ngrams.ID)
+    found = ngrams.Distinct(grams)
+    assert found.grams[found.numbers()].tolist() == grams.tolist()
+    assert found.counts()[found.numbers()].tolist() == [3, 2, 3, 1, 2, 3]
