weather_merge: size merge tasks by cells so that their sorts fit

Symptom: Merging a long weather history spilled to disk.
Evidence: Tasks were sized by compressed bytes and held each row twice, in the sort that drops repeats and in the shuffle's sorter. On 3.45 million hours the largest task took 419 MB.
Fix: A merge gets a task for every six million cells, and more for the stored months that it touches. Its files end at that size, and a history with longer row groups is first copied to such files. Repeats are still dropped before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2163 -> 2317 s, shuffle 5.05 -> 5.56 GB, spill 1.65 -> 0.00 GB, read 0.63 -> 0.76 GB, longest task 80 -> 17 s, peak JVM execution memory of a task 1644 -> 147 MB; at 6 GB of input CPU 10792 -> 10567 s, shuffle 32.40 -> 40.03 GB, spill 27.86 -> 0.00 GB, read 3.98 -> 4.59 GB, longest task 203 -> 41 s, peak JVM execution memory of a task 2248 -> 239 MB; with hot keys, at 1 GB of input CPU 2087 -> 2055 s, shuffle 4.88 -> 5.35 GB, spill 1.65 -> 0.00 GB, read 0.60 -> 0.72 GB, longest task 82 -> 16 s, peak JVM execution memory of a task 1644 -> 147 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from heliolake import schemas
 from heliolake.ingest.failures import report_failures, require_no_failures
+from heliolake.operators.sizing import shared_out
 from heliolake.payloads.replies import blame_failed_calls
 from heliolake.payloads.weather import decode_hours, inspect_weather, parse_weather, read_inspected
 from heliolake.plans.checks import check_weather_specs
@@ -85,7 +86,8 @@ def weather_bronze(spark: SparkSession, data_dir: str, root: str | None = None)
 def weather_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the weather history and upsert the replies, keeping the rest of their months."""
     lake = Lake(spark, root)
-    upsert(lake, WEATHER, read_seed(data_dir, "weather_hours", lake, WEATHER), HOUR_KEY)
+    with shared_out(read_seed(data_dir, "weather_hours", lake, WEATHER)) as history:
+        upsert(lake, WEATHER, history, HOUR_KEY)
     upsert(lake, WEATHER, decode_hours(read_inspected(spark, data_dir)), HOUR_KEY)
     return lake.read_columns(WEATHER, *schemas.WEATHER_HOURS)
 

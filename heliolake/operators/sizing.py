@@ -6,13 +6,19 @@ over a hundred in a sort or an aggregate, so a task of ordinary size can need gi
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliolake.session import scoped_settings, shuffle_width
+from heliolake.sources.scratch import staged
 
 ROWS_PER_TASK = 750_000
+# Wide rows are shared out by their cells. A sort holds eight bytes for each, even for a null.
+CELLS_PER_TASK = 6_000_000
+# With several small parts of a shuffle for each task, Spark merges parts instead of splitting them.
+_PARTS_PER_TASK = 4
 
 
 def tasks_for(rows: DataFrame) -> int:
@@ -41,6 +47,42 @@ def sized_for(rows: DataFrame) -> Iterator[None]:
         yield
 
 
+def sized_by_cells(rows: DataFrame, more_tasks: int = 0) -> AbstractContextManager[None]:
+    """Like :func:`sized_for` for wide rows, with ``more_tasks`` for others that they will meet."""
+    spark, tasks = rows.sparkSession, math.ceil(rows.count() / _share_of(rows)) + more_tasks
+    settings = {
+        **shuffle_width(spark, _PARTS_PER_TASK * tasks),
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(tasks),
+    }
+    return scoped_settings(spark, settings if _is_many(rows, tasks) else {})
+
+
+def short_files(rows: DataFrame) -> AbstractContextManager[None]:
+    """End each file written inside the block after one task's share of rows this wide."""
+    limit = {"spark.sql.files.maxRecordsPerFile": str(_share_of(rows))}
+    return scoped_settings(rows.sparkSession, limit)
+
+
+@contextmanager
+def shared_out(rows: DataFrame) -> Iterator[DataFrame]:
+    """Stored rows, for a block that is :func:`sized_by_cells` however their files are cut.
+
+    A scan cannot split a row group, so rows that lie in long ones are copied to short files first.
+    """
+    with sized_by_cells(rows):
+        tasks = rows.groupBy(F.spark_partition_id()).count()
+        if tasks.filter(F.col("count") > ROWS_PER_TASK).isEmpty():
+            yield rows
+        else:
+            with short_files(rows), staged(rows) as copy:
+                yield copy
+
+
+def _share_of(rows: DataFrame) -> int:
+    return math.ceil(CELLS_PER_TASK / len(rows.columns))
+
+
 def _is_many(rows: DataFrame, tasks: int) -> bool:
     """Spark makes a task for each core by itself."""
     return tasks > rows.sparkSession.sparkContext.defaultParallelism

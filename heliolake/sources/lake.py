@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from heliolake.functions import utc
 from heliolake.operators.joins import join_large
+from heliolake.operators.sizing import short_files, sized_by_cells
 from heliolake.operators.windows import span
 from heliolake.schemas import Schema, ddl
 from heliolake.session import scoped_settings, shuffle_width
@@ -246,13 +247,19 @@ class Lake:
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``."""
+        """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``.
+
+        Tasks sort all that they read, so their number grows with the rows and the touched folders.
+        Rows for a new table are computed only once, so it is for the caller to share those out.
+        """
         self.recover(table)
         if not self.has(table):
             self._write(table, combine(self.read(table), rows), "append")
             return
-        with staged(rows) as incoming:
-            self.rewrite(table, combine(self._read_for_merge(table, incoming), incoming))
+        with short_files(rows), staged(rows) as incoming:
+            touched = table.partitions(incoming).collect()
+            with sized_by_cells(incoming, len(touched) // small_files.FOLDERS_PER_TASK):
+                self.rewrite(table, combine(self._read_for_merge(table, touched), incoming))
 
     def rewrite(
         self, table: Table, rows: DataFrame, deal: Callable[[DataFrame], DataFrame] | None = None
@@ -302,9 +309,8 @@ class Lake:
         plain = small_files.has_plain_types(self._no_rows(table), table.partition_by)
         return Location(self.spark, self.path(table)).mounted_path if plain else None
 
-    def _read_for_merge(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _read_for_merge(self, table: Table, touched: Sequence[Row]) -> DataFrame:
         """Like :meth:`read_touched`, but among many folders the tasks look for the files."""
-        touched = table.partitions(rows).collect()
         if len(touched) > _MAX_SCANNED_FOLDERS and (mounted := self._mounted_small_files(table)):
             names = [folder_of(partition.asDict()) for partition in touched]
             schema = self._no_rows(table).schema

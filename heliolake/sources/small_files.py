@@ -33,7 +33,7 @@ _FOLDER_TYPES = {"string", "int", "bigint", "date"}
 _FILE_TYPES = _FOLDER_TYPES | {"double", "timestamp", "map<string,double>", "map<string,string>"}
 # Batches are bounded by their rows. Under a bound on bytes, Spark measures one after every row.
 BATCHES_BY_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
-_FOLDERS_PER_TASK = 400
+FOLDERS_PER_TASK = 400
 _ROWS_PER_BATCH = 20_000
 
 
@@ -131,7 +131,7 @@ def read_folders(
         if held:
             yield _with_partitions(held, wanted)
 
-    tasks = max(2 * spark.sparkContext.defaultParallelism, len(folders) // _FOLDERS_PER_TASK)
+    tasks = max(2 * spark.sparkContext.defaultParallelism, len(folders) // FOLDERS_PER_TASK)
     names = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
     return names.repartition(tasks).mapInArrow(read, schema)
 

@@ -1,13 +1,18 @@
-"""Long tables of captures get more tasks, not larger ones, and give the same rows."""
+"""Long tables of captures or weather get more tasks, not larger ones, and give the same rows."""
+
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from heliolake import settled
+from heliolake.ingest.weather import weather_merge
 from heliolake.jobs import JOBS
+from heliolake.schemas import WEATHER_HOURS
 from heliolake.sources.files import write_parquet
 from heliolake.sources.tables import read_table
-from tests.builders import HOUR, NOON, add_file, hour, period, vintage
-from tests.support import assert_same_rows
+from tests.builders import DAY, HOUR, NOON, add_file, hour, period, reply, vintage, weather_body
+from tests.support import assert_same_rows, data_files, rows_of
 
 FEWEST_TASKS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
 
@@ -51,3 +56,59 @@ def test_a_job_sizes_its_tasks_by_its_rows(spark, tmp_path, captures, monkeypatc
     monkeypatch.setattr("heliolake.operators.sizing.ROWS_PER_TASK", 1)
     assert_same_rows(JOBS[name](spark, tmp_path), expected)
     assert tasks == {str(captures)}
+
+
+@pytest.fixture
+def lake_writes(spark, monkeypatch):
+    """Gives a task ten hours. Notes each lake write's longest input file and its fewest tasks."""
+    writes = []
+
+    def write_and_note(rows, *arguments):
+        files = spark.read.parquet(*rows.inputFiles()).groupBy(F.input_file_name()).count()
+        longest = files.agg(F.max("count")).first()[0]
+        writes.append((longest, int(spark.conf.get(FEWEST_TASKS, "1"))))
+        write_parquet(rows, *arguments)
+
+    monkeypatch.setattr("heliolake.sources.lake.write_parquet", write_and_note)
+    monkeypatch.setattr("heliolake.operators.sizing.ROWS_PER_TASK", 10)
+    monkeypatch.setattr("heliolake.operators.sizing.CELLS_PER_TASK", 10 * len(WEATHER_HOURS))
+    return writes
+
+
+def test_a_merge_shares_out_a_long_file_and_a_long_reply(spark, tmp_path, lake, lake_writes):
+    tasks = spark.sparkContext.defaultParallelism + 1
+    times = [NOON + n * HOUR for n in range(10 * tasks + 1)]
+    add_file(tmp_path, "weather_hours", map(hour, times[:-1]))
+    body = weather_body([f"{time:%Y-%m-%dT%H:%M}" for time in times[1:]])
+    add_file(tmp_path, "weather_replies", [reply(1, body)])
+    merged = rows_of(weather_merge(spark, tmp_path, lake.root), "time", "shortwave_radiation")
+    assert merged == [(NOON, 100), *[(time, None) for time in times[1:]]]
+    assert [longest <= 10 and fewest >= tasks for longest, fewest in lake_writes] == [True, True]
+    writers = {Path(file).name.partition(".")[0] for file in data_files(lake.root)}
+    assert len(writers) == 1
+
+
+def test_a_short_load_gets_tasks_for_the_months_it_touches(
+    spark, tmp_path, lake_writes, monkeypatch
+):
+    monkeypatch.setattr("heliolake.sources.small_files.FOLDERS_PER_TASK", 1)
+    regions = range(spark.sparkContext.defaultParallelism)
+    add_file(tmp_path, "weather_hours", [hour(NOON + DAY, region_id=n) for n in regions])
+    add_file(tmp_path, "weather_replies", [reply(n, weather_body(), region_id=n) for n in regions])
+    assert weather_merge(spark, tmp_path).count() == 2 * len(regions)
+    [_, (_, fewest)] = lake_writes
+    assert fewest > len(regions)
+
+
+def test_repeats_and_null_keys_are_merged_across_shares(spark, tmp_path, lake_writes):
+    keys = [{}, {"source": None}, {"region_id": None}, {"time": None}]
+    loads = [hour(NOON, 1.0, fetched_at=None), hour(NOON, 3.0), hour(NOON, 2.0, fetched_at=NOON)]
+    add_file(tmp_path, "weather_hours", [row | key for row in loads for key in keys * 10])
+    add_file(tmp_path, "weather_replies", [reply(1, weather_body()), reply(2, None)] * 2)
+    merged = weather_merge(spark, tmp_path)
+    assert rows_of(merged, "source", "region_id", "time", "shortwave_radiation") == [
+        (None, 1, NOON, 3),
+        ("era5", None, NOON, 3),
+        ("era5", 1, None, 3),
+        ("era5", 1, NOON, None),
+    ]
