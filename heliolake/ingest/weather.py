weather_bronze: write an already grouped history without a shuffle

Symptom: Storing the weather history shuffled several times the bytes that it read.
Evidence: All 3.45 million hours, 26 MB of Parquet, were shuffled by series, whether or not their files already kept each month together. That stage wrote 131 MB.
Fix: A scan of the keys measures whether few months span tasks, every core has a task and none is too long. If so, the reading tasks sort and write their own rows. Any other history, and the new load, are still shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1363 -> 1300 s, shuffle 1.79 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 73 -> 73 s, peak JVM execution memory of a task 872 -> 302 MB; at 6 GB of input CPU 6589 -> 7105 s, shuffle 10.62 -> 2.76 GB, spill 18.29 -> 3.41 GB, read 2.14 -> 2.32 GB, longest task 367 -> 455 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1334 -> 1403 s, shuffle 1.78 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 79 -> 84 s, peak JVM execution memory of a task 872 -> 336 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from heliolake import schemas
 from heliolake.ingest.failures import report_failures, require_no_failures
-from heliolake.operators.sizing import shared_out
+from heliolake.operators.sizing import shared_out, sized_by_cells
 from heliolake.payloads.replies import blame_failed_calls
 from heliolake.payloads.weather import decode_hours, inspect_weather, parse_weather, read_inspected
 from heliolake.plans.checks import check_weather_specs
@@ -77,7 +77,9 @@ def weather_ingest(
 def weather_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the weather history, replace the months that the replies touch, and take stock."""
     lake = Lake(spark, root)
-    lake.replace(WEATHER, read_seed(data_dir, "weather_hours", lake, WEATHER))
+    history = read_seed(data_dir, "weather_hours", lake, WEATHER)
+    with sized_by_cells(history):
+        lake.replace(WEATHER.laid_out_for(history), history)
     lake.replace(WEATHER, decode_hours(read_inspected(spark, data_dir)))
     replies = read_table(spark, data_dir, "weather_replies")
     return summarise_months(lake, WEATHER, "shortwave_radiation", "radiation_sum", replies)

@@ -5,7 +5,7 @@ over a hundred in a sort or an aggregate, so a task of ordinary size can need gi
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,8 @@ ROWS_PER_TASK = 750_000
 CELLS_PER_TASK = 6_000_000
 # With several small parts of a shuffle for each task, Spark merges parts instead of splitting them.
 _PARTS_PER_TASK = 4
+# Rows still count as grouped if the ends of files cut their groups into a fifth more pieces.
+_MAX_PIECES_PER_GROUP = 1.2
 
 
 def tasks_for(rows: DataFrame) -> int:
@@ -79,6 +81,25 @@ def shared_out(rows: DataFrame) -> Iterator[DataFrame]:
                 yield copy
 
 
+def arrive_grouped(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a shuffle by a key would gain little. The rows are scanned, so should be stored.
+
+    That is so if few groups span tasks, every core has a task, and no task is too long. Groups are
+    estimated from a sketch per task, as listing scattered ones would be a large shuffle itself.
+    """
+    by_task = rows.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("size"), F.hll_sketch_agg(F.xxhash64(*key)).alias("groups")
+    )
+    tasks, longest, pieces, groups = by_task.agg(
+        F.count("*"),
+        F.max("size"),
+        F.sum(F.hll_sketch_estimate("groups")),
+        F.hll_sketch_estimate(F.hll_union_agg("groups")),
+    ).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return tasks >= cores and longest <= ROWS_PER_TASK and pieces <= _MAX_PIECES_PER_GROUP * groups
+
+
 def _share_of(rows: DataFrame) -> int:
     return math.ceil(CELLS_PER_TASK / len(rows.columns))
 

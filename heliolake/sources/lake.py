@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from heliolake.functions import utc
 from heliolake.operators.joins import join_large
-from heliolake.operators.sizing import short_files, sized_by_cells
+from heliolake.operators.sizing import arrive_grouped, short_files, sized_by_cells
 from heliolake.operators.windows import span
 from heliolake.schemas import Schema, ddl
 from heliolake.session import scoped_settings, shuffle_width
@@ -123,6 +123,11 @@ class Table:
         """The same table, for a write that deals its rows out in another way."""
         return replace(self, layout=layout)
 
+    def laid_out_for(self, stored: DataFrame) -> "Table":
+        """The same table, for a write without a shuffle if stored rows arrive by partition."""
+        grouped = arrive_grouped(self.with_partition(stored), self.partition_by)
+        return self.laid_out(Layout.UNSHUFFLED) if grouped else self
+
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """Add the derived partition column."""
         if self.dated_by is None:
