@@ -5,6 +5,7 @@ their hash, and sends a row per bucket. However common a key is, it comes once f
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.llm.words import bounds_of
+from heliolake.sources.scratch import staged_by
 
 _BLOCK_BYTES = 4 * 2**20
 _KEYS_PER_BUCKET = 500_000
@@ -25,6 +27,17 @@ def count_buckets(spark: SparkSession, keys: int) -> int:
     return max(BUCKETS_PER_TASK * tasks, keys // _KEYS_PER_BUCKET)
 
 
+def count_tasks(spark: SparkSession, keys: int) -> int:
+    """The tasks for a join of stored packs. Spark cannot merge these, so few keys get fewer."""
+    busy = max(spark.sparkContext.defaultParallelism, keys // _KEYS_PER_BUCKET)
+    return min(count_buckets(spark, keys) // BUCKETS_PER_TASK, busy)
+
+
+def staged_by_bucket(table: DataFrame, tasks: int) -> AbstractContextManager[DataFrame]:
+    """Store packs where :func:`join_packs` needs them, so that many joins share one shuffle."""
+    return staged_by(table.repartition(tasks, "bucket"), "bucket", tasks)
+
+
 def map_blocks(rows: DataFrame, function: Callable[[pa.Table], pa.Table], fields: str) -> DataFrame:
     """The rows that a function makes of each block, with a ``block`` number of their own."""
 
@@ -57,22 +70,23 @@ def join_packs(
     """Answer each pack of ``grams`` from the table's rows of its ``bucket``, and finish each block.
 
     ``finish`` gets the block's note and its answers in the order of their buckets. ``asked`` must
-    be stored, as blocks that are computed again need not be the same.
+    be stored, as blocks that are computed again need not be the same. If it is stored by ``block``
+    and the table by ``bucket``, then only the packs and their answers are shuffled.
     """
 
     def reply(packs: pa.Table, known: pa.Table) -> pa.Table:
         answers = answer(packs["grams"], known) if len(packs) else packs["grams"]
         return packs.select(["block", "bucket"]).append_column("data", answers)
 
-    def gather(block: pa.Table) -> pa.Table:
-        data = block.sort_by("bucket")["data"]
-        return finish(pa.ipc.open_stream(data[0].as_py()).read_all(), data[1:])
+    def gather(noted: pa.Table, answers: pa.Table) -> pa.Table:
+        note = pa.ipc.open_stream(noted["data"][0].as_py()).read_all()
+        return finish(note, answers.sort_by("bucket")["data"])
 
     packs = asked.where("bucket IS NOT NULL").select("block", "bucket", "grams").groupBy("bucket")
     met = packs.cogroup(table.drop("block").groupBy("bucket"))
     answered = met.applyInArrow(reply, "block long, bucket long, data binary")
-    notes = asked.where("bucket IS NULL").selectExpr("block", "-1L AS bucket", "note AS data")
-    return answered.union(notes).groupBy("block").applyInArrow(gather, fields)
+    notes = asked.where("bucket IS NULL").selectExpr("block AS noted", "note AS data")
+    return notes.groupBy("noted").cogroup(answered.groupBy("block")).applyInArrow(gather, fields)
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -195,6 +196,31 @@ def test_rare_n_grams_are_joined_in_packs_and_a_fixed_number_of_times(
     assert len(joins) == 3 and not any("explode" in plan for plan in joins)
 
 
+def test_a_look_up_shuffles_only_its_keys_and_their_answers(spark, monkeypatch, written_plans):
+    texts, settings = ["a b c", "a b d", "", None] * 5, TreeSettings(max_depth=1)
+    plain, docs = PlainTree(texts, settings), documents(spark, texts, [None, 1] * 10)
+    model = train_language_model(docs, settings)
+    monkeypatch.setattr("heliolake.llm.lm_scoring._HOT_SHARE", 1)
+    written_plans.clear()
+    scores = [score for (score,) in rows_of(score_texts(docs, model), "score")]
+    assert scores == pytest.approx(sorted(map(plain.score, texts)), rel=1e-9)
+    joins = [plan for plan in written_plans if "FlatMapCoGroupsInArrow" in plan]
+    shuffled = [re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan) for plan in joins]
+    assert [len(inputs) for inputs in shuffled] == [2, 2]
+    assert not re.search("entries|weights|note", str(shuffled))
+    assert not any("Union" in plan for plan in joins)
+    assert not spark.catalog.listTables(pattern="heliolake*")
+
+
+def test_a_failed_step_leaves_no_bucketed_table(spark):
+    with pytest.raises(InterruptedError), scratch.staged_by(spark.range(9), "id", 2) as stored:
+        files = [Path(file.removeprefix("file:")) for file in stored.inputFiles()]
+        assert stored.count() == 9 and all(file.exists() for file in files)
+        raise InterruptedError
+    assert files and not any(file.parent.exists() for file in files)
+    assert not spark.catalog.listTables(pattern="heliolake*")
+
+
 @pytest.mark.parametrize("length", [1, 2, 3, 4, 30])
 def test_n_grams_have_only_numbered_words_of_one_text(length):
     texts = [[9, 1, 2, 3, 9], [9, 9], [9, 1, 0, 2, 2**32 - 1, 9]]
